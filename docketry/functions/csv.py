@@ -1,36 +1,21 @@
-"""Splitting one line of comma-separated text. No line, however malformed, raises an error."""
+"""Reading one line of comma-separated text. Each function takes a column name."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-# A quote opens a field only if its partner stands right before a comma or the end of the line.
-_OPENING_QUOTE = rf'"(?={_QUOTED_TEXT}"(?:,|\z))'
-# A comma and the field after it. Group 1 is the field without its enclosing quotes.
-_FIELD = rf',(?:{_OPENING_QUOTE})?+((?<="){_QUOTED_TEXT}|[^,]*+)"?'
-
-
-def split_fields(name: str) -> Column:
-    """The fields of a line as an array. Double quotes around a field protect its commas.
-
-    Most lines have no quotes and take the much cheaper plain split.
-    """
-    return F.expr(
-        f"""IF(contains({name}, '"'),
-               regexp_extract_all(concat(',', {name}), r'{_FIELD}'),
-               split({name}, ','))"""
-    )
+# Inside a quoted field a doubled quote stands for one, and a backslash is an ordinary character.
+CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
+_BYTE_ORDER_MARK = r"^\x{FEFF}"
 
-def field_at(fields: str, position: int | str) -> Column:
-    """One of :func:`split_fields`' fields, counted from 0; null if it is empty or missing.
 
-    ``position`` is a number or a SQL expression. A doubled quote stands for one.
-    """
-    field = f"get({fields}, {position})"
-    return F.expr(f"""CASE WHEN {field} != '' THEN replace({field}, '""', '"') END""")
+def text_fields(name: str, fields: Sequence[str]) -> Column:
+    """A line as a struct of text ``fields``: empty and missing ones are null, extras dropped."""
+    return F.from_csv(name, ", ".join(f"{field} string" for field in fields), CSV_OPTIONS)
 
 
 def field_count(name: str) -> Column:
@@ -41,10 +26,11 @@ def field_count(name: str) -> Column:
 
 def plain_header(name: str) -> Column:
     """A header line in lower case, without double quotes or a leading byte-order mark."""
-    return F.expr(rf"""lower(regexp_replace({name}, r'^\x{{FEFF}}|"', ''))""")
+    return F.lower(F.regexp_replace(name, f'{_BYTE_ORDER_MARK}|"', ""))
 
 
 def header_names(name: str) -> Column:
     """The column names of a header line as an array, made plain like :func:`plain_header`."""
-    unmarked = rf"lower(regexp_replace({name}, r'^\x{{FEFF}}', ''))"
-    return F.transform(split_fields(unmarked), lambda field: F.replace(field, F.lit('"')))
+    line = f"concat(',', lower(regexp_replace({name}, r'{_BYTE_ORDER_MARK}', '')))"
+    names = f"""regexp_extract_all({line}, ',((?:"[^"]*"|[^,])*+)')"""
+    return F.expr(f"""transform({names}, name -> replace(name, '"'))""")

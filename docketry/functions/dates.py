@@ -6,6 +6,7 @@ That way a bad value gives null whatever the session's ANSI mode, parser policy
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -47,9 +48,12 @@ def month_key(name: str) -> Column:
 
 def day_of_key(name: str) -> Column:
     """The day that a yyyymmdd key spells; null unless it has eight digits and is a real day."""
+    year, month, day = f"int({name} div 10000)", f"int({name} div 100 % 100)", f"{name} % 100"
+    # Counting on from a fixed day never raises an error; a day too many rolls into the next month.
+    counted = f"add_months(DATE '2000-01-01', ({year} - 2000) * 12 + {month} - 1) + ({day} - 1)"
     return F.expr(
-        f"CASE WHEN {name} BETWEEN 10000000 AND 99999999 THEN try_cast("
-        f"concat({name} div 10000, '-', {name} div 100 % 100, '-', {name} % 100) AS date) END"
+        f"CASE WHEN {name} BETWEEN 10000000 AND 99999999 AND {month} BETWEEN 1 AND 12 "
+        f"AND day({counted}) = {day} THEN {counted} END"
     )
 
 
@@ -60,3 +64,7 @@ def day_literal(day: date) -> Column:
 def time_literal(time: datetime) -> Column:
     """A wall-clock time. ``lit`` would read it in the machine's time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
+
+
+def is_any_of(name: str, times: Iterable[datetime]) -> Column:
+    return F.col(name).isin(*map(time_literal, times))

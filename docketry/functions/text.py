@@ -30,3 +30,13 @@ def label(name: str, *, default: str | None = None, title: bool = False) -> Colu
     """
     value = trimmed(name) if default is None else F.ifnull(non_blank(name), F.lit(default))
     return F.initcap(value) if title else value
+
+
+def folded_label(name: str) -> Column:
+    """What the spellings of one label share: lower case, without spaces, tabs or underscores."""
+    return F.expr(rf"replace(replace(replace(lower({name}), ' '), '\t'), '_')")
+
+
+def folded_id(name: str) -> Column:
+    """What the spellings of one id share: upper case, without spaces or tabs."""
+    return F.expr(rf"replace(replace(upper({name}), ' '), '\t')")

@@ -56,7 +56,7 @@ def case_span(cases: DataFrame, *, cover_early_resolutions: bool = False) -> Dat
 def calendar(spark: SparkSession, span: DateSpan) -> DataFrame:
     """One row per day of ``span``, with English names and ISO week numbers."""
     day = F.date_add(day_literal(span.first), F.expr("int(id)"))
-    days = spark.range(span.days).select(day.alias("calendar_date"))
+    days = spark.range(0, span.days, numPartitions=1).select(day.alias("calendar_date"))
     return days.withColumns(
         {
             "date_key": date_key("calendar_date"),

@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import strict_date, strict_stamp, time_literal
+from docketry.functions.evaluation import computed_once
 from docketry.functions.text import label, trimmed
+from docketry.operators.skew import HotKeys, find_hot_keys
+from docketry.schemas import STAMP
 
 Rule = Callable[[str], Column]
 
@@ -31,7 +34,8 @@ CASE_RULES: Mapping[str, Rule] = {
 
 def conform(records: DataFrame, rules: Mapping[str, Rule] = CASE_RULES) -> DataFrame:
     """Replace every column that has a rule by its cleaned value, in a single projection."""
-    return records.withColumns({name: rules[name](name) for name in records.columns if name in rules})
+    cleaned = {name: rules[name](name) for name in records.columns if name in rules}
+    return records.withColumns(cleaned)
 
 
 def clean_cases(records: DataFrame, *columns: str) -> DataFrame:
@@ -40,13 +44,31 @@ def clean_cases(records: DataFrame, *columns: str) -> DataFrame:
     Only a null id is missing: an empty one is an id like any other.
     """
     identified = records.where("case_id IS NOT NULL")
-    return conform(identified.selectExpr(*columns) if columns else identified)
+    return conform(identified.select(*columns) if columns else identified)
+
+
+def rejected_cases(records: DataFrame) -> DataFrame:
+    """The records that :func:`clean_cases` leaves out, unchanged."""
+    return records.where("case_id IS NULL")
+
+
+def stamped_cases(records: DataFrame, *columns: str) -> DataFrame:
+    """The id, stamp and cleaned ``columns`` of the records that have an id and a readable stamp."""
+    identified = records.where("case_id IS NOT NULL").select("case_id", STAMP, *columns)
+    stamped = identified.withColumn(STAMP, computed_once(strict_stamp(STAMP)))
+    other_rules = {name: rule for name, rule in CASE_RULES.items() if name != STAMP}
+    return conform(stamped.where(f"{STAMP} IS NOT NULL"), other_rules)
+
+
+def hot_case_ids(records: DataFrame) -> HotKeys:
+    """The cleaned ids that are on very many records, such as the offices' catch-all id."""
+    return find_hot_keys(clean_cases(records, "case_id"), "case_id")
 
 
 def with_charge_month(cases: DataFrame) -> DataFrame:
     """Derive the partition columns, which are null without a charge date."""
     return cases.withColumns(
-        {"charge_year": F.expr("year(charge_date)"), "charge_month": F.expr("month(charge_date)")}
+        {"charge_year": F.year("charge_date"), "charge_month": F.month("charge_date")}
     )
 
 

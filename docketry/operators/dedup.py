@@ -1,36 +1,48 @@
-"""The newest row of each key."""
+"""Removing outdated and repeated rows.
+
+Both operators are aggregations rather than windows or joins. So each task sends one row per key
+to the shuffle, and a key that holds most of the rows costs no more than any other.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.schemas import CASE_CONTENT, CASE_FIELDS, CASE_ID, STAMP
+from docketry.schemas import CASE_CONTENT, STAMP
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, count_as: str | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """Per key, the greatest combination of the ``order`` columns; other columns are dropped.
-
-    The first order column decides, the others break ties, and nulls rank lowest. As every kept
-    column takes part, the result does not depend on row order. ``count_as`` names an extra
-    column for the key's number of rows.
+    """Per key, the greatest combination of the ``order`` columns, and any further ``aggregates``.
 
-    This is an aggregation rather than a window, so each task sends one row per key to the
-    shuffle, and a key that holds most of the rows costs no more than any other.
+    The first order column decides, the others break ties, and nulls rank lowest. Other columns
+    are dropped, so the result does not depend on row order.
     """
-    counts = [count_as] if count_as else []
-    latest = rows.groupBy(*keys).agg(
-        F.expr(f"max(struct({', '.join(order)})) AS latest"),
-        *(F.expr(f"count(*) AS {name}") for name in counts),
+    # Spark sorts for this aggregation. Ids share their first bytes, so a hash in front of them
+    # settles nearly every comparison without looking at the rows.
+    latest = rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys).agg(
+        F.max(F.struct(*order)).alias("latest"), *aggregates
     )
-    return latest.selectExpr(*keys, "latest.*", *counts)
+    return latest.select("*", "latest.*").drop("key_hash", "latest")
+
+
+def latest_cases(cases: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each cleaned case's version with the newest stamp, and the case's ``row_count``.
+
+    Ties go to the greatest field values. With ``per``, a case keeps one version for each value
+    of those columns.
+    """
+    order = [STAMP, *CASE_CONTENT]
+    return latest_per_key(cases, ["case_id", *per], order, F.count("*").alias("row_count"))
 
 
-def latest_cases(cases: DataFrame, *, count_as: str | None = None) -> DataFrame:
-    """Each cleaned case's version with the newest stamp; ties go to the greatest field values."""
-    latest = latest_per_key(cases, [CASE_ID], [STAMP, *CASE_CONTENT], count_as=count_as)
-    return latest.selectExpr(*CASE_FIELDS, *([count_as] if count_as else []))
+def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not among the ``known`` ones; null equals null."""
+    columns = rows.columns
+    both = known.selectExpr(*columns, "true AS is_known").union(rows.selectExpr("*", "false"))
+    marked = both.groupBy(*columns).agg(F.bool_or("is_known").alias("is_known"))
+    return marked.where("NOT is_known").drop("is_known")

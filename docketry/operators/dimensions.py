@@ -1,40 +1,20 @@
-"""Append-only dimensions with stable surrogate keys, and the lookups into them."""
+"""The members of a dimension, and the lookups between labels and surrogate keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.lookup import join_on, lookup
-from docketry.operators.numbering import Numbered, number_in_order
+from docketry.operators.dedup import distinct_except
+from docketry.operators.lookup import lookup
 from docketry.schemas import Dimension
 
 
-def members_of(cases: DataFrame, dimension: Dimension) -> DataFrame:
-    """The distinct members that ``cases`` refer to. Text is compared exactly."""
+def unseen_members(cases: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members that ``cases`` refer to and ``stored`` lacks. Text is compared exactly."""
     if dimension.skip_blank:
         cases = cases.where(" AND ".join(f"{name} != ''" for name in dimension.labels))
-    return cases.selectExpr(*dimension.labels).distinct()
-
-
-def new_members(cases: DataFrame, stored: DataFrame, dimension: Dimension) -> Numbered:
-    """The members that ``stored`` lacks, keyed on from its greatest key in label order.
-
-    Gaps in the stored keys are never filled, so a key is not handed out twice.
-    """
-    labels = list(dimension.labels)
-    # An outer join, because the optimiser would move an anti join below the aggregation and
-    # then shuffle every case by its labels.
-    known = stored.selectExpr(*labels, "true AS is_known")
-    unseen = (
-        join_on(members_of(cases, dimension), known, labels, "left", null_safe=True)
-        .where("is_known IS NULL")
-        .drop("is_known")
-    )
-    numbered = number_in_order(unseen, labels, "place")
-    greatest_key = stored.agg(F.expr(f"coalesce(max({dimension.key}), 0)")).scalar()
-    keyed = numbered.rows.withColumn(dimension.key, greatest_key + F.col("place"))
-    return Numbered(keyed.selectExpr(dimension.key, *labels), numbered.count)
+    return distinct_except(cases.select(*dimension.labels), stored)
 
 
 def with_member_key(cases: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -42,7 +22,7 @@ def with_member_key(cases: DataFrame, members: DataFrame, dimension: Dimension)
 
     Should a member have been stored twice, its least key is used, so no case is doubled.
     """
-    keys = members.groupBy(*dimension.labels).agg(F.expr(f"min({dimension.key}) AS {dimension.key}"))
+    keys = members.groupBy(*dimension.labels).agg(F.min(dimension.key).alias(dimension.key))
     return lookup(cases, keys, dimension.labels)
 
 

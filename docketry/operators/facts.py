@@ -1,20 +1,55 @@
-"""Turning cleaned cases into rows of keys."""
+"""Turning cleaned cases into rows of keys, and keys back into labels."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docketry.operators.calendar import DateSpan
 from docketry.operators.conform import with_audit_times, with_charge_month
-from docketry.operators.dimensions import with_member_key
+from docketry.operators.dimensions import with_labels, with_member_key
 from docketry.schemas import FACTS, Dimension
 
 Members = Mapping[Dimension, DataFrame]
 
 
+@dataclass(frozen=True)
+class Star:
+    """The fact table and the members of its dimensions."""
+
+    facts: DataFrame
+    members: Members
+
+    def where(self, condition: str) -> Star:
+        """The star of only those facts that meet ``condition``."""
+        return Star(self.facts.where(condition), self.members)
+
+    def case_counts(
+        self, *dimensions: Dimension, by: Sequence[str] = (), how: str = "left"
+    ) -> DataFrame:
+        """The ``case_count`` per member of ``dimensions`` and value of the fact columns ``by``.
+
+        Facts are counted by key and only the counts are :meth:`labelled`. Several keys can have
+        the same labels, as all dangling ones do, so callers sum the counts again.
+        """
+        keys = [dimension.key for dimension in dimensions]
+        counts = self.facts.groupBy(*keys, *by).agg(F.count("*").alias("case_count"))
+        return self.labelled(counts, *dimensions, how=how)
+
+    def labelled(self, rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFrame:
+        """Swap the keys of ``dimensions`` in ``rows``, which are facts or sums of them, for labels.
+
+        A null or dangling key gives null labels, or with ``how="inner"`` drops the row.
+        """
+        for dimension in dimensions:
+            rows = with_labels(rows, self.members[dimension], dimension, how)
+        return rows
+
+
 def with_member_keys(cases: DataFrame, members: Members) -> DataFrame:
     for dimension, rows in members.items():
         cases = with_member_key(cases, rows, dimension)
@@ -29,4 +64,4 @@ def build_facts(cases: DataFrame, members: Members, span: DateSpan, run_ts: date
             "resolution_date_key": span.key_of("resolution_date"),
         }
     )
-    return with_audit_times(with_charge_month(keyed), run_ts).selectExpr(*FACTS.columns)
+    return with_audit_times(with_charge_month(keyed), run_ts).select(*FACTS.columns)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.operators.skew import salt
+
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALTS = 32
 
@@ -22,30 +24,16 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     *,
-    null_safe: bool = False,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Add the columns of ``table``, which has at most one row per key, to ``rows``.
+    """Add the columns of ``table``, which has few rows per key, to ``rows``.
 
     A table of up to ``broadcast_limit`` bytes is broadcast. A larger one is joined by a shuffle
     in which the rows of each key are spread over several tasks, and adaptive execution splits
-    whatever skew remains. With ``null_safe`` a null key matches a null key.
+    whatever skew remains.
     """
-    on = list(on)
     if estimated_bytes(table) <= broadcast_limit:
-        return join_on(rows, F.broadcast(table), on, how, null_safe=null_safe)
-    spread = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {SALTS}"))
-    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return join_on(spread, copies, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
-
-
-def join_on(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool
-) -> DataFrame:
-    """An inner or left-sided join on equally named columns, which come out once."""
-    if not null_safe:
-        return left.join(right, list(on), how)
-    renamed = {name: f"_right_{name}" for name in on}
-    same = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(same), how)
-    return joined.drop(*renamed.values())
+        return rows.join(F.broadcast(table), list(on), how)
+    spread = rows.withColumn("salt", salt(rows, SALTS))
+    copies = table.withColumn("salt", F.expr(f"explode(sequence(0L, {SALTS - 1}))"))
+    return spread.join(copies, [*on, "salt"], how).drop("salt")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.session import checkpointed
+from docketry.scratch import staged
 
 # monotonically_increasing_id() keeps a row's place within its partition in the lower 33 bits.
 _PLACES = 2**33
@@ -21,22 +22,23 @@ class Numbered:
     count: int
 
 
-def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
-    """Add the column ``name``, which counts 1 to n in ascending ``order``.
+@contextmanager
+def numbered_in_order(rows: DataFrame, order: Sequence[str], name: str) -> Iterator[Numbered]:
+    """Within the block, ``rows`` with a column ``name`` that counts 1 to n in ascending ``order``.
 
-    The rows are sorted into ranges and frozen with their place in the range. A row's number is
+    The rows are sorted into ranges and staged with their place in the range. A row's number is
     that place plus the sizes of the ranges before it, so only one count per range is collected.
-    Freezing matters: a recomputation could draw other ranges and so repeat or skip numbers.
+    Staging matters: a recomputation could draw other ranges and so repeat or skip numbers.
     """
-    ranged = checkpointed(
-        rows.orderBy(*order).selectExpr(
-            "*",
-            "spark_partition_id() AS _range",
-            f"monotonically_increasing_id() % {_PLACES} AS _place",
-        )
+    places = rows.orderBy(*order).selectExpr(
+        "*",
+        "spark_partition_id() AS range_no",
+        f"monotonically_increasing_id() % {_PLACES} AS place_in_range",
     )
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    ranges = range(max(sizes, default=-1) + 1)
-    starts = list(accumulate((sizes.get(index, 0) for index in ranges), initial=0))
-    number = F.expr(f"array({', '.join(map(str, starts))})[_range] + _place + 1")
-    return Numbered(ranged.withColumn(name, number).drop("_range", "_place"), starts[-1])
+    with staged(places) as placed:
+        sizes = dict(placed.groupBy("range_no").count().collect())
+        ranges = range(max(sizes, default=-1) + 1)
+        starts = list(accumulate((sizes.get(range_no, 0) for range_no in ranges), initial=0))
+        number = F.expr(f"array({', '.join(map(str, starts))})[range_no] + place_in_range + 1")
+        numbered = placed.withColumn(name, number).drop("range_no", "place_in_range")
+        yield Numbered(numbered, starts[-1])

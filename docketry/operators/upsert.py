@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INSERT, UPDATE, KEEP = "insert", "update", "keep"
-
 
 def is_newer(offered: str, stored: str) -> str:
     """The freshness guard, as SQL that is never null.
@@ -41,7 +39,7 @@ class MergeRule:
         version: str | None = None,
         insert_only: Collection[str] = (),
     ) -> MergeRule:
-        """Take all offered columns except ``insert_only``; with a ``version``, only if newer."""
+        """Take the offered ``columns`` but ``insert_only``; with a ``version``, only if newer."""
         condition = is_newer(f"offered.{version}", f"stored.{version}") if version else "true"
         replaced = [name for name in columns if name not in keys and name not in insert_only]
         return cls(keys, condition, {name: f"offered.{name}" for name in replaced})
@@ -50,39 +48,40 @@ class MergeRule:
 def upsert(stored: DataFrame, offered: DataFrame, rule: MergeRule) -> DataFrame:
     """The whole table after the merge, with each row's ``action``: insert, update or keep.
 
-    ``offered`` has the table's columns and at most one row per key.
+    ``offered`` has at most one row per key. Columns that it lacks are null in inserted rows.
     """
-    return _match(stored, offered, rule, "full").selectExpr(*_outcome(stored, rule), "action")
+    inserted = {name: f"offered.{name}" for name in offered.columns}
+    merged = [
+        f"""CASE WHEN is_insert THEN {inserted.get(name, "NULL")}
+                 WHEN is_update THEN {rule.assignments.get(name, f"stored.{name}")}
+                 ELSE stored.{name} END AS {name}"""
+        for name in stored.columns
+    ]
+    action = "CASE WHEN is_insert THEN 'insert' WHEN is_update THEN 'update' ELSE 'keep' END"
+    return _matched(stored, offered, rule, "full").selectExpr(*merged, f"{action} AS action")
 
 
-def changes(
+def writing_rows(
     stored: DataFrame, offered: DataFrame, rule: MergeRule, previous: Sequence[str] = ()
 ) -> DataFrame:
-    """Only the rows that :func:`upsert` would insert or update, with their ``action``.
+    """The offered rows that :func:`upsert` would write, and whether each one ``is_insert``.
 
-    For each column in ``previous`` the stored value comes along as ``old_<name>``.
+    For each column in ``previous`` the stored value comes along as ``old_<name>``. Only those
+    columns and the ones that the rule's condition names are read from ``stored``.
     """
     old = [f"stored.{name} AS old_{name}" for name in previous]
-    written = _match(stored, offered, rule, "right").where(f"action != '{KEEP}'")
-    return written.selectExpr(*_outcome(stored, rule), "action", *old)
+    writing = _matched(stored, offered, rule, "right").where("is_insert OR is_update")
+    return writing.selectExpr(*(f"offered.{name}" for name in offered.columns), "is_insert", *old)
 
 
-def _match(stored: DataFrame, offered: DataFrame, rule: MergeRule, how: str) -> DataFrame:
+def _matched(stored: DataFrame, offered: DataFrame, rule: MergeRule, how: str) -> DataFrame:
     # Markers rather than null checks on the key, which may itself be null.
     left = stored.selectExpr("*", "true AS is_stored").alias("stored")
     right = offered.selectExpr("*", "true AS is_offered").alias("offered")
     same_key = " AND ".join(f"stored.{key} = offered.{key}" for key in rule.keys)
-    action = f"""
-        CASE WHEN is_stored IS NULL THEN '{INSERT}'
-             WHEN is_offered AND ({rule.condition}) THEN '{UPDATE}'
-             ELSE '{KEEP}' END"""
-    return left.join(right, F.expr(same_key), how).withColumn("action", F.expr(action))
-
-
-def _outcome(stored: DataFrame, rule: MergeRule) -> list[str]:
-    return [
-        f"""CASE action WHEN '{INSERT}' THEN offered.{name}
-                        WHEN '{UPDATE}' THEN {rule.assignments.get(name, f"stored.{name}")}
-                        ELSE stored.{name} END AS {name}"""
-        for name in stored.columns
-    ]
+    return left.join(right, F.expr(same_key), how).withColumns(
+        {
+            "is_insert": F.expr("is_stored IS NULL"),
+            "is_update": F.expr(f"is_stored AND is_offered AND ({rule.condition})"),
+        }
+    )

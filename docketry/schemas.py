@@ -5,7 +5,7 @@ All times are wall-clock times without a zone, so no result depends on the sessi
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ class Layout:
     """The name and shape of a table."""
 
     name: str
-    types: dict[str, T.DataType]
+    types: dict[str, T.DataType] = field(hash=False)
     partition_by: tuple[str, ...] = ()
 
     @property
@@ -68,13 +68,13 @@ CSV_HEADER = {
     "SourceModifiedTS": "source_modified_ts",
 }
 
-CASE_ID = "case_id"
 STAMP = "source_modified_ts"
 CASE_FIELDS = tuple(CSV_HEADER.values())
 # What a version of a case says about it: every field but the id and the stamp.
-CASE_CONTENT = tuple(field for field in CASE_FIELDS if field not in (CASE_ID, STAMP))
+CASE_CONTENT = tuple(name for name in CASE_FIELDS if name not in ("case_id", STAMP))
 CHARGE_MONTH = ("charge_year", "charge_month")
 SOURCE_FILE = ("source_folder", "file_name")
+DELIVERY = ("load_ts", "source_folder")
 
 TEXT_FIELDS = dict.fromkeys(CASE_FIELDS, TEXT)
 TYPED_FIELDS = {**TEXT_FIELDS, "charge_date": DATE, "resolution_date": DATE, STAMP: TIME}
@@ -87,7 +87,7 @@ SOURCE_LINES = Layout("source_lines", {**ORIGIN, "line_no": LONG, "line_text": T
 RAW_CASES = Layout("raw_cases", {**TEXT_FIELDS, "source_folder": TEXT, "load_ts": TIME})
 
 CURATED = Layout("curated_cases", {**TYPED_FIELDS, **_MONTH, **_AUDIT}, CHARGE_MONTH)
-REJECTED = Layout("rejected_rows", {**TEXT_FIELDS, **ORIGIN, "load_id": TEXT}, ("load_id",))
+REJECTED = Layout("rejected_rows", {**TEXT_FIELDS, **ORIGIN, "load_ts": TIME})
 ODD_HEADERS = Layout("odd_headers", {**ORIGIN, "header": TEXT})
 
 DEMOGRAPHIC = Dimension("demographic", ("age_group", "gender", "ethnicity"), skip_blank=False)
@@ -117,7 +117,7 @@ CALENDAR = Layout(
 FACTS = Layout(
     "fact_cases",
     {
-        CASE_ID: TEXT,
+        "case_id": TEXT,
         **dict.fromkeys(MEMBER_KEYS, LONG),
         "charge_date_key": INT,
         "resolution_date_key": INT,
@@ -128,5 +128,6 @@ FACTS = Layout(
     CHARGE_MONTH,
 )
 
-KEYED_STAR = (*(dimension.layout for dimension in DIMENSIONS), FACTS)
+MEMBER_TABLES = tuple(dimension.layout for dimension in DIMENSIONS)
+KEYED_STAR = (*MEMBER_TABLES, FACTS)
 STAR = (CALENDAR, *KEYED_STAR)

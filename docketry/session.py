@@ -1,18 +1,13 @@
-"""The Spark session, the shared scratch folder and running independent jobs side by side."""
+"""The Spark session, and running independent jobs side by side in it."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from docketry.sources.folder import Folder
+from pyspark.sql import SparkSession
 
 # Results never depend on these settings; they only make the jobs quicker and tidier.
 RECOMMENDED_SETTINGS = {
@@ -35,55 +30,6 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder shared by the whole cluster")
-        folder = tempfile.mkdtemp(prefix="docketry-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def new_scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A place in the shared folder that no other run uses."""
-    return Folder(spark, shared_folder(spark)) / "docketry" / f"{label}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and freeze them, in a way that survives the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table.
-
-    Unlike a checkpoint the table is columnar and has a known size, so later joins can be
-    planned on what it really holds.
-    """
-    return _write_and_read(rows, new_scratch_folder(rows.sparkSession, "staged"))
-
-
-@contextmanager
-def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`staged`, but the scratch table is removed when the block ends."""
-    folder = new_scratch_folder(rows.sparkSession, "staged")
-    with folder.temporary():
-        yield _write_and_read(rows, folder)
-
-
-def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-
-
 def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent tasks side by side and return their results in order.
 

@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from docketry.schemas import CSV_HEADER, SOURCE_FILE, TEXT
+from docketry.functions.csv import CSV_OPTIONS
+from docketry.schemas import CSV_HEADER, SOURCE_FILE
 from docketry.sources.folder import Folder
 
 # The file's URI is percent-encoded, but a plus sign in it is not a space.
+_PATH_PARTS = "split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/')"
 _ORIGIN = [
-    f"url_decode(replace(element_at(split(_metadata.file_path, '/'), {place}), '+', '%2B')) AS {name}"
-    for place, name in zip((-2, -1), SOURCE_FILE)
+    f"element_at({_PATH_PARTS}, -2) AS source_folder",
+    f"element_at({_PATH_PARTS}, -1) AS file_name",
 ]
 
 
-def _patterns(spark: SparkSession, root: str, folders: Collection[str] | None) -> list[str]:
-    """One glob pattern per wanted region that has files; a region without any is passed over."""
-    present = {path.split("/")[0] for path in Folder(spark, root).find("*/*.csv")}
-    wanted = present if folders is None else present.intersection(folders)
-    escaped = ("".join(f"\\{c}" if c in "\\*?[]{}" else c for c in name) for name in sorted(wanted))
-    return [f"{root}/{name}/*.csv" for name in escaped]
-
-
 def read_source_lines(
     spark: SparkSession, root: str, folders: Collection[str] | None = None
 ) -> DataFrame:
@@ -41,7 +35,8 @@ def read_source_lines(
         "value AS line_text",
     )
     split = Window.partitionBy(*SOURCE_FILE, "offset").orderBy("place")
-    line_no = F.expr("offset + sign(offset)").cast("bigint") + F.row_number().over(split)
+    # A split also takes the line that starts at its end, so it may hold one line more than bytes.
+    line_no = 2 * F.col("offset") + F.row_number().over(split)
     return lines.select(*SOURCE_FILE, line_no.alias("line_no"), "line_text")
 
 
@@ -57,12 +52,20 @@ def read_csv_records(
     Fields are bound by position. With ``check_headers`` a file whose header differs from the
     expected one fails the job; without, it is read as if it had the expected header.
     """
-    records = spark.read.csv(
+    records = spark.read.options(**CSV_OPTIONS).csv(
         _patterns(spark, root, folders),
-        schema=T.StructType([T.StructField(name, TEXT) for name in CSV_HEADER]),
+        schema=", ".join(f"{name} string" for name in CSV_HEADER),
         header=True,
         enforceSchema=not check_headers,
-        escape='"',
     )
     fields = [f"{name} AS {column}" for name, column in CSV_HEADER.items()]
     return records.selectExpr(*_ORIGIN, *fields)
+
+
+def _patterns(spark: SparkSession, root: str, folders: Collection[str] | None) -> list[str]:
+    """Glob patterns for the wanted regions' files; a region without any is passed over."""
+    names = ["*"] if folders is None else {re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f) for f in folders}
+    found = [name for name in sorted(names) if Folder(spark, root).last_name(f"{name}/*.csv")]
+    if not found:
+        raise FileNotFoundError(f"No region has CSV files in {root}")
+    return [f"{root}/{name}/*.csv" for name in found]

@@ -1,35 +1,48 @@
-"""A read-only folder of input tables, each a Parquet file or folder called ``<name>.parquet``."""
+"""Reading input tables from a folder in which each is a Parquet file or folder of its name."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.schemas import Layout
+from docketry.operators.facts import Members, Star
+from docketry.schemas import DIMENSIONS, FACTS, Dimension, Layout
+from docketry.sources.folder import Folder
+from docketry.sources.table import Table
 
+# Without this a file stream silently leaves out files that are a week older than its newest one.
+EVERY_FILE = {"maxFileAge": "36500d"}
 
-@dataclass(frozen=True)
-class Dataset:
-    spark: SparkSession
-    folder: str
 
-    def path(self, layout: Layout) -> str:
-        return f"{self.folder}/{layout.name}.parquet"
+def parquet_path(folder: str, layout: Layout) -> str:
+    return f"{folder}/{layout.name}.parquet"
 
-    def read(self, layout: Layout) -> DataFrame:
-        return self.spark.read.schema(layout.schema).parquet(self.path(layout))
 
-    def stream(self, layout: Layout) -> DataFrame:
-        """The table's files as a stream, including those that are added later."""
-        # A stream refuses the path of a single file, but takes a pattern that matches only it.
-        pattern = f"{self.folder}/{{{layout.name}}}.parquet"
-        return self.spark.readStream.schema(layout.schema).parquet(pattern)
+def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """``<folder>/<name>.parquet``, or the table of that name if ``folder`` is a warehouse."""
+    kept = Table(Folder(spark, folder) / layout.name, layout)
+    if kept.exists:
+        return kept.read()
+    return spark.read.schema(layout.schema).parquet(parquet_path(folder, layout))
 
 
 def read_tables(spark: SparkSession, folder: str, *layouts: Layout) -> list[DataFrame]:
-    return [Dataset(spark, folder).read(layout) for layout in layouts]
+    return [read_table(spark, folder, layout) for layout in layouts]
 
 
-def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    return Dataset(spark, folder).read(layout)
+def read_members(spark: SparkSession, folder: str, *dimensions: Dimension) -> Members:
+    """The members of the given dimensions, or of all four."""
+    return {each: read_table(spark, folder, each.layout) for each in dimensions or DIMENSIONS}
+
+
+def read_star(spark: SparkSession, folder: str, *dimensions: Dimension) -> Star:
+    return Star(read_table(spark, folder, FACTS), read_members(spark, folder, *dimensions))
+
+
+def stream_table(
+    spark: SparkSession, folder: str, layout: Layout, files_per_batch: int = 10_000
+) -> DataFrame:
+    """The files of ``<folder>/<name>.parquet`` as a stream, including those added later."""
+    reader = spark.readStream.schema(layout.schema)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, **EVERY_FILE)
+    # A stream refuses the path of a single file, but takes a pattern that matches only it.
+    return reader.parquet(f"{folder}/{{{layout.name}}}.parquet")

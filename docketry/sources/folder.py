@@ -41,19 +41,17 @@ class Folder:
         """The absolute path, with its file system."""
         return self._files.makeQualified(self._location).toString()
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted paths below this folder, relative to it, that match a glob pattern."""
-        matches = self._files.globStatus(self._child(pattern))
-        if not matches:
-            return []
-        # Joined in the JVM, since fetching the paths one by one costs a round trip each.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\n")
-        depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
-
-    def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._location).getLength()
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._child(pattern)) or []
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

@@ -13,15 +13,15 @@ replaces the earlier ones for batch readers, and these stay behind as the audit
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.schemas import SOURCE_FILE
+from docketry.sources.dataset import EVERY_FILE
 from docketry.sources.folder import Folder
 
-LINES_PER_BLOCK = 1_000_000
+LINES_PER_BLOCK = 250_000
 
 _BLOCK = (*SOURCE_FILE, "block")
 _STORED_SCHEMA = "value string, source_folder string, file_name string, block bigint"
@@ -30,6 +30,8 @@ _ORIGIN = [f"coalesce({name}, '') AS {name}" for name in SOURCE_FILE]
 
 
 class LandingZone:
+    SIZES = ("file_count", "line_count", "byte_count")
+
     def __init__(self, folder: Folder):
         self.spark = folder.spark
         self.folder = folder
@@ -54,21 +56,14 @@ class LandingZone:
         )
         self.folder.publish(draft, name)
 
-    def lines(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The newest delivery's lines: source_folder, file_name, is_header and line_text.
-
-        With ``folders`` only those regions' files are opened.
-        """
-        lines = _as_lines(self._stored())
-        return lines if folders is None else lines.where(F.col("source_folder").isin(*folders))
+    def lines(self) -> DataFrame:
+        """The newest delivery's lines: source_folder, file_name, is_header and line_text."""
+        return _as_lines(self._stored())
 
-    def line_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+    def line_stream(self, blocks_per_batch: int = 10_000) -> DataFrame:
         """The lines of all deliveries, as each of them lands."""
         reader = self.spark.readStream.schema(f"{_STORED_SCHEMA}, delivery bigint")
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # Without this, files much older than the newest one would silently be left out.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = reader.options(maxFilesPerTrigger=blocks_per_batch, **EVERY_FILE)
         return _as_lines(reader.text(self.folder.path, lineSep="\n"))
 
     def inventory(self) -> DataFrame:
@@ -86,17 +81,14 @@ class LandingZone:
         )
 
     def newest_delivery(self) -> Folder:
-        deliveries = self._deliveries()
-        if not deliveries:
+        name = self.folder.last_name("delivery=*")
+        if name is None:
             raise FileNotFoundError(f"Nothing has been landed in {self.folder.path}")
-        return self.folder / deliveries[-1]
-
-    def _deliveries(self) -> list[str]:
-        return self.folder.find("delivery=*")
+        return self.folder / name
 
     def _next_delivery(self) -> str:
-        numbers = [int(name.partition("=")[2]) for name in self._deliveries()]
-        return f"delivery={max(numbers, default=0) + 1:06d}"
+        newest = self.folder.last_name("delivery=*") or "delivery=0"
+        return f"delivery={int(newest.partition('=')[2]) + 1:06d}"
 
     def _stored(self) -> DataFrame:
         reader = self.spark.read.schema(_STORED_SCHEMA)

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import SparkSession
 
-from docketry.sources.folder import Folder
-
-
-def read_manifest(spark: SparkSession, path: str) -> list[str]:
-    """The listed folders, each once and without null entries.
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """One ``source_folder`` per entry.
 
     A manifest that is not valid JSON raises an error instead of reading as an empty list.
     """
     entries = spark.read.json(path, schema="region string", multiLine=True, mode="FAILFAST")
-    return sorted({entry.region for entry in entries.collect()} - {None})
+    return entries.withColumnRenamed("region", "source_folder")
+
+
+def write_manifest(manifest: DataFrame, path: str) -> None:
+    """Store a list of regions as a manifest in the new folder ``path``."""
+    entries = "collect_list(named_struct('region', source_folder))"
+    options = "map('pretty', 'true', 'ignoreNullFields', 'false')"
+    manifest.selectExpr(f"to_json({entries}, {options})").write.text(path)
 
 
-def write_manifest(folder: Folder, regions: Iterable[str | None]) -> str:
-    """Create ``regions.json`` in ``folder`` and return its path."""
-    entries = [{"region": region} for region in regions]
-    folder.publish_text("regions.json", json.dumps(entries, indent=2))
-    return f"{folder.path}/regions.json"
+def listed_folders(manifest: DataFrame) -> DataFrame:
+    """The folders that the manifest names, each once."""
+    return manifest.select("source_folder").dropna().distinct()

@@ -6,16 +6,15 @@ landing zone, or from a table of numbered lines through :func:`mark_headers`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.csv import field_at, header_names, plain_header, split_fields
+from docketry.functions.csv import header_names, plain_header, text_fields
 from docketry.operators.lookup import lookup
 from docketry.schemas import CASE_FIELDS, CSV_HEADER, SOURCE_FILE
-from docketry.session import staged
+from docketry.scratch import stored
 
 _NAMES = [name.lower() for name in CSV_HEADER]
 
@@ -40,7 +39,8 @@ def records_by_position(lines: DataFrame) -> DataFrame:
 
     Empty and missing fields are null, extra fields are dropped and spaces are kept.
     """
-    return _records(_data_lines(lines), range(len(CASE_FIELDS)))
+    parsed = _data_lines(lines).withColumn("record", text_fields("line_text", CASE_FIELDS))
+    return parsed.select(*SOURCE_FILE, "record.*")
 
 
 @dataclass(frozen=True)
@@ -54,30 +54,32 @@ def records_by_header(lines: DataFrame) -> HeaderScan:
 
     A file is refused, and gives no records, unless its header holds each name exactly once.
     """
-    places = [
-        f"IF(size(filter(names, name -> name = '{name}')) = 1, array_position(names, '{name}') - 1, NULL)"
-        for name in _NAMES
+    readable = stored(_field_places(lines.where("is_header")))
+    width = readable.selectExpr("max(array_max(places))").first()[0] or 1
+    cells = [f"cell_{place}" for place in range(width)]
+    placed = lookup(_data_lines(lines), readable, SOURCE_FILE, "inner")
+    parsed = placed.withColumn("record", text_fields("line_text", cells)).select("*", "record.*")
+    fields = [
+        f"elt(places[{index}], {', '.join(cells)}) AS {name}"
+        for index, name in enumerate(CASE_FIELDS)
     ]
-    files = staged(
-        lines.groupBy(*SOURCE_FILE)
-        .agg(F.expr("max(IF(is_header, line_text, NULL)) AS header"))
-        .withColumn("names", header_names("header"))
-        .selectExpr(*SOURCE_FILE, "header", f"cast(array({', '.join(places)}) AS array<int>) AS places")
-    )
-    readable = F.expr("NOT exists(places, place -> place IS NULL)")
-    placed = lookup(_data_lines(lines), files.where(readable).drop("header"), SOURCE_FILE, "inner")
-    return HeaderScan(
-        records=_records(placed, [f"places[{index}]" for index in range(len(_NAMES))]),
-        refused_files=files.where(~readable).drop("places"),
+    files = lines.select(*SOURCE_FILE).distinct()
+    refused = lookup(files, readable, SOURCE_FILE).where("places IS NULL").drop("places")
+    return HeaderScan(parsed.selectExpr(*SOURCE_FILE, *fields), refused)
+
+
+def _field_places(headers: DataFrame) -> DataFrame:
+    """For each header that names every field once, the fields' ``places``, counted from 1."""
+    expected = f"array({', '.join(map(repr, _NAMES))})"
+    return (
+        headers.withColumn("names", header_names("line_text"))
+        .where(f"forall({expected}, field -> size(filter(names, name -> name = field)) = 1)")
+        .selectExpr(
+            *SOURCE_FILE,
+            f"transform({expected}, field -> int(array_position(names, field))) AS places",
+        )
     )
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where("NOT is_header AND trim(line_text) != ''")
-
-
-def _records(data_lines: DataFrame, places: Sequence[int | str]) -> DataFrame:
-    fields = {name: field_at("fields", place) for name, place in zip(CASE_FIELDS, places)}
-    # Exploding a one-element array keeps later filters from splitting each line a second time.
-    split = data_lines.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
-    return split.withColumns(fields).selectExpr(*SOURCE_FILE, *CASE_FIELDS)

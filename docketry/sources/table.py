@@ -1,63 +1,59 @@
-"""Parquet tables that change in one step or not at all.
+"""A Parquet sink that changes in one step or not at all.
 
 Spark cannot replace a plain Parquet table atomically, and its dynamic partition overwrite leaves
-a partition in place when all of its rows have moved away. So each write here goes to a new
-folder and only counts once a small commit file names it::
+a partition in place when all of its rows have moved away. So each write goes to a new folder,
+and only counts once a small snapshot file points at it::
 
     <table>/data/write=<id>/charge_year=2024/charge_month=5/part-....parquet
-    <table>/commits/0000000007.json
+    <table>/snapshots/0000000007.json
 
-The newest commit says which write holds each partition. A run that stops before its commit
-leaves the table as it was. Files are never changed or removed, so a DataFrame stays valid while
-the table moves on, and a lost task can always be recomputed.
+A run that stops before then leaves the table as it was. Files are never changed or removed, so
+a DataFrame stays valid while the table moves on, and a lost task can always be recomputed.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import posixpath
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
-from operator import and_
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docketry.schemas import Layout
 from docketry.sources.folder import Folder
 
-Partition = tuple[Any, ...]
+# The values of the partition columns, which are integers; () for an unpartitioned table.
+Partition = tuple[int | None, ...]
 Progress = Mapping[str, Any]
 
-# Compaction rewrites a partition whose files average fewer rows than this...
-SMALL_FILE_ROWS = 100_000
-# ...into files of about this many rows.
-TARGET_FILE_ROWS = 4_000_000
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_NO_PARTITION = ""
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Enough that few table partitions share one; adaptive execution then joins or splits them.
+_WRITE_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
 class Write:
-    """The part of one write that still counts: its number of files per partition folder."""
+    """One written folder, and the number of files in each of its partitions that still counts."""
 
-    folder: str
+    name: str
     files: dict[str, int]
-    whole: bool = True
+    is_whole: bool = True
+
+    @property
+    def partitions(self) -> dict[Partition, int]:
+        return {_partition_of(folder): count for folder, count in self.files.items()}
 
-    def without(self, partitions: Collection[str]) -> Write:
-        files = {name: count for name, count in self.files.items() if name not in partitions}
-        return self if files == self.files else Write(self.folder, files, whole=False)
+    def keeping(self, partitions: Collection[Partition]) -> Write:
+        files = {name: n for name, n in self.files.items() if _partition_of(name) in partitions}
+        return self if files == self.files else Write(self.name, files, is_whole=False)
 
 
 @dataclass(frozen=True)
-class Commit:
+class Snapshot:
     """One state of a table. Version 0 is a table that does not exist yet."""
 
     version: int = 0
@@ -67,196 +63,127 @@ class Commit:
 
 
 class Table:
-    """A table, opened at its newest commit.
+    """A table, opened at its newest snapshot or at an earlier ``version``.
 
-    Changes take an optional ``progress`` mapping that is committed together with the rows.
-    Jobs use it to record which loads or stream batches the table holds. If another writer has
-    committed since the table was opened, a change raises ``FileExistsError`` and has no effect.
-    Partition values must be integers or text that needs no escaping in a path.
+    Changes take a ``progress`` mapping that is stored in the same step as the rows. Jobs use it
+    to record which loads or stream batches the table holds. If another writer has changed the
+    table since it was opened, a change raises ``FileExistsError`` and has no effect.
     """
 
-    def __init__(self, folder: Folder, layout: Layout):
+    def __init__(self, folder: Folder, layout: Layout, version: int | None = None):
         self.spark = folder.spark
-        self.folder = folder
         self.layout = layout
-        self._commits = folder / "commits"
-        self._data = folder / "data"
-        self._commit = self._newest_commit()
+        self.data = folder / "data"
+        self._snapshots = folder / "snapshots"
+        self.snapshot = self._open(version)
 
     @property
     def exists(self) -> bool:
-        return self._commit.version > 0
-
-    @property
-    def version(self) -> int:
-        return self._commit.version
+        return self.snapshot.version > 0
 
     @property
     def progress(self) -> Progress:
-        return self._commit.progress
+        return self.snapshot.progress
 
     @property
     def is_partitioned(self) -> bool:
-        """Whether single partitions can be replaced, which adopted files do not allow."""
-        return bool(self.layout.partition_by) and self._commit.adopted is None
-
-    def paths(self) -> list[str]:
-        """The folders that hold the table's rows."""
-        return self._paths(self._file_counts())
-
-    def size_in_bytes(self) -> int:
-        """The size of the writes that the table's rows lie in."""
-        return sum((self._data / write.folder).size_in_bytes() for write in self._commit.writes)
+        """Whether single partitions can be read and replaced, which adopted files do not allow."""
+        return bool(self.layout.partition_by) and self.snapshot.adopted is None
+
+    def file_counts(self) -> Counter[Partition]:
+        """The number of files in each partition. Adopted data counts as one file in ``()``."""
+        counts = Counter({(): 1} if self.snapshot.adopted else {})
+        for write in self.snapshot.writes:
+            counts.update(write.partitions)
+        return counts
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the table or of some partitions; no rows if the table does not exist."""
-        return self._scan(self._file_counts() if partitions is None else self._names(partitions))
-
-    def create_if_absent(self) -> None:
-        if not self.exists:
-            self._publish(self._commit)
+        wanted = self.file_counts() if partitions is None else partitions
+        paths = [self.snapshot.adopted] if self.snapshot.adopted and () in wanted else []
+        for write in self.snapshot.writes:
+            part, folder = write.keeping(wanted), self.data / write.name
+            paths += [folder.path] if part.is_whole else [(folder / f).path for f in part.files]
+        reader = self.spark.read.schema(self.layout.schema)
+        if self.is_partitioned and paths:
+            reader = reader.option("basePath", self.data.path)
+        return reader.parquet(*paths).selectExpr(*self.layout.columns)
 
     def adopt(self, parquet_path: str) -> None:
-        """Start the table from existing Parquet files without copying or ever changing them."""
+        """Start the table from existing Parquet files, without copying or ever changing them."""
         if self.exists:
-            raise FileExistsError(f"{self.folder.path} already holds a table")
-        self._publish(Commit(adopted=Folder(self.spark, parquet_path).qualified_path()))
+            raise FileExistsError(f"The table {self.layout.name} exists already")
+        self._point_at([], Folder(self.spark, parquet_path).qualified_path(), None)
+
+    def create_if_absent(self) -> None:
+        if not self.exists:
+            self._point_at([], None, None)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
-        self._swap(self._file_counts(), self._balanced(rows), progress)
+        self.replace(self.file_counts(), self.balanced(rows), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        if self.layout.partition_by and not self.is_partitioned:
-            self.overwrite(self.read().union(rows.select(self.layout.columns)), progress)
-        else:
-            self._swap((), self._balanced(rows), progress)
+        self.replace((), self.balanced(rows), progress)
 
-    def replace_partitions(
+    def replace(
         self, partitions: Collection[Partition], rows: DataFrame, progress: Progress | None = None
     ) -> None:
-        """Swap the given partitions for ``rows``; one that gets no rows ceases to exist."""
-        self._swap(self._names(partitions), self._balanced(rows), progress)
-
-    def record(self, progress: Progress) -> None:
-        """Commit progress that changed no rows."""
-        self._publish(self._commit, progress)
-
-    def compact(self) -> int:
-        """Rewrite the partitions that lie in many small files, and return how many there were.
-
-        Partitions that are already in good shape are left alone, and no row changes.
-        """
-        plan = self._compaction_plan()
-        if plan:
-            names = {self._name(partition) for partition in plan}
-            self._swap(names, self._packed(self._scan(names), plan))
-        return len(plan)
+        """Swap ``partitions`` for ``rows``, which are written as they lie across their tasks."""
+        staying = set(self.file_counts()).difference(partitions)
+        adopted = self.snapshot.adopted if () in staying else None
+        if adopted and self.layout.partition_by:
+            raise ValueError(f"Overwrite the adopted {self.layout.name} before changing parts of it")
+        writes = [*(write.keeping(staying) for write in self.snapshot.writes), self._write(rows)]
+        self._point_at([write for write in writes if write.files], adopted, progress)
+
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Shuffle so that a small partition makes one file and a huge one is split over tasks."""
+        columns = self.layout.partition_by
+        return rows.hint("rebalance", _WRITE_BUCKETS, *columns) if columns else rows
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the table no longer needs, for a retention job to remove.
+        """Written folders that this snapshot does not need, for a retention job to remove.
 
         The list includes writes that are still running and those that older readers may use.
         """
-        used = {write.folder for write in self._commit.writes}
-        found = self._data.find("write=*")
-        return [(self._data / name).path for name in found if name not in used]
-
-    def _name(self, partition: Partition) -> str:
-        """The folder of a partition within a write."""
-        return "/".join(
-            f"{column}={_NULL_PARTITION if value is None else value}"
-            for column, value in zip(self.layout.partition_by, partition, strict=True)
-        )
-
-    def _names(self, partitions: Collection[Partition]) -> set[str]:
-        if not self.is_partitioned:
-            raise ValueError(f"{self.layout.name} is not stored in partitions")
-        return {self._name(partition) for partition in partitions}
-
-    def _file_counts(self) -> Counter[str]:
-        """Files per partition folder. Adopted data counts as one file outside any partition."""
-        counts = Counter({_NO_PARTITION: 1} if self._commit.adopted else {})
-        for write in self._commit.writes:
-            counts.update(write.files)
-        return counts
-
-    def _paths(self, names: Collection[str]) -> list[str]:
-        paths = [self._commit.adopted] if self._commit.adopted and _NO_PARTITION in names else []
-        for write in self._commit.writes:
-            folder = self._data / write.folder
-            wanted = [name for name in write.files if name in names]
-            if write.whole and len(wanted) == len(write.files):
-                paths.append(folder.path)
-            else:
-                paths += [(folder / name).path for name in wanted]
-        return paths
-
-    def _scan(self, names: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.layout.schema)
-        if self.is_partitioned:
-            reader = reader.option("basePath", self._data.path)
-        return reader.parquet(*self._paths(names)).selectExpr(*self.layout.columns)
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Shuffle so that a small partition makes one file and a huge one is split over tasks."""
-        return rows.hint("rebalance", *self.layout.partition_by)
-
-    def _compaction_plan(self) -> dict[Partition, int]:
-        """The number of files that each fragmented partition should have."""
-        files = self._file_counts()
-        scattered = {name for name, count in files.items() if count > 1}
-        if not scattered:
-            return {}
-        sizes = self._scan(scattered).groupBy(*self.layout.partition_by).count().collect()
-        return {
-            tuple(partition): max(math.ceil(rows / TARGET_FILE_ROWS), 1)
-            for *partition, rows in sizes
-            if rows < SMALL_FILE_ROWS * files[self._name(partition)]
-        }
-
-    def _packed(self, rows: DataFrame, plan: Mapping[Partition, int]) -> DataFrame:
-        """Shuffle so that each partition makes at most its planned number of files."""
-        columns = self.layout.partition_by
-        slots = F.lit(1)
-        for partition, files in plan.items():
-            if files > 1:
-                same = [F.col(name).eqNullSafe(value) for name, value in zip(columns, partition)]
-                slots = F.when(reduce(and_, same, F.lit(True)), files).otherwise(slots)
-        # A row's place in its old file picks its new one: evenly, and alike on every retry.
-        slot = F.pmod(F.expr("xxhash64(_metadata.file_path, _metadata.row_index)"), slots)
-        return rows.withColumn("slot", slot).repartition(sum(plan.values()), *columns, "slot")
-
-    def _swap(
-        self, names: Collection[str], rows: DataFrame, progress: Progress | None = None
-    ) -> None:
-        """Write ``rows`` to a new folder and commit it in place of the named partitions."""
-        writes = [*(write.without(names) for write in self._commit.writes), self._write(rows)]
-        commit = replace(
-            self._commit,
-            writes=[write for write in writes if write.files],
-            adopted=None if _NO_PARTITION in names else self._commit.adopted,
-        )
-        self._publish(commit, progress)
+        used = {write.name for write in self.snapshot.writes}
+        return [(self.data / name).path for name in self.data.names("write=*") if name not in used]
 
     def _write(self, rows: DataFrame) -> Write:
-        columns = self.layout.partition_by
         name = f"write=w{uuid.uuid4().hex}"
-        folder = self._data / name
-        rows.to(self.layout.schema).write.mode("append").partitionBy(*columns).parquet(folder.path)
-        files = folder.find("*/" * len(columns) + "part-*")
-        return Write(name, dict(Counter(posixpath.dirname(file) for file in files)))
-
-    def _newest_commit(self) -> Commit:
-        names = self._commits.find("[0-9]*.json")
-        if not names:
-            return Commit()
-        stored = json.loads(self._commits.read_text(names[-1]))
-        return Commit(**{**stored, "writes": [Write(**write) for write in stored["writes"]]})
-
-    def _publish(self, commit: Commit, progress: Progress | None = None) -> None:
-        commit = replace(
-            commit, version=self.version + 1, progress={**self.progress, **(progress or {})}
+        path = (self.data / name).path
+        rows.to(self.layout.schema).write.parquet(path, partitionBy=list(self.layout.partition_by))
+        files = self.spark.read.schema(self.layout.schema).parquet(path).inputFiles()
+        folders = Counter(posixpath.dirname(file.rpartition(f"/{name}/")[2]) for file in files)
+        return Write(name, dict(folders))
+
+    def _open(self, version: int | None) -> Snapshot:
+        name = f"{version:010d}.json" if version else self._snapshots.last_name("[0-9]*.json")
+        if name is None:
+            return Snapshot()
+        stored = json.loads(self._snapshots.read_text(name))
+        return Snapshot(**{**stored, "writes": [Write(**write) for write in stored["writes"]]})
+
+    def _point_at(self, writes: list[Write], adopted: str | None, progress: Progress | None) -> None:
+        version = self.snapshot.version + 1
+        snapshot = Snapshot(version, writes, adopted, {**self.progress, **(progress or {})})
+        self._snapshots.publish_text(f"{version:010d}.json", json.dumps(asdict(snapshot)))
+        self.snapshot = snapshot
+
+
+def _partition_of(folder: str) -> Partition:
+    values = [level.partition("=")[2] for level in folder.split("/") if level]
+    return tuple(None if value == _NULL_VALUE else int(value) for value in values)
+
+
+def in_partitions(layout: Layout, partitions: Collection[Partition]) -> str:
+    """SQL that is true for the rows of the given partitions."""
+    tests = (
+        " AND ".join(
+            f"{column} IS NULL" if value is None else f"{column} = {value}"
+            for column, value in zip(layout.partition_by, partition)
         )
-        self._commits.publish_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
-        self._commit = commit
+        for partition in partitions
+    )
+    return " OR ".join(f"({test or 'true'})" for test in tests) or "false"
