@@ -1,11 +1,12 @@
-"""The command line: ``python -m docketry <job> ...``."""
+"""The command line: ``python -m docketry <job> <warehouse> ...``."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,25 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.logs import show
 from docketry.models import queries as model_queries
 from docketry.plans import queries as job_queries
-from docketry.plans.compaction import compact
-from docketry.plans.curation import CURATED_RULE, UPDATE_ALL_FIELDS, curate_delivery
+from docketry.plans.compaction import compact_tables
+from docketry.plans.curation import CurationOptions, curate, curate_delivery
+from docketry.plans.export import EXPORT, export_star
 from docketry.plans.full_run import files_to_star
 from docketry.plans.landing import land_regions, landing_report
+from docketry.plans.repairs import repair_ethnicities, repair_fact_keys
 from docketry.plans.replay import replay_to_star
-from docketry.plans.star import refresh_star
+from docketry.plans.star import StarOptions, grow_dimensions, refresh_star
 from docketry.quality import queries as quality_queries
 from docketry.reports import queries as report_queries
-from docketry.schemas import CURATED, RAW_CASES, REJECTED, STAR
+from docketry.schemas import CURATED, MANIFEST, MEMBER_TABLES, RAW_CASES, REJECTED, STAR
 from docketry.session import build_session
-from docketry.sources.csv_files import read_source_lines
-from docketry.sources.dataset import read_table
-from docketry.sources.manifest import read_manifest
+from docketry.sources.csv_files import read_csv_records, read_source_lines
+from docketry.sources.dataset import read_star, read_table, stream_table
+from docketry.sources.manifest import folder_names, read_manifest
 from docketry.streaming import queries as stream_queries
+from docketry.streaming.curated import upsert_stream
 from docketry.warehouse import Warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TABLES = {layout.name: layout for layout in (CURATED, REJECTED, *STAR)}
+_TABLES = {each.name: each for each in (MANIFEST, RAW_CASES, CURATED, REJECTED, *STAR, EXPORT)}
 
 
 def named_queries() -> dict[str, Query]:
@@ -52,51 +56,78 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.job(Warehouse(build_session(), args.warehouse, args.schema), args)
 
 
-def _land(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _run(warehouse: Warehouse, args: Namespace) -> None:
+    """Land, curate and refresh the star in one go."""
+    options = _options(CurationOptions, args), _options(StarOptions, args)
+    files_to_star(warehouse, *_delivery(warehouse.spark, args), args.run_ts, *options)
+
+
+def _land(warehouse: Warehouse, args: Namespace) -> None:
     """Land the CSV files of the manifest's regions."""
     manifest, lines = _delivery(warehouse.spark, args)
     land_regions(warehouse, manifest, lines)
     show("Landed files", landing_report(warehouse, manifest, lines).orderBy("source_folder"))
 
 
-def _curate(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _curate(warehouse: Warehouse, args: Namespace) -> None:
     """Create the curated table from the newest landed files, or merge them into it."""
-    rule = UPDATE_ALL_FIELDS if args.update_ethnicity else CURATED_RULE
-    curate_delivery(warehouse, args.run_ts, dedup=not args.no_dedup, rule=rule)
+    curate_delivery(warehouse, args.run_ts, _options(CurationOptions, args))
 
 
-def _star(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Build or refresh the star from the curated table."""
-    refresh_star(warehouse, args.run_ts)
+def _curate_in_place(warehouse: Warehouse, args: Namespace) -> None:
+    """Like curate, but read the CSV files where they lie instead of landing them first."""
+    spark = warehouse.spark
+    folders = folder_names(read_manifest(spark, args.manifest)) if args.manifest else None
+    records = read_csv_records(spark, args.source, folders, check_headers=not args.any_header)
+    curate(warehouse, records, args.run_ts, _options(CurationOptions, args))
 
 
-def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Land, curate and refresh the star in one go."""
-    files_to_star(warehouse, *_delivery(warehouse.spark, args), args.run_ts)
+def _star(warehouse: Warehouse, args: Namespace) -> None:
+    """Build or refresh the star from the curated table."""
+    refresh_star(warehouse, args.run_ts, _options(StarOptions, args))
 
 
-def _replay(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _replay(warehouse: Warehouse, args: Namespace) -> None:
     """Take a backlog of raw loads into the curated table and the star, oldest first."""
-    replay_to_star(warehouse, read_table(warehouse.spark, args.tables, RAW_CASES))
+    replay_to_star(warehouse, read_table(warehouse.spark, args.raw, RAW_CASES))
+
+
+def _stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the raw files that have arrived since the last call into the curated table."""
+    upsert_stream(warehouse, stream_table(warehouse.spark, args.raw, RAW_CASES))
+
+
+def _repair(warehouse: Warehouse, args: Namespace) -> None:
+    """Correct outdated ethnicities from the raw rows, then the facts' member keys."""
+    raw = read_table(warehouse.spark, args.raw, RAW_CASES)
+    show("Corrected ethnicities", repair_ethnicities(warehouse, raw, args.run_ts))
+    grow_dimensions(warehouse, warehouse.read(CURATED))
+    warehouse.publish(*MEMBER_TABLES)
+    show("Corrected keys", repair_fact_keys(warehouse, args.run_ts))
+
+
+def _export(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace the export of the star as one wide table."""
+    export_star(warehouse, read_star(warehouse.spark, warehouse.folder.path))
 
 
-def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _adopt(warehouse: Warehouse, args: Namespace) -> None:
     """Start a table from existing Parquet files, which stay as they are."""
     warehouse.table(_TABLES[args.table]).adopt(args.parquet)
+    warehouse.publish(_TABLES[args.table])
 
 
-def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
     """Compact every table, and print the folders that the tables no longer use."""
-    tables = [table for table in map(warehouse.table, _TABLES.values()) if table.exists]
-    for table in tables:
-        compact(table)
-    warehouse.publish(*(table.layout for table in tables))
-    for table in tables:
-        for folder in table.unused_folders():
+    layouts = [layout for layout in _TABLES.values() if warehouse.table(layout).exists]
+    compact_tables(warehouse, *layouts)
+    warehouse.publish(*layouts)
+    for layout in layouts:
+        for folder in warehouse.table(layout).unused_folders():
             print(folder)
 
 
-def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a named check, report or model on a warehouse or a folder of Parquet tables."""
     result = named_queries()[args.name](warehouse.spark, warehouse.folder.path)
     if args.output:
@@ -105,39 +136,59 @@ def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
-def _delivery(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+def _delivery(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     return read_manifest(spark, args.manifest), read_source_lines(spark, args.source)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="docketry")
+def _options[Options](kind: type[Options], args: Namespace) -> Options:
+    return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
+
+
+def _parser() -> ArgumentParser:
+    timed, source, raw, curation, star = (ArgumentParser(add_help=False) for _ in range(5))
+    timed.add_argument(
+        "--run-ts",
+        type=datetime.fromisoformat,
+        default=datetime.now(UTC).replace(tzinfo=None),
+        help="the audit time, now in UTC by default; give it again to resume a run",
+    )
+    source.add_argument("--source", required=True, help="the folder of <region>/<file>.csv")
+    raw.add_argument("--raw", required=True, help="the folder that holds raw_cases.parquet")
+    curation.add_argument(
+        "--no-dedup", dest="dedup", action="store_false", help="keep every version of a case"
+    )
+    curation.add_argument("--update-ethnicity", action="store_true", help="let merges change it")
+    curation.add_argument("--keep-null-ids", action="store_true", help="store rows without an id")
+    curation.add_argument("--count-unreadable", action="store_true", help="log the lost dates")
+    star.add_argument("--unknown-member", help="a label to stand in for blank ones")
+    star.add_argument(
+        "--cover-early-resolutions", action="store_true", help="extend the calendar back to them"
+    )
+
+    parser = ArgumentParser(prog="docketry")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add(name: str, job: Callable, *, timed: bool = False) -> argparse.ArgumentParser:
-        command = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
+    def add(name: str, job: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        command = jobs.add_parser(name, help=job.__doc__, description=job.__doc__, parents=parents)
         command.set_defaults(job=job)
         command.add_argument("warehouse", help="the folder that holds the tables")
         command.add_argument("--schema", help="publish the tables in this catalog schema")
-        if timed:
-            command.add_argument(
-                "--run-ts",
-                type=datetime.fromisoformat,
-                default=datetime.now(UTC).replace(tzinfo=None),
-                help="the audit time, now in UTC by default; give it again to resume a run",
-            )
         return command
 
-    for command in (add("run", _run, timed=True), add("land", _land)):
-        command.add_argument("--source", required=True, help="holds <region>/<file>.csv")
+    for command in (add("run", _run, timed, source, curation, star), add("land", _land, source)):
         command.add_argument("--manifest", required=True, help="a JSON array of region entries")
-    curate = add("curate", _curate, timed=True)
-    curate.add_argument("--no-dedup", action="store_true", help="keep every version of a case")
-    curate.add_argument("--update-ethnicity", action="store_true", help="let merges change it")
-    add("star", _star, timed=True)
-    add("replay", _replay).add_argument("--tables", required=True, help="holds raw_cases.parquet")
+    add("curate", _curate, timed, curation)
+    in_place = add("curate-in-place", _curate_in_place, timed, source, curation)
+    in_place.add_argument("--manifest", help="read only the regions in this JSON array")
+    in_place.add_argument("--any-header", action="store_true", help="do not fail on odd headers")
+    add("star", _star, timed, star)
+    add("replay", _replay, raw)
+    add("stream", _stream, raw)
+    add("repair", _repair, timed, raw)
+    add("export", _export)
     adopt = add("adopt", _adopt)
     adopt.add_argument("table", choices=sorted(_TABLES))
-    adopt.add_argument("parquet")
+    adopt.add_argument("parquet", help="a Parquet file or folder")
     add("compact", _compact)
     query = add("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")

@@ -1,4 +1,4 @@
-"""Reading one line of comma-separated text. Each function takes a column name."""
+"""Reading one line of comma-separated text. Each function takes a column or its name."""
 
 from __future__ import annotations
 
@@ -10,27 +10,37 @@ from pyspark.sql import functions as F
 # Inside a quoted field a doubled quote stands for one, and a backslash is an ordinary character.
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
-_BYTE_ORDER_MARK = r"^\x{FEFF}"
+BYTE_ORDER_MARK = "\ufeff"
 
 
-def text_fields(name: str, fields: Sequence[str]) -> Column:
+def text_fields(line: Column | str, fields: Sequence[str]) -> Column:
     """A line as a struct of text ``fields``: empty and missing ones are null, extras dropped."""
-    return F.from_csv(name, ", ".join(f"{field} string" for field in fields), CSV_OPTIONS)
+    return F.from_csv(line, ", ".join(f"{field} string" for field in fields), CSV_OPTIONS)
 
 
-def field_count(name: str) -> Column:
+def first_field(line: Column | str, parsed: Column) -> Column:
+    """The same as ``parsed``, the line's first field, but cut straight from the line if unquoted.
+
+    A filter on it then passes over most lines without parsing them.
+    """
+    unquoted = F.nullif(F.substring_index(line, ",", 1), F.lit(""))
+    return F.when(F.startswith(line, F.lit('"')), parsed).otherwise(unquoted)
+
+
+def field_count(line: Column | str) -> Column:
     """One more than the line's commas that have an even number of double quotes before them."""
-    unquoted = f"""IF(contains({name}, '"'), regexp_replace({name}, '"[^"]*"?', ''), {name})"""
-    return F.expr(f"1 + octet_length({unquoted}) - octet_length(replace({unquoted}, ','))")
+    line = F.col(line) if isinstance(line, str) else line
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*"?', "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
-def plain_header(name: str) -> Column:
+def plain_header(line: Column | str) -> Column:
     """A header line in lower case, without double quotes or a leading byte-order mark."""
-    return F.lower(F.regexp_replace(name, f'{_BYTE_ORDER_MARK}|"', ""))
+    return F.lower(F.regexp_replace(line, f'^{BYTE_ORDER_MARK}|"', ""))
 
 
-def header_names(name: str) -> Column:
+def header_names(line: Column | str) -> Column:
     """The column names of a header line as an array, made plain like :func:`plain_header`."""
-    line = f"concat(',', lower(regexp_replace({name}, r'{_BYTE_ORDER_MARK}', '')))"
-    names = f"""regexp_extract_all({line}, ',((?:"[^"]*"|[^,])*+)')"""
-    return F.expr(f"""transform({names}, name -> replace(name, '"'))""")
+    led_by_commas = F.lower(F.regexp_replace(line, f"^{BYTE_ORDER_MARK}?", ","))
+    names = F.regexp_extract_all(led_by_commas, F.lit(',((?:"[^"]*"|[^,])*+)'))
+    return F.transform(names, lambda name: F.replace(name, F.lit('"')))

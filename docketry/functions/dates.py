@@ -14,36 +14,37 @@ from pyspark.sql import functions as F
 
 # The offices write days as dd/MM/yyyy and stamps as dd/MM/yyyy HH:mm. There is no year 0000.
 _DAY = r"\d\d/\d\d/(?!0000)\d{4}"
-_CLOCK = r"\d\d:\d\d"
+_STAMP = rf"{_DAY} \d\d:\d\d"
 
 
-def _iso_day(name: str) -> str:
-    return f"substr({name}, 7, 4), '-', substr({name}, 4, 2), '-', substr({name}, 1, 2)"
-
-
-def strict_date(name: str) -> Column:
+def strict_date(text: Column | str) -> Column:
     """The day written exactly as ``dd/MM/yyyy``, else null."""
-    return F.expr(
-        rf"CASE WHEN {name} RLIKE r'^{_DAY}\z' THEN try_cast(concat({_iso_day(name)}) AS date) END"
-    )
+    return F.when(_is_written_as(text, _DAY), _iso_day(text).try_cast("date"))
 
 
-def strict_stamp(name: str) -> Column:
+def strict_stamp(text: Column | str) -> Column:
     """The time written exactly as ``dd/MM/yyyy HH:mm``, else null."""
-    return F.expr(
-        rf"CASE WHEN {name} RLIKE r'^{_DAY} {_CLOCK}\z' "
-        f"THEN try_cast(concat({_iso_day(name)}, substr({name}, 11)) AS timestamp_ntz) END"
-    )
+    iso_time = F.concat(_iso_day(text), F.substring(text, 11, 6))
+    return F.when(_is_written_as(text, _STAMP), iso_time.try_cast("timestamp_ntz"))
 
 
-def date_key(name: str) -> Column:
-    """A day as the number yyyymmdd."""
-    return F.expr(f"year({name}) * 10000 + month({name}) * 100 + day({name})")
+def _is_written_as(text: Column | str, pattern: str) -> Column:
+    return F.rlike(text, F.lit(rf"^{pattern}\z"))
+
+
+def _iso_day(text: Column | str) -> Column:
+    day, month, year = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, 7, 4)
+    return F.concat_ws("-", year, month, day)
 
 
-def month_key(name: str) -> Column:
+def month_key(day: Column | str) -> Column:
     """The month of a day as the number yyyymm."""
-    return F.expr(f"year({name}) * 100 + month({name})")
+    return F.year(day) * 100 + F.month(day)
+
+
+def date_key(day: Column | str) -> Column:
+    """A day as the number yyyymmdd."""
+    return month_key(day) * 100 + F.day(day)
 
 
 def day_of_key(name: str) -> Column:
@@ -58,6 +59,7 @@ def day_of_key(name: str) -> Column:
 
 
 def day_literal(day: date) -> Column:
+    """A day. ``lit`` would pass it through a calendar that lacks some days of 1582."""
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
@@ -67,4 +69,5 @@ def time_literal(time: datetime) -> Column:
 
 
 def is_any_of(name: str, times: Iterable[datetime]) -> Column:
+    """Whether the column holds one of the wall-clock ``times``."""
     return F.col(name).isin(*map(time_literal, times))

@@ -1,4 +1,4 @@
-"""Cleaning rules for text fields. Each takes a column name.
+"""Cleaning rules for text fields. Each takes a column or its name.
 
 Trimming removes spaces only: a tab is part of the value.
 """
@@ -9,34 +9,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def trimmed(name: str) -> Column:
-    return F.expr(f"trim({name})")
-
-
-def non_blank(name: str) -> Column:
+def non_blank(text: Column | str) -> Column:
     """The trimmed value, or null if nothing remains."""
-    return F.expr(f"nullif(trim({name}), '')")
+    return F.nullif(F.trim(text), F.lit(""))
 
 
-def is_blank(name: str) -> Column:
+def is_blank(text: Column | str) -> Column:
     """Whether the value is null, empty or only spaces. Never null itself."""
-    return F.expr(f"coalesce(trim({name}) = '', true)")
+    return F.ifnull(F.trim(text), F.lit("")) == ""
 
 
-def label(name: str, *, default: str | None = None, title: bool = False) -> Column:
+def label(text: Column | str, *, default: str | None = None, title: bool = False) -> Column:
     """A trimmed label, with ``default`` in place of a blank one.
 
     ``title`` lower-cases it and puts a capital first and after each space.
     """
-    value = trimmed(name) if default is None else F.ifnull(non_blank(name), F.lit(default))
+    value = F.trim(text) if default is None else F.ifnull(non_blank(text), F.lit(default))
     return F.initcap(value) if title else value
 
 
-def folded_label(name: str) -> Column:
+def folded_label(text: Column | str) -> Column:
     """What the spellings of one label share: lower case, without spaces, tabs or underscores."""
-    return F.expr(rf"replace(replace(replace(lower({name}), ' '), '\t'), '_')")
+    return _without(F.lower(text), " \t_")
 
 
-def folded_id(name: str) -> Column:
+def folded_id(text: Column | str) -> Column:
     """What the spellings of one id share: upper case, without spaces or tabs."""
-    return F.expr(rf"replace(replace(upper({name}), ' '), '\t')")
+    return _without(F.upper(text), " \t")
+
+
+def shape(text: Column | str) -> Column:
+    """How a value is written: 9 for each digit and a for each run of letters."""
+    return F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), "[0-9]", "9")
+
+
+def _without(text: Column, characters: str) -> Column:
+    for character in characters:
+        text = F.replace(text, F.lit(character))
+    return text

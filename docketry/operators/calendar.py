@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import date_key, day_literal, month_key
-from docketry.schemas import CALENDAR
+from docketry.operators.lookup import lookup
 
 
 @dataclass(frozen=True)
@@ -28,46 +29,58 @@ class DateSpan:
 
         The calendar has no gaps, so this equals a lookup in it without needing a join.
         """
-        inside = F.expr(f"{name} BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
+        inside = F.col(name).between(day_literal(self.first), day_literal(self.last))
         return F.when(inside, date_key(name))
 
 
 NO_DAYS = DateSpan(date.max, date.min)
 
 
-def case_span(cases: DataFrame, *, cover_early_resolutions: bool = False) -> DateSpan:
-    """From the first charge to the last charge or resolution; empty without any charge.
+def date_span(
+    rows: DataFrame,
+    start: str = "charge_date",
+    end: str = "resolution_date",
+    *,
+    cover_early_ends: bool = False,
+) -> DateSpan:
+    """From the first ``start`` to the last ``start`` or ``end``; empty without any start.
 
-    A resolution before the first charge is a typing error and lies outside the span, unless
-    ``cover_early_resolutions`` is set.
+    An end before the first start is a typing error and lies outside the span, unless
+    ``cover_early_ends`` is set.
     """
-    first_charge, first_resolution, last = cases.selectExpr(
-        "min(charge_date)",
-        "min(resolution_date)",
-        "greatest(max(charge_date), max(resolution_date))",
-    ).collect()[0]
-    if first_charge is None:
+    bounds = rows.agg(F.min(start), F.min(end), F.greatest(F.max(start), F.max(end)))
+    first_start, first_end, last = bounds.collect()[0]
+    if first_start is None:
         return NO_DAYS
-    if cover_early_resolutions and first_resolution is not None:
-        return DateSpan(min(first_charge, first_resolution), last)
-    return DateSpan(first_charge, last)
+    if cover_early_ends and first_end is not None:
+        return DateSpan(min(first_start, first_end), last)
+    return DateSpan(first_start, last)
 
 
 def calendar(spark: SparkSession, span: DateSpan) -> DataFrame:
     """One row per day of ``span``, with English names and ISO week numbers."""
-    day = F.date_add(day_literal(span.first), F.expr("int(id)"))
-    days = spark.range(0, span.days, numPartitions=1).select(day.alias("calendar_date"))
-    return days.withColumns(
-        {
-            "date_key": date_key("calendar_date"),
-            "calendar_year": F.year("calendar_date"),
-            "calendar_quarter": F.quarter("calendar_date"),
-            "calendar_month": F.month("calendar_date"),
-            "month_name": F.date_format("calendar_date", "MMMM"),
-            "month_year_key": month_key("calendar_date"),
-            "month_year": F.date_format("calendar_date", "MMM yyyy"),
-            "day_of_month": F.dayofmonth("calendar_date"),
-            "day_of_week": F.date_format("calendar_date", "EEEE"),
-            "week_of_year": F.weekofyear("calendar_date"),
-        }
-    ).selectExpr(*CALENDAR.columns)
+    day = F.date_add(day_literal(span.first), F.col("id").cast("int"))
+    return spark.range(0, span.days, numPartitions=1).select(
+        date_key(day).alias("date_key"),
+        day.alias("calendar_date"),
+        F.year(day).alias("calendar_year"),
+        F.quarter(day).alias("calendar_quarter"),
+        F.month(day).alias("calendar_month"),
+        F.date_format(day, "MMMM").alias("month_name"),
+        month_key(day).alias("month_year_key"),
+        F.date_format(day, "MMM yyyy").alias("month_year"),
+        F.day(day).alias("day_of_month"),
+        F.date_format(day, "EEEE").alias("day_of_week"),
+        F.weekofyear(day).alias("week_of_year"),
+    )
+
+
+def with_calendar(
+    facts: DataFrame, days: DataFrame, role: str, attributes: Sequence[str]
+) -> DataFrame:
+    """Add the calendar's ``attributes`` of the day ``<role>_date_key`` as ``<role>_<attribute>``.
+
+    The one calendar ``days`` can so be joined once for each role that dates play.
+    """
+    renamed = [F.col(name).alias(f"{role}_{name}") for name in ("date_key", *attributes)]
+    return lookup(facts, days.select(*renamed), [f"{role}_date_key"])

@@ -6,20 +6,20 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import strict_date, strict_stamp, time_literal
 from docketry.functions.evaluation import computed_once
-from docketry.functions.text import label, trimmed
+from docketry.functions.text import is_blank, label
 from docketry.operators.skew import HotKeys, find_hot_keys
-from docketry.schemas import STAMP
+from docketry.schemas import STAMP, TIME_FIELDS
 
 Rule = Callable[[str], Column]
 
 # How each delivered field is cleaned, with the labels that stand in for missing values.
 CASE_RULES: Mapping[str, Rule] = {
-    "case_id": trimmed,
+    "case_id": F.trim,
     "region_name": partial(label, title=True),
     "offence_type": label,
     "age_group": partial(label, default="Unknown"),
@@ -38,26 +38,47 @@ def conform(records: DataFrame, rules: Mapping[str, Rule] = CASE_RULES) -> DataF
     return records.withColumns(cleaned)
 
 
-def clean_cases(records: DataFrame, *columns: str) -> DataFrame:
-    """The cleaned records that have an id, cut down to ``columns`` if any are given.
+def conform_and_count(records: DataFrame, observation: Observation) -> DataFrame:
+    """Like :func:`conform`, and count on the way what cleaning cannot make sense of.
 
-    Only a null id is missing: an empty one is an id like any other.
+    After the first action ``observation`` holds the ``records``, those ``without_id``, and for
+    each date and stamp how often it was ``unreadable_<field>``. This takes no extra pass.
     """
-    identified = records.where("case_id IS NOT NULL")
-    return conform(identified.select(*columns) if columns else identified)
+    given = {f"has_{name}": ~is_blank(name) for name in TIME_FIELDS}
+    counts = [
+        "count(*) AS records",
+        "count_if(case_id IS NULL) AS without_id",
+        *(f"count_if(has_{name} AND {name} IS NULL) AS unreadable_{name}" for name in TIME_FIELDS),
+    ]
+    cases = conform(records.withColumns(given))
+    return cases.observe(observation, *map(F.expr, counts)).drop(*given)
+
+
+def is_unreadable(name: str) -> Column:
+    """Whether a raw date or stamp is given, but cleaning would turn it into null."""
+    return ~is_blank(name) & CASE_RULES[name](name).isNull()
+
 
+def with_id(records: DataFrame) -> DataFrame:
+    """The records that have an id. Only a null id is missing: an empty one is like any other."""
+    return records.where("case_id IS NOT NULL")
 
-def rejected_cases(records: DataFrame) -> DataFrame:
-    """The records that :func:`clean_cases` leaves out, unchanged."""
+
+def without_id(records: DataFrame) -> DataFrame:
+    """The records that :func:`with_id` leaves out."""
     return records.where("case_id IS NULL")
 
 
+def clean_cases(records: DataFrame, *columns: str) -> DataFrame:
+    """The cleaned records that have an id, cut down to ``columns`` if any are given."""
+    return conform(with_id(records.select(*columns) if columns else records))
+
+
 def stamped_cases(records: DataFrame, *columns: str) -> DataFrame:
     """The id, stamp and cleaned ``columns`` of the records that have an id and a readable stamp."""
-    identified = records.where("case_id IS NOT NULL").select("case_id", STAMP, *columns)
-    stamped = identified.withColumn(STAMP, computed_once(strict_stamp(STAMP)))
-    other_rules = {name: rule for name, rule in CASE_RULES.items() if name != STAMP}
-    return conform(stamped.where(f"{STAMP} IS NOT NULL"), other_rules)
+    stamp = computed_once(strict_stamp(STAMP)).alias(STAMP)
+    stamped = with_id(records).select("case_id", stamp, *columns).where(f"{STAMP} IS NOT NULL")
+    return conform(stamped, {name: rule for name, rule in CASE_RULES.items() if name != STAMP})
 
 
 def hot_case_ids(records: DataFrame) -> HotKeys:

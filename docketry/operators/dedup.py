@@ -20,14 +20,12 @@ def latest_per_key(
     """Per key, the greatest combination of the ``order`` columns, and any further ``aggregates``.
 
     The first order column decides, the others break ties, and nulls rank lowest. Other columns
-    are dropped, so the result does not depend on row order.
+    are dropped, so the result does not depend on row order. It comes out partitioned and sorted
+    by key, so merging it into a table does not shuffle it again.
     """
-    # Spark sorts for this aggregation. Ids share their first bytes, so a hash in front of them
-    # settles nearly every comparison without looking at the rows.
-    latest = rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys).agg(
-        F.max(F.struct(*order)).alias("latest"), *aggregates
-    )
-    return latest.select("*", "latest.*").drop("key_hash", "latest")
+    versions = rows.withColumn("latest", F.struct(*order))
+    latest = versions.groupBy(*keys).agg(F.max("latest").alias("latest"), *aggregates)
+    return latest.select("*", "latest.*").drop("latest")
 
 
 def latest_cases(cases: DataFrame, per: Sequence[str] = ()) -> DataFrame:

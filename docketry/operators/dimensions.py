@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ def unseen_members(cases: DataFrame, stored: DataFrame, dimension: Dimension) ->
     return distinct_except(cases.select(*dimension.labels), stored)
 
 
+def with_blanks_as(cases: DataFrame, member: str, dimensions: Iterable[Dimension]) -> DataFrame:
+    """Put the label ``member`` where a null or empty one would leave a case without a key."""
+    names = [name for each in dimensions if each.skip_blank for name in each.labels]
+    return cases.replace("", member, names).fillna(member, names)
+
+
 def with_member_key(cases: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
     """Add the key of each case's member, or null if there is none.
 

@@ -51,6 +51,7 @@ class Star:
 
 
 def with_member_keys(cases: DataFrame, members: Members) -> DataFrame:
+    """Add the key of each case's member in every one of the dimensions."""
     for dimension, rows in members.items():
         cases = with_member_key(cases, rows, dimension)
     return cases

@@ -1,4 +1,7 @@
-"""Joining many rows to a table that is usually small, on keys that may be badly skewed."""
+"""Meeting many rows with few, without shuffling the many unless the few turn out to be many too.
+
+These are the only broadcasts that the library asks for, and each follows a check of its size.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.skew import salt
+from docketry.operators.skew import salt, shuffle_tasks
+
+BROADCAST_BYTES = 10 * 1024 * 1024
+# A key is broadcast as a hash of eight bytes, however long it is.
+BROADCAST_KEYS = 4_000_000
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-SALTS = 32
+_LEAST_COPIES = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,22 +24,31 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    *,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
-    """Add the columns of ``table``, which has few rows per key, to ``rows``.
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the columns of ``table``, which has few rows per key, to ``rows``, which may be skewed.
 
-    A table of up to ``broadcast_limit`` bytes is broadcast. A larger one is joined by a shuffle
-    in which the rows of each key are spread over several tasks, and adaptive execution splits
-    whatever skew remains.
+    A table of up to ``BROADCAST_BYTES`` is broadcast. A larger one is shuffled in as many copies
+    as give each task about that much of it, and the rows of every key are spread over the copies.
+    Adaptive execution splits whatever skew remains.
     """
-    if estimated_bytes(table) <= broadcast_limit:
+    size = estimated_bytes(table)
+    if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
-    spread = rows.withColumn("salt", salt(rows, SALTS))
-    copies = table.withColumn("salt", F.expr(f"explode(sequence(0L, {SALTS - 1}))"))
-    return spread.join(copies, [*on, "salt"], how).drop("salt")
+    copies = max(shuffle_tasks(rows) * BROADCAST_BYTES // size, _LEAST_COPIES)
+    spread = rows.withColumn("salt", salt(rows, copies))
+    copied = table.withColumn("salt", F.expr(f"explode(sequence(0L, {copies - 1}))"))
+    return spread.join(copied, [*on, "salt"], how).drop("salt")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may have one of ``keys`` and the others.
+
+    Only the first part then has to go into an exact join. With more than ``BROADCAST_KEYS`` keys
+    nothing is broadcast, and the first part holds every row.
+    """
+    if keys.count() > BROADCAST_KEYS:
+        return rows, rows.limit(0)
+    key_hash = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(key_hash.alias("wanted_hash")))
+    is_wanted = key_hash == F.col("wanted_hash")
+    return rows.join(wanted, is_wanted, "left_semi"), rows.join(wanted, is_wanted, "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.operators.skew import HotKeys
+from docketry.scratch import checkpointed
 
 
 def state_runs(versions: DataFrame, hot: HotKeys, time: str, state: Sequence[str]) -> DataFrame:
@@ -26,7 +27,7 @@ def state_runs(versions: DataFrame, hot: HotKeys, time: str, state: Sequence[str
     if not hot.values:
         return runs
     days = states.where(hot.is_hot).withColumn("day", F.to_date("start"))
-    return runs.unionByName(_stitched(_runs_within(days, [key, "day"]), key))
+    return runs.unionByName(_stitched(checkpointed(_runs_within(days, [key, "day"])), key))
 
 
 def _runs_within(states: DataFrame, group: Sequence[str]) -> DataFrame:

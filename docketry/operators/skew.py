@@ -13,6 +13,11 @@ _SAMPLED_ROWS_OF_A_HOT_KEY = 20
 _LEAST_SALTS = 64
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of ``rows`` starts out with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt(rows: DataFrame, salts: int) -> Column:
     """A number below ``salts`` that spreads the rows of one key, even if they are all copies.
 
@@ -46,11 +51,13 @@ class HotKeys:
         return rows.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
 
 
-def find_hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> HotKeys:
-    """The largest of the keys with roughly ``hot_rows`` rows or more, judged from a sample."""
-    fraction = min(_SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows, 1.0)
+def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The largest of the keys with roughly ``HOT_ROWS`` rows or more, judged from a sample.
+
+    A key that the list has no room for holds less than a thousandth of the rows.
+    """
+    fraction = min(_SAMPLED_ROWS_OF_A_HOT_KEY / HOT_ROWS, 1.0)
     sizes = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
-    largest = sizes.where(f"count >= {hot_rows * fraction}").orderBy(F.desc("count"))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = sizes.where(F.col("count") >= HOT_ROWS * fraction).orderBy(F.desc("count"))
     values = tuple(row[key] for row in largest.take(MOST_HOT_KEYS))
-    return HotKeys(key, values, max(tasks, _LEAST_SALTS))
+    return HotKeys(key, values, max(shuffle_tasks(rows), _LEAST_SALTS))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 _LEAST_PIECE_LENGTH = 48
 
 
-def digest(sql: str) -> Column:
+def digest(text: Column) -> Column:
     """A stand-in of fixed size for a text of any length."""
-    return F.expr(f"unhex(sha2({sql}, 256))")
+    return F.unhex(F.sha2(text, 256))
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -41,6 +41,7 @@ def _shared_pieces(texts: DataFrame) -> DataFrame:
     pieces whose surroundings occur twice need patterns, which keeps long notes cheap. Each text
     is cut twice: as it is, and as if it were ``lacking`` one code point.
     """
+    around = F.expr("concat(total, ':', before, ':', left(text, before), right(text, after))")
     pieces = (
         texts.withColumn("lacking", F.expr("explode(array(0, 1))"))
         .withColumn("total", F.expr("length(text) + lacking"))
@@ -52,9 +53,7 @@ def _shared_pieces(texts: DataFrame) -> DataFrame:
             "node",
             "lacking",
             F.expr("substr(text, before + 1, total - lacking - before - after) AS piece"),
-            digest("concat(total, ':', before, ':', left(text, before), right(text, after))").alias(
-                "surroundings"
-            ),
+            digest(around).alias("surroundings"),
         )
     )
     shared = pieces.groupBy("surroundings").count().where("count > 1")

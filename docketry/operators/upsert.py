@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What happens to a row: the number of the update that applies to it, or one of these.
+_INSERT, _KEEP = -1, -2
+
 
 def is_newer(offered: str, stored: str) -> str:
     """The freshness guard, as SQL that is never null.
@@ -19,17 +22,27 @@ def is_newer(offered: str, stored: str) -> str:
 
 
 @dataclass(frozen=True)
-class MergeRule:
-    """How offered rows meet stored ones. In the SQL, ``offered`` and ``stored`` name the two.
+class Update:
+    """Where ``condition`` holds, a stored row gets the ``assignments`` and keeps its other columns.
 
-    A row with an unmatched key is inserted. A matched row is updated if ``condition`` holds:
-    it gets the ``assignments`` and keeps its other columns. A null key matches nothing.
+    Both are SQL, in which ``offered`` and ``stored`` name the two rows.
     """
 
-    keys: Sequence[str]
     condition: str
     assignments: Mapping[str, str]
 
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How offered rows meet stored ones.
+
+    A row with unmatched ``keys`` is inserted, and a null key matches nothing. A matched row gets
+    the first of the ``updates`` whose condition holds, or else stays as it is.
+    """
+
+    keys: Sequence[str]
+    updates: Sequence[Update]
+
     @classmethod
     def replacing(
         cls,
@@ -42,7 +55,24 @@ class MergeRule:
         """Take the offered ``columns`` but ``insert_only``; with a ``version``, only if newer."""
         condition = is_newer(f"offered.{version}", f"stored.{version}") if version else "true"
         replaced = [name for name in columns if name not in keys and name not in insert_only]
-        return cls(keys, condition, {name: f"offered.{name}" for name in replaced})
+        return cls(keys, [Update(condition, {name: f"offered.{name}" for name in replaced})])
+
+    @property
+    def same_key(self) -> str:
+        return " AND ".join(f"stored.{key} = offered.{key}" for key in self.keys)
+
+    def can_change(self, column: str) -> bool:
+        return any(column in update.assignments for update in self.updates)
+
+    def statement(self, table: str, source: str, columns: Sequence[str]) -> str:
+        """The rule as a MERGE statement, for a catalog table whose format can run one."""
+        lines = [f"MERGE INTO {table} AS stored USING {source} AS offered ON {self.same_key}"]
+        for update in self.updates:
+            values = ", ".join(f"{name} = {value}" for name, value in update.assignments.items())
+            lines.append(f"WHEN MATCHED AND ({update.condition}) THEN UPDATE SET {values}")
+        inserted = ", ".join(f"offered.{name}" for name in columns)
+        lines.append(f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({inserted})")
+        return "\n".join(lines)
 
 
 def upsert(stored: DataFrame, offered: DataFrame, rule: MergeRule) -> DataFrame:
@@ -50,15 +80,16 @@ def upsert(stored: DataFrame, offered: DataFrame, rule: MergeRule) -> DataFrame:
 
     ``offered`` has at most one row per key. Columns that it lacks are null in inserted rows.
     """
-    inserted = {name: f"offered.{name}" for name in offered.columns}
-    merged = [
-        f"""CASE WHEN is_insert THEN {inserted.get(name, "NULL")}
-                 WHEN is_update THEN {rule.assignments.get(name, f"stored.{name}")}
-                 ELSE stored.{name} END AS {name}"""
-        for name in stored.columns
-    ]
-    action = "CASE WHEN is_insert THEN 'insert' WHEN is_update THEN 'update' ELSE 'keep' END"
-    return _matched(stored, offered, rule, "full").selectExpr(*merged, f"{action} AS action")
+
+    def merged(name: str) -> str:
+        values = {no: update.assignments.get(name) for no, update in enumerate(rule.updates)}
+        values[_INSERT] = f"offered.{name}" if name in offered.columns else "NULL"
+        branches = " ".join(f"WHEN {step} THEN {value}" for step, value in values.items() if value)
+        return f"CASE merge_step {branches} ELSE stored.{name} END AS {name}"
+
+    action = f"CASE merge_step WHEN {_INSERT} THEN 'insert' WHEN {_KEEP} THEN 'keep' ELSE 'update'"
+    matched = _matched(stored, offered, rule, "full")
+    return matched.selectExpr(*map(merged, stored.columns), f"{action} END AS action")
 
 
 def writing_rows(
@@ -67,21 +98,24 @@ def writing_rows(
     """The offered rows that :func:`upsert` would write, and whether each one ``is_insert``.
 
     For each column in ``previous`` the stored value comes along as ``old_<name>``. Only those
-    columns and the ones that the rule's condition names are read from ``stored``.
+    columns and the ones that the rule's conditions name are read from ``stored``.
     """
-    old = [f"stored.{name} AS old_{name}" for name in previous]
-    writing = _matched(stored, offered, rule, "right").where("is_insert OR is_update")
-    return writing.selectExpr(*(f"offered.{name}" for name in offered.columns), "is_insert", *old)
+    writing = _matched(stored, offered, rule, "right").where(f"merge_step != {_KEEP}")
+    return writing.selectExpr(
+        *(f"offered.{name}" for name in offered.columns),
+        f"merge_step = {_INSERT} AS is_insert",
+        *(f"stored.{name} AS old_{name}" for name in previous),
+    )
 
 
 def _matched(stored: DataFrame, offered: DataFrame, rule: MergeRule, how: str) -> DataFrame:
     # Markers rather than null checks on the key, which may itself be null.
     left = stored.selectExpr("*", "true AS is_stored").alias("stored")
     right = offered.selectExpr("*", "true AS is_offered").alias("offered")
-    same_key = " AND ".join(f"stored.{key} = offered.{key}" for key in rule.keys)
-    return left.join(right, F.expr(same_key), how).withColumns(
-        {
-            "is_insert": F.expr("is_stored IS NULL"),
-            "is_update": F.expr(f"is_stored AND is_offered AND ({rule.condition})"),
-        }
-    )
+    steps = [
+        f"WHEN is_stored IS NULL THEN {_INSERT}",
+        f"WHEN is_offered IS NULL THEN {_KEEP}",
+        *(f"WHEN {update.condition} THEN {no}" for no, update in enumerate(rule.updates)),
+    ]
+    step = F.expr(f"CASE {' '.join(steps)} ELSE {_KEEP} END")
+    return left.join(right, F.expr(rule.same_key), how).withColumn("merge_step", step)

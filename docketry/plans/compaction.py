@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.schemas import Layout
+from docketry.session import run_together
 from docketry.sources.table import Partition, Table, in_partitions
+from docketry.warehouse import Warehouse
 
 SMALL_FILE_ROWS = 100_000
 TARGET_FILE_ROWS = 2_000_000
@@ -37,6 +41,11 @@ def compact(
     return len(wanted_files)
 
 
+def compact_tables(warehouse: Warehouse, *layouts: Layout) -> None:
+    """Compact several tables side by side."""
+    run_together(warehouse.spark, *(partial(compact, warehouse.table(each)) for each in layouts))
+
+
 def partition_summary(table: Table) -> DataFrame:
     """Per partition of a case table: its rows, range of ids, last change and number of files."""
     columns = table.layout.partition_by

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from docketry.functions.dates import is_any_of, time_literal
-from docketry.logs import show
-from docketry.operators.ambiguity import ambiguous_keys, with_merge_effect
+from docketry.logs import log, show
+from docketry.operators.ambiguity import sole_writers
 from docketry.operators.conform import (
-    clean_cases,
-    rejected_cases,
+    conform,
+    conform_and_count,
     with_audit_times,
     with_charge_month,
+    with_id,
+    without_id,
 )
 from docketry.operators.dedup import latest_cases
-from docketry.operators.skew import find_hot_keys
 from docketry.operators.upsert import MergeRule
 from docketry.plans.compaction import compact
 from docketry.plans.merging import merge
@@ -26,7 +28,6 @@ from docketry.reports.reviews import curated_counts
 from docketry.schemas import CASE_FIELDS, CURATED, ODD_HEADERS, REJECTED, STAMP
 from docketry.session import run_together
 from docketry.sources.records import odd_headers, records_by_position
-from docketry.sources.table import Progress, Table
 from docketry.warehouse import Warehouse
 
 # A newer version replaces a case, except for the ethnicity that it was first delivered with.
@@ -38,19 +39,37 @@ UPDATE_ALL_FIELDS = MergeRule.replacing(
 )
 
 
-class AmbiguousMergeError(ValueError):
-    """Several rows of a batch that was not de-duplicated would write the same case."""
+@dataclass(frozen=True)
+class CurationOptions:
+    """The switches of the curated job.
+
+    Attributes:
+        dedup: Keep only each case's newest version in the batch. Without it a first load stores
+            every version, and a later load is refused if two of its rows would write one case.
+        update_ethnicity: Let a newer version change the ethnicity like any other field.
+        keep_null_ids: Store records without an id instead of setting them aside. They never
+            match a stored row, so every run adds them again.
+        count_unreadable: Log how many dates and stamps cleaning has turned into null.
+    """
+
+    dedup: bool = True
+    update_ethnicity: bool = False
+    keep_null_ids: bool = False
+    count_unreadable: bool = False
+
+
+DEFAULT_CURATION = CurationOptions()
 
 
 def curate_delivery(
-    warehouse: Warehouse, run_ts: datetime, *, dedup: bool = True, rule: MergeRule = CURATED_RULE
+    warehouse: Warehouse, run_ts: datetime, options: CurationOptions = DEFAULT_CURATION
 ) -> DataFrame:
     """Run :func:`curate` on the newest landed files, and report those with an odd header."""
     lines = warehouse.landing.lines()
     _, review = run_together(
         warehouse.spark,
         lambda: report_odd_headers(warehouse, lines),
-        lambda: curate(warehouse, records_by_position(lines), run_ts, dedup=dedup, rule=rule),
+        lambda: curate(warehouse, records_by_position(lines), run_ts, options),
     )
     return review
 
@@ -59,29 +78,30 @@ def curate(
     warehouse: Warehouse,
     records: DataFrame,
     run_ts: datetime,
-    *,
-    dedup: bool = True,
-    rule: MergeRule = CURATED_RULE,
+    options: CurationOptions = DEFAULT_CURATION,
 ) -> DataFrame:
-    """Clean ``records``, create the curated table or merge into it, and return its review.
-
-    Records without an id are set aside. Without ``dedup`` a first load keeps every version of a
-    case, and a later load raises :class:`AmbiguousMergeError` if two rows would write one case.
-    """
+    """Clean ``records``, create the curated table or merge into it, and return its review."""
     table = warehouse.table(CURATED)
-    cases = clean_cases(records, *CASE_FIELDS)
-    if dedup:
+    fields, losses = records.select(*CASE_FIELDS), Observation()
+    cases = conform_and_count(fields, losses) if options.count_unreadable else conform(fields)
+    if not options.keep_null_ids:
+        cases = with_id(cases)
+    if options.dedup:
         cases = latest_cases(cases)
     elif table.exists:
         cases = sole_writers(cases, table.read())
-    loaded = records.withColumn("load_ts", time_literal(run_ts))
-    run_together(
-        warehouse.spark,
-        lambda: merge_cases(table, cases, run_ts, rule=rule),
-        lambda: set_rejected_aside(warehouse, loaded, [run_ts]),
-    )
+
+    rule = UPDATE_ALL_FIELDS if options.update_ethnicity else CURATED_RULE
+    writes = [lambda: merge(table, as_curated(cases, run_ts), rule)]
+    if not options.keep_null_ids:
+        loaded = records.withColumn("load_ts", time_literal(run_ts))
+        writes.append(lambda: set_rejected_aside(warehouse, loaded, [run_ts]))
+    run_together(warehouse.spark, *writes)
     compact(table)
     warehouse.publish(CURATED)
+
+    if options.count_unreadable:
+        log.info("Cleaning counted %s", losses.get)
     review = curated_counts(table.read())
     show("Curated cases by region and charge month", review)
     return review
@@ -92,32 +112,12 @@ def as_curated(cases: DataFrame, run_ts: datetime) -> DataFrame:
     return with_audit_times(with_charge_month(cases), run_ts).select(*CURATED.columns)
 
 
-def merge_cases(
-    table: Table,
-    cases: DataFrame,
-    run_ts: datetime,
-    *,
-    rule: MergeRule = CURATED_RULE,
-    progress: Progress | None = None,
-) -> None:
-    merge(table, as_curated(cases, run_ts), rule, progress)
-
-
-def sole_writers(cases: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that would write to ``stored``, provided that no two of them share a case."""
-    hot = find_hot_keys(cases, "case_id")
-    examples = [row.case_id for row in ambiguous_keys(cases, stored, hot).take(5)]
-    if examples:
-        raise AmbiguousMergeError(f"Several rows would write the same case, such as {examples}")
-    return with_merge_effect(cases, stored, hot).where("would_write").select(*cases.columns)
-
-
 def set_rejected_aside(warehouse: Warehouse, raw: DataFrame, loads: Collection[datetime]) -> None:
     """Keep the records of ``loads`` that have no id; each load's are stored only once."""
     table = warehouse.table(REJECTED)
     new = [load for load in loads if load.isoformat() not in table.progress]
     if new:
-        rejected = rejected_cases(raw).where(is_any_of("load_ts", new)).hint("rebalance")
+        rejected = without_id(raw).where(is_any_of("load_ts", new)).hint("rebalance")
         table.append(rejected, {load.isoformat(): True for load in new})
 
 

@@ -6,14 +6,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from docketry.plans.curation import curate_delivery
+from docketry.plans.curation import DEFAULT_CURATION, CurationOptions, curate_delivery
 from docketry.plans.landing import land_regions
-from docketry.plans.star import refresh_star
+from docketry.plans.star import DEFAULT_STAR, StarOptions, refresh_star
 from docketry.warehouse import Warehouse
 
 
 def files_to_star(
-    warehouse: Warehouse, manifest: DataFrame, source_lines: DataFrame, run_ts: datetime
+    warehouse: Warehouse,
+    manifest: DataFrame,
+    source_lines: DataFrame,
+    run_ts: datetime,
+    curation: CurationOptions = DEFAULT_CURATION,
+    star: StarOptions = DEFAULT_STAR,
 ) -> None:
     """Land the listed regions' files, merge them into the curated table and refresh the star.
 
@@ -21,5 +26,5 @@ def files_to_star(
     the whole run is simply started again with the same ``run_ts``.
     """
     land_regions(warehouse, manifest, source_lines)
-    curate_delivery(warehouse, run_ts)
-    refresh_star(warehouse, run_ts)
+    curate_delivery(warehouse, run_ts, curation)
+    refresh_star(warehouse, run_ts, star)

@@ -17,7 +17,8 @@ CASE_KEYS = Layout("dim_case", {"case_id": TEXT, "case_key": LONG, "run_no": INT
 
 
 def greatest_key(table: Table, dimension: Dimension) -> int:
-    if not table.file_counts():
+    """The greatest key in the table, or 0 if it has no members."""
+    if table.is_empty:
         return 0
     return table.read().agg(F.max(dimension.key)).first()[0] or 0
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.lookup import estimated_bytes
+from docketry.operators.lookup import estimated_bytes, split_by_keys
 from docketry.operators.upsert import MergeRule, upsert, writing_rows
 from docketry.scratch import checkpointed, staged
 from docketry.sources.table import Progress, Table
@@ -22,31 +22,37 @@ def merge(
     table: Table, offered: DataFrame, rule: MergeRule, progress: Progress | None = None
 ) -> None:
     """Create the table from ``offered`` if it has no rows yet, else upsert them by ``rule``."""
-    if not table.file_counts():
+    if table.is_empty:
         table.overwrite(offered, progress)
         return
     stored = table.read()
-    if table.is_partitioned and estimated_bytes(stored) > REWRITE_LIMIT_BYTES:
-        merge_partitions(table, offered, rule, progress)
-    else:
+    if table.is_adopted or estimated_bytes(stored) <= REWRITE_LIMIT_BYTES:
         table.overwrite(upsert(stored, offered, rule), progress)
+    else:
+        merge_partitions(table, offered, rule, progress)
 
 
 def merge_partitions(
     table: Table, offered: DataFrame, rule: MergeRule, progress: Progress | None = None
 ) -> DataFrame:
-    """Upsert by rewriting only the partitions that rows enter, leave or change in.
+    """Upsert while moving as little of the table as possible; return each partition's ``FLOWS``.
 
-    A key may move to another partition, so all partitions are searched for it, but only in the
-    few columns that the rule's condition needs. Returns the ``FLOWS`` of each touched partition.
+    A key may have changed its partition, so all partitions are searched for it, but only in the
+    few columns that the rule's conditions need. Only partitions that hold an updated row are
+    rewritten: the others just gain a file for their new rows. And as long as the updates are few
+    enough for :func:`split_by_keys`, the rows around them are copied without being shuffled.
     """
     columns = table.layout.partition_by
     with staged(writing_rows(table.read(), offered, rule, previous=columns)) as writing:
         flows = checkpointed(_flows(writing, columns))
-        touched = {tuple(row) for row in flows.select(*columns).collect()}
+        outdated = flows.where("updated_in_place + moved_out > 0").select(*columns)
+        rewritten = {tuple(partition) for partition in outdated.collect()}
+        updated_keys = writing.where("NOT is_insert").select(*rule.keys)
+        affected, unaffected = split_by_keys(table.read(rewritten), updated_keys)
         # A key that is stored several times brings its offered row once for each stored one.
         changes = writing.select(*offered.columns).dropDuplicates(list(rule.keys))
-        table.replace(touched, table.balanced(upsert(table.read(touched), changes, rule)), progress)
+        merged = table.balanced(upsert(affected, changes, rule).drop("action"))
+        table.replace(rewritten, unaffected.unionByName(merged), progress)
     return flows
 
 
@@ -67,7 +73,7 @@ def merge_and_account(table: Table, offered: DataFrame, rule: MergeRule) -> Data
 
 
 def _flows(writing: DataFrame, columns: Sequence[str]) -> DataFrame:
-    stays = " AND ".join(f"{name} <=> old_{name}" for name in columns)
+    stays = " AND ".join(f"{name} <=> old_{name}" for name in columns) or "true"
     arrival = f"CASE WHEN is_insert THEN 'inserted' WHEN {stays} THEN 'updated_in_place' END"
     arriving = writing.selectExpr(*columns, f"coalesce({arrival}, 'moved_in') AS flow")
     leaving = writing.where(f"NOT is_insert AND NOT ({stays})").selectExpr(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.dates import strict_date, strict_stamp
 from docketry.functions.evaluation import computed_once
 from docketry.functions.text import is_blank
+from docketry.operators.conform import is_unreadable
 from docketry.schemas import RAW_CASES, STAMP, TEXT, Layout
 from docketry.session import run_together
 from docketry.warehouse import Warehouse
@@ -23,11 +23,9 @@ def with_reasons(raw: DataFrame) -> DataFrame:
     """
     faults = {
         "missing_case_id": is_blank("case_id"),
-        "bad_charge_date": ~is_blank("charge_date") & strict_date("charge_date").isNull(),
-        "bad_resolution_date": (
-            ~is_blank("resolution_date") & strict_date("resolution_date").isNull()
-        ),
-        "bad_stamp": ~is_blank(STAMP) & strict_stamp(STAMP).isNull(),
+        "bad_charge_date": is_unreadable("charge_date"),
+        "bad_resolution_date": is_unreadable("resolution_date"),
+        "bad_stamp": is_unreadable(STAMP),
     }
     reasons = F.concat_ws(",", *(F.when(found, reason) for reason, found in faults.items()))
     return raw.withColumn("reasons", computed_once(reasons))

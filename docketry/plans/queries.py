@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.logs import show
-from docketry.operators.calendar import case_span
+from docketry.operators.calendar import date_span
 from docketry.operators.conform import clean_cases, conform, with_charge_month
 from docketry.operators.dedup import latest_cases
 from docketry.operators.facts import build_facts
@@ -103,7 +103,8 @@ def raw_to_curated_merge(spark: SparkSession, folder: str) -> DataFrame:
 def raw_to_curated_without_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The review of a first load that keeps every delivered version."""
     raw = read_table(spark, folder, RAW_CASES)
-    review = curation.curate(Warehouse.trial(spark, folder), raw, RUN_TS, dedup=False)
+    options = curation.CurationOptions(dedup=False)
+    review = curation.curate(Warehouse.trial(spark, folder), raw, RUN_TS, options)
     return review.withColumnRenamed("case_count", "row_count")
 
 
@@ -159,7 +160,7 @@ def assign_case_keys(spark: SparkSession, folder: str) -> DataFrame:
 def fact_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The curated cases as facts under the dimensions as stored; a new label gets a null key."""
     cases = read_table(spark, folder, CURATED)
-    return build_facts(cases, read_members(spark, folder), case_span(cases), RUN_TS)
+    return build_facts(cases, read_members(spark, folder), date_span(cases), RUN_TS)
 
 
 def curated_to_star_first_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,7 @@ def repair_ethnicities(warehouse: Warehouse, raw: DataFrame, run_ts: datetime) -
     table = warehouse.table(CURATED)
     stale = checkpointed(stale_ethnicities(raw, table.read()))
     _correct(table, stale.selectExpr("case_id", "new_ethnicity AS ethnicity"), run_ts)
+    warehouse.publish(CURATED)
     return stale
 
 
@@ -53,9 +54,10 @@ def wrong_fact_keys(facts: DataFrame, curated: DataFrame, members: Members) -> D
 def repair_fact_keys(warehouse: Warehouse, run_ts: datetime) -> DataFrame:
     """Correct the :func:`wrong_fact_keys` and return one row for each key that changed."""
     table = warehouse.table(FACTS)
-    members = {dimension: warehouse.read(dimension.layout) for dimension in DIMENSIONS}
-    wrong = checkpointed(wrong_fact_keys(table.read(), warehouse.read(CURATED), members))
+    curated = warehouse.read(CURATED)
+    wrong = checkpointed(wrong_fact_keys(table.read(), curated, warehouse.members()))
     _correct(table, wrong.select("case_id", *MEMBER_KEYS), run_ts)
+    warehouse.publish(FACTS)
     keys = ", ".join(f"'{each.name}', old_{each.key}, {each.key}" for each in DIMENSIONS)
     changes = F.expr(f"stack({len(DIMENSIONS)}, {keys}) AS (dimension_name, old_key, new_key)")
     return wrong.select("case_id", changes).where("old_key IS DISTINCT FROM new_key")

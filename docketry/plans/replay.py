@@ -1,7 +1,8 @@
 """Catching up on a backlog of loads, oldest first.
 
-Each table records a load in the same step in which it takes in the load's rows. So a stopped
-replay resumes at exactly the stage and load that did not finish.
+Each table records a load in the same step in which it takes in the load's rows, together with the
+version of the curated table that the load led to. So a stopped replay resumes at exactly the
+stage and load that did not finish.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +21,12 @@ from docketry.operators.ambiguity import ambiguous_keys
 from docketry.operators.conform import clean_cases
 from docketry.operators.dedup import latest_cases
 from docketry.operators.skew import find_hot_keys
+from docketry.plans import curation, star
 from docketry.plans.compaction import compact
-from docketry.plans.curation import curate, merge_cases, set_rejected_aside
-from docketry.plans.star import finish_star, update_star
+from docketry.plans.merging import merge
 from docketry.schemas import CURATED, FACTS, STAMP
 from docketry.scratch import checkpointed, staged
-from docketry.session import run_together
-from docketry.sources.table import Table
+from docketry.session import run_staggered
 from docketry.warehouse import Warehouse
 
 
@@ -39,24 +38,33 @@ def loads_in(raw: DataFrame) -> list[datetime]:
 def replay_to_curated(warehouse: Warehouse, raw: DataFrame) -> None:
     """Merge each load that the curated table lacks, with the load's time as the run time."""
     loads = loads_in(raw)
-    with _backlog(warehouse, raw, loads) as merge_load:
+    with _backlog(warehouse, raw, loads) as merge_cases:
         for load in loads:
-            merge_load(load)
+            merge_cases(load)
 
 
 def replay_to_star(warehouse: Warehouse, raw: DataFrame) -> None:
     """Like :func:`replay_to_curated`, but refresh the star after every load.
 
     A refresh reads the curated table as its own load left it, so it runs beside the next merge.
+    Once the star is up to date, a refresh takes in only the cases that its load has written.
     """
     loads = loads_in(raw)
-    with _backlog(warehouse, raw, loads) as merge_load:
-        refresh_due = []
-        for load in loads:
-            run_together(warehouse.spark, partial(merge_load, load), *refresh_due)
-            refresh_due = [partial(_refresh_after, warehouse, load)]
-    run_together(warehouse.spark, *refresh_due)
-    finish_star(warehouse)
+
+    def grow_dimensions(load: datetime) -> None:
+        if load.isoformat() not in warehouse.table(FACTS).progress:
+            _, _, changed = _curated_after(warehouse, loads, load)
+            star.grow_dimensions(warehouse, changed)
+
+    def merge_facts(load: datetime) -> None:
+        if load.isoformat() not in warehouse.table(FACTS).progress:
+            version, cases, changed = _curated_after(warehouse, loads, load)
+            span = star.rebuild_calendar(warehouse, cases)
+            star.merge_facts(warehouse, changed, span, load, {load.isoformat(): version})
+
+    with _backlog(warehouse, raw, loads) as merge_cases:
+        run_staggered(warehouse.spark, loads, merge_cases, grow_dimensions, merge_facts)
+    star.finish_star(warehouse)
 
 
 def replay_without_dedup(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -70,9 +78,10 @@ def replay_without_dedup(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     ambiguous = checkpointed(ambiguous_keys(cases, warehouse.read(CURATED), hot, per=["load_ts"]))
     refused = loads_in(ambiguous)
     show("Loads refused for ambiguous ids", ambiguous.groupBy("load_ts").count(), logging.WARNING)
+    as_delivered = curation.CurationOptions(dedup=False)
     for load in loads_in(raw):
         if load not in refused:
-            curate(warehouse, raw.where(is_any_of("load_ts", [load])), load, dedup=False)
+            curation.curate(warehouse, raw.where(is_any_of("load_ts", [load])), load, as_delivered)
     return ambiguous
 
 
@@ -86,31 +95,33 @@ def _backlog(
     own load's newest versions rather than the whole backlog.
     """
     table = warehouse.table(CURATED)
-    waiting = [load for load in loads if not _holds(table, load)]
-    set_rejected_aside(warehouse, raw, waiting)
+    waiting = [load for load in loads if load.isoformat() not in table.progress]
+    curation.set_rejected_aside(warehouse, raw, waiting)
     versions = latest_cases(clean_cases(raw.where(is_any_of("load_ts", waiting))), ["load_ts"])
     load_no = F.array_position(F.array(*map(time_literal, waiting)), F.col("load_ts")) - 1
     numbered = versions.withColumn("load_no", load_no).drop("load_ts", "row_count")
 
     with staged(numbered, partition_by=["load_no"]) as backlog:
 
-        def merge_load(load: datetime) -> None:
+        def merge_cases(load: datetime) -> None:
             if load in waiting:
-                cases = backlog.where(f"load_no = {waiting.index(load)}")
-                done = {load.isoformat(): table.snapshot.version + 1}
-                merge_cases(table, cases, load, progress=done)
+                cases = backlog.where(F.col("load_no") == waiting.index(load))
+                done = {load.isoformat(): table.version + 1}
+                merge(table, curation.as_curated(cases, load), curation.CURATED_RULE, done)
 
-        yield merge_load
+        yield merge_cases
     compact(table)
     warehouse.publish(CURATED)
 
 
-def _refresh_after(warehouse: Warehouse, load: datetime) -> None:
-    if not _holds(warehouse.table(FACTS), load):
-        version = warehouse.table(CURATED).progress[load.isoformat()]
-        cases = warehouse.table(CURATED, version).read()
-        update_star(warehouse, cases, load, progress={load.isoformat(): version})
-
-
-def _holds(table: Table, load: datetime) -> bool:
-    return load.isoformat() in table.progress
+def _curated_after(
+    warehouse: Warehouse, loads: Sequence[datetime], load: datetime
+) -> tuple[int, DataFrame, DataFrame]:
+    """The curated table's version after ``load``, its cases, and those that the star may lack."""
+    versions = warehouse.table(CURATED).progress
+    version = versions[load.isoformat()]
+    cases = warehouse.table(CURATED, version).read()
+    refreshed_from = {versions[earlier.isoformat()] for earlier in loads if earlier < load}
+    if version - 1 in refreshed_from:
+        return version, cases, cases.where(is_any_of("modified_ts", [load]))
+    return version, cases, cases

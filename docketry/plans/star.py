@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from docketry.logs import show
-from docketry.operators.calendar import DateSpan, calendar, case_span
+from docketry.operators.calendar import DateSpan, calendar, date_span
+from docketry.operators.dimensions import with_blanks_as
 from docketry.operators.facts import build_facts
 from docketry.operators.upsert import MergeRule
-from docketry.plans.compaction import compact
+from docketry.plans.compaction import compact_tables
 from docketry.plans.members import append_members
 from docketry.plans.merging import merge
 from docketry.reports.reviews import fact_counts, first_members
-from docketry.schemas import CALENDAR, CURATED, DEMOGRAPHIC, DIMENSIONS, FACTS, STAMP, STAR
+from docketry.schemas import (
+    CALENDAR,
+    CURATED,
+    DEMOGRAPHIC,
+    DIMENSIONS,
+    FACTS,
+    MEMBER_TABLES,
+    STAMP,
+    STAR,
+)
 from docketry.session import run_together
 from docketry.sources.table import Progress
 from docketry.warehouse import Warehouse
@@ -26,42 +37,79 @@ FACT_RULE = MergeRule.replacing(
 )
 
 
-def refresh_star(warehouse: Warehouse, run_ts: datetime) -> None:
-    """Build the star from the curated table, or bring it up to date; then compact and review."""
-    curated = warehouse.table(CURATED)
-    if not curated.exists:
-        raise FileNotFoundError(f"{warehouse.folder.path} has no curated table yet")
-    update_star(warehouse, curated.read(), run_ts)
-    finish_star(warehouse)
+@dataclass(frozen=True)
+class StarOptions:
+    """The switches of the star job. Both replace null keys, which some reporting tools dislike.
 
+    Attributes:
+        unknown_member: The label of a member for the cases whose offence or region is blank.
+        cover_early_resolutions: Extend the calendar back to resolutions before the first charge.
+    """
 
-def update_star(
-    warehouse: Warehouse, cases: DataFrame, run_ts: datetime, progress: Progress | None = None
+    unknown_member: str | None = None
+    cover_early_resolutions: bool = False
+
+
+DEFAULT_STAR = StarOptions()
+
+
+def refresh_star(
+    warehouse: Warehouse, run_ts: datetime, options: StarOptions = DEFAULT_STAR
 ) -> None:
-    """Store the dimensions first and the facts last, so no fact refers to a missing member.
+    """Build the star from the curated table, or bring it up to date; then compact and review.
 
+    The dimensions are stored first and the facts last, so no fact refers to a missing member.
     After a stop in between, the next run finds the members present and adds none twice.
     """
-    tables = {dimension: warehouse.table(dimension.layout) for dimension in DIMENSIONS}
-    span, *_ = run_together(
+    curated = warehouse.table(CURATED)
+    if not curated.exists:
+        raise FileNotFoundError(f"{warehouse.folder.path} has no curated table yet")
+    cases = curated.read()
+    if options.unknown_member:
+        cases = with_blanks_as(cases, options.unknown_member, DIMENSIONS)
+    span, _ = run_together(
+        warehouse.spark,
+        lambda: rebuild_calendar(warehouse, cases, options),
+        lambda: grow_dimensions(warehouse, cases),
+    )
+    run_together(
         warehouse.spark,
-        partial(rebuild_calendar, warehouse, cases),
-        *(partial(append_members, table, cases, dimension) for dimension, table in tables.items()),
+        lambda: merge_facts(warehouse, cases, span, run_ts),
+        lambda: compact_tables(warehouse, *MEMBER_TABLES),
     )
-    members = {dimension: table.read() for dimension, table in tables.items()}
-    merge(warehouse.table(FACTS), build_facts(cases, members, span, run_ts), FACT_RULE, progress)
+    finish_star(warehouse)
 
 
-def rebuild_calendar(warehouse: Warehouse, cases: DataFrame) -> DateSpan:
+def rebuild_calendar(
+    warehouse: Warehouse, cases: DataFrame, options: StarOptions = DEFAULT_STAR
+) -> DateSpan:
     """Replace the date dimension by one that spans ``cases``."""
-    span = case_span(cases)
+    span = date_span(cases, cover_early_ends=options.cover_early_resolutions)
     warehouse.table(CALENDAR).overwrite(calendar(warehouse.spark, span))
     return span
 
 
+def grow_dimensions(warehouse: Warehouse, cases: DataFrame) -> None:
+    """Add the unseen members of ``cases`` to the four keyed dimensions."""
+    appends = [partial(append_members, warehouse.table(d.layout), cases, d) for d in DIMENSIONS]
+    run_together(warehouse.spark, *appends)
+
+
+def merge_facts(
+    warehouse: Warehouse,
+    cases: DataFrame,
+    span: DateSpan,
+    run_ts: datetime,
+    progress: Progress | None = None,
+) -> None:
+    """Give ``cases`` their keys in the stored dimensions and merge them into the fact table."""
+    facts = build_facts(cases, warehouse.members(), span, run_ts)
+    merge(warehouse.table(FACTS), facts, FACT_RULE, progress)
+
+
 def finish_star(warehouse: Warehouse) -> None:
     """Compact and publish all six tables, and show their review."""
-    run_together(warehouse.spark, *(partial(compact, warehouse.table(layout)) for layout in STAR))
+    compact_tables(warehouse, *STAR)
     members, facts = warehouse.read(DEMOGRAPHIC.layout), warehouse.read(FACTS)
     run_together(
         warehouse.spark,

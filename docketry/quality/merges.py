@@ -31,7 +31,7 @@ def dry_run(raw: DataFrame, curated: DataFrame) -> DataFrame:
 
 def change_feed(raw: DataFrame, curated: DataFrame, rule: MergeRule) -> DataFrame:
     """The old and new value, as text, of each field that a merge by ``rule`` would change."""
-    fields = [name for name in CASE_CONTENT if name in rule.assignments]
+    fields = [name for name in CASE_CONTENT if rule.can_change(name)]
     updates = writing_rows(curated, latest_cases(clean_cases(raw)), rule, previous=fields)
     pairs = ", ".join(f"'{name}', string(old_{name}), string({name})" for name in fields)
     values = f"stack({len(fields)}, {pairs}) AS (field_name, old_value, new_value)"

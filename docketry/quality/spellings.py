@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from docketry.functions.text import folded_label
 from docketry.operators.components import connected_components
+from docketry.operators.facts import Star
 from docketry.operators.fields import value_counts
 from docketry.operators.spelling import digest, one_edit_links
+from docketry.schemas import OFFENCE
 from docketry.scratch import checkpointed
 
 
@@ -28,38 +30,70 @@ def variants(cases: DataFrame, fields: Sequence[str]) -> DataFrame:
             "field_name",
             "spelling",
             "row_count AS case_count",
-            "preferred AS preferred_spelling",
+            "preferred.spelling AS preferred_spelling",
             "group_size AS variant_count",
         )
     )
 
 
 def offence_clusters(raw: DataFrame) -> DataFrame:
-    """Each spelling of an offence with the commonest one that a chain of typing slips leads to.
-
-    A slip is one code point inserted, dropped or replaced; letter case is ignored.
-    """
-    spellings = checkpointed(
+    """Each delivered spelling of an offence, with the commonest one of its cluster."""
+    spellings = (
         raw.groupBy(F.trim("offence_type").alias("spelling"))
         .agg(F.count("*").alias("row_count"))
         .where("spelling != ''")
-        .withColumn("node", digest("lower(spelling)"))
     )
-    texts = spellings.selectExpr("node", "lower(spelling) AS text").distinct()
-    clustered = spellings.join(connected_components(one_edit_links(texts)), "node", "left")
-    clustered = clustered.withColumn("cluster", F.coalesce("component", "node"))
-    return _with_preferred(clustered, ["cluster"]).selectExpr(
+    return slip_clusters(spellings).selectExpr(
         "spelling AS offence_type",
         "row_count",
-        "preferred AS canonical_offence",
+        "preferred.spelling AS canonical_offence",
         "group_size AS cluster_size",
     )
 
 
-def _with_preferred(spellings: DataFrame, group: Sequence[str]) -> DataFrame:
+def offence_merges(star: Star) -> DataFrame:
+    """The offence members that are slips of a more used one, with the key to use instead.
+
+    It is a proposal to be checked by hand: two real offences can be one letter apart, too.
+    """
+    uses = star.facts.groupBy(OFFENCE.key).agg(F.count("*").alias("uses"))
+    members = star.members[OFFENCE].join(uses, OFFENCE.key, "left")
+    spellings = members.selectExpr(
+        "offence_type AS spelling", "coalesce(uses, 0) AS row_count", OFFENCE.key
+    )
+    return (
+        slip_clusters(spellings, carried=[OFFENCE.key])
+        .where("offence_key != preferred.offence_key")
+        .selectExpr(
+            "offence_key",
+            "spelling AS offence_type",
+            "row_count AS case_count",
+            "preferred.offence_key AS canonical_key",
+            "preferred.spelling AS canonical_offence",
+        )
+    )
+
+
+def slip_clusters(spellings: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Group rows of ``spelling`` and ``row_count`` that a chain of typing slips connects.
+
+    A slip is one code point inserted, dropped or replaced; letter case is ignored. Each row gains
+    its ``group_size`` and the struct ``preferred``: the ``spelling`` and the ``carried`` columns
+    of the group's commonest row.
+    """
+    nodes = checkpointed(spellings.withColumn("node", digest(F.lower("spelling"))))
+    texts = nodes.select("node", F.lower("spelling").alias("text")).distinct()
+    clustered = nodes.join(connected_components(one_edit_links(texts)), "node", "left")
+    clustered = clustered.withColumn("cluster", F.coalesce("component", "node"))
+    return _with_preferred(clustered, ["cluster"], carried)
+
+
+def _with_preferred(
+    spellings: DataFrame, group: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """Add each group's size and its spelling with the most rows, the least one on ties."""
+    commonest = F.min(F.struct(-F.col("row_count"), "spelling", *carried))
     groups = spellings.groupBy(*group).agg(
-        F.expr("min(struct(-row_count, spelling)).spelling AS preferred"),
-        F.count("*").alias("group_size"),
+        commonest.alias("preferred"), F.count("*").alias("group_size")
     )
     return spellings.join(groups, list(group))

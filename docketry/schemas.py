@@ -72,6 +72,7 @@ STAMP = "source_modified_ts"
 CASE_FIELDS = tuple(CSV_HEADER.values())
 # What a version of a case says about it: every field but the id and the stamp.
 CASE_CONTENT = tuple(name for name in CASE_FIELDS if name not in ("case_id", STAMP))
+TIME_FIELDS = ("charge_date", "resolution_date", STAMP)
 CHARGE_MONTH = ("charge_year", "charge_month")
 SOURCE_FILE = ("source_folder", "file_name")
 DELIVERY = ("load_ts", "source_folder")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,3 +40,13 @@ def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [task.result() for task in running]
+
+
+def run_staggered(spark: SparkSession, items: Sequence[Any], *stages: Callable[[Any], Any]) -> None:
+    """Take each item through the stages, one stage behind the item before it.
+
+    So every stage sees the items in order, while different stages work side by side.
+    """
+    for step in range(len(items) + len(stages) - 1):
+        due = [(stage, step - lag) for lag, stage in enumerate(stages)]
+        run_together(spark, *(partial(stage, items[n]) for stage, n in due if 0 <= n < len(items)))

@@ -7,6 +7,7 @@ from docketry.sources.table import Table, in_partitions
 
 
 def create_schema(schema: str, location: Folder) -> None:
+    """Create the schema at ``location`` unless the catalog has it already."""
     path = location.qualified_path().replace("\\", "\\\\").replace("'", "\\'")
     location.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION '{path}'")
 
@@ -14,10 +15,11 @@ def create_schema(schema: str, location: Folder) -> None:
 def publish_view(schema: str, table: Table) -> None:
     """Point the view ``<schema>.<table name>`` at the table's present files, in one step."""
     layout = table.layout
-    scans = [f"parquet.{_quoted(table.snapshot.adopted)}"] if table.snapshot.adopted else []
+    scans = [f"parquet.{_quoted(table.snapshot.adopted)}"] if table.is_adopted else []
     for write in table.snapshot.writes:
-        wanted = "true" if write.is_whole else in_partitions(layout, write.partitions)
-        scans.append(f"parquet.{_quoted((table.data / write.name).qualified_path())} WHERE {wanted}")
+        path = (table.data / write.name).qualified_path()
+        wanted = in_partitions(layout, write.partitions) if write.replaced else "true"
+        scans.append(f"parquet.{_quoted(path)} WHERE {wanted}")
     columns = ", ".join(
         f"CAST({name if scans else 'NULL'} AS {kind.simpleString()}) AS {name}"
         for name, kind in layout.types.items()

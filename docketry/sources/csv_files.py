@@ -25,19 +25,19 @@ def read_source_lines(
 ) -> DataFrame:
     """The files as source_folder, file_name, line_no and line_text, ready to be landed.
 
-    Each split of a file numbers its own lines, starting at its byte offset. So line_no is 1 for
-    the header and rises through the file, but jumps between splits.
+    Each ``split`` of a file is named by its byte offset, and numbers its own lines from there. So
+    line_no is 1 for the header and rises through the file, but jumps between splits.
     """
     lines = spark.read.text(_patterns(spark, root, folders)).selectExpr(
         *_ORIGIN,
-        "_metadata.file_block_start AS offset",
+        "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
         "value AS line_text",
     )
-    split = Window.partitionBy(*SOURCE_FILE, "offset").orderBy("place")
+    in_order = Window.partitionBy(*SOURCE_FILE, "split").orderBy("place")
     # A split also takes the line that starts at its end, so it may hold one line more than bytes.
-    line_no = 2 * F.col("offset") + F.row_number().over(split)
-    return lines.select(*SOURCE_FILE, line_no.alias("line_no"), "line_text")
+    line_no = 2 * F.col("split") + F.row_number().over(in_order)
+    return lines.select(*SOURCE_FILE, line_no.alias("line_no"), "line_text", "split")
 
 
 def read_csv_records(

@@ -1,7 +1,7 @@
 """The landing zone: delivered CSV files, kept unchanged in one folder per region.
 
 A file is stored as numbered blocks of its lines, so that no task has to write or read a huge
-file alone. Joining its blocks in order gives the file back. Block 0 holds just the header line,
+file alone. Its blocks, read in order, give the file back. Block 0 holds just the header line,
 so checking the headers reads almost nothing::
 
     <zone>/delivery=000003/source_folder=Oskerby/file_name=cases.csv/block=0/part-....txt
@@ -14,14 +14,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketry.functions.csv import BYTE_ORDER_MARK
+from docketry.operators.lookup import estimated_bytes
 from docketry.schemas import SOURCE_FILE
 from docketry.sources.dataset import EVERY_FILE
 from docketry.sources.folder import Folder
 
-LINES_PER_BLOCK = 250_000
+# Small blocks keep every core busy on a small delivery; large ones keep a huge one in few files.
+SMALL_BLOCK_LINES = 50_000
+LARGE_BLOCK_LINES = 2_000_000
+LARGE_DELIVERY_BYTES = 1024**3
 
 _BLOCK = (*SOURCE_FILE, "block")
 _STORED_SCHEMA = "value string, source_folder string, file_name string, block bigint"
@@ -30,30 +35,24 @@ _ORIGIN = [f"coalesce({name}, '') AS {name}" for name in SOURCE_FILE]
 
 
 class LandingZone:
+    """The deliveries under one folder."""
+
     SIZES = ("file_count", "line_count", "byte_count")
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
         self.folder = folder
 
-    def land(self, source_lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> None:
+    def land(self, source_lines: DataFrame) -> None:
         """Store the files of ``source_lines`` as a new delivery.
 
         ``source_lines`` has source_folder, file_name, line_no (1 for the header) and line_text.
+        Lines that come grouped by a ``split`` of their file stay so, which saves the shuffle.
         """
         name = self._next_delivery()
         draft = f"_draft-{uuid.uuid4().hex}"
-        block = f"IF(line_no = 1, 0, 1 + greatest(line_no - 2, 0) div {lines_per_block})"
-        (
-            source_lines.withColumn("block", F.expr(block))
-            .repartition(*_BLOCK)
-            .sortWithinPartitions(*_BLOCK, "line_no")
-            .select(*_BLOCK, "line_text")
-            .write.mode("append")
-            .option("maxRecordsPerFile", 0)
-            .partitionBy(*_BLOCK)
-            .text((self.folder / draft).path, lineSep="\n")
-        )
+        writer = _in_blocks(source_lines).write.partitionBy(*_BLOCK).option("maxRecordsPerFile", 0)
+        writer.text((self.folder / draft).path, lineSep="\n")
         self.folder.publish(draft, name)
 
     def lines(self) -> DataFrame:
@@ -68,16 +67,17 @@ class LandingZone:
 
     def inventory(self) -> DataFrame:
         """Per folder of the newest delivery: its files, lines and bytes without line ends."""
-        blocks = (
+        # The header is measured by its file, because the reader drops its byte-order mark.
+        size = "IF(block = 0, _metadata.file_size - 1, octet_length(value)) AS size"
+        return (
             self._stored()
-            .selectExpr(*_ORIGIN, "block", "_metadata.file_size AS size")
-            .groupBy(*_BLOCK, "size")
-            .count()
-        )
-        return blocks.groupBy("source_folder").agg(
-            F.expr("count(DISTINCT file_name) AS file_count"),
-            F.expr("sum(count) AS line_count"),
-            F.expr("sum(size - count) AS byte_count"),
+            .selectExpr(*_ORIGIN, size)
+            .groupBy("source_folder")
+            .agg(
+                F.count_distinct("file_name").alias("file_count"),
+                F.count("*").alias("line_count"),
+                F.sum("size").alias("byte_count"),
+            )
         )
 
     def newest_delivery(self) -> Folder:
@@ -95,5 +95,26 @@ class LandingZone:
         return reader.text(self.newest_delivery().path, lineSep="\n")
 
 
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """Each line's text and block, with the lines of a block in one task and in order."""
+    if "split" not in lines.columns:
+        is_large = estimated_bytes(lines) > LARGE_DELIVERY_BYTES
+        size = LARGE_BLOCK_LINES if is_large else SMALL_BLOCK_LINES
+        lines = lines.withColumn("split", F.expr(f"greatest(line_no - 2, 0) div {size}"))
+    is_header, text = F.col("line_no") == 1, F.col("line_text")
+    in_order = Window.partitionBy(*SOURCE_FILE, "split").orderBy("line_no")
+    opens_block = ~is_header & (F.lag("line_no", default=1).over(in_order) == 1)
+    # Readers drop a byte-order mark at the start of a file. So where the first record of a block
+    # begins with one, the block gets a mark of its own to be dropped instead.
+    needs_mark = opens_block & text.startswith(BYTE_ORDER_MARK)
+    stored_text = F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
+    block = F.when(is_header, 0).otherwise(F.col("split") + 1)
+    return (
+        lines.withColumns({"block": block, "value": stored_text})
+        .sortWithinPartitions(*_BLOCK, "line_no")
+        .select(*_BLOCK, "value")
+    )
+
+
 def _as_lines(stored: DataFrame) -> DataFrame:
     return stored.selectExpr(*_ORIGIN, "block = 0 AS is_header", "value AS line_text")

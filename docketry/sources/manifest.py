@@ -24,3 +24,8 @@ def write_manifest(manifest: DataFrame, path: str) -> None:
 def listed_folders(manifest: DataFrame) -> DataFrame:
     """The folders that the manifest names, each once."""
     return manifest.select("source_folder").dropna().distinct()
+
+
+def folder_names(manifest: DataFrame) -> list[str]:
+    """The :func:`listed_folders` as a list, from which a reader builds its paths."""
+    return sorted(row.source_folder for row in listed_folders(manifest).collect())

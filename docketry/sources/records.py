@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.csv import header_names, plain_header, text_fields
+from docketry.functions.csv import first_field, header_names, plain_header, text_fields
 from docketry.operators.lookup import lookup
 from docketry.schemas import CASE_FIELDS, CSV_HEADER, SOURCE_FILE
 from docketry.scratch import stored
@@ -40,11 +40,14 @@ def records_by_position(lines: DataFrame) -> DataFrame:
     Empty and missing fields are null, extra fields are dropped and spaces are kept.
     """
     parsed = _data_lines(lines).withColumn("record", text_fields("line_text", CASE_FIELDS))
-    return parsed.select(*SOURCE_FILE, "record.*")
+    case_id = first_field("line_text", F.col("record.case_id")).alias("case_id")
+    return parsed.select(*SOURCE_FILE, case_id, *(f"record.{name}" for name in CASE_FIELDS[1:]))
 
 
 @dataclass(frozen=True)
 class HeaderScan:
+    """The records of the files that could be read by their header, and the other files."""
+
     records: DataFrame
     refused_files: DataFrame
 

@@ -37,11 +37,11 @@ _WRITE_BUCKETS = 1024
 
 @dataclass(frozen=True)
 class Write:
-    """One written folder, and the number of files in each of its partitions that still counts."""
+    """One written folder: the ``files`` per partition folder, and those ``replaced`` since."""
 
     name: str
     files: dict[str, int]
-    is_whole: bool = True
+    replaced: list[str] = field(default_factory=list)
 
     @property
     def partitions(self) -> dict[Partition, int]:
@@ -49,7 +49,7 @@ class Write:
 
     def keeping(self, partitions: Collection[Partition]) -> Write:
         files = {name: n for name, n in self.files.items() if _partition_of(name) in partitions}
-        return self if files == self.files else Write(self.name, files, is_whole=False)
+        return Write(self.name, files, sorted({*self.replaced, *self.files}.difference(files)))
 
 
 @dataclass(frozen=True)
@@ -77,22 +77,31 @@ class Table:
         self._snapshots = folder / "snapshots"
         self.snapshot = self._open(version)
 
+    @property
+    def version(self) -> int:
+        return self.snapshot.version
+
     @property
     def exists(self) -> bool:
-        return self.snapshot.version > 0
+        return self.version > 0
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no files."""
+        return not self.file_counts()
 
     @property
     def progress(self) -> Progress:
         return self.snapshot.progress
 
     @property
-    def is_partitioned(self) -> bool:
-        """Whether single partitions can be read and replaced, which adopted files do not allow."""
-        return bool(self.layout.partition_by) and self.snapshot.adopted is None
+    def is_adopted(self) -> bool:
+        """Whether it still uses adopted files, whose partitions cannot be replaced one by one."""
+        return self.snapshot.adopted is not None
 
     def file_counts(self) -> Counter[Partition]:
         """The number of files in each partition. Adopted data counts as one file in ``()``."""
-        counts = Counter({(): 1} if self.snapshot.adopted else {})
+        counts = Counter({(): 1} if self.is_adopted else {})
         for write in self.snapshot.writes:
             counts.update(write.partitions)
         return counts
@@ -100,12 +109,12 @@ class Table:
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the table or of some partitions; no rows if the table does not exist."""
         wanted = self.file_counts() if partitions is None else partitions
-        paths = [self.snapshot.adopted] if self.snapshot.adopted and () in wanted else []
+        paths = [self.snapshot.adopted] if self.is_adopted and () in wanted else []
         for write in self.snapshot.writes:
             part, folder = write.keeping(wanted), self.data / write.name
-            paths += [folder.path] if part.is_whole else [(folder / f).path for f in part.files]
+            paths += [(folder / f).path for f in part.files] if part.replaced else [folder.path]
         reader = self.spark.read.schema(self.layout.schema)
-        if self.is_partitioned and paths:
+        if self.layout.partition_by and paths and not self.is_adopted:
             reader = reader.option("basePath", self.data.path)
         return reader.parquet(*paths).selectExpr(*self.layout.columns)
 
@@ -113,17 +122,18 @@ class Table:
         """Start the table from existing Parquet files, without copying or ever changing them."""
         if self.exists:
             raise FileExistsError(f"The table {self.layout.name} exists already")
-        self._point_at([], Folder(self.spark, parquet_path).qualified_path(), None)
+        self._point_at([], Folder(self.spark, parquet_path).qualified_path())
 
     def create_if_absent(self) -> None:
         if not self.exists:
-            self._point_at([], None, None)
+            self._point_at([])
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
         self.replace(self.file_counts(), self.balanced(rows), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add ``rows`` in new files."""
         self.replace((), self.balanced(rows), progress)
 
     def replace(
@@ -133,7 +143,7 @@ class Table:
         staying = set(self.file_counts()).difference(partitions)
         adopted = self.snapshot.adopted if () in staying else None
         if adopted and self.layout.partition_by:
-            raise ValueError(f"Overwrite the adopted {self.layout.name} before changing parts of it")
+            raise ValueError(f"The adopted {self.layout.name} can only be overwritten as a whole")
         writes = [*(write.keeping(staying) for write in self.snapshot.writes), self._write(rows)]
         self._point_at([write for write in writes if write.files], adopted, progress)
 
@@ -143,12 +153,14 @@ class Table:
         return rows.hint("rebalance", _WRITE_BUCKETS, *columns) if columns else rows
 
     def unused_folders(self) -> list[str]:
-        """Written folders that this snapshot does not need, for a retention job to remove.
+        """The table's folders that this snapshot does not need, for a retention job to remove.
 
         The list includes writes that are still running and those that older readers may use.
         """
-        used = {write.name for write in self.snapshot.writes}
-        return [(self.data / name).path for name in self.data.names("write=*") if name not in used]
+        used = {write.name: write for write in self.snapshot.writes}
+        unused = [name for name in self.data.names("write=*") if name not in used]
+        unused += [f"{name}/{folder}" for name, write in used.items() for folder in write.replaced]
+        return [(self.data / name).path for name in unused]
 
     def _write(self, rows: DataFrame) -> Write:
         name = f"write=w{uuid.uuid4().hex}"
@@ -165,8 +177,10 @@ class Table:
         stored = json.loads(self._snapshots.read_text(name))
         return Snapshot(**{**stored, "writes": [Write(**write) for write in stored["writes"]]})
 
-    def _point_at(self, writes: list[Write], adopted: str | None, progress: Progress | None) -> None:
-        version = self.snapshot.version + 1
+    def _point_at(
+        self, writes: list[Write], adopted: str | None = None, progress: Progress | None = None
+    ) -> None:
+        version = self.version + 1
         snapshot = Snapshot(version, writes, adopted, {**self.progress, **(progress or {})})
         self._snapshots.publish_text(f"{version:010d}.json", json.dumps(asdict(snapshot)))
         self.snapshot = snapshot

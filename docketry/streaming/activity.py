@@ -9,11 +9,11 @@ from docketry.functions.dates import strict_date, strict_stamp
 from docketry.functions.evaluation import computed_once
 from docketry.functions.text import is_blank
 from docketry.operators.conform import clean_cases
-from docketry.operators.upsert import MergeRule
+from docketry.operators.upsert import MergeRule, Update
 from docketry.plans.merging import merge
 from docketry.schemas import DATE, LONG, STAMP, TEXT, TIME, Layout
 from docketry.sources.table import Progress, Table
-from docketry.streaming.sinks import stream_into_tables
+from docketry.streaming.sinks import stream_into_table
 from docketry.warehouse import Warehouse
 
 DAILY_UPDATES = Layout(
@@ -36,8 +36,7 @@ MILESTONES = Layout(
 )
 
 _REPLACE_DAY = MergeRule.replacing(DAILY_UPDATES.columns, ["source_folder", "stamp_date"])
-_COMBINE_MILESTONES = MergeRule(
-    keys=["case_id"],
+_COMBINE_MILESTONES = Update(
     condition="true",
     assignments={
         "row_count": "stored.row_count + offered.row_count",
@@ -68,8 +67,7 @@ def count_daily_updates(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
             F.max("load_ts").alias("last_load_ts"),
         )
     )
-    writers = {DAILY_UPDATES: store_changed_days}
-    stream_into_tables(warehouse, DAILY_UPDATES.name, counts, writers, output_mode="update")
+    stream_into_table(warehouse, DAILY_UPDATES, counts, store_changed_days, output_mode="update")
     return warehouse.read(DAILY_UPDATES)
 
 
@@ -77,20 +75,21 @@ def track_milestones(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Keep and return when each case was first seen, first resolved and last changed.
 
     A case was reopened if an open version is newer than its first resolved one. All milestones
-    are sums and extremes, so each batch is folded into the table in any order.
+    are sums and extremes, so batches are folded into the table in any order. A case can come
+    back at any time, so a state store would have to hold a second copy of the whole table.
     """
 
     def fold_in(table: Table, batch: DataFrame, progress: Progress) -> None:
-        merge(table, _milestones(batch), _COMBINE_MILESTONES, progress)
+        merge(table, _milestones(batch), MergeRule(["case_id"], [_COMBINE_MILESTONES]), progress)
 
-    stream_into_tables(warehouse, MILESTONES.name, raw, {MILESTONES: fold_in})
+    flagged = raw.withColumn("is_open", is_blank("resolution_date"))
+    cases = clean_cases(flagged, "case_id", STAMP, "resolution_date", "is_open")
+    stream_into_table(warehouse, MILESTONES, cases, fold_in)
     was_reopened = F.expr("coalesce(last_open_ts > first_resolved_ts, false)")
     return warehouse.read(MILESTONES).withColumn("was_reopened", was_reopened).drop("last_open_ts")
 
 
-def _milestones(raw: DataFrame) -> DataFrame:
-    flagged = raw.withColumn("is_open", is_blank("resolution_date"))
-    cases = clean_cases(flagged, "case_id", STAMP, "resolution_date", "is_open")
+def _milestones(cases: DataFrame) -> DataFrame:
     return cases.groupBy("case_id").agg(
         F.expr("count(*) AS row_count"),
         F.expr(f"min({STAMP}) AS first_ts"),

@@ -5,17 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.conform import clean_cases, rejected_cases, with_charge_month
+from docketry.operators.conform import clean_cases, with_charge_month, without_id
 from docketry.operators.dedup import latest_per_key
-from docketry.operators.upsert import MergeRule, is_newer
+from docketry.operators.upsert import MergeRule, Update, is_newer
 from docketry.plans.merging import merge
-from docketry.schemas import CASE_CONTENT, CHARGE_MONTH, CURATED, FLAG, REJECTED, STAMP, Layout
+from docketry.schemas import (
+    CASE_CONTENT,
+    CASE_FIELDS,
+    CHARGE_MONTH,
+    CURATED,
+    FLAG,
+    REJECTED,
+    STAMP,
+    Layout,
+)
+from docketry.session import run_together
 from docketry.sources.table import Progress, Table
-from docketry.streaming.sinks import stream_into_tables
+from docketry.streaming.sinks import stream_into_table
 from docketry.warehouse import Warehouse
 
 # The curated table plus what it takes to settle ties alike however the batches fall: whether a
-# row's version, and whether the case itself, came from the stream. Batch readers see neither.
+# row's version, and whether the case itself, came from the stream. Batch jobs read neither.
 STREAMED_CURATED = Layout(
     CURATED.name,
     {**CURATED.types, "is_streamed_version": FLAG, "is_streamed_case": FLAG},
@@ -34,21 +44,27 @@ def upsert_stream(warehouse: Warehouse, raw: DataFrame) -> None:
         merge(table, _winners(batch), _stream_rule(), progress)
 
     def set_aside(table: Table, batch: DataFrame, progress: Progress) -> None:
-        table.append(rejected_cases(batch).hint("rebalance"), progress)
+        table.append(batch.hint("rebalance"), progress)
 
-    writers = {STREAMED_CURATED: upsert_batch, REJECTED: set_aside}
-    stream_into_tables(warehouse, "curated_upsert", raw, writers)
+    cases = clean_cases(raw, *CASE_FIELDS, "load_ts")
+    run_together(
+        warehouse.spark,
+        lambda: stream_into_table(warehouse, STREAMED_CURATED, cases, upsert_batch),
+        lambda: stream_into_table(warehouse, REJECTED, without_id(raw), set_aside),
+    )
     warehouse.publish(CURATED)
 
 
 def _earliness(load: str) -> str:
+    """SQL for a number that is the greater, the earlier the time ``load`` is."""
     return f"timestampdiff(MICROSECOND, {load}, TIMESTAMP_NTZ '2000-01-01')"
 
 
-def _winners(batch: DataFrame) -> DataFrame:
-    cases = clean_cases(batch).withColumn("earliness", F.expr(_earliness("load_ts")))
+def _winners(cases: DataFrame) -> DataFrame:
+    """Each case's best row in one batch, as it would be inserted."""
+    ranked = cases.withColumn("earliness", F.expr(_earliness("load_ts")))
     order = [STAMP, "earliness", *CASE_CONTENT, "load_ts"]
-    winners = latest_per_key(cases, ["case_id"], order, F.min("load_ts").alias("created_ts"))
+    winners = latest_per_key(ranked, ["case_id"], order, F.min("load_ts").alias("created_ts"))
     return with_charge_month(winners).selectExpr(
         "* EXCEPT (earliness, load_ts)",
         "load_ts AS modified_ts",
@@ -64,8 +80,10 @@ def _stream_rule() -> MergeRule:
 
     is_fresher = is_newer(f"offered.{STAMP}", f"stored.{STAMP}")
     wins = f"IF(stored.is_streamed_version, {rank('offered')} > {rank('stored')}, {is_fresher})"
-    seen_earlier = "(stored.is_streamed_case AND offered.created_ts < stored.created_ts)"
-    version = (*CASE_CONTENT, STAMP, *CHARGE_MONTH, "modified_ts", "is_streamed_version")
-    assignments = {name: f"IF({wins}, offered.{name}, stored.{name})" for name in version}
-    assignments["created_ts"] = f"IF({seen_earlier}, offered.created_ts, stored.created_ts)"
-    return MergeRule(["case_id"], f"{wins} OR {seen_earlier}", assignments)
+    replaced = (*CASE_CONTENT, STAMP, *CHARGE_MONTH, "modified_ts", "is_streamed_version")
+    version = {name: f"offered.{name}" for name in replaced}
+    # Even a row that loses can show that its case was first seen in an earlier load.
+    seen_earlier = "stored.is_streamed_case AND offered.created_ts < stored.created_ts"
+    first_seen = {"created_ts": f"IF({seen_earlier}, offered.created_ts, stored.created_ts)"}
+    updates = [Update(wins, version | first_seen), Update(seen_earlier, first_seen)]
+    return MergeRule(["case_id"], updates)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from docketry.operators.conform import clean_cases, rejected_cases
+from docketry.operators.conform import clean_cases, without_id
 from docketry.operators.dedup import distinct_except
+from docketry.operators.lookup import split_by_keys
 from docketry.schemas import CASE_FIELDS, TEXT_FIELDS, Layout
 from docketry.session import run_together
 from docketry.sources.records import records_by_position
 from docketry.sources.table import Progress, Table
-from docketry.streaming.sinks import stream_into_files, stream_into_tables
+from docketry.streaming.sinks import stream_into_files, stream_into_table
 from docketry.warehouse import Warehouse
 
 DISTINCT_RECORDS = Layout("distinct_records", TEXT_FIELDS)
@@ -25,7 +26,7 @@ def type_landed_files(warehouse: Warehouse) -> DataFrame:
     typed, _ = run_together(
         warehouse.spark,
         lambda: stream_into_files(warehouse, "typed_lines", clean_cases(records)),
-        lambda: stream_into_files(warehouse, "rejected_lines", rejected_cases(records)),
+        lambda: stream_into_files(warehouse, "rejected_lines", without_id(records)),
     )
     return typed
 
@@ -35,12 +36,15 @@ def drop_repeats(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
     A repeat may come at any time, so every record has to be remembered. The output itself serves
     for that: a state store would hold a second copy of it, and would send all copies of a record
-    to one task.
+    to one task. For a small batch the output is only scanned, not shuffled.
     """
 
     def append_unseen(table: Table, batch: DataFrame, progress: Progress) -> None:
-        table.append(distinct_except(batch, table.read()), progress)
+        if table.is_empty:
+            table.append(batch.distinct(), progress)
+        else:
+            known, _ = split_by_keys(table.read(), batch)
+            table.append(distinct_except(batch, known), progress)
 
-    writers = {DISTINCT_RECORDS: append_unseen}
-    stream_into_tables(warehouse, DISTINCT_RECORDS.name, raw.select(*CASE_FIELDS), writers)
+    stream_into_table(warehouse, DISTINCT_RECORDS, raw.select(*CASE_FIELDS), append_unseen)
     return warehouse.read(DISTINCT_RECORDS)

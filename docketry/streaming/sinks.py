@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial
+import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from docketry.schemas import Layout
-from docketry.session import run_together
+from docketry.sources.folder import Folder
 from docketry.sources.table import Progress, Table
 from docketry.warehouse import Warehouse
 
@@ -17,39 +17,44 @@ from docketry.warehouse import Warehouse
 BatchWriter = Callable[[Table, DataFrame, Progress], object]
 
 
-def stream_into_tables(
+def stream_into_table(
     warehouse: Warehouse,
-    name: str,
+    layout: Layout,
     stream: DataFrame,
-    writers: Mapping[Layout, BatchWriter],
+    write: BatchWriter,
     output_mode: str = "append",
 ) -> None:
-    """Hand each batch of the stream ``name`` to the writer of every table that lacks it.
+    """Hand each batch of ``stream`` to ``write``, unless the table holds it already.
 
-    After a stop Spark runs the last batch again, and the tables that already hold it skip it.
+    After a stop Spark runs the last batch again, which may or may not have reached the table.
+    A stream that has lost its checkpoint would bring all rows again, so it is refused.
     """
+    checkpoint = _checkpoint(warehouse, layout.name)
 
-    def write(layout: Layout, batch: DataFrame, batch_id: int) -> None:
+    def write_once(batch: DataFrame, batch_id: int) -> None:
+        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
         table = warehouse.table(layout)
-        if batch_id > table.progress.get(name, -1):
-            writers[layout](table, batch, {name: batch_id})
+        if table.progress.get("query_id", query_id) != query_id:
+            raise RuntimeError(f"{layout.name} was fed from a checkpoint that no longer exists")
+        if batch_id > table.progress.get("batch_id", -1):
+            write(table, batch, {"query_id": query_id, "batch_id": batch_id})
 
-    def write_all(batch: DataFrame, batch_id: int) -> None:
-        run_together(warehouse.spark, *(partial(write, each, batch, batch_id) for each in writers))
-
-    _drain(warehouse, name, stream.writeStream.outputMode(output_mode).foreachBatch(write_all))
+    _drain(stream.writeStream.outputMode(output_mode).foreachBatch(write_once), checkpoint)
 
 
 def stream_into_files(warehouse: Warehouse, name: str, stream: DataFrame) -> DataFrame:
     """Append the stream to the Parquet folder ``name`` and return all that the folder holds."""
     path = (warehouse.folder / name).path
-    _drain(warehouse, name, stream.writeStream.format("parquet").option("path", path))
+    _drain(stream.writeStream.format("parquet").option("path", path), _checkpoint(warehouse, name))
     return warehouse.spark.read.schema(stream.schema).parquet(path)
 
 
-def _drain(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
-    checkpoint = (warehouse.folder / "checkpoints" / name).path
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _checkpoint(warehouse: Warehouse, name: str) -> Folder:
+    return warehouse.folder / "checkpoints" / name
+
+
+def _drain(writer: DataStreamWriter, checkpoint: Folder) -> None:
+    query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -11,7 +11,7 @@ from docketry.operators.facts import Members, with_member_keys
 from docketry.plans.members import append_members
 from docketry.schemas import STAMP, Dimension
 from docketry.sources.table import Progress, Table
-from docketry.streaming.sinks import stream_into_files, stream_into_tables
+from docketry.streaming.sinks import stream_into_files, stream_into_table
 from docketry.warehouse import Warehouse
 
 
@@ -41,7 +41,7 @@ def grow_dimension(warehouse: Warehouse, raw: DataFrame, dimension: Dimension) -
         append_members(table, batch, dimension)
 
     labels = conform(raw.select(*dimension.labels))
-    stream_into_tables(warehouse, dimension.layout.name, labels, {dimension.layout: append_batch})
+    stream_into_table(warehouse, dimension.layout, labels, append_batch)
     warehouse.publish(dimension.layout)
 
 

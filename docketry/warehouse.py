@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.schemas import Layout
+from docketry.operators.facts import Members
+from docketry.schemas import DIMENSIONS, Layout
 from docketry.scratch import new_scratch_folder
 from docketry.session import run_together
 from docketry.sources.catalog import create_schema, publish_view
@@ -31,11 +32,16 @@ class Warehouse:
     ) -> Warehouse:
         """A new warehouse in the shared scratch folder that starts from tables in ``source``.
 
-        Jobs can be tried out in it while the tables in ``source`` stay as they are.
+        ``source`` is a warehouse or a folder of Parquet tables. Jobs can be tried out in the new
+        warehouse while ``source`` stays as it is.
         """
         warehouse = cls(spark, new_scratch_folder(spark, "trial").path, schema)
         for layout in layouts:
-            warehouse.table(layout).adopt(parquet_path(source, layout))
+            original = cls(spark, source).table(layout)
+            if original.exists:
+                warehouse.table(layout).overwrite(original.read())
+            else:
+                warehouse.table(layout).adopt(parquet_path(source, layout))
         return warehouse
 
     def table(self, layout: Layout, version: int | None = None) -> Table:
@@ -44,6 +50,10 @@ class Warehouse:
     def read(self, layout: Layout) -> DataFrame:
         return self.table(layout).read()
 
+    def members(self) -> Members:
+        """The rows of the four keyed dimensions."""
+        return {dimension: self.read(dimension.layout) for dimension in DIMENSIONS}
+
     def publish(self, *layouts: Layout) -> None:
         """Let ``spark.table("<schema>.<name>")`` and SQL see these tables as they are now."""
         if self.schema is None:
