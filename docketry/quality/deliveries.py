@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import strict_date, strict_stamp
-from docketry.functions.text import label
-from docketry.operators.conform import conform
+from docketry.functions.text import label, shape
+from docketry.operators.conform import conform, is_unreadable
 from docketry.operators.fields import value_counts
-from docketry.schemas import CASE_FIELDS, DELIVERY, STAMP
+from docketry.schemas import CASE_FIELDS, DELIVERY, STAMP, TIME_FIELDS
 from docketry.scratch import checkpointed
 from docketry.sources.manifest import listed_folders
 
@@ -46,6 +46,20 @@ def field_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_shapes(raw: DataFrame) -> DataFrame:
+    """Per delivery and field: the shapes of the dates and stamps that cleaning turns into null.
+
+    Many values of one shape, such as 9999-99-99, mean that an office has changed its format.
+    """
+    lost = [F.when(is_unreadable(name), F.col(name)).alias(name) for name in TIME_FIELDS]
+    return (
+        value_counts(raw.select(*DELIVERY, *lost), TIME_FIELDS, per=DELIVERY)
+        .groupBy(*DELIVERY, "field_name", shape("field_value").alias("shape"))
+        .agg(F.sum("row_count").alias("row_count"), F.min("field_value").alias("example"))
+        .where("example IS NOT NULL")
+    )
+
+
 def freshness(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     """For every load and known folder: whether anything came, and how new its newest row was.
 

@@ -21,7 +21,9 @@ def look_alike_ids(raw: DataFrame, curated: DataFrame) -> DataFrame:
         curated.selectExpr("case_id", "true AS is_stored")
         .union(clean_cases(raw, "case_id").selectExpr("case_id", "false"))
         .groupBy("case_id")
-        .agg(F.expr("bool_or(is_stored) AS is_stored"), F.expr("count_if(NOT is_stored) AS raw_rows"))
+        .agg(
+            F.expr("bool_or(is_stored) AS is_stored"), F.expr("count_if(NOT is_stored) AS raw_rows")
+        )
         .withColumn("folded_id", folded_id("case_id"))
     )
     return (
@@ -49,13 +51,15 @@ def frequent_values(raw: DataFrame, fields: Sequence[str], share: float = 0.01)
     sketches = [
         F.expr(f"approx_top_k(trim({name}), {items}, {items}) AS {name}") for name in fields
     ]
-    groups = raw.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(*sketches)
-    estimates = (
-        groups.unpivot([], list(fields), "field_name", "top")
-        .selectExpr("field_name", "inline(top)")
-        .where("item IS NOT NULL")
-        .groupBy("field_name", F.col("item").alias("field_value"))
-        .agg(F.sum("count").alias("row_estimate"))
+    return (
+        raw.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(F.count("*").alias("group_rows"), *sketches)
+        .unpivot(["group_rows"], list(fields), "field_name", "top")
+        .withColumn("all_rows", F.sum("group_rows").over(Window.partitionBy("field_name")))
+        .selectExpr("field_name", "all_rows", "inline(top) AS (field_value, rows)")
+        .where("field_value IS NOT NULL")
+        .groupBy("field_name", "field_value", "all_rows")
+        .agg(F.sum("rows").alias("row_estimate"))
+        .where(F.col("row_estimate") >= F.col("all_rows") * (0.75 * share))
+        .drop("all_rows")
     )
-    least_rows = raw.agg(F.count("*") * (0.75 * share)).scalar()
-    return estimates.where(F.col("row_estimate") >= least_rows)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.operators.conform import hot_case_ids
 from docketry.plans.curation import CURATED_RULE
 from docketry.quality import consistency, deliveries, files, ids, merges, spellings, versions
-from docketry.schemas import CURATED, FACTS, MANIFEST, RAW_CASES, SOURCE_LINES
+from docketry.schemas import CURATED, FACTS, MANIFEST, OFFENCE, RAW_CASES, SOURCE_LINES
 from docketry.sources.dataset import read_star, read_table, read_tables
 from docketry.sources.records import mark_headers
 
@@ -22,6 +22,11 @@ def raw_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.field_profile(read_table(spark, folder, RAW_CASES))
 
 
+def unreadable_date_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each delivery's unreadable dates and stamps are written, with an example of each."""
+    return deliveries.unreadable_shapes(read_table(spark, folder, RAW_CASES))
+
+
 def delivery_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each region delivered in each load, and how fresh its rows were."""
     return deliveries.freshness(*read_tables(spark, folder, RAW_CASES, MANIFEST))
@@ -89,6 +94,11 @@ def offence_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return spellings.offence_clusters(read_table(spark, folder, RAW_CASES))
 
 
+def offence_member_merges(spark: SparkSession, folder: str) -> DataFrame:
+    """The mistyped members of the offence dimension, with the member each belongs to."""
+    return spellings.offence_merges(read_star(spark, folder, OFFENCE))
+
+
 def case_date_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The curated cases whose dates are missing or contradictory."""
     return consistency.date_violations(read_table(spark, folder, CURATED))

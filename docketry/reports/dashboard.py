@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import day_of_key
@@ -38,7 +38,7 @@ def measures(star: Star) -> DataFrame:
         )
     )
     slices = ", ".join(f"'{name}', {value}, '{_grain(name)}'" for name, value in SLICERS.items())
-    all_cases = star.facts.agg(F.count("*")).scalar()
+    all_cases = F.sum("case_count").over(Window.partitionBy("slicer"))
     return (
         star.labelled(sums, *DIMENSIONS)
         .selectExpr("*", f"stack({len(SLICERS)}, {slices}) AS (slicer, slice, slicer_grain)")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.operators.facts import Star
-from docketry.operators.lookup import lookup
 from docketry.operators.series import without_gaps
 from docketry.schemas import DEMOGRAPHIC, OFFENCE, OUTCOME, REGION
 from docketry.scratch import checkpointed
@@ -41,18 +40,18 @@ def demographic_mix(star: Star) -> DataFrame:
 
 def offence_adjusted(star: Star) -> DataFrame:
     """Each region's outcomes against those expected if its offences ended as they do everywhere."""
-    resolved = star.where(_IS_RESOLVED).case_counts(REGION, OUTCOME, by=[OFFENCE.key], how="inner")
-    counts = checkpointed(lookup(resolved, star.members[OFFENCE], [OFFENCE.key], "left_semi"))
-    offence_cases = F.sum("cases").over(Window.partitionBy(OFFENCE.key))
+    resolved = star.where(_IS_RESOLVED)
+    counts = checkpointed(resolved.case_counts(REGION, OFFENCE, OUTCOME, how="inner"))
+    offence_cases = F.sum("cases").over(Window.partitionBy("offence_type"))
     rates = (
-        counts.groupBy(OFFENCE.key, "outcome")
+        counts.groupBy("offence_type", "outcome")
         .agg(F.sum("case_count").alias("cases"))
-        .select(OFFENCE.key, "outcome", (F.col("cases") / offence_cases).alias("rate"))
+        .select("offence_type", "outcome", (F.col("cases") / offence_cases).alias("rate"))
     )
     expected = (
-        counts.groupBy("region_name", OFFENCE.key)
+        counts.groupBy("region_name", "offence_type")
         .agg(F.sum("case_count").alias("cases"))
-        .join(rates, OFFENCE.key)
+        .join(rates, "offence_type")
         .selectExpr("region_name", "outcome", "0 AS observed", "cases * rate AS expected")
     )
     sums = checkpointed(

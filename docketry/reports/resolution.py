@@ -1,4 +1,4 @@
-"""How long cases take from charge to resolution. Cases resolved before their charge are left out."""
+"""How long cases take from charge to resolution, leaving out those resolved before their charge."""
 
 from __future__ import annotations
 
@@ -49,7 +49,8 @@ def sketched_percentiles(cases: DataFrame) -> DataFrame:
         .where("days IS NOT NULL")
         .groupBy("offence_type")
         .agg(F.count("*").alias("case_count"), quantiles.alias("days"))
-        .selectExpr("* EXCEPT (days)", "days[0] AS p50_days", "days[1] AS p90_days", "days[2] AS p99_days")
+        .selectExpr("*", "days[0] AS p50_days", "days[1] AS p90_days", "days[2] AS p99_days")
+        .drop("days")
     )
 
 

@@ -1,11 +1,11 @@
 WITH cases AS (
-    SELECT region_name, offence_key, outcome FROM {{labelled_facts}}
+    SELECT region_name, offence_type, outcome FROM {{labelled_facts}}
     WHERE resolution_date_key IS NOT NULL AND region_name IS NOT NULL
       AND offence_type IS NOT NULL AND outcome IS NOT NULL
 ),
 trials AS (
     SELECT region_name, candidate, outcome = candidate AS happened,
-           avg(happened::INT) OVER (PARTITION BY offence_key, candidate) AS rate
+           avg(happened::INT) OVER (PARTITION BY offence_type, candidate) AS rate
     FROM (SELECT *, unnest((SELECT list(DISTINCT outcome) FROM cases)) AS candidate FROM cases)
 )
 SELECT region_name, candidate AS outcome, count(*) FILTER (happened) AS observed,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.dates import day_of_key, month_key
 from docketry.functions.evaluation import computed_once
+from docketry.operators.calendar import with_calendar
 from docketry.operators.facts import Star
 from docketry.operators.series import without_gaps
 from docketry.schemas import CHARGE_MONTH, REGION
@@ -64,7 +65,7 @@ def weekly_charges(star: Star, averaged_weeks: int = 4) -> DataFrame:
 
 
 def year_over_year(star: Star) -> DataFrame:
-    """Charges per region and month against the same month a year before, and for the year so far."""
+    """Charges per region and month against that month a year before, and for the year so far."""
     region = Window.partitionBy("region_name", "charge_month").orderBy("charge_year")
     year_so_far = Window.partitionBy("region_name", "charge_year").orderBy("charge_month")
     return (
@@ -78,3 +79,24 @@ def year_over_year(star: Star) -> DataFrame:
         .withColumn("growth", F.expr("try_divide(case_count - prior_count, prior_count)"))
         .withColumn("year_to_date", F.sum("case_count").over(year_so_far))
     )
+
+
+def quarter_to_quarter(facts: DataFrame, days: DataFrame) -> DataFrame:
+    """Each quarter's charges by the quarter of their resolution, which is null while they are open.
+
+    The quarters are those of the calendar ``days``, which is joined in both of its roles.
+    """
+    periods = ["calendar_year", "calendar_quarter"]
+    for role in ("charge", "resolution"):
+        facts = with_calendar(facts, days, role, periods)
+    charged = F.sum("case_count").over(Window.partitionBy("charge_year", "charge_quarter"))
+    return (
+        facts.groupBy(
+            F.col("charge_calendar_year").alias("charge_year"),
+            F.col("charge_calendar_quarter").alias("charge_quarter"),
+            F.col("resolution_calendar_year").alias("resolution_year"),
+            F.col("resolution_calendar_quarter").alias("resolution_quarter"),
+        )
+        .agg(F.count("*").alias("case_count"))
+        .withColumn("case_share", F.col("case_count") / charged)
+    )
