@@ -30,8 +30,10 @@ def with_member_key(cases: DataFrame, members: DataFrame, dimension: Dimension)
 
     Should a member have been stored twice, its least key is used, so no case is doubled.
     """
-    keys = members.groupBy(*dimension.labels).agg(F.min(dimension.key).alias(dimension.key))
-    return lookup(cases, keys, dimension.labels)
+    # As a struct, a member with a null label matches itself.
+    member = F.struct(*dimension.labels).alias("member")
+    keys = members.groupBy(member).agg(F.min(dimension.key).alias(dimension.key))
+    return lookup(cases.select("*", member), keys, ["member"]).drop("member")
 
 
 def with_labels(

@@ -14,7 +14,8 @@ versions AS (
            strftime(charge_date, '%Y%m%d')::INT,
            CASE WHEN resolution_date >= min(charge_date) OVER (PARTITION BY run_ts)
                 THEN strftime(resolution_date, '%Y%m%d')::INT END,
-           source_modified_ts, run_ts, run_ts, year(charge_date)::INT, month(charge_date)::INT, run_ts
+           source_modified_ts, run_ts, run_ts,
+           year(charge_date)::INT, month(charge_date)::INT, run_ts
     FROM $cases
     LEFT JOIN demographics USING (age_group, gender, ethnicity)
     LEFT JOIN offences USING (offence_type)

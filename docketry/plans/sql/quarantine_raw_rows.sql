@@ -4,7 +4,8 @@ SELECT *, concat_ws(',',
          THEN 'bad_charge_date' END,
     CASE WHEN trim(resolution_date, ' ') != '' AND {{strict_day text=resolution_date}} IS NULL
          THEN 'bad_resolution_date' END,
-    CASE WHEN trim(source_modified_ts, ' ') != '' AND {{strict_stamp text=source_modified_ts}} IS NULL
+    CASE WHEN trim(source_modified_ts, ' ') != ''
+              AND {{strict_stamp text=source_modified_ts}} IS NULL
          THEN 'bad_stamp' END) AS reasons
 FROM raw_cases
 WHERE reasons != ''

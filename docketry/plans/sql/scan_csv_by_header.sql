@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, {{csv_fields line="if(line_no = 1, lower(ltrim(line_text, chr(65279))), line_text)"}} AS f
+    SELECT *, if(line_no = 1, lower(ltrim(line_text, chr(65279))), line_text) AS plain_text,
+           {{csv_fields line=plain_text}} AS f
     FROM source_lines
 ),
 headers AS (

@@ -3,7 +3,8 @@ WITH compared AS (
            unnest(['region_name', 'offence_type', 'age_group', 'gender', 'charge_date',
                    'resolution_date', 'outcome']) AS field_name,
            unnest([old.region_name, old.offence_type, old.age_group, old.gender,
-                   old.charge_date::VARCHAR, old.resolution_date::VARCHAR, old.outcome]) AS old_value,
+                   old.charge_date::VARCHAR, old.resolution_date::VARCHAR,
+                   old.outcome]) AS old_value,
            unnest([region_name, offence_type, age_group, gender, charge_date::VARCHAR,
                    resolution_date::VARCHAR, outcome]) AS new_value,
            source_modified_ts

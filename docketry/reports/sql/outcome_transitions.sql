@@ -2,7 +2,8 @@ WITH stays AS (
     SELECT case_id, source_modified_ts AS since, max(outcome) AS from_outcome
     FROM {{stamped}}
     GROUP BY 1, 2
-    QUALIFY from_outcome IS DISTINCT FROM lag(from_outcome) OVER (PARTITION BY case_id ORDER BY since)
+    QUALIFY from_outcome
+        IS DISTINCT FROM lag(from_outcome) OVER (PARTITION BY case_id ORDER BY since)
 ),
 moves AS (
     SELECT *, lead(from_outcome) OVER history AS to_outcome, lead(since) OVER history AS until

@@ -29,7 +29,9 @@ LARGE_BLOCK_LINES = 2_000_000
 LARGE_DELIVERY_BYTES = 1024**3
 
 _BLOCK = (*SOURCE_FILE, "block")
-_STORED_SCHEMA = "value string, source_folder string, file_name string, block bigint"
+# All text, because without any folders to find them in the reader accepts no other columns.
+_STORED_SCHEMA = "value string, source_folder string, file_name string, block string"
+_IS_HEADER = "block = '0'"
 # An empty name comes back from a folder name as null.
 _ORIGIN = [f"coalesce({name}, '') AS {name}" for name in SOURCE_FILE]
 
@@ -51,7 +53,7 @@ class LandingZone:
         """
         name = self._next_delivery()
         draft = f"_draft-{uuid.uuid4().hex}"
-        writer = _in_blocks(source_lines).write.partitionBy(*_BLOCK).option("maxRecordsPerFile", 0)
+        writer = in_blocks(source_lines).write.partitionBy(*_BLOCK).option("maxRecordsPerFile", 0)
         writer.text((self.folder / draft).path, lineSep="\n")
         self.folder.publish(draft, name)
 
@@ -61,14 +63,14 @@ class LandingZone:
 
     def line_stream(self, blocks_per_batch: int = 10_000) -> DataFrame:
         """The lines of all deliveries, as each of them lands."""
-        reader = self.spark.readStream.schema(f"{_STORED_SCHEMA}, delivery bigint")
+        reader = self.spark.readStream.schema(f"{_STORED_SCHEMA}, delivery string")
         reader = reader.options(maxFilesPerTrigger=blocks_per_batch, **EVERY_FILE)
         return _as_lines(reader.text(self.folder.path, lineSep="\n"))
 
     def inventory(self) -> DataFrame:
         """Per folder of the newest delivery: its files, lines and bytes without line ends."""
         # The header is measured by its file, because the reader drops its byte-order mark.
-        size = "IF(block = 0, _metadata.file_size - 1, octet_length(value)) AS size"
+        size = f"IF({_IS_HEADER}, _metadata.file_size - 1, octet_length(value)) AS size"
         return (
             self._stored()
             .selectExpr(*_ORIGIN, size)
@@ -95,7 +97,7 @@ class LandingZone:
         return reader.text(self.newest_delivery().path, lineSep="\n")
 
 
-def _in_blocks(lines: DataFrame) -> DataFrame:
+def in_blocks(lines: DataFrame) -> DataFrame:
     """Each line's text and block, with the lines of a block in one task and in order."""
     if "split" not in lines.columns:
         is_large = estimated_bytes(lines) > LARGE_DELIVERY_BYTES
@@ -117,4 +119,4 @@ def _in_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _as_lines(stored: DataFrame) -> DataFrame:
-    return stored.selectExpr(*_ORIGIN, "block = 0 AS is_header", "value AS line_text")
+    return stored.selectExpr(*_ORIGIN, f"{_IS_HEADER} AS is_header", "value AS line_text")

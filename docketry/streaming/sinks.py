@@ -13,6 +13,8 @@ from docketry.sources.folder import Folder
 from docketry.sources.table import Progress, Table
 from docketry.warehouse import Warehouse
 
+CHECKPOINTS = "checkpoints"
+
 # Takes a batch into a table, and stores the progress in the same step.
 BatchWriter = Callable[[Table, DataFrame, Progress], object]
 
@@ -38,6 +40,9 @@ def stream_into_table(
             raise RuntimeError(f"{layout.name} was fed from a checkpoint that no longer exists")
         if batch_id > table.progress.get("batch_id", -1):
             write(table, batch, {"query_id": query_id, "batch_id": batch_id})
+        else:
+            # The stream's state only moves on when the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     _drain(stream.writeStream.outputMode(output_mode).foreachBatch(write_once), checkpoint)
 
@@ -50,7 +55,7 @@ def stream_into_files(warehouse: Warehouse, name: str, stream: DataFrame) -> Dat
 
 
 def _checkpoint(warehouse: Warehouse, name: str) -> Folder:
-    return warehouse.folder / "checkpoints" / name
+    return warehouse.folder / CHECKPOINTS / name
 
 
 def _drain(writer: DataStreamWriter, checkpoint: Folder) -> None:
