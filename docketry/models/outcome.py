@@ -15,8 +15,6 @@ from docketry.models.features import with_features
 from docketry.operators.lookup import lookup
 from docketry.scratch import checkpointed, stored
 
-# An offence's rates start from the overall ones, as if this many cases had ended like them.
-OFFENCE_PRIOR_CASES = 10
 # A region's lift starts from 1, as if this many cases had ended exactly as expected.
 REGION_PRIOR_CASES = 30
 
@@ -37,7 +35,7 @@ class OutcomeModel:
         resolved = cases.where("resolution_date IS NOT NULL")
         counts = resolved.groupBy("offence_type", "region_name", "outcome").count()
         counts = checkpointed(with_features(counts).select("offence", "region", "outcome", "count"))
-        rates = checkpointed(_rates(counts))
+        rates = checkpointed(_rates(counts, _offence_prior_cases(counts)))
         return cls(rates, _lifts(counts, rates))
 
     def predict(self, cases: DataFrame) -> DataFrame:
@@ -69,7 +67,23 @@ def _summable(sql: str) -> Column:
     return F.expr(sql).cast("decimal(27, 12)")
 
 
-def _rates(counts: DataFrame) -> DataFrame:
+def _offence_prior_cases(counts: DataFrame) -> float:
+    """How many of an offence's own cases weigh as much as the overall rates: from 0.1 to 1000.
+
+    The more often two cases of one offence end alike, compared with any two cases, the fewer it
+    takes. This is the moment estimate of the strength of a Dirichlet prior.
+    """
+    groups = counts.cube("offence", "outcome").agg(
+        F.grouping_id().alias("totalled"), F.sum("count").cast("decimal(18, 0)").alias("cases")
+    )
+    pairs = dict(groups.groupBy("totalled").agg(F.expr("sum(cases * (cases - 1))")).collect())
+    same_both, same_offence, same_outcome, any_two = (float(pairs.get(n, 0)) for n in range(4))
+    alike, alike_by_chance = same_both / max(same_offence, 1), same_outcome / max(any_two, 1)
+    return max((1 - alike) / max(alike - alike_by_chance, 0.001), 0.1)
+
+
+def _rates(counts: DataFrame, prior_cases: float) -> DataFrame:
+    """Each offence's rates, as if ``prior_cases`` more of its cases had ended as all cases do."""
     overall = counts.groupBy("outcome").agg(F.sum("count").alias("cases"))
     prior = overall.selectExpr("struct(sum(cases) AS total, collect_list(struct(*)) AS outcomes)")
     named = counts.where("offence != ''")
@@ -79,7 +93,7 @@ def _rates(counts: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("prior", prior.scalar())
         .selectExpr("offence", "inline(prior.outcomes)", "prior.total")
-        .select("offence", "outcome", _summable(f"{OFFENCE_PRIOR_CASES} * cases / total"))
+        .select("offence", "outcome", _summable(f"cases / total * {prior_cases}"))
     )
     offence_cases = F.sum("cases").over(Window.partitionBy("offence")).cast("double")
     return (
@@ -92,6 +106,7 @@ def _rates(counts: DataFrame) -> DataFrame:
 
 
 def _lifts(counts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each region's outcomes as a multiple of those that its offences' ``rates`` would give."""
     expected = (
         counts.groupBy("region", "offence")
         .agg(F.sum("count").alias("cases"))
