@@ -11,6 +11,7 @@ HOT_ROWS = 20_000
 MOST_HOT_KEYS = 1000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 20
 _LEAST_SALTS = 64
+_TASK_GROUPS = 64
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -26,6 +27,14 @@ def salt(rows: DataFrame, salts: int) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts))
 
 
+def task_group() -> Column:
+    """One of a few groups of input partitions, to aggregate sketches in two steps.
+
+    Every input partition yields a sketch, and without the groups one task would merge them all.
+    """
+    return F.spark_partition_id() % _TASK_GROUPS
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The ``values`` of the column ``key`` that are too large for one task.

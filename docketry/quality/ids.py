@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from docketry.functions.text import folded_id
 from docketry.operators.conform import clean_cases
+from docketry.operators.skew import task_group
 from docketry.schemas import STAMP
 
-_SKETCH_GROUPS = 64
-
 
 def look_alike_ids(raw: DataFrame, curated: DataFrame) -> DataFrame:
     """The ids that differ from another only in letter case or white space."""
@@ -44,15 +43,14 @@ def frequent_values(raw: DataFrame, fields: Sequence[str], share: float = 0.01)
     """Each field's trimmed values that are on at least ``share`` of the rows, from sketches.
 
     Values on fewer than half that share are never reported, and ``row_estimate`` is off by less
-    than a quarter of it. The input is sketched in groups of partitions whose estimates are added
-    up, so no task has to merge the sketches of the whole table.
+    than a quarter of it.
     """
     items = math.ceil(16 / share)
     sketches = [
         F.expr(f"approx_top_k(trim({name}), {items}, {items}) AS {name}") for name in fields
     ]
     return (
-        raw.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        raw.groupBy(task_group())
         .agg(F.count("*").alias("group_rows"), *sketches)
         .unpivot(["group_rows"], list(fields), "field_name", "top")
         .withColumn("all_rows", F.sum("group_rows").over(Window.partitionBy("field_name")))

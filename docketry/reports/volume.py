@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.conform import clean_cases
+from docketry.operators.skew import task_group
 
 # A sketch keeps 2**13 hashes: it is exact up to that many cases, with a 1.1% standard error above.
 _SKETCH_BITS = 13
@@ -21,7 +22,7 @@ def distinct_cases(raw: DataFrame) -> DataFrame:
     sketch = F.theta_sketch_agg(F.xxhash64("case_id"), _SKETCH_BITS)
     deliveries = (
         clean_cases(raw, "source_folder", "load_ts", "case_id")
-        .groupBy("source_folder", "load_ts")
+        .groupBy("source_folder", "load_ts", task_group())
         .agg(F.count("*").alias("row_count"), sketch.alias("cases"))
     )
     estimate = F.theta_sketch_estimate(F.theta_union_agg("cases", _SKETCH_BITS))

@@ -29,9 +29,7 @@ LARGE_BLOCK_LINES = 2_000_000
 LARGE_DELIVERY_BYTES = 1024**3
 
 _BLOCK = (*SOURCE_FILE, "block")
-# All text, because without any folders to find them in the reader accepts no other columns.
-_STORED_SCHEMA = "value string, source_folder string, file_name string, block string"
-_IS_HEADER = "block = '0'"
+_STORED_SCHEMA = "value string, source_folder string, file_name string, block bigint"
 # An empty name comes back from a folder name as null.
 _ORIGIN = [f"coalesce({name}, '') AS {name}" for name in SOURCE_FILE]
 
@@ -63,14 +61,14 @@ class LandingZone:
 
     def line_stream(self, blocks_per_batch: int = 10_000) -> DataFrame:
         """The lines of all deliveries, as each of them lands."""
-        reader = self.spark.readStream.schema(f"{_STORED_SCHEMA}, delivery string")
+        reader = self.spark.readStream.schema(f"{_STORED_SCHEMA}, delivery bigint")
         reader = reader.options(maxFilesPerTrigger=blocks_per_batch, **EVERY_FILE)
         return _as_lines(reader.text(self.folder.path, lineSep="\n"))
 
     def inventory(self) -> DataFrame:
         """Per folder of the newest delivery: its files, lines and bytes without line ends."""
         # The header is measured by its file, because the reader drops its byte-order mark.
-        size = f"IF({_IS_HEADER}, _metadata.file_size - 1, octet_length(value)) AS size"
+        size = "IF(block = 0, _metadata.file_size - 1, octet_length(value)) AS size"
         return (
             self._stored()
             .selectExpr(*_ORIGIN, size)
@@ -93,8 +91,11 @@ class LandingZone:
         return f"delivery={int(newest.partition('=')[2]) + 1:06d}"
 
     def _stored(self) -> DataFrame:
-        reader = self.spark.read.schema(_STORED_SCHEMA)
-        return reader.text(self.newest_delivery().path, lineSep="\n")
+        reader, delivery = self.spark.read.schema(_STORED_SCHEMA), self.newest_delivery()
+        if delivery.last_name("source_folder=*") is None:
+            # No rows either way, but the text reader needs folders to take its columns from.
+            return reader.csv(delivery.path)
+        return reader.text(delivery.path, lineSep="\n")
 
 
 def in_blocks(lines: DataFrame) -> DataFrame:
@@ -103,20 +104,19 @@ def in_blocks(lines: DataFrame) -> DataFrame:
         is_large = estimated_bytes(lines) > LARGE_DELIVERY_BYTES
         size = LARGE_BLOCK_LINES if is_large else SMALL_BLOCK_LINES
         lines = lines.withColumn("split", F.expr(f"greatest(line_no - 2, 0) div {size}"))
-    is_header, text = F.col("line_no") == 1, F.col("line_text")
-    in_order = Window.partitionBy(*SOURCE_FILE, "split").orderBy("line_no")
-    opens_block = ~is_header & (F.lag("line_no", default=1).over(in_order) == 1)
+    blocks = lines.withColumn("block", F.expr("IF(line_no = 1, 0, split + 1)"))
+    place = F.row_number().over(Window.partitionBy(*_BLOCK, "split").orderBy("line_no"))
     # Readers drop a byte-order mark at the start of a file. So where the first record of a block
     # begins with one, the block gets a mark of its own to be dropped instead.
-    needs_mark = opens_block & text.startswith(BYTE_ORDER_MARK)
+    text = F.col("line_text")
+    needs_mark = (F.col("block") > 0) & (place == 1) & text.startswith(BYTE_ORDER_MARK)
     stored_text = F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
-    block = F.when(is_header, 0).otherwise(F.col("split") + 1)
     return (
-        lines.withColumns({"block": block, "value": stored_text})
-        .sortWithinPartitions(*_BLOCK, "line_no")
+        blocks.withColumn("value", stored_text)
+        .sortWithinPartitions(*_BLOCK, "split", "line_no")
         .select(*_BLOCK, "value")
     )
 
 
 def _as_lines(stored: DataFrame) -> DataFrame:
-    return stored.selectExpr(*_ORIGIN, f"{_IS_HEADER} AS is_header", "value AS line_text")
+    return stored.selectExpr(*_ORIGIN, "block = 0 AS is_header", "value AS line_text")
