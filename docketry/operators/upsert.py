@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # What happens to a row: the number of the update that applies to it, or one of these.
@@ -78,7 +78,8 @@ class MergeRule:
 def upsert(stored: DataFrame, offered: DataFrame, rule: MergeRule) -> DataFrame:
     """The whole table after the merge, with each row's ``action``: insert, update or keep.
 
-    ``offered`` has at most one row per key. Columns that it lacks are null in inserted rows.
+    Columns that ``offered`` lacks are null in inserted rows. A key that is offered twice would
+    multiply the stored row, so it fails the job.
     """
 
     def merged(name: str) -> str:
@@ -109,6 +110,7 @@ def writing_rows(
 
 
 def _matched(stored: DataFrame, offered: DataFrame, rule: MergeRule, how: str) -> DataFrame:
+    offered = _each_key_once(offered, rule.keys)
     # Markers rather than null checks on the key, which may itself be null.
     left = stored.selectExpr("*", "true AS is_stored").alias("stored")
     right = offered.selectExpr("*", "true AS is_offered").alias("offered")
@@ -119,3 +121,12 @@ def _matched(stored: DataFrame, offered: DataFrame, rule: MergeRule, how: str) -
     ]
     step = F.expr(f"CASE {' '.join(steps)} ELSE {_KEEP} END")
     return left.join(right, F.expr(rule.same_key), how).withColumn("merge_step", step)
+
+
+def _each_key_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows``, checked in the order that the join needs them in, and so without a shuffle."""
+    copies = F.count("*").over(Window.partitionBy(*keys))
+    is_fine = F.expr(" OR ".join(["copies = 1", *(f"{key} IS NULL" for key in keys)]))
+    message = F.concat(F.lit("Several offered rows have the key "), F.struct(*keys).cast("string"))
+    check = F.when(is_fine, True).otherwise(F.raise_error(message))
+    return rows.withColumn("copies", copies).where(check).drop("copies")

@@ -15,7 +15,8 @@ from docketry.sources.table import Partition, Table, in_partitions
 from docketry.warehouse import Warehouse
 
 SMALL_FILE_ROWS = 100_000
-TARGET_FILE_ROWS = 2_000_000
+# About 100 MB of cases.
+TARGET_FILE_ROWS = 5_000_000
 
 
 def compact(

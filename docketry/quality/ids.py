@@ -23,11 +23,11 @@ def look_alike_ids(raw: DataFrame, curated: DataFrame) -> DataFrame:
         .agg(
             F.expr("bool_or(is_stored) AS is_stored"), F.expr("count_if(NOT is_stored) AS raw_rows")
         )
-        .withColumn("folded_id", folded_id("case_id"))
+        .withColumn("folded_id", F.nullif(folded_id("case_id"), F.lit("")))
     )
     return (
-        ids.withColumn("variant_count", F.count("*").over(Window.partitionBy("folded_id")))
-        .where("variant_count > 1 AND folded_id != ''")
+        ids.withColumn("variant_count", F.count("folded_id").over(Window.partitionBy("folded_id")))
+        .where("variant_count > 1")
         .select("case_id", "folded_id", "variant_count", "is_stored", "raw_rows")
     )
 

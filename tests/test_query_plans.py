@@ -47,6 +47,11 @@ def test_versions_are_reduced_before_they_are_shuffled(plan):
     assert "partial_max" in plan("latest_case_versions").partition("Exchange")[2]
 
 
+def test_one_sort_after_the_shuffle_serves_the_dedup_the_key_check_and_the_merge(plan):
+    offered_side = plan("guarded_upsert").partition("FileScan")[2]
+    assert offered_side.partition("Exchange")[0].count("Sort [") == 1
+
+
 def test_a_sample_is_cut_before_it_is_shuffled(plan):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan("stratified_audit_sample"))
 

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import UnsupportedOperationException
+from pyspark.errors import SparkRuntimeException, UnsupportedOperationException
 
 from docketry.operators.upsert import MergeRule, Update, upsert, writing_rows
 from docketry.plans.merging import merge, merge_partitions
@@ -36,8 +36,9 @@ def test_only_a_newer_version_updates(spark, stored, offered, action):
 
 def test_unmatched_rows_are_inserted_and_none_is_deleted(spark):
     stored = frame(spark, ITEMS, [("old", 1, 1, 1), (None, 1, 1, 1)])
-    offered = frame(spark, ITEMS, [("new", None, 2, 2), (None, 9, 2, 2)])
+    offered = frame(spark, ITEMS, [("new", None, 2, 2), (None, 9, 2, 2), (None, 9, 2, 2)])
     assert rows_of(upsert(stored, offered, RULE), "id", "action") == [
+        (None, "insert"),
         (None, "insert"),
         (None, "keep"),
         ("new", "insert"),
@@ -114,6 +115,13 @@ def test_a_stopped_merge_loses_and_doubles_nothing(spark, warehouse, items, just
     assert rows_of(warehouse.read(ITEMS)) == MERGED
 
 
+@pytest.mark.parametrize("merger", [merge, merge_partitions])
+def test_a_key_that_is_offered_twice_fails_the_merge(spark, warehouse, items, merger):
+    with pytest.raises(SparkRuntimeException, match="have the key {stays}"):
+        merger(items, frame(spark, ITEMS, [*OFFERED, OFFERED[0]]), RULE)
+    assert rows_of(warehouse.read(ITEMS)) == sorted(STORED)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("partition_by", [(), ("shelf",)])
 def test_each_stored_copy_of_a_key_is_guarded_on_its_own(spark, warehouse, partition_by):
