@@ -1,5 +1,7 @@
 """Every query that has SQL returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from docketry.cli import named_queries
@@ -25,29 +27,62 @@ WITHOUT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def run_check(request, outcomes, name):
+    """Runs a check of the query ``name``.
+
+    Jobs this small mostly wait, so a test's first case checks all selected queries side by side.
+    """
+
+    def run(check) -> None:
+        test = request.function
+        if test not in outcomes:
+            cases = [item.callspec for item in request.session.items if item.function is test]
+            names = [case.params["name"] for case in cases]
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                outcomes[test] = {each: pool.submit(check, each) for each in names}
+        outcomes[test][name].result()
+
+    return run
+
+
 def test_every_other_query_has_sql():
     assert set(SQL) == set(QUERIES) - WITHOUT_SQL
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, small_tables, name):
-    result = QUERIES[name](spark, small_tables)
-    plan = plan_of(result)
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
-    assert_matches_sql(result, SQL[name], small_tables)
+def test_on_the_sample_tables(spark, small_tables, run_check):
+    def check(name):
+        result = QUERIES[name](spark, small_tables)
+        plan = plan_of(result)
+        assert not any(step in plan for step in ("Cartesian", "NestedLoopJoin", "EvalPython"))
+        assert_matches_sql(result, SQL[name], small_tables)
+
+    run_check(check)
 
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", SQL)
-def test_on_odd_rows_by_the_paths_for_large_data(spark, odd_tables, configure, name):
+def test_on_odd_rows_by_the_paths_for_large_data(spark, odd_tables, configure, run_check):
+    def check(name):
+        assert_matches_sql(QUERIES[name](spark, odd_tables), SQL[name], odd_tables)
+
     configure("spark.sql.session.timeZone", "America/Sao_Paulo")
-    assert_matches_sql(QUERIES[name](spark, odd_tables), SQL[name], odd_tables)
+    run_check(check)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, empty_tables)
-    if name in SQL:
-        assert_matches_sql(result, SQL[name], empty_tables)
-    else:
-        assert result.collect() == []
+def test_on_empty_tables(spark, empty_tables, run_check):
+    def check(name):
+        result = QUERIES[name](spark, empty_tables)
+        if name in SQL:
+            assert_matches_sql(result, SQL[name], empty_tables)
+        else:
+            assert result.collect() == []
+
+    run_check(check)
