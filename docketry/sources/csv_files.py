@@ -12,6 +12,7 @@ from docketry.functions.csv import CSV_OPTIONS
 from docketry.schemas import CSV_HEADER, SOURCE_FILE
 from docketry.sources.folder import Folder
 
+_CSV_FILES = "*.csv"
 # The file's URI is percent-encoded, but a plus sign in it is not a space.
 _PATH_PARTS = "split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/')"
 _ORIGIN = [
@@ -28,7 +29,8 @@ def read_source_lines(
     Each ``split`` of a file is named by its byte offset, and numbers its own lines from there. So
     line_no is 1 for the header and rises through the file, but jumps between splits.
     """
-    lines = spark.read.text(_patterns(spark, root, folders)).selectExpr(
+    texts = spark.read.text(_region_paths(spark, root, folders), pathGlobFilter=_CSV_FILES)
+    lines = texts.selectExpr(
         *_ORIGIN,
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
@@ -53,7 +55,8 @@ def read_csv_records(
     expected one fails the job; without, it is read as if it had the expected header.
     """
     records = spark.read.options(**CSV_OPTIONS).csv(
-        _patterns(spark, root, folders),
+        _region_paths(spark, root, folders),
+        pathGlobFilter=_CSV_FILES,
         schema=", ".join(f"{name} string" for name in CSV_HEADER),
         header=True,
         enforceSchema=not check_headers,
@@ -62,10 +65,13 @@ def read_csv_records(
     return records.selectExpr(*_ORIGIN, *fields)
 
 
-def _patterns(spark: SparkSession, root: str, folders: Collection[str] | None) -> list[str]:
-    """Glob patterns for the wanted regions' files; a region without any is passed over."""
-    names = ["*"] if folders is None else {re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f) for f in folders}
-    found = [name for name in sorted(names) if Folder(spark, root).last_name(f"{name}/*.csv")]
-    if not found:
+def _region_paths(spark: SparkSession, root: str, folders: Collection[str] | None) -> list[str]:
+    """The folders of the wanted regions, or of all; a region without files is passed over."""
+    source = Folder(spark, root)
+    names = source.names("*") if folders is None else sorted(set(folders))
+    # Spark takes a path for a glob pattern.
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in names]
+    paths = [(source / each).path for each in patterns if source.last_name(f"{each}/{_CSV_FILES}")]
+    if not paths:
         raise FileNotFoundError(f"No region has CSV files in {root}")
-    return [f"{root}/{name}/*.csv" for name in found]
+    return paths

@@ -113,8 +113,10 @@ class Table:
         for write in self.snapshot.writes:
             part, folder = write.keeping(wanted), self.data / write.name
             paths += [(folder / f).path for f in part.files] if part.replaced else [folder.path]
+        if not paths:
+            return self.spark.range(0).select().to(self.layout.schema)
         reader = self.spark.read.schema(self.layout.schema)
-        if self.layout.partition_by and paths and not self.is_adopted:
+        if self.layout.partition_by and not self.is_adopted:
             reader = reader.option("basePath", self.data.path)
         return reader.parquet(*paths).selectExpr(*self.layout.columns)
 
