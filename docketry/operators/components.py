@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.scratch import checkpointed
+from docketry.scratch import checkpointed, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes = []
     links = checkpointed(_distinct_links(links))
     while not links.isEmpty():
-        leaders = checkpointed(_leaders(links, seed=len(passes)))
+        # A checkpoint would inherit the size estimate of the joins behind it, whose digits would
+        # then triple with every pass until planning takes minutes.
+        leaders = stored(_leaders(links, seed=len(passes)))
         passes.append(leaders)
         merged = _renamed(_renamed(links, "node", leaders), "other", leaders)
         links = checkpointed(_distinct_links(merged))

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.skew import salt, shuffle_tasks
+from docketry.operators.skew import find_hot_keys, salt
 
 BROADCAST_BYTES = 10 * 1024 * 1024
 # A key is broadcast as a hash of eight bytes, however long it is.
 BROADCAST_KEYS = 4_000_000
 
-_LEAST_COPIES = 8
+_STREAM_SALTS = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,17 +27,20 @@ def estimated_bytes(rows: DataFrame) -> int:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``table``, which has few rows per key, to ``rows``, which may be skewed.
 
-    A table of up to ``BROADCAST_BYTES`` is broadcast. A larger one is shuffled in as many copies
-    as give each task about that much of it, and the rows of every key are spread over the copies.
-    Adaptive execution splits whatever skew remains.
+    A table of up to ``BROADCAST_BYTES`` is broadcast. A larger one is joined by a shuffle in which
+    the rows of each hot key are spread over many tasks. A stream cannot be sampled for its hot
+    keys, so all of its keys are spread over a few.
     """
-    size = estimated_bytes(table)
-    if size <= BROADCAST_BYTES:
+    if estimated_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
-    copies = max(shuffle_tasks(rows) * BROADCAST_BYTES // size, _LEAST_COPIES)
-    spread = rows.withColumn("salt", salt(rows, copies))
-    copied = table.withColumn("salt", F.expr(f"explode(sequence(0L, {copies - 1}))"))
-    return spread.join(copied, [*on, "salt"], how).drop("salt")
+    if rows.isStreaming:
+        spread = rows.withColumn("salt", salt(rows, _STREAM_SALTS))
+        copied = table.withColumn("salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
+    else:
+        rows, table = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, table))
+        hot = find_hot_keys(rows, "key_hash")
+        spread, copied = hot.salted(rows), hot.replicated(table)
+    return spread.join(copied, [*on, "salt"], how).drop("salt", "key_hash")
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -14,11 +14,6 @@ _LEAST_SALTS = 64
 _TASK_GROUPS = 64
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The number of tasks that a shuffle of ``rows`` starts out with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def salt(rows: DataFrame, salts: int) -> Column:
     """A number below ``salts`` that spreads the rows of one key, even if they are all copies.
 
@@ -43,7 +38,7 @@ class HotKeys:
     """
 
     key: str
-    values: tuple[str, ...]
+    values: tuple[str | int, ...]
     salts: int = _LEAST_SALTS
 
     @property
@@ -69,4 +64,5 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     sizes = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
     largest = sizes.where(F.col("count") >= HOT_ROWS * fraction).orderBy(F.desc("count"))
     values = tuple(row[key] for row in largest.take(MOST_HOT_KEYS))
-    return HotKeys(key, values, max(shuffle_tasks(rows), _LEAST_SALTS))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return HotKeys(key, values, max(tasks, _LEAST_SALTS))

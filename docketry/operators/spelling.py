@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketry.scratch import checkpointed
+
 _LEAST_PIECE_LENGTH = 48
 
 
@@ -30,7 +32,9 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         .withColumn("gap", F.expr("explode(sequence(1, length(piece) + lacking))"))
         .withColumn("rest", F.expr("overlay(piece, '', gap, 1 - lacking)"))
     )
-    alike = Window.partitionBy("surroundings", "gap", "rest")
+    # Many patterns begin alike, so a hash in front of them makes them much quicker to sort.
+    pattern = ("surroundings", "gap", "rest")
+    alike = Window.partitionBy(F.xxhash64(*pattern), *pattern)
     return patterns.select("node", F.min("node").over(alike).alias("other")).where("node != other")
 
 
@@ -42,7 +46,7 @@ def _shared_pieces(texts: DataFrame) -> DataFrame:
     is cut twice: as it is, and as if it were ``lacking`` one code point.
     """
     around = F.expr("concat(total, ':', before, ':', left(text, before), right(text, after))")
-    pieces = (
+    pieces = checkpointed(
         texts.withColumn("lacking", F.expr("explode(array(0, 1))"))
         .withColumn("total", F.expr("length(text) + lacking"))
         .where("total > 0")
@@ -54,7 +58,12 @@ def _shared_pieces(texts: DataFrame) -> DataFrame:
             "lacking",
             F.expr("substr(text, before + 1, total - lacking - before - after) AS piece"),
             digest(around).alias("surroundings"),
+            F.xxhash64("node").alias("owner"),
         )
     )
-    shared = pieces.groupBy("surroundings").count().where("count > 1")
-    return pieces.join(shared, "surroundings", "left_semi")
+    # All short texts of one length have the same surroundings. Dropping the lone pieces, rather
+    # than joining to the shared ones, puts the text into the join key and so spreads them out.
+    groups = pieces.groupBy("surroundings").agg(
+        F.count("*").alias("pieces"), F.min("owner").alias("owner")
+    )
+    return pieces.join(groups.where("pieces = 1"), ["surroundings", "owner"], "left_anti")

@@ -45,7 +45,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint the table has a known size, so a join can be planned on what it holds.
     """
-    return _written(rows.hint("rebalance"), new_scratch_folder(rows.sparkSession, "stored"))
+    return _written(rows, new_scratch_folder(rows.sparkSession, "stored"))
 
 
 @contextmanager

@@ -57,7 +57,7 @@ def records_by_header(lines: DataFrame) -> HeaderScan:
 
     A file is refused, and gives no records, unless its header holds each name exactly once.
     """
-    readable = stored(_field_places(lines.where("is_header")))
+    readable = stored(_field_places(lines.where("is_header")).hint("rebalance"))
     width = readable.selectExpr("max(array_max(places))").first()[0] or 1
     cells = [f"cell_{place}" for place in range(width)]
     placed = lookup(_data_lines(lines), readable, SOURCE_FILE, "inner")

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from docketry.operators.components import connected_components
+from docketry.operators.lookup import estimated_bytes
 from docketry.quality import queries
 from docketry.quality.spellings import offence_clusters
 from docketry.schemas import RAW_CASES
@@ -85,3 +86,4 @@ def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     hub = [(-1, -node) for node in range(2, 501)]
     components = connected_components(frame(spark, "node long, other long", chain + hub))
     assert rows_of(components.groupBy("component").count(), "count") == [(500,), (1001,)]
+    assert estimated_bytes(components) < 10**100, "size estimates must not compound"
