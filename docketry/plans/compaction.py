@@ -15,8 +15,7 @@ from docketry.sources.table import Partition, Table, in_partitions
 from docketry.warehouse import Warehouse
 
 SMALL_FILE_ROWS = 100_000
-# About 100 MB of cases.
-TARGET_FILE_ROWS = 5_000_000
+TARGET_FILE_ROWS = 2_000_000
 
 
 def compact(
@@ -79,5 +78,8 @@ def _packed(table: Table, wanted_files: Mapping[Partition, int]) -> DataFrame:
     # A row's place in its old file picks its new one: evenly, and alike on every retry.
     place = "xxhash64(_metadata.file_name, _metadata.row_index)"
     slot = f"pmod({place}, CASE {several} ELSE 1 END)" if several else "0"
-    rows = table.read(wanted_files).withColumn("slot", F.expr(slot))
-    return rows.repartition(sum(wanted_files.values()), *table.layout.partition_by, "slot")
+    # The files of one partition go to neighbouring tasks, and so never share one.
+    tasks = sum(wanted_files.values())
+    first_task = F.pmod(F.hash(F.struct(*table.layout.partition_by)), F.lit(tasks))
+    rows = table.read(wanted_files).withColumn("task", (first_task + F.expr(slot)).cast("int"))
+    return rows.repartitionById(tasks, "task")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import strict_date, strict_stamp
-from docketry.functions.text import label, shape
+from docketry.functions.text import non_blank, shape
 from docketry.operators.conform import conform, is_unreadable
 from docketry.operators.fields import value_counts
 from docketry.schemas import CASE_FIELDS, DELIVERY, STAMP, TIME_FIELDS
@@ -130,16 +130,13 @@ def label_drift(raw: DataFrame) -> DataFrame:
 def region_mismatches(raw: DataFrame) -> DataFrame:
     """The regions named in each folder that are not the folder's own, and how common they are."""
     agrees = "replace(lower(region_name), '_', ' ') <=> replace(lower(source_folder), '_', ' ')"
-    # Rows that agree only add to the folder's size, so their ids stay out of the shuffle.
-    regions = (
-        raw.withColumn("region_name", F.nullif(label("region_name", title=True), F.lit("")))
-        .withColumn("agrees", F.expr(agrees))
-        .groupBy("source_folder", "region_name", "agrees")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT IF(agrees, NULL, trim(case_id))) AS case_count"),
-        )
+    folder_sizes = raw.groupBy("source_folder").agg(F.count("*").alias("folder_rows"))
+    return (
+        raw.withColumn("region_name", F.initcap(non_blank("region_name")))
+        .where(~F.expr(agrees))
+        .groupBy("source_folder", "region_name")
+        .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT trim(case_id)) AS case_count"))
+        .join(folder_sizes, "source_folder")
+        .withColumn("folder_share", F.col("row_count") / F.col("folder_rows"))
+        .drop("folder_rows")
     )
-    folder_rows = F.sum("row_count").over(Window.partitionBy("source_folder"))
-    shares = regions.withColumn("folder_share", F.col("row_count") / folder_rows)
-    return shares.where("NOT agrees").drop("agrees")

@@ -10,26 +10,30 @@ from pyspark.sql import functions as F
 
 from docketry.functions.text import folded_id
 from docketry.operators.conform import clean_cases
+from docketry.operators.lookup import lookup
 from docketry.operators.skew import task_group
 from docketry.schemas import STAMP
+from docketry.scratch import checkpointed, stored
 
 
 def look_alike_ids(raw: DataFrame, curated: DataFrame) -> DataFrame:
     """The ids that differ from another only in letter case or white space."""
-    ids = (
+    ids = checkpointed(
         curated.selectExpr("case_id", "true AS is_stored")
         .union(clean_cases(raw, "case_id").selectExpr("case_id", "false"))
         .groupBy("case_id")
         .agg(
             F.expr("bool_or(is_stored) AS is_stored"), F.expr("count_if(NOT is_stored) AS raw_rows")
         )
-        .withColumn("folded_id", F.nullif(folded_id("case_id"), F.lit("")))
+        .withColumn("folded_id", folded_id("case_id"))
     )
-    return (
-        ids.withColumn("variant_count", F.count("folded_id").over(Window.partitionBy("folded_id")))
-        .where("variant_count > 1")
-        .select("case_id", "folded_id", "variant_count", "is_stored", "raw_rows")
+    shared = stored(
+        ids.groupBy("folded_id")
+        .agg(F.count("*").alias("variant_count"))
+        .where("variant_count > 1 AND folded_id != ''")
     )
+    alike = lookup(ids, shared, ["folded_id"], "inner")
+    return alike.select("case_id", "folded_id", "variant_count", "is_stored", "raw_rows")
 
 
 def undelivered_open_cases(raw: DataFrame, curated: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def test_compaction_packs_small_files_and_splits_a_huge_partition(spark, warehou
     assert rows_of(warehouse.read(ITEMS)) == before
 
     assert compact(items, small_rows=200, target_rows=400) == 2
-    assert items.file_counts() in [{(None,): 1, (7,): files, (8,): 1} for files in (2, 3)]
+    assert items.file_counts() == {(None,): 1, (7,): 3, (8,): 1}
     assert (rows_of(items.read()), items.read([(8,)]).inputFiles()) == (before, tidy_files)
     assert compact(items, small_rows=200, target_rows=400) == 0
 
