@@ -23,14 +23,19 @@ from docketry.schemas import (
     SOURCE_LINES,
     Dimension,
 )
-from tests.rows import HEADER, LOADS, curated_case, file_lines, write_parquet
+from tests.rows import HEADER, LOADS, curated_case, file_lines, raw_case, write_parquet
 
 CATCH_ALL = "XX-00-000000000"
 # The last two sort one way by code point and the other way in UTF-16.
-IDS = [f"A-{n}" for n in range(40)] + ["", "a-1", "A-2\t", "A -3", "O'Hara", "\uff21", "\U0001f600"]
+_ODD_IDS = ["", "\t", "a-1", "A-2\t", "A -3", "O'Hara", "\uff21", "\U0001f600"]
+IDS = [f"A-{n}" for n in range(150)] + _ODD_IDS
 FOLDERS = ["North_Varrow", "Oskerby", "Île d'Ys", "50% a=b+c"]
 
-_DAYS = ["29/02/2024", "31/12/2022", "01/01/2023", "31/12/2023", "30/12/2024", "31/12/2024"]
+# Days at the edges of years and weeks, and days that are exactly 30 apart.
+_DAYS = [
+    *("31/12/2022", "01/01/2023", "31/01/2023", "31/12/2023"),
+    *("29/02/2024", "01/12/2024", "30/12/2024", "31/12/2024"),
+]
 _BAD_DAYS = ["29/02/2023", "1/2/2024", "2024-02-01", "01/02/2024 ", "01/02/24", "N/A", "  ", None]
 _STAMPS = [
     "04/11/2018 00:30",
@@ -40,18 +45,19 @@ _STAMPS = [
     "01/02/2025 00:00",
     "01/03/2025 02:00",
     "30/06/2025 12:00",
+    "31/12/2025 23:59",
     "01/01/2026 00:00",
 ]
 _BAD_STAMPS = ["01/02/2025 24:00", "01/02/2025 9:05", "01/02/2025 09:05:10", "01/02/2025", "", None]
 _NOTE = "See the note, " + "it goes on and on " * 20
 
 _RAW_VALUES = {
-    "case_id": IDS + [CATCH_ALL] * 25 + [" A-1 ", "  ", None, None],
+    "case_id": IDS + [CATCH_ALL, f" {CATCH_ALL} "] * 40 + [" A-1 ", "  ", None] * 3,
     "region_name": ["north varrow", "NORTH_VARROW", " Oskerby", "île d'ys", "\tOskerby", " ", None],
     "offence_type": ["Theft", "Theft ", "theft", "Thef", "Fraud, minor", _NOTE, "  ", None],
-    "age_group": ["25-34", "25-34", " 65+", None],
+    "age_group": ["25-34", " 65+", None] * 10 + ["0-17", "18-24"],
     "gender": ["female", "FEMALE ", "self described", None],
-    "ethnicity": ["ōvren", "Ardenish", "ardenish", " "],
+    "ethnicity": ["ōvren", "ōvren élan", "Ardenish", "ardenish", " "],
     "charge_date": _DAYS * 3 + _BAD_DAYS,
     "resolution_date": _DAYS * 2 + _BAD_DAYS + ["15/06/2021", "02/03/2025", None, None],
     "outcome": ["Convicted", "convicted", "open", "Acquitted ", " ", None],
@@ -60,7 +66,7 @@ _RAW_VALUES = {
     "load_ts": LOADS,
 }
 _STORED_DAYS = [datetime.strptime(day, "%d/%m/%Y").date() for day in _DAYS]
-_STORED_STAMPS = [datetime.strptime(stamp, "%d/%m/%Y %H:%M") for stamp in _STAMPS[1:5]] + [None]
+_STORED_STAMPS = [datetime.strptime(stamp, "%d/%m/%Y %H:%M") for stamp in _STAMPS] + [None]
 _CURATED_VALUES = {
     "region_name": ["North Varrow", "North_varrow", "Oskerby", "\tOskerby", "", None],
     "offence_type": ["Theft", "theft", "Thef", "Fraud, minor", "Arson", "_", _NOTE, "", None],
@@ -70,6 +76,7 @@ _CURATED_VALUES = {
     "charge_date": [*_STORED_DAYS, date(2025, 1, 2), None],
     "resolution_date": [*_STORED_DAYS, date(2021, 6, 15), date(2025, 3, 2), None, None],
     "outcome": ["Open", "open", "Convicted", "Acquitted", ""],
+    "source_modified_ts": _STORED_STAMPS,
 }
 _DATE_KEYS = [20240229, 20221231, 20230101, 20241230, 20241231] * 2 + [20230229, 2024011, -1, None]
 
@@ -77,18 +84,21 @@ _DATE_KEYS = [20240229, 20221231, 20230101, 20241230, 20241231] * 2 + [20230229,
 def write_odd_tables(folder: Path, seed: int = 0) -> str:
     """Write one Parquet file per input table and return the folder."""
     random = Random(seed)
-    ids = [CATCH_ALL, *random.sample(IDS, 36)]
+    ids = sorted({CATCH_ALL, *_ODD_IDS[:3], *random.sample(IDS, 110)})
     cases = [curated_case(case_id, **_drawn(random, _CURATED_VALUES)) for case_id in ids]
     cases[1]["charge_month"], cases[2]["charge_year"] = None, 1999
-    raw = [_drawn(random, _RAW_VALUES) for _ in range(350)]
+    raw = [_drawn(random, _RAW_VALUES) for _ in range(500)]
     missed_delivery = (FOLDERS[1], LOADS[1])
     raw = [row for row in raw if (row["source_folder"], row["load_ts"]) != missed_delivery]
+    # A month loses its only case.
+    raw.append(raw_case("Mover", charge_date="15/07/2022", source_modified_ts=_STAMPS[0]))
+    raw.append(raw_case("Mover", charge_date=_DAYS[0], load_ts=LOADS[2]))
     tables = {
         MANIFEST: [(name,) for name in (*FOLDERS[1:], FOLDERS[1], None, "north_varrow")],
         SOURCE_LINES: _source_lines(random),
         RAW_CASES: raw + random.sample(raw, 40),
         CURATED: cases,
-        FACTS: [_fact(random, case) for case in (*cases[:30], curated_case("Gone"))],
+        FACTS: [_fact(random, case) for case in (*cases[:90], curated_case("Gone"))],
         **{each.layout: _members(random, cases, each) for each in DIMENSIONS},
     }
     for layout, rows in tables.items():

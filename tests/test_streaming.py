@@ -47,7 +47,7 @@ def thirds(odd_tables) -> list[list[dict]]:
     """The odd raw rows in three batches, the latest loads first."""
     rows = pq.read_table(f"{odd_tables}/{RAW_CASES.name}.parquet").to_pylist()
     rows.sort(key=lambda row: row["load_ts"], reverse=True)
-    return [rows[:70], rows[70:180], rows[180:]]
+    return [rows[:100], rows[100:260], rows[260:]]
 
 
 def run_with_stops(job, table_name: str, arrivals: Arrivals, batches):
