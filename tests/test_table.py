@@ -7,7 +7,7 @@ import pytest
 
 from docketry.plans.compaction import compact
 from docketry.schemas import INT, LONG, Layout
-from docketry.scratch import checkpointed, shared_folder, staged
+from docketry.scratch import checkpointed, shared_folder, staged, stored
 from docketry.warehouse import Warehouse
 from tests.rows import frame, plan_of, rows_of, write_parquet
 from tests.stopping import stopped_at
@@ -119,6 +119,18 @@ def test_scratch_data_lies_in_the_folder_that_the_session_names(spark):
     assert not folder.exists()
 
 
+@pytest.mark.parametrize("keep", [checkpointed, stored])
+def test_kept_results_outlive_all_that_executors_hold(spark, keep):
+    unrepeatable = spark.range(100).selectExpr("reflect('java.util.UUID', 'randomUUID') AS value")
+    kept = keep(unrepeatable.repartition(3, "value"))
+    before = rows_of(kept)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(kept) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
