@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketry.operators.skew import HotKeys
+
 # What happens to a row: the number of the update that applies to it, or one of these.
 _INSERT, _KEEP = -1, -2
 
@@ -37,11 +39,13 @@ class MergeRule:
     """How offered rows meet stored ones.
 
     A row with unmatched ``keys`` is inserted, and a null key matches nothing. A matched row gets
-    the first of the ``updates`` whose condition holds, or else stays as it is.
+    the first of the ``updates`` whose condition holds, or else stays as it is. ``hot`` lists keys
+    that are known to be stored very many times, so that their rows get spread over the tasks.
     """
 
     keys: Sequence[str]
     updates: Sequence[Update]
+    hot: HotKeys | None = None
 
     @classmethod
     def replacing(
@@ -112,15 +116,25 @@ def writing_rows(
 def _matched(stored: DataFrame, offered: DataFrame, rule: MergeRule, how: str) -> DataFrame:
     offered = _each_key_once(offered, rule.keys)
     # Markers rather than null checks on the key, which may itself be null.
-    left = stored.selectExpr("*", "true AS is_stored").alias("stored")
-    right = offered.selectExpr("*", "true AS is_offered").alias("offered")
+    left = stored.selectExpr("*", "true AS is_stored")
+    right = offered.selectExpr("*", "true AS is_offered")
     steps = [
         f"WHEN is_stored IS NULL THEN {_INSERT}",
         f"WHEN is_offered IS NULL THEN {_KEEP}",
         *(f"WHEN {update.condition} THEN {no}" for no, update in enumerate(rule.updates)),
     ]
     step = F.expr(f"CASE {' '.join(steps)} ELSE {_KEEP} END")
-    return left.join(right, F.expr(rule.same_key), how).withColumn("merge_step", step)
+    return _joined(left, right, rule, how).withColumn("merge_step", step)
+
+
+def _joined(stored: DataFrame, offered: DataFrame, rule: MergeRule, how: str) -> DataFrame:
+    if rule.hot is None:
+        return stored.alias("stored").join(offered.alias("offered"), F.expr(rule.same_key), how)
+    spread = rule.hot.salted(stored).alias("stored")
+    replicas = rule.hot.replicated(offered.withColumn("is_hot", rule.hot.is_hot)).alias("offered")
+    joined = spread.join(replicas, F.expr(f"{rule.same_key} AND stored.salt = offered.salt"), how)
+    # A hot key is stored, so a replica that met none of its rows is not an insert.
+    return joined.where("is_stored OR is_hot IS NOT TRUE")
 
 
 def _each_key_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

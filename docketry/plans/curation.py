@@ -23,7 +23,7 @@ from docketry.operators.conform import (
 from docketry.operators.dedup import latest_cases
 from docketry.operators.upsert import MergeRule
 from docketry.plans.compaction import compact
-from docketry.plans.merging import merge
+from docketry.plans.merging import REPEATED_KEY, merge
 from docketry.reports.reviews import curated_counts
 from docketry.schemas import CASE_FIELDS, CURATED, ODD_HEADERS, REJECTED, STAMP
 from docketry.session import run_together
@@ -86,13 +86,16 @@ def curate(
     cases = conform_and_count(fields, losses) if options.count_unreadable else conform(fields)
     if not options.keep_null_ids:
         cases = with_id(cases)
+    progress = {}
     if options.dedup:
         cases = latest_cases(cases)
     elif table.exists:
         cases = sole_writers(cases, table.read())
+    else:
+        progress[REPEATED_KEY] = "case_id"
 
     rule = UPDATE_ALL_FIELDS if options.update_ethnicity else CURATED_RULE
-    writes = [lambda: merge(table, as_curated(cases, run_ts), rule)]
+    writes = [lambda: merge(table, as_curated(cases, run_ts), rule, progress)]
     if not options.keep_null_ids:
         loaded = records.withColumn("load_ts", time_literal(run_ts))
         writes.append(lambda: set_rejected_aside(warehouse, loaded, [run_ts]))

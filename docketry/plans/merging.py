@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.lookup import estimated_bytes, split_by_keys
+from docketry.operators.skew import find_hot_keys
 from docketry.operators.upsert import MergeRule, upsert, writing_rows
 from docketry.scratch import checkpointed, staged
 from docketry.sources.table import Progress, Table
@@ -15,6 +17,9 @@ from docketry.sources.table import Progress, Table
 # Up to this size, rewriting a table in one pass is cheaper than first finding what changes.
 REWRITE_LIMIT_BYTES = 512 * 1024 * 1024
 
+# The entry in a table's progress that names a key column whose values may be stored many times.
+REPEATED_KEY = "repeated_key"
+
 FLOWS = ("inserted", "updated_in_place", "moved_in", "moved_out")
 
 
@@ -26,6 +31,8 @@ def merge(
         table.overwrite(offered, progress)
         return
     stored = table.read()
+    if REPEATED_KEY in table.progress:
+        rule = replace(rule, hot=find_hot_keys(stored, table.progress[REPEATED_KEY]))
     if table.is_adopted or estimated_bytes(stored) <= REWRITE_LIMIT_BYTES:
         table.overwrite(upsert(stored, offered, rule), progress)
     else:

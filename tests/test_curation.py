@@ -110,6 +110,15 @@ def test_without_dedup_outdated_rows_are_no_obstacle(spark, stored):
     assert by_id(stored.read(CURATED))["A"].outcome == "Convicted"
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_later_load_updates_every_version_that_a_first_one_kept(spark, warehouse):
+    curate(warehouse, frame(spark, RAW_CASES, [raw_case("A")] * 200), RUN, NO_DEDUP)
+    newer = raw_case("A", outcome="Convicted", source_modified_ts="01/03/2025 09:00")
+    curate(warehouse, frame(spark, RAW_CASES, [newer, raw_case("B")]), NEXT_RUN)
+    counts = warehouse.read(CURATED).groupBy("case_id", "outcome").count()
+    assert rows_of(counts) == [("A", "Convicted", 200), ("B", "Open", 1)]
+
+
 def test_screening_puts_every_row_in_exactly_one_table(spark, warehouse):
     faulty = raw_case(" ", charge_date="1/2/2024", source_modified_ts="soon")
     raw = frame(spark, RAW_CASES, [raw_case("A", resolution_date=" "), faulty, faulty])

@@ -1,5 +1,6 @@
 """Joins, numbering and histories stay exact, and spread out, when one key holds most rows."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import groupby
 
@@ -13,6 +14,7 @@ from docketry.operators.lookup import lookup, split_by_keys
 from docketry.operators.numbering import numbered_in_order
 from docketry.operators.runs import state_runs
 from docketry.operators.skew import HotKeys, find_hot_keys
+from docketry.operators.upsert import MergeRule, upsert
 from tests.rows import frame, plan_of, rows_of
 
 
@@ -64,6 +66,16 @@ def test_keys_are_broadcast_only_up_to_a_limit(spark, monkeypatch, limit, suspec
     assert "hashpartitioning" not in plan_of(others)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_stored_copies_of_a_hot_key_are_updated_in_many_tasks(spark):
+    rule = replace(MergeRule.replacing(["id"], ["key"]), hot=HotKeys("key", ("hot", "1")))
+    offered = frame(spark, "id long, key string", [(-1, key) for key in ("hot", "1", "new", None)])
+    merged = upsert(skewed(spark, 40_000), offered, rule)
+    actions = [("insert", 2), ("keep", 19_999), ("update", 20_001)]
+    assert rows_of(merged.groupBy("action").count()) == actions
+    assert largest_task_share(merged) < 0.35
+
+
 def test_numbering_is_gapless_across_tasks_even_when_they_are_retried(spark):
     @F.udf("long")
     def fails_at_first(value):
