@@ -30,7 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A place in the shared folder that no other run uses."""
+    """A new folder in the shared one, which is removed when the application ends."""
+    folder = _unused_folder(spark, label)
+    folder.create_for_this_run()
+    return folder
+
+
+def _unused_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, shared_folder(spark)) / f"docketry-{label}-{uuid.uuid4().hex}"
 
 
@@ -51,7 +57,7 @@ def stored(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Compute ``rows`` now into a scratch table that is removed when the block ends."""
-    folder = new_scratch_folder(rows.sparkSession, "staged")
+    folder = _unused_folder(rows.sparkSession, "staged")
     with folder.temporary():
         yield _written(rows, folder, partition_by)
 

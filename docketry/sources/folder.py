@@ -61,11 +61,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode("utf-8"))
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._child(draft), False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.publish(draft, name)
@@ -76,12 +79,20 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._child(draft), target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
-    @contextmanager
-    def temporary(self) -> Iterator[None]:
-        """Create this folder, which must not exist yet, and remove it when the block ends."""
+    def _create(self) -> None:
         if self._files.exists(self._location):
             raise FileExistsError(self.path)
         self._files.mkdirs(self._location)
+
+    def create_for_this_run(self) -> None:
+        """Create this folder, which must not exist yet, and remove it when the application ends."""
+        self._create()
+        self._files.deleteOnExit(self._location)
+
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Create this folder, which must not exist yet, and remove it when the block ends."""
+        self._create()
         try:
             yield
         finally:
