@@ -1,6 +1,6 @@
 """Meeting many rows with few, without shuffling the many unless the few turn out to be many too.
 
-These are the only broadcasts that the library asks for, and each follows a check of its size.
+Each broadcast here follows a check of its size.
 """
 
 from __future__ import annotations
@@ -27,12 +27,18 @@ def estimated_bytes(rows: DataFrame) -> int:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``table``, which has few rows per key, to ``rows``, which may be skewed.
 
-    A table of up to ``BROADCAST_BYTES`` is broadcast. A larger one is joined by a shuffle in which
-    the rows of each hot key are spread over many tasks. A stream cannot be sampled for its hot
-    keys, so all of its keys are spread over a few.
+    A table of up to ``BROADCAST_BYTES`` is broadcast, and a larger one goes to :func:`salted_join`.
     """
     if estimated_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A :func:`lookup` by a shuffle in which the rows of each hot key are spread over many tasks.
+
+    A stream cannot be sampled for its hot keys, so all of its keys are spread over a few.
+    """
     if rows.isStreaming:
         spread = rows.withColumn("salt", salt(rows, _STREAM_SALTS))
         copied = table.withColumn("salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
@@ -43,15 +49,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return spread.join(copied, [*on, "salt"], how).drop("salt", "key_hash")
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, key_count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without a shuffle, into those that may have one of ``keys`` and the others.
 
     Only the first part then has to go into an exact join. With more than ``BROADCAST_KEYS`` keys
-    nothing is broadcast, and the first part holds every row.
+    nothing is broadcast, and the first part holds every row. A known ``key_count`` saves counting.
     """
-    if keys.count() > BROADCAST_KEYS:
+    if (keys.count() if key_count is None else key_count) > BROADCAST_KEYS:
         return rows, rows.limit(0)
     key_hash = F.xxhash64(*keys.columns)
     wanted = F.broadcast(keys.select(key_hash.alias("wanted_hash")))
     is_wanted = key_hash == F.col("wanted_hash")
     return rows.join(wanted, is_wanted, "left_semi"), rows.join(wanted, is_wanted, "left_anti")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, key_count: int | None = None) -> DataFrame:
+    """The ``rows`` that have one of ``keys``; null equals null. The others are seldom shuffled."""
+    likely, _ = split_by_keys(rows, keys, key_count)
+    same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
+    return likely.join(keys.toDF(*(f"wanted_{name}" for name in keys.columns)), same, "left_semi")
