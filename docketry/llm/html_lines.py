@@ -176,8 +176,8 @@ def text_lines(source: str) -> list[str]:
     blocks = _without_furniture(page)
     article = _article(page, blocks)
     if article is None:
-        headers = _subtrees(page, {each for each in page.elements if each.is_header})
-        return list(_spaced([block for block in blocks if block.element not in headers]))
+        headers = {each for each in page.elements if each.is_header}
+        return list(_spaced(_outside(page, blocks, headers)))
     inside = _subtrees(page, {article})
     return [
         block.text
@@ -187,15 +187,17 @@ def text_lines(source: str) -> list[str]:
 
 
 def _without_furniture(page: _Page) -> list[_Block]:
-    """A wrapper around the headline and most text is no furniture, whatever it is called."""
+    """A wrapper around the headline and most other text is no furniture, whatever it is called."""
+    furniture = [each for each in page.elements if each.is_furniture]
     _weigh(page, page.blocks)
-    furniture = {
-        each
-        for each in page.elements
-        if each.is_furniture and not (each.has_headline and 2 * each.chars >= page.root.chars)
-    }
-    stripped = _subtrees(page, furniture)
-    return [block for block in page.blocks if block.element not in stripped]
+    blocks = _outside(page, page.blocks, {each for each in furniture if not each.has_headline})
+    _weigh(page, blocks)
+    return _outside(page, blocks, {each for each in furniture if 2 * each.chars < page.root.chars})
+
+
+def _outside(page: _Page, blocks: list[_Block], tops: set[_Element]) -> list[_Block]:
+    stripped = _subtrees(page, tops)
+    return [block for block in blocks if block.element not in stripped]
 
 
 def _article(page: _Page, blocks: list[_Block]) -> _Element | None:
