@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.columns import named, one_row_per_id, text_of
+from docketry.llm.components import components_of, renamed
 from docketry.llm.minhash import PAIR_COLUMNS, SKETCH_COLUMNS, Likeness, merge_tiles
 from docketry.llm.workers import map_batches, with_computed
-from docketry.operators.components import connected_components
-from docketry.operators.lookup import lookup
+from docketry.operators.lookup import lookup, salted_join, split_by_keys
 from docketry.scratch import stored
 
 # A posting list is cut into blocks of about this many documents, and a tile is one or two blocks.
@@ -100,29 +100,38 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
 
 def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Each linked ``doc_id`` and the least id of its ``component``."""
-    posted = stored(_prefixes(sketches, likeness))
-    ids = stored(posted.select("doc_id"))
-    texts = stored(lookup(texts, ids, ["doc_id"], "left_semi"))
-    summaries = sketches.select("doc_id", "n_shingles", "summary")
-    summaries = stored(lookup(summaries, ids, ["doc_id"], "left_semi"))
+    posted = _posted(sketches, texts, likeness)
+    texts, summaries = posted.select("doc_id", "text"), posted.drop("text", "prefix")
     postings = posted.select("doc_id", F.explode("prefix").alias("key"))
-    labels = ids.selectExpr("doc_id", "doc_id AS component").limit(0)
+    labels = posted.selectExpr("doc_id", "doc_id AS component").limit(0)
     allowance = 1
     while True:
         members = lookup(postings, labels, ["doc_id"])
         members = members.withColumn("component", F.coalesce("component", "doc_id"))
         lists = stored(_open_lists(members, allowance))
         if lists.isEmpty():
-            return _named_by_least_id(labels)
-        tiles = lookup(_tiles(members, lists), summaries, ["doc_id"], "inner")
+            break
+        tiles = _tiles(members, lists).join(summaries, "doc_id")
         tiles = tiles.repartition("key", "tile").sortWithinPartitions("key", "tile", "run")
         merge = partial(merge_tiles, likeness=likeness, allowance=allowance)
         matches = stored(map_batches(tiles, merge, PAIR_COLUMNS))
         labels = _joined(labels, _confirmed(_candidates(matches, allowance), texts, likeness))
         unfinished = lists.where("NOT in_full").select("key")
         unfinished = stored(unfinished.union(matches.where("thinned").select("key")).distinct())
+        if unfinished.isEmpty():
+            break
         postings = lookup(postings, unfinished, ["key"], "left_semi")
         allowance *= _ALLOWANCE_GROWTH
+    return _named_by_least_id(labels)
+
+
+def _posted(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The few documents that have :func:`_prefixes`, with all that the passes need of them."""
+    prefixes = stored(_prefixes(sketches, likeness))
+    ids, count = prefixes.select("doc_id"), prefixes.count()
+    summaries, _ = split_by_keys(sketches.select("doc_id", "n_shingles", "summary"), ids, count)
+    texts, _ = split_by_keys(texts, ids, count)
+    return stored(prefixes.join(summaries, "doc_id").join(texts, "doc_id"))
 
 
 def _prefixes(sketches: DataFrame, likeness: Likeness) -> DataFrame:
@@ -133,7 +142,7 @@ def _prefixes(sketches: DataFrame, likeness: Likeness) -> DataFrame:
     """
     postings = sketches.select("doc_id", F.explode("signature").alias("key"))
     shared = stored(postings.groupBy("key").count().where("count > 1"))
-    entries = lookup(postings, shared, ["key"], "inner").groupBy("doc_id")
+    entries = salted_join(postings, shared, ["key"], "inner").groupBy("doc_id")
     ordered = entries.agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("lists"))
     room = F.size("lists") - (likeness.coordinates - likeness.prefix_length)
     return ordered.where(room > 0).select("doc_id", F.slice("lists.key", 1, room).alias("prefix"))
@@ -192,10 +201,8 @@ def _candidates(matches: DataFrame, seed: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The components, as ``node`` and ``other``, of the pairs that are links."""
-    pairs = lookup(stored(pairs), texts, ["doc_id"], "inner")
-    pairs = lookup(pairs, texts.toDF("other_id", "other_text"), ["other_id"], "inner")
     tested = with_computed(
-        pairs,
+        pairs.join(texts.toDF("other_id", "other_text"), "other_id").join(texts, "doc_id"),
         lambda text, other_text: (likeness.is_link(text, other_text),),
         [F.col("text"), F.col("other_text")],
         "is_link boolean",
@@ -205,15 +212,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels once the linked components are one. A component is named after a member."""
-    moves = stored(connected_components(links).where("node != component"))
-    renamed = lookup(labels, moves.toDF("component", "new_name"), ["component"])
-    renamed = renamed.select("doc_id", F.coalesce("new_name", "component").alias("component"))
-    return stored(renamed.union(moves))
+    moves = components_of(links).where("node != component")
+    return stored(renamed(labels, moves).union(moves))
 
 
 def _named_by_least_id(labels: DataFrame) -> DataFrame:
     """Rename each component, and add the member after which it was named so far."""
     least = F.least(F.min("doc_id"), "component").alias("least_id")
     names = stored(labels.groupBy("component").agg(least))
-    renamed = lookup(labels, names, ["component"], "inner").select("doc_id", "least_id")
-    return stored(renamed.union(names).toDF("doc_id", "component"))
+    return stored(renamed(labels, names).union(names))
