@@ -1,20 +1,20 @@
 """Forecasting a year of monthly charges for each region.
 
 A region's months are too noisy to show their own seasons. So the months are forecast for all
-regions together, from the growth and seasons of recent years, and then shared out.
+regions together, from the growth and seasons of all earlier years, and then shared out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import dropwhile
-from statistics import fmean, median
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-YEARS_OF_HISTORY = 4
-# Leading months with less than this share of a typical month hold only strays.
+# A month weighs this much beside the same month a year later.
+YEARLY_DECAY = 0.9
+# Until the series first reaches this share of a typical month it holds mere strays.
 _STRAY_SHARE = 0.2
 
 
@@ -27,17 +27,20 @@ def monthly_charges(cases: DataFrame) -> DataFrame:
 
 def forecast_year(charges: DataFrame, year: int) -> DataFrame:
     """Twelve months of ``forecast_count`` for each region that has ``charges`` before ``year``."""
-    first_year = year - YEARS_OF_HISTORY
     past = charges.where(f"year < {year}")
-    month_no = F.expr(f"(year - {first_year}) * 12 + month - 1")
-    totals = dict(past.where(month_no >= 0).groupBy(month_no).sum("cases").collect())
-    history = [totals.get(number, 0) for number in range(12 * YEARS_OF_HISTORY)]
+    # As a decimal, whose sums do not depend on the order of the rows.
+    faded = F.expr(f"CAST(cases * pow({YEARLY_DECAY}, {year} - year) AS decimal(28, 12))")
+    months = past.groupBy(F.expr(f"({year} - year) * 12 - month AS age"))
+    totals = months.agg(F.sum("cases").alias("cases"), F.sum(faded).alias("faded")).collect()
+    by_age = {month.age: month.cases for month in totals}
+    history = [by_age.get(age, 0) for age in range(max(by_age, default=-1), -1, -1)]
+    all_years, last_year = float(sum(month.faded for month in totals)), sum(history[-12:])
     regions = past.groupBy("region_name").agg(
-        F.expr(f"sum(IF(year >= {first_year}, cases, 0)) / {max(sum(history), 1)} AS usual"),
-        F.expr(f"sum(IF(year = {year - 1}, cases, 0)) / {max(sum(history[-12:]), 1)} AS recent"),
+        (F.sum(faded).cast("double") / (all_years or 1)).alias("usual"),
+        F.expr(f"sum(IF(year = {year - 1}, cases, 0)) / {last_year or 1} AS recent"),
     )
     # A region's share follows last year's only as far as the change exceeds counting noise.
-    noise = f"recent / {max(sum(history[-12:]), 1)}"
+    noise = f"greatest(recent, usual) / {last_year or 1}"
     trust = f"greatest(1 - try_divide({noise}, pow(recent - usual, 2)), 0)"
     return regions.select(
         "region_name",
@@ -47,13 +50,28 @@ def forecast_year(charges: DataFrame, year: int) -> DataFrame:
 
 
 def next_twelve(history: Sequence[int]) -> list[float]:
-    """Continue a monthly series by a year: the mean of each month's past, grown year by year."""
-    least = _STRAY_SHARE * median([count for count in history if count] or [0])
-    series = list(dropwhile(lambda count: count <= least, history))
-    growth = sum(series[12:]) / sum(series[:-12]) if len(series) > 12 else 1.0
+    """Continue a monthly series by a year: a weighted mean of each month's past, grown to date.
+
+    Every month counts, but old ones less, and strays before the series really began hardly at all.
+    """
+    if not any(history):
+        return [0.0] * 12
+    typical = sum(count**2 for count in history) / sum(history)
+    begun = [min(most / (_STRAY_SHARE * typical), 1) ** 4 for most in accumulate(history, max)]
+    counts, begun = list(reversed(history)), begun[::-1]
+
+    def weighted(values: Sequence[float], ages: range, decay: float) -> float:
+        return sum(begun[age] * decay ** (age // 12) * values[age] for age in ages)
+
+    older = range(12, len(counts))
+    before, after = (weighted(each, older, YEARLY_DECAY) for each in (counts, [0] * 12 + counts))
+    # One imagined case on each side keeps a few strays from passing for a trend.
+    imagined = max(1 - before, 0)
+    growth = (after + imagined) / (before + imagined)
     forecast = []
-    for months_back in range(12, 0, -1):
-        same_months = series[-months_back::-12] if months_back <= len(series) else []
-        grown = [count * growth**years for years, count in enumerate(same_months, start=1)]
-        forecast.append(fmean(grown or series or [0]))
+    for age in range(11, -1, -1):
+        same_months = range(age, len(counts), 12) or range(len(counts))
+        cases = weighted(counts, same_months, YEARLY_DECAY * min(growth, 1))
+        months = weighted([1] * len(counts), same_months, YEARLY_DECAY / max(growth, 1))
+        forecast.append(growth * cases / months)
     return forecast

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.models.features import with_features
 from docketry.operators.lookup import lookup
-from docketry.scratch import checkpointed, stored
+from docketry.scratch import stored
 
 # A region's lift starts from 1, as if this many cases had ended exactly as expected.
 REGION_PRIOR_CASES = 30
@@ -21,45 +21,67 @@ REGION_PRIOR_CASES = 30
 
 @dataclass(frozen=True)
 class OutcomeModel:
-    """The ``rate`` per offence and outcome, and the ``lift`` per region and outcome.
+    """What was observed, and no other combination of labels.
 
-    The rates of the offence '' are the overall ones, and serve for every unknown offence.
+    An offence's rates are those of its own ``pairs`` of offence and outcome, as if ``prior_cases``
+    more of its cases had ended as all cases do. Each outcome's part of these is its ``prior``. The
+    ``lifts`` are per region and outcome, and 1 for any other. ``commonest`` has the greatest prior.
     """
 
-    rates: DataFrame
+    pairs: DataFrame
     lifts: DataFrame
+    prior_cases: float
+    commonest: tuple[str | None, float | None]
 
     @classmethod
     def fit(cls, cases: DataFrame) -> OutcomeModel:
         """Learn from those of ``cases`` that are resolved."""
         resolved = cases.where("resolution_date IS NOT NULL")
         counts = resolved.groupBy("offence_type", "region_name", "outcome").count()
-        counts = checkpointed(with_features(counts).select("offence", "region", "outcome", "count"))
-        rates = checkpointed(_rates(counts, _offence_prior_cases(counts)))
-        return cls(rates, _lifts(counts, rates))
+        counts = stored(with_features(counts).select("offence", "region", "outcome", "count"))
+        prior_cases = _offence_prior_cases(counts)
+        per_case = prior_cases / (counts.agg(F.sum("count")).first()[0] or 1)
+        priors = stored(counts.groupBy("outcome").agg((F.sum("count") * per_case).alias("prior")))
+        named = counts.where("offence != ''").groupBy("offence", "outcome")
+        pairs = stored(lookup(named.agg(F.sum("count").alias("cases")), priors, ["outcome"]))
+        lifts = stored(_lifts(counts, pairs, priors, prior_cases))
+        commonest = priors.orderBy(F.desc("prior"), "outcome").first() or (None, None)
+        return cls(pairs, lifts, prior_cases, tuple(commonest))
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add the likeliest outcome as ``predicted_outcome``, and its ``probability``.
 
-        Each combination of offence and region is scored once, however many cases have it.
+        The prior's part of the scores is worked out once per region, which settles every unseen
+        offence. A known offence adds its own outcomes, once for each region that it occurs in.
         """
-        offences = self.rates.selectExpr("offence", "offence AS known_offence").distinct()
-        combinations = with_features(cases.select("offence_type", "region_name").distinct())
-        scores = (
-            combinations.select("offence", "region")
-            .distinct()
-            .join(offences, "offence", "left")
-            .fillna({"known_offence": ""})
-            .join(self.rates.withColumnRenamed("offence", "known_offence"), "known_offence")
-            .join(self.lifts, ["region", "outcome"], "left")
-            .withColumn("score", _summable("rate * coalesce(lift, 1)"))
+        outcome, prior = self.commonest
+        overall = F.struct(-F.lit(prior), F.lit(outcome))
+        overall = overall.cast("struct<loss double, outcome string>")
+        by_region = self.lifts.groupBy("region").agg(
+            _best("prior * lift").alias("region_best"),
+            F.sum(_summable("prior * (lift - 1)")).cast("double").alias("region_total"),
+            F.bool_or(F.col("outcome") == outcome).alias("has_commonest"),
         )
-        best = scores.groupBy("offence", "region").agg(
-            F.expr("min(struct(-score, outcome)).outcome AS predicted_outcome"),
-            F.expr("double(max(score)) / double(sum(score)) AS probability"),
+        combinations = with_features(cases.select("offence_type", "region_name").distinct())
+        known = combinations.select("offence", "region").distinct().join(self.pairs, "offence")
+        known = lookup(known, self.lifts.drop("prior"), ["region", "outcome"]).fillna({"lift": 1})
+        by_offence = known.groupBy("offence", "region").agg(
+            _best("(cases + prior) * lift").alias("offence_best"),
+            F.sum(_summable("cases * lift")).cast("double").alias("offence_total"),
         )
-        predicted = lookup(with_features(cases), stored(best), ["offence", "region"])
-        return predicted.drop("offence", "region")
+        scored = lookup(with_features(cases), stored(by_region), ["region"])
+        scored = lookup(scored, stored(by_offence), ["offence", "region"])
+        scored = scored.fillna({"region_total": 0, "offence_total": 0, "has_commonest": False})
+        best = F.least("offence_best", "region_best", F.when(~F.col("has_commonest"), overall))
+        total = self.prior_cases + F.col("region_total") + F.col("offence_total")
+        probability = F.when(best.loss.isNotNull(), F.least(-best.loss / total, F.lit(1.0)))
+        predicted = best.outcome.alias("predicted_outcome")
+        return scored.select(*cases.columns, predicted, probability.alias("probability"))
+
+
+def _best(score: str) -> Column:
+    """The outcome with the highest score, as a struct that sorts first."""
+    return F.expr(f"min(struct(-({score}) AS loss, outcome))")
 
 
 def _summable(sql: str) -> Column:
@@ -82,40 +104,17 @@ def _offence_prior_cases(counts: DataFrame) -> float:
     return max((1 - alike) / max(alike - alike_by_chance, 0.001), 0.1)
 
 
-def _rates(counts: DataFrame, prior_cases: float) -> DataFrame:
-    """Each offence's rates, as if ``prior_cases`` more of its cases had ended as all cases do."""
-    overall = counts.groupBy("outcome").agg(F.sum("count").alias("cases"))
-    prior = overall.selectExpr("struct(sum(cases) AS total, collect_list(struct(*)) AS outcomes)")
-    named = counts.where("offence != ''")
-    imagined = (
-        named.select("offence")
-        .union(counts.sparkSession.sql("SELECT ''"))
-        .distinct()
-        .withColumn("prior", prior.scalar())
-        .selectExpr("offence", "inline(prior.outcomes)", "prior.total")
-        .select("offence", "outcome", _summable(f"cases / total * {prior_cases}"))
-    )
-    offence_cases = F.sum("cases").over(Window.partitionBy("offence")).cast("double")
-    return (
-        named.select("offence", "outcome", _summable("count").alias("cases"))
-        .union(imagined)
-        .groupBy("offence", "outcome")
-        .agg(F.sum("cases").alias("cases"))
-        .select("offence", "outcome", (F.col("cases") / offence_cases).alias("rate"))
-    )
-
-
-def _lifts(counts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each region's outcomes as a multiple of those that its offences' ``rates`` would give."""
-    expected = (
-        counts.groupBy("region", "offence")
-        .agg(F.sum("count").alias("cases"))
-        .join(rates, "offence")
-        .select("region", "outcome", _summable("cases * rate").alias("expected"))
-    )
-    observed = f"double(coalesce(sum(count), 0) + {REGION_PRIOR_CASES})"
-    return (
-        expected.unionByName(counts.drop("offence"), allowMissingColumns=True)
-        .groupBy("region", "outcome")
-        .agg(F.expr(f"{observed} / double(sum(expected) + {REGION_PRIOR_CASES}) AS lift"))
-    )
+def _lifts(counts: DataFrame, pairs: DataFrame, priors: DataFrame, prior_cases: float) -> DataFrame:
+    """Each region's outcomes as a multiple of those that its offences' rates would give."""
+    sizes = pairs.groupBy("offence").agg(F.sum("cases").alias("size"))
+    mix = counts.groupBy("region", "offence").agg(F.sum("count").alias("count"))
+    share = F.col("count") / (F.coalesce("size", F.lit(0)) + prior_cases)
+    mix = mix.join(sizes, "offence", "left").select("region", "offence", share.alias("share"))
+    from_prior = mix.groupBy("region").agg(F.sum(_summable("share")).alias("prior_share"))
+    from_pairs = mix.join(pairs, "offence").withColumn("expected", _summable("share * cases"))
+    both = from_pairs.unionByName(counts, allowMissingColumns=True).groupBy("region", "outcome")
+    totals = both.agg(F.sum("count").alias("observed"), F.sum("expected").alias("expected"))
+    totals = lookup(totals.where("observed > 0"), priors, ["outcome"]).join(from_prior, "region")
+    expected = f"double(coalesce(expected, 0)) + prior * prior_share + {REGION_PRIOR_CASES}"
+    lift = f"(observed + {REGION_PRIOR_CASES}) / ({expected}) AS lift"
+    return totals.selectExpr("region", "outcome", "prior", lift)

@@ -10,8 +10,9 @@ import pytest
 
 from docketry.models import queries
 from docketry.models.charges import next_twelve
+from docketry.models.outcome import OutcomeModel
 from docketry.schemas import CURATED
-from tests.rows import by_id, curated_case, rows_of, write_parquet
+from tests.rows import by_id, curated_case, frame, rows_of, write_parquet
 
 enough_to_learn_from = pytest.mark.parametrize("tables", ["medium", "large"], indirect=True)
 
@@ -124,3 +125,33 @@ def test_a_series_goes_on_with_its_growth_and_seasons():
     history = [0] * 11 + [1] + seasons + [2 * count for count in seasons]
     assert next_twelve(history) == pytest.approx([4 * count for count in seasons])
     assert next_twelve([0] * 48) == [0] * 12
+
+
+def test_cases_of_long_ago_still_count(spark, tmp_path):
+    days = [date(year, month, 1) for year in range(2015, 2020) for month in range(1, 13)] * 10
+    cases = [curated_case(str(n), charge_date=day) for n, day in enumerate(days)]
+    write_parquet(tmp_path / f"{CURATED.name}.parquet", CURATED, cases)
+    forecast = rows_of(queries.forecast_monthly_charges(spark, str(tmp_path)), "forecast_count")
+    assert all(0.5 < count < 10 for (count,) in forecast)
+
+
+@pytest.mark.parametrize("growth", [0.5, 1, 3])
+def test_a_stray_of_two_thousand_years_ago_does_no_harm(growth):
+    years = [round(400 * growth**year) for year in range(3) for _ in range(12)]
+    forecast = next_twelve([1] + [0] * 24_000 + years)
+    assert forecast == pytest.approx([400 * growth**3] * 12, rel=0.01)
+
+
+def test_the_outcome_model_holds_only_what_was_observed(spark):
+    def resolved(offence, outcome, region="Oskerby"):
+        labels = {"offence_type": offence, "outcome": outcome, "region_name": region}
+        return curated_case(f"{offence} {region}", resolution_date=date(2024, 2, 1), **labels)
+
+    training = [resolved(f"offence {n}", f"outcome {n}") for n in [*range(200), 7]] * 2
+    model = OutcomeModel.fit(frame(spark, CURATED, training))
+    assert (model.pairs.count(), model.lifts.count()) == (200, 200)
+    asked = [resolved(o, "?", r) for o in ("offence 3", "unseen") for r in ("Oskerby", None)]
+    cases = model.predict(frame(spark, CURATED, asked))
+    predicted = rows_of(cases, "predicted_outcome", "probability")
+    assert [outcome for outcome, _ in predicted] == ["outcome 3"] * 2 + ["outcome 7"] * 2
+    assert [chance for _, chance in predicted] == pytest.approx([0.95] * 2 + [0.01] * 2, abs=0.005)
