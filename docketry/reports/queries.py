@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.operators.calendar import calendar, date_span
 from docketry.operators.conform import hot_case_ids
 from docketry.reports import (
     breakdowns,
@@ -151,8 +150,7 @@ def year_over_year_charges(spark: SparkSession, folder: str) -> DataFrame:
 
 def charge_to_resolution_quarters(spark: SparkSession, folder: str) -> DataFrame:
     """In which quarters each quarter's charges were resolved, and how many are still open."""
-    days = calendar(spark, date_span(read_table(spark, folder, CURATED)))
-    return trends.quarter_to_quarter(read_table(spark, folder, FACTS), days)
+    return trends.quarter_to_quarter(read_table(spark, folder, FACTS))
 
 
 def semantic_model_report(spark: SparkSession, folder: str) -> DataFrame:

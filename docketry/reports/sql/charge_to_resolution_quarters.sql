@@ -1,15 +1,4 @@
-WITH span AS (
-    SELECT min(charge_date) AS first_day,
-           greatest(max(charge_date), max(resolution_date)) AS last_day
-    FROM curated_cases
-),
-days AS (
-    SELECT if(charge_date BETWEEN (SELECT first_day FROM span) AND (SELECT last_day FROM span),
-              charge_date, NULL) AS charged,
-           if(resolution_date BETWEEN (SELECT first_day FROM span) AND (SELECT last_day FROM span),
-              resolution_date, NULL) AS resolved
-    FROM {{labelled_facts}}
-)
+WITH days AS (SELECT charge_date AS charged, resolution_date AS resolved FROM {{labelled_facts}})
 SELECT year(charged)::INT AS charge_year, quarter(charged)::INT AS charge_quarter,
        year(resolved)::INT AS resolution_year, quarter(resolved)::INT AS resolution_quarter,
        count(*) AS case_count,

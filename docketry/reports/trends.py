@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.dates import day_of_key, month_key
 from docketry.functions.evaluation import computed_once
-from docketry.operators.calendar import with_calendar
+from docketry.operators.calendar import calendar, date_span, with_calendar
 from docketry.operators.facts import Star
 from docketry.operators.series import without_gaps
 from docketry.schemas import CHARGE_MONTH, REGION
@@ -81,22 +81,26 @@ def year_over_year(star: Star) -> DataFrame:
     )
 
 
-def quarter_to_quarter(facts: DataFrame, days: DataFrame) -> DataFrame:
+def quarter_to_quarter(facts: DataFrame) -> DataFrame:
     """Each quarter's charges by the quarter of their resolution, which is null while they are open.
 
-    The quarters are those of the calendar ``days``, which is joined in both of its roles.
+    Facts are counted by their two date keys, and a calendar that spans these keys is joined to the
+    counts in both of its roles. A key that spells no day is as good as none.
     """
-    periods = ["calendar_year", "calendar_quarter"]
-    for role in ("charge", "resolution"):
-        facts = with_calendar(facts, days, role, periods)
+    roles = ("charge", "resolution")
+    counts = checkpointed(facts.groupBy(*(f"{role}_date_key" for role in roles)).count())
+    spelt = F.explode(F.array(*(day_of_key(f"{role}_date_key") for role in roles)))
+    days = calendar(facts.sparkSession, date_span(counts.select(spelt.alias("day")), "day", "day"))
+    for role in roles:
+        counts = with_calendar(counts, days, role, ["calendar_year", "calendar_quarter"])
     charged = F.sum("case_count").over(Window.partitionBy("charge_year", "charge_quarter"))
     return (
-        facts.groupBy(
+        counts.groupBy(
             F.col("charge_calendar_year").alias("charge_year"),
             F.col("charge_calendar_quarter").alias("charge_quarter"),
             F.col("resolution_calendar_year").alias("resolution_year"),
             F.col("resolution_calendar_quarter").alias("resolution_quarter"),
         )
-        .agg(F.count("*").alias("case_count"))
+        .agg(F.sum("count").alias("case_count"))
         .withColumn("case_share", F.col("case_count") / charged)
     )
