@@ -75,7 +75,7 @@ class Tokenizer:
 
     @classmethod
     def from_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Tokenizer:
-        """Read lines of base64 token and rank; by default the multilingual file of TOKENIZER_DIR."""
+        """Read lines of base64 token and rank; by default TOKENIZER_DIR's multilingual file."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS)
         entries = (line.split() for line in file.read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)

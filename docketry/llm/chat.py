@@ -107,7 +107,7 @@ def format_conversations(
 
     A result row has ``conv_id``, ``part``, the ``formatted`` text, ``rewrites_history`` and one of
     ``spans`` per turn: its ``role``, the four ends of a :class:`Span`, and whether its text is
-    ``in_loss``. A conversation is one row, part 0, unless it has more than ``turns_per_part`` turns.
+    ``in_loss``. A conversation is one row, part 0, unless it has over ``turns_per_part`` turns.
     Then it is spread over tasks and becomes several texts, which ``part`` orders. No turn is lost.
 
     Turns go by ``turn``, nulls last, and ties by role and text; repeated rows are repeated turns.
@@ -138,11 +138,12 @@ def format_conversations(
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
     )
-    return map_rows(ordered.select("conv_id", "section", "role", "text"), render, _FORMATTED_COLUMNS)
+    ordered = ordered.select("conv_id", "section", "role", "text")
+    return map_rows(ordered, render, _FORMATTED_COLUMNS)
 
 
 def _with_sections(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``section``, which cuts the turn numbers of an overlong conversation into equal ranges."""
+    """Add ``section``, which cuts an overlong conversation's turn numbers into equal ranges."""
     number = F.col("turn").cast("double")
     turns = turns.withColumn("conv_key", F.concat_ws("", "conv_id"))
     extents = turns.groupBy("conv_key").agg(

@@ -20,6 +20,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(named(name).cast("string"), F.lit(""))
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All columns as one struct, in which their names cannot clash with an operator's own."""
+    return F.struct(*map(named, rows.columns))
+
+
 def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """All columns but those that Spark, ignoring letter case, would confuse with ``names``."""
     taken = {name.lower() for name in names}
@@ -40,7 +45,7 @@ def one_row_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     identified = docs.where(doc_id.isNotNull())
     if identified.groupBy(doc_id.alias("id")).count().where("count > 1").isEmpty():
         return docs
-    row = F.struct(*map(named, docs.columns))
+    row = whole_row(docs)
     greatest = F.max_by(row, F.array(text_of(text_column), F.to_json(row))).alias("row")
     unique = identified.groupBy(doc_id.alias("id")).agg(greatest).select("row.*")
     return unique.union(docs.where(doc_id.isNull()))

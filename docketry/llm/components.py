@@ -24,8 +24,10 @@ _BATCHES_AT_ONCE = 100
 
 
 def components_of(links: DataFrame, seed: int = 0) -> DataFrame:
-    """For links of ``node`` and ``other``: each ``node`` and its ``component``, named after a node."""
+    """For links of ``node`` and ``other``: each ``node`` and its ``component``, itself a node."""
+    # Sorted, so that a task that is run again joins up the very same shares.
     links = links.select("node", "other").hint("rebalance", "other")
+    links = links.sortWithinPartitions("other", "node")
     local = map_batches(links, partial(_local_roots, seed=seed), "node long, root long")
     rooted = stored(local.groupBy("node").agg(F.collect_set("root").alias("roots")))
     named = rooted.selectExpr("node", "array_min(roots) AS component")

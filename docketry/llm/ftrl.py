@@ -1,4 +1,4 @@
-"""Multinomial logistic regression by FTRL-Proximal (McMahan et al., KDD 2013), and its calibration."""
+"""Multinomial logistic regression by FTRL-Proximal (McMahan et al., KDD 2013), and calibration."""
 
 from __future__ import annotations
 
@@ -31,7 +31,9 @@ class Ftrl:
         z, n = state[:, 0], state[:, 1]
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update ``state`` from one example, touching only its features."""
         own = state[features]
         weights = self.weights(own)

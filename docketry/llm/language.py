@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.llm.char_grams import CharGrams
-from docketry.llm.columns import draw, named, text_of
+from docketry.llm.columns import draw, named, text_of, whole_row
 from docketry.llm.ftrl import Ftrl, best_temperature, softmax
 from docketry.llm.workers import map_batches, rows_of, with_computed
 from docketry.scratch import stored
@@ -185,7 +185,9 @@ def _summed(sparse: DataFrame, size: int) -> np.ndarray:
     return dense
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred``, judged from each whole text alone, and its calibrated ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text for a model that
@@ -215,7 +217,7 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(text_of(text_column).rlike(_LETTER.pattern))
-    row = F.struct(*map(named, docs.columns)).alias("row")
+    row = whole_row(docs).alias("row")
     judged = identify_languages(docs.select(row, text_of(text_column).alias("text")), model)
     kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
     label = F.coalesce(F.col("row")[lang_column], "lang_pred")

@@ -23,7 +23,7 @@ _SEQUEL_SHARE = 0.5
 
 
 def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
-    """The lines of the heaviest stretch between a surge and a dive, and of those nearly as heavy."""
+    """The lines of the heaviest stretch from a surge to a dive, and of those nearly as heavy."""
     lines = text_lines(html)
     stretches = [lines[start:stop] for start, stop in _stretches([*map(len, lines)], window, surge)]
     texts = ["\n".join(filter(None, stretch)) for stretch in stretches]

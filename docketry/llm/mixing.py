@@ -183,8 +183,9 @@ def sample_mixture(
     docs: DataFrame, mixture: Mixture, key: Sequence[str] = ("doc_id", "text"), seed: int = 0
 ) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as :func:`with_copies` says."""
-    row = F.struct(*map(named, docs.columns))
-    return docs.select(F.inline(F.array_repeat(row, mixture.copies(key, seed))))
+    unused_name = "_" * (1 + max(map(len, docs.columns)))
+    copies = F.explode(F.array_repeat(F.lit(True), mixture.copies(key, seed)))
+    return docs.withColumn(unused_name, copies).drop(unused_name)
 
 
 def word_count(text: Column) -> Column:

@@ -20,7 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.columns import named, one_row_per_id, text_of
+from docketry.llm.columns import named, one_row_per_id, text_of, whole_row
 from docketry.llm.components import components_of, renamed
 from docketry.llm.minhash import PAIR_COLUMNS, SKETCH_COLUMNS, Likeness, merge_tiles
 from docketry.llm.workers import map_batches, with_computed
@@ -44,8 +44,8 @@ def near_duplicate_groups(
 
     A text that is null, empty or only white space has no shingles and no links. Texts of any length
     are compared whole. Rows that share an id are one document, with the greatest of their texts. A
-    row without an id cannot be linked: it is kept, with a null component. Other columns are ignored,
-    and an empty table gives an empty result.
+    row without an id cannot be linked: it is kept, with a null component. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     texts = _texts(docs, id_column, text_column)
     return _groups(one_row_per_id(texts, "doc_id", "text"), likeness)
@@ -57,11 +57,12 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, with all their columns, of the documents that :func:`near_duplicate_groups` keeps."""
+    """The whole rows of the documents that :func:`near_duplicate_groups` keeps."""
     docs = one_row_per_id(docs, id_column, text_column)
     groups = _groups(_texts(docs, id_column, text_column), likeness)
-    dropped = stored(groups.where("NOT kept").select(F.col("doc_id").alias(id_column)))
-    return lookup(docs, dropped, [id_column], "left_anti").select(*map(named, docs.columns))
+    dropped = stored(groups.where("NOT kept").select("doc_id"))
+    rows = docs.select(named(id_column).cast("long").alias("doc_id"), whole_row(docs).alias("row"))
+    return lookup(rows, dropped, ["doc_id"], "left_anti").select("row.*")
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -175,7 +176,8 @@ def _tiles(members: DataFrame, lists: DataFrame) -> DataFrame:
     """A row for each posting and ``tile``. Rows of one ``run`` in a tile need no comparing."""
     lot, blocks = F.xxhash64("key", "doc_id", "blocks"), F.col("blocks")
     is_skipped = F.col("component").eqNullSafe(F.col("skipped"))
-    block = F.when(is_skipped, blocks + F.pmod(lot, "skipped_blocks")).otherwise(F.pmod(lot, blocks))
+    skipped_block = blocks + F.pmod(lot, "skipped_blocks")
+    block = F.when(is_skipped, skipped_block).otherwise(F.pmod(lot, blocks))
     reach = F.when(is_skipped, blocks).otherwise(blocks + F.col("skipped_blocks"))
     met = F.when(F.col("in_full"), F.sequence(F.lit(0), reach - 1)).otherwise(F.array(block))
     placed = lookup(members, lists, ["key"], "inner")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm.bpe import Tokenizer, decode_ids, encode_texts
-from docketry.llm.columns import named
+from docketry.llm.columns import whole_row
 from docketry.llm.language import identify_languages, train_language_model
 from docketry.llm.main_text import extract_main_text
 from docketry.llm.minhash import Likeness
@@ -22,6 +22,7 @@ from docketry.llm.mixing import (
 from docketry.llm.near_duplicates import near_duplicate_groups
 from docketry.llm.sharding import ShardTable, assign_shards, gather_shards
 from docketry.llm.top_k import quantised, top_k
+from docketry.operators.lookup import estimated_bytes
 
 SHARDS = 256
 # The training mix takes this share of the tokens, and lifts small sources, languages and topics.
@@ -32,16 +33,24 @@ MIX_MARGINS = (
     Margin("source", exponent=0.5),
 )
 
+_LEAST_TASK_BYTES = 1024 * 1024
+_MOST_SPREAD_TASKS = 128
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """``<folder>/<name>.parquet``. A lone small file is spread, or one core would do all work."""
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    tasks = estimated_bytes(rows) // _LEAST_TASK_BYTES
+    if 1 < tasks <= _MOST_SPREAD_TASKS and len(rows.inputFiles()) == 1:
+        return rows.repartition(min(tasks, spark.sparkContext.defaultParallelism))
+    return rows
 
 
 def mixture_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's labels, tokens and calibrated probability, and whether the mix takes it."""
     labelled, mixture = _training_mixture(read_corpus_table(spark, folder, "documents"))
     return with_copies(labelled, mixture).selectExpr(
-        "doc_id", "source", "lang", "topic", "n_tokens", "rate AS probability", "copies > 0 AS taken"
+        "* EXCEPT (text, `row`, rate, copies)", "rate AS probability", "copies > 0 AS taken"
     )
 
 
@@ -58,7 +67,7 @@ def _training_mixture(docs: DataFrame) -> tuple[DataFrame, Mixture]:
         "lang",
         lexical_topic(F.col("text")).alias("topic"),
         word_count(F.col("text")).alias("n_tokens"),
-        F.struct(*map(named, docs.columns)).alias("row"),
+        whole_row(docs).alias("row"),
     )
     return labelled, fit_mixture(labelled, MIX_MARGINS, MIX_TOKEN_SHARE)
 
@@ -81,7 +90,8 @@ WITH RECURSIVE texts AS (
 ), shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five_words AS shingle
     FROM placed
-    WINDOW five_words AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    WINDOW five_words AS (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY place <= greatest(n_words - 4, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles

@@ -84,9 +84,9 @@ def count_neighbours(prints: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
     """For each row of :func:`fingerprint_texts`, the documents within ``radius`` bits of it.
 
     Beside ``doc_id`` and ``fingerprint``, ``class_id`` is the least id with the same fingerprint,
-    ``n_neighbours`` the number of other documents within the radius, and ``least_near_id`` the least
-    id among these and itself. No pair becomes a row, however large a group of near copies is. A null
-    fingerprint has no class and no neighbours.
+    ``n_neighbours`` the number of other documents within the radius, and ``least_near_id`` the
+    least id among these and itself. No pair becomes a row, however large a group of near copies
+    is. A null fingerprint has no class and no neighbours, and an empty table gives no rows.
     """
     classes = _classes(prints)
     found = _near_classes(classes, radius, blocks).selectExpr(

@@ -118,8 +118,8 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``queries`` has ``query_id`` and ``vector``, and ``vectors`` has ``vec_id`` and ``vector``, which
-    are arrays of integers such as :func:`quantised` gives. Other columns are ignored.
+    ``queries`` has ``query_id`` and ``vectors`` has ``vec_id``. Both have a ``vector``, an array
+    of integers such as :func:`quantised` gives. Other columns are ignored.
 
     Ties go to the smaller id, and with fewer than ``k`` candidates all are returned. A row takes no
     part if its id or vector is null or the vector holds a null. Of rows that share an id, the one
@@ -151,7 +151,9 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return whole.groupBy(id_column).agg(F.max("vector").alias("vector"))
 
 
-def _dealt(rows: DataFrame, id_column: str, own: tuple[str, int], met: tuple[str, int]) -> DataFrame:
+def _dealt(
+    rows: DataFrame, id_column: str, own: tuple[str, int], met: tuple[str, int]
+) -> DataFrame:
     """Put each row in one of its ``own`` parts, and copy it for each part of the other side."""
     (own_name, own_parts), (met_name, met_parts) = own, met
     return rows.select(

@@ -15,7 +15,7 @@ from tests.llm.samples import table
 
 TEMPLATE = InstructionTemplate()
 TURNS = "conv_id long, turn long, role string, text string, section string, formatted int"
-PIECES = ["<s>", "</s>", "[INST]", "[/INST]", "[TEXT]", "[", "<", "\\", "INST]", "/s>", "0", " ", "🙂"]
+PIECES = ["<s>", "</s>", "[INST]", "[/INST]", "[TEXT]", "INST]", "/s>", *"[<\\0 🙂"]
 hostile = st.lists(st.sampled_from(PIECES), max_size=6).map("".join)
 roles = st.sampled_from(["system", "user", "assistant"]) | hostile
 

@@ -110,7 +110,8 @@ def test_odd_rows_are_identified_and_filtered_beside_clashing_columns(spark, mod
 def test_without_labels_nothing_is_identified_or_rejected_for_its_language(spark, rows):
     docs = table(spark, DOCUMENTS, rows)
     blank = train_language_model(docs, SMALL)
-    assert [row.lang_pred for row in identify_languages(docs, blank).collect()] == ["und"] * len(rows)
+    found = identify_languages(docs, blank).collect()
+    assert [(row.lang_pred, row.score) for row in found] == [("und", 0)] * len(rows)
     assert [row[:3] for row in keep_identified(docs, blank).collect()] == rows[:1]
 
 

@@ -3,7 +3,9 @@
 import html
 import random
 import re
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,7 +36,7 @@ LAYOUTS = [
     '<div class="ad-slot">{short}</div>{rest}</div><div class="sidebar">{short}</div></div>',
     "<div>{links}</div><div>{short}</div><div>{h1}<div>{first}</div><div>{rest}</div>{links}</div>"
     "<div><div>{short}</div><div>{long}</div></div>",
-    '<form id="page"><div>{links}</div><div>{h1}{ps}<p hidden>{short}</div><button>Go</button></form>',
+    "<form><div>{links}</div><div>{h1}{ps}<p hidden>{short}</div><button>Go</button></form>",
     "<table><tr><td>{links}<td>{h1}{brs}<td>{short}<tr><td>{short}</table>",
     "<div><h1>Site</h1></div><div>{h1}{divs}<form><p>{short}</form></div><div>{short}</div>",
     "<article><p>{short}</article><article>{h1}{ps}</article><article><p>{long}</article>",
@@ -102,3 +104,14 @@ def test_every_sample_page_gives_its_article_element(spark, medium_tables):
     pages = read_corpus_table(spark, medium_tables, "pages").collect()
     expected = [(p.page_id, p.url, article(p.html), len(article(p.html))) for p in pages]
     assert sorted(map(tuple, page_articles(spark, medium_tables).collect())) == sorted(expected)
+
+
+def test_the_distribution_alone_finds_the_article_when_no_tag_names_it(medium_tables):
+    wanted, found, right = 0, 0, 0
+    for page in pq.read_table(f"{medium_tables}/pages.parquet")["html"].to_pylist():
+        anonymous = re.sub(r"<(/?)(?:nav|article|footer|div)[^>]*>", r"<\1div>", page)
+        anonymous = anonymous.replace("h1>", "p>")
+        article, extract = (Counter(main_text(each).split()) for each in (page, anonymous))
+        wanted, found = wanted + article.total(), found + extract.total()
+        right += (article & extract).total()
+    assert right / wanted > 0.99 and right / found > 0.99

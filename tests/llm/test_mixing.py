@@ -56,7 +56,8 @@ def test_rates_equal_textbook_raking_and_the_sample_follows_them(corpus):
     assert shares(rows, "source", "copies") == pytest.approx(SOURCES.shares, abs=0.03)
     assert shares(rows, "lang", "copies") == pytest.approx({"en": 0.5, "de": 0.5}, abs=0.03)
 
-    assert not any(node in plan_of(sample_mixture(corpus, mixture)) for node in ("Exchange", "Python"))
+    plan = plan_of(sample_mixture(corpus, mixture))
+    assert "Exchange" not in plan and "Python" not in plan
     sample = sample_mixture(corpus.repartition(5), mixture).collect()
     assert sorted(row.doc_id for row in sample) == [row.doc_id for row in rows if row.copies]
 
@@ -79,7 +80,7 @@ def test_contradicting_margins_end_and_tell_their_miss(spark):
 
 
 def test_countless_rare_labels_share_one_factor(spark):
-    docs = spark.range(6000).selectExpr("IF(id < 2000, 'hot', string(id)) AS source", "1 AS n_tokens")
+    docs = spark.range(6000).selectExpr("IF(id < 2000, 'hot', string(id)) source", "1 n_tokens")
     mixture = fit_mixture(docs, [Margin("source", exponent=0)], 0.5)
     assert mixture.margins[0].labels == ["hot"]
     assert mixture.margins[0].factors == pytest.approx([0.375, 0.75])
@@ -107,7 +108,8 @@ def test_without_tokens_every_rate_is_the_token_share(spark, rows):
 def test_words_and_topics_of_odd_texts(spark):
     texts = [None, "", " a\tbc\n", "lengthy words", "a lengthy " * 100_000]
     labels = word_count(F.col("text")), lexical_topic(F.col("text"))
-    counts, topics = zip(*table(spark, "text string", zip(texts)).select(*labels).collect(), strict=True)
+    rows = table(spark, "text string", zip(texts)).select(*labels).collect()
+    counts, topics = zip(*rows, strict=True)
     assert counts == (0, 0, 2, 2, 200_000)
     assert topics[:3] == (None, None, None)
     assert topics[3] == topics[4] is not None

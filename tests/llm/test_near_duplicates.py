@@ -21,7 +21,8 @@ TEXTS = "doc_id long, text string"
 def brute_force(texts: dict[int, str], percent: int) -> list[tuple]:
     sets = {}
     for doc_id, text in texts.items():
-        found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+        found = re.findall(r"[^\x20\x09-\x0D]+", lowered)
         sets[doc_id] = {tuple(found[n : n + 5]) for n in range(max(len(found) - 4, 1))} - {()}
     component = {doc_id: doc_id for doc_id in texts}
     for one, other in combinations(texts, 2):
@@ -74,7 +75,8 @@ def test_odd_texts_and_the_exact_threshold(spark):
     texts += ["a a a a a", "a a a a", long_text, reworded(dice, long_text, 200)]
     texts += [" ".join(numbers), " ".join(numbers[:89]), " ".join(numbers[16:])]
     texts = dict(enumerate(texts))
-    found = sorted(near_duplicate_groups(table(spark, TEXTS, texts.items()), Likeness(85)).collect())
+    docs = table(spark, TEXTS, texts.items())
+    found = sorted(near_duplicate_groups(docs, Likeness(85)).collect())
     assert list(map(tuple, found)) == brute_force(texts, 85)
     assert [row.kept for row in found[-3:]] == [True, False, True]
 

@@ -24,7 +24,8 @@ def test_the_whole_run_drops_what_each_stage_rejects(spark, tmp_path, merged_ids
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert all(row.round_trips and row.token_ids == merged_ids(clean[row.doc_id][1]) for row in rows)
+    assert all(row.token_ids == merged_ids(clean[row.doc_id][1]) for row in rows)
+    assert all(row.round_trips for row in rows)
     assert len({row.doc_id for row in rows}) == len(rows) == pytest.approx(180, abs=25)
     assert sum(row.source == "small" for row in rows) / len(rows) == pytest.approx(1 / 3, abs=0.06)
 

@@ -23,7 +23,8 @@ def test_slots_are_shared_by_weight():
 
 
 @pytest.mark.parametrize(
-    ("weights", "slots"), [({"a": 1}, 1000), ({"a": 1}, 2**31 - 1), ({}, 7), ({"a": 0}, 7), ({"a": 8}, 7)]
+    ("weights", "slots"),
+    [({"a": 1}, 1000), ({"a": 1}, 2**31 - 1), ({}, 7), ({"a": 0}, 7), ({"a": 8}, 7)],
 )
 def test_an_unusable_table_is_refused(weights, slots):
     with pytest.raises(ValueError):
@@ -39,7 +40,7 @@ def test_one_more_shard_moves_little_more_than_its_own_rows(spark):
 
 
 def test_odd_rows_are_all_placed_without_a_shuffle_or_python(spark):
-    rows = [(1, "", "x"), (1, "", "x"), (None, None, None), (None, "b", "y"), (-5, "z" * 10**6, "z")]
+    rows = [(1, "", "x"), (1, "", "x"), (None, None), (None, "b", "y"), (-5, "z" * 10**6, "z")]
     docs = table(spark, "doc_id long, text string, Shard string, slot int, owner int", rows)
     placed = assign_shards(docs, FIVE)
     assert placed.columns == ["doc_id", "text", "owner", "slot", "shard"]
@@ -53,7 +54,7 @@ def test_odd_rows_are_all_placed_without_a_shuffle_or_python(spark):
 
 def test_a_hot_key_is_written_by_several_tasks(spark, configure, tmp_path):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
-    rows = spark.range(0, 9000, 1, 6).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "uuid() AS text")
+    rows = spark.range(0, 9000, 1, 6).selectExpr("IF(id % 3 = 0, 0, id) doc_id", "uuid() text")
     files = write_shards(assign_shards(rows, FIVE), str(tmp_path / "shards")).collect()
     assert sum(file.n_rows for file in files) == 9000
     assert {file.shard for file in files} == set(FIVE.weights)

@@ -22,7 +22,7 @@ def signed(bits: int) -> int:
 
 def voted(text: str | None) -> int:
     terms = {term.encode() for term in regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())}
-    ballots = [(xxhash.xxh64_intdigest(term, SPARK_HASH_SEED), min(len(term), 10)) for term in terms]
+    ballots = [(xxhash.xxh64_intdigest(t, SPARK_HASH_SEED), min(len(t), 10)) for t in terms]
     votes = [sum(w if hashed >> bit & 1 else -w for hashed, w in ballots) for bit in range(64)]
     return signed(sum(1 << bit for bit in range(64) if votes[bit] > 0))
 
@@ -44,7 +44,8 @@ def test_distance_grows_with_the_changes(spark):
     text = prose(dice, 1000)
     versions = [reworded(dice, text, changes) for changes in (0, 3, 400, 1000)]
     prints = dict(fingerprint_texts(table(spark, TEXTS, enumerate(versions))).collect())
-    assert apart(prints[0], prints[1]) <= 3 < apart(prints[0], prints[2]) < apart(prints[0], prints[3])
+    few, many, all_words = (apart(prints[0], prints[n]) for n in (1, 2, 3))
+    assert few <= 3 < many < all_words
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(3, 6), (5, 7), (0, 1)])
@@ -52,10 +53,11 @@ def test_every_neighbour_is_found_once_in_crowded_buckets(spark, monkeypatch, ra
     monkeypatch.setattr("docketry.llm.simhash.PACK_SIZE", 8)
     dice = random.Random(radius)
     centres = [0, ALL_BITS, dice.getrandbits(64)]
-    prints = [
-        signed(dice.choice(centres) ^ sum(1 << b for b in dice.sample(range(64), dice.randint(0, 4))))
-        for _ in range(200)
-    ]
+
+    def flipped(bits: int) -> int:
+        return bits ^ sum(1 << bit for bit in dice.sample(range(64), dice.randint(0, 4)))
+
+    prints = [signed(flipped(dice.choice(centres))) for _ in range(200)]
     rows = table(spark, PRINTS, [*enumerate(prints), (999, None)])
     expected = []
     for doc_id, own in enumerate(prints):

@@ -74,7 +74,7 @@ def test_stored_trees_take_odd_edits(spark, tokenizer, merged_ids, tmp_path):
     assert "Exchange" not in plan_of(edited)
     rows = edited.collect()
     assert len(rows) == 2 * len(cases)
-    assert all((row.text, row.n_tokens) == (row.wanted, len(merged_ids(row.wanted))) for row in rows)
+    assert all(row.text == row.wanted and row.n_tokens == len(merged_ids(row.text)) for row in rows)
 
 
 def test_edits_need_the_known_split_pattern(spark, tokenizer):

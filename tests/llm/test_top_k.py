@@ -47,13 +47,15 @@ def test_odd_rows(spark):
     vectors = [(1, [1, 2]), (1, [1, 2]), (2, [0]), (2, [3]), (3, []), (4, [1, 1, 9])]
     vectors += [(5, None), (6, [9, None]), (None, [9, 9])]
     queries = [(1, [2, 1]), (1, [2, 1]), (8, None), (None, [1])]
-    assert search(spark, queries, vectors) == [(1, 1, 2, 6), (1, 2, 1, 4), (1, 3, 4, 3), (1, 4, 3, 0)]
+    wanted = [(1, 1, 2, 6), (1, 2, 1, 4), (1, 3, 4, 3), (1, 4, 3, 0)]
+    assert search(spark, queries, vectors) == wanted
 
 
 @pytest.mark.parametrize("large", [2**13 + 1, 2**30 + 1, 2**40 + 1])
 def test_large_components_stay_exact_or_saturate(spark, large):
     found = search(spark, [(0, [large, 1])], [(1, [large, 0]), (2, [1, 2]), (3, [-large, 0])])
-    assert [hit[3] for hit in found] == [min(large**2, 2**63 - 1), large + 2, max(-(large**2), -(2**63))]
+    wanted = [min(large**2, 2**63 - 1), large + 2, max(-(large**2), -(2**63))]
+    assert [score for *_, score in found] == wanted
 
 
 @pytest.mark.parametrize(("queries", "vectors"), [([], [(1, [1])]), ([(1, [1])], [])])
