@@ -11,31 +11,37 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.logs import show
 from docketry.models import queries as model_queries
 from docketry.plans import queries as job_queries
+from docketry.plans.catalog_run import CatalogWarehouse, catalog_names, refresh_catalog
 from docketry.plans.compaction import compact_tables
 from docketry.plans.curation import CurationOptions, curate, curate_delivery
 from docketry.plans.export import EXPORT, export_star
 from docketry.plans.full_run import files_to_star
 from docketry.plans.landing import land_regions, landing_report
+from docketry.plans.raw_history import audit_history
 from docketry.plans.repairs import repair_ethnicities, repair_fact_keys
 from docketry.plans.replay import replay_to_star
+from docketry.plans.retention import purge_expired
 from docketry.plans.star import StarOptions, grow_dimensions, refresh_star
+from docketry.plans.withdrawal import deliveries_with_broken_dates, withdraw_deliveries
 from docketry.quality import queries as quality_queries
 from docketry.reports import queries as report_queries
 from docketry.schemas import CURATED, MANIFEST, MEMBER_TABLES, RAW_CASES, REJECTED, STAR
 from docketry.session import build_session
-from docketry.sources.csv_files import read_csv_records, read_source_lines
+from docketry.sources.csv_files import read_csv_records, read_source_lines, source_folders
 from docketry.sources.dataset import read_star, read_table, stream_table
 from docketry.sources.manifest import folder_names, read_manifest
 from docketry.streaming import queries as stream_queries
+from docketry.streaming.activity import DAILY_UPDATES, MILESTONES, compact_milestones
 from docketry.streaming.curated import upsert_stream
+from docketry.streaming.ingest import DISTINCT_RECORDS
 from docketry.warehouse import Warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _TABLES = {each.name: each for each in (MANIFEST, RAW_CASES, CURATED, REJECTED, *STAR, EXPORT)}
+_STREAM_OUTPUTS = (DISTINCT_RECORDS, DAILY_UPDATES, MILESTONES)
 
 
 def named_queries() -> dict[str, Query]:
@@ -59,14 +65,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(warehouse: Warehouse, args: Namespace) -> None:
     """Land, curate and refresh the star in one go."""
     options = _options(CurationOptions, args), _options(StarOptions, args)
-    files_to_star(warehouse, *_delivery(warehouse.spark, args), args.run_ts, *options)
+    files_to_star(warehouse, *_delivery(warehouse, args), args.run_ts, *options, args.history)
+    _report_landing(warehouse, args)
 
 
 def _land(warehouse: Warehouse, args: Namespace) -> None:
     """Land the CSV files of the manifest's regions."""
-    manifest, lines = _delivery(warehouse.spark, args)
-    land_regions(warehouse, manifest, lines)
-    show("Landed files", landing_report(warehouse, manifest, lines).orderBy("source_folder"))
+    land_regions(warehouse, *_delivery(warehouse, args))
+    _report_landing(warehouse, args)
+
+
+def _audit(warehouse: Warehouse, args: Namespace) -> None:
+    """Store the checks of the newest files, and the raw history's profile and case versions."""
+    audit_history(warehouse)
 
 
 def _curate(warehouse: Warehouse, args: Namespace) -> None:
@@ -84,7 +95,17 @@ def _curate_in_place(warehouse: Warehouse, args: Namespace) -> None:
 
 def _star(warehouse: Warehouse, args: Namespace) -> None:
     """Build or refresh the star from the curated table."""
-    refresh_star(warehouse, args.run_ts, _options(StarOptions, args))
+    cases = warehouse.spark.table(args.from_table) if args.from_table else None
+    refresh_star(warehouse, args.run_ts, _options(StarOptions, args), cases)
+
+
+def _catalog(warehouse: Warehouse, args: Namespace) -> None:
+    """Like curate and star, but on ordinary catalog tables instead of the warehouse's own."""
+    renamed = dict(pair.split("=", 1) for pair in args.rename)
+    names = catalog_names(args.curated_schema, args.star_schema, **renamed)
+    in_catalog = CatalogWarehouse(warehouse.spark, warehouse.folder.path, names)
+    options = _options(CurationOptions, args), _options(StarOptions, args)
+    refresh_catalog(in_catalog, args.run_ts, *options)
 
 
 def _replay(warehouse: Warehouse, args: Namespace) -> None:
@@ -100,10 +121,22 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 def _repair(warehouse: Warehouse, args: Namespace) -> None:
     """Correct outdated ethnicities from the raw rows, then the facts' member keys."""
     raw = read_table(warehouse.spark, args.raw, RAW_CASES)
-    show("Corrected ethnicities", repair_ethnicities(warehouse, raw, args.run_ts))
+    warehouse.report("corrected_ethnicities", repair_ethnicities(warehouse, raw, args.run_ts))
     grow_dimensions(warehouse, warehouse.read(CURATED))
     warehouse.publish(*MEMBER_TABLES)
-    show("Corrected keys", repair_fact_keys(warehouse, args.run_ts))
+    warehouse.report("corrected_keys", repair_fact_keys(warehouse, args.run_ts))
+
+
+def _withdraw(warehouse: Warehouse, args: Namespace) -> None:
+    """Take replayed deliveries with broken charge dates back out of the curated table."""
+    raw = read_table(warehouse.spark, args.raw, RAW_CASES)
+    broken = deliveries_with_broken_dates(raw, args.share)
+    warehouse.report("withdrawn_cases", withdraw_deliveries(warehouse, raw, broken))
+
+
+def _purge(warehouse: Warehouse, args: Namespace) -> None:
+    """Remove long-closed cases from the raw history, the curated table and the facts."""
+    warehouse.report("last_purge", purge_expired(warehouse, args.cut_off))
 
 
 def _export(warehouse: Warehouse, args: Namespace) -> None:
@@ -119,7 +152,9 @@ def _adopt(warehouse: Warehouse, args: Namespace) -> None:
 
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
     """Compact every table, and print the folders that the tables no longer use."""
-    layouts = [layout for layout in _TABLES.values() if warehouse.table(layout).exists]
+    known = (*_TABLES.values(), *_STREAM_OUTPUTS)
+    layouts = [layout for layout in known if warehouse.table(layout).exists]
+    compact_milestones(warehouse)
     compact_tables(warehouse, *layouts)
     warehouse.publish(*layouts)
     for layout in layouts:
@@ -136,8 +171,18 @@ def _query(warehouse: Warehouse, args: Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
-def _delivery(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return read_manifest(spark, args.manifest), read_source_lines(spark, args.source)
+def _delivery(warehouse: Warehouse, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    """The manifest, which the warehouse keeps, and the lines of only the regions that it lists."""
+    warehouse.table(MANIFEST).overwrite(read_manifest(warehouse.spark, args.manifest))
+    manifest = warehouse.read(MANIFEST)
+    return manifest, read_source_lines(warehouse.spark, args.source, folder_names(manifest))
+
+
+def _report_landing(warehouse: Warehouse, args: Namespace) -> None:
+    folders = source_folders(warehouse.spark, args.source)
+    warehouse.report("landing_report", landing_report(warehouse, warehouse.read(MANIFEST), folders))
+    empty_files = warehouse.landing.files().where("line_count = 0")
+    warehouse.report("empty_files", empty_files, logging.WARNING)
 
 
 def _options[Options](kind: type[Options], args: Namespace) -> Options:
@@ -153,7 +198,7 @@ def _parser() -> ArgumentParser:
         help="the audit time, now in UTC by default; give it again to resume a run",
     )
     source.add_argument("--source", required=True, help="the folder of <region>/<file>.csv")
-    raw.add_argument("--raw", required=True, help="the folder that holds raw_cases.parquet")
+    raw.add_argument("--raw", required=True, help="a warehouse, or the folder of raw_cases.parquet")
     curation.add_argument(
         "--no-dedup", dest="dedup", action="store_false", help="keep every version of a case"
     )
@@ -175,16 +220,26 @@ def _parser() -> ArgumentParser:
         command.add_argument("--schema", help="publish the tables in this catalog schema")
         return command
 
-    for command in (add("run", _run, timed, source, curation, star), add("land", _land, source)):
+    run = add("run", _run, timed, source, curation, star)
+    run.add_argument("--no-history", dest="history", action="store_false", help="keep no raw rows")
+    for command in (run, add("land", _land, source)):
         command.add_argument("--manifest", required=True, help="a JSON array of region entries")
+    add("audit", _audit)
     add("curate", _curate, timed, curation)
     in_place = add("curate-in-place", _curate_in_place, timed, source, curation)
     in_place.add_argument("--manifest", help="read only the regions in this JSON array")
     in_place.add_argument("--any-header", action="store_true", help="do not fail on odd headers")
-    add("star", _star, timed, star)
+    add("star", _star, timed, star).add_argument("--from-table", help="a catalog table of cases")
+    catalog = add("catalog", _catalog, timed, curation, star)
+    catalog.add_argument("curated_schema", help="the schema of the curated table")
+    catalog.add_argument("star_schema", help="the schema of the star's tables")
+    catalog.add_argument("--rename", nargs="*", default=[], help="such as fact_cases=facts")
     add("replay", _replay, raw)
     add("stream", _stream, raw)
     add("repair", _repair, timed, raw)
+    withdraw = add("withdraw", _withdraw, raw)
+    withdraw.add_argument("--share", type=float, default=0.25, help="of rows that may be broken")
+    add("purge", _purge).add_argument("cut_off", type=datetime.fromisoformat, help="an ISO time")
     add("export", _export)
     adopt = add("adopt", _adopt)
     adopt.add_argument("table", choices=sorted(_TABLES))

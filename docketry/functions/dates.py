@@ -71,3 +71,8 @@ def time_literal(time: datetime) -> Column:
 def is_any_of(name: str, times: Iterable[datetime]) -> Column:
     """Whether the column holds one of the wall-clock ``times``."""
     return F.col(name).isin(*map(time_literal, times))
+
+
+def earliness(time: str) -> str:
+    """SQL for a number that is the greater, the earlier the ``time`` is."""
+    return f"timestampdiff(MICROSECOND, {time}, TIMESTAMP_NTZ '2000-01-01')"

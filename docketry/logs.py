@@ -1,22 +1,5 @@
-"""Showing the start of a result in the job's log."""
-
-from __future__ import annotations
+"""The log in which jobs tell of their reviews and findings."""
 
 import logging
 
-from pyspark.sql import DataFrame
-
-SHOWN_ROWS = 1000
-
 log = logging.getLogger("docketry")
-log.addHandler(logging.NullHandler())
-
-
-def show(title: str, rows: DataFrame, level: int = logging.INFO) -> None:
-    """Log the first rows of a review or a finding; an empty one is passed over in silence."""
-    first = rows.take(SHOWN_ROWS + 1)
-    lines = [" | ".join(map(str, row)) for row in [rows.columns, *first[:SHOWN_ROWS]]]
-    if len(first) > SHOWN_ROWS:
-        lines.append("... and more")
-    if first:
-        log.log(level, "%s:\n%s", title, "\n".join(lines))

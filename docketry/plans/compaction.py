@@ -81,5 +81,6 @@ def _packed(table: Table, wanted_files: Mapping[Partition, int]) -> DataFrame:
     # The files of one partition go to neighbouring tasks, and so never share one.
     tasks = sum(wanted_files.values())
     first_task = F.pmod(F.hash(F.struct(*table.layout.partition_by)), F.lit(tasks))
-    rows = table.read(wanted_files).withColumn("task", (first_task + F.expr(slot)).cast("int"))
+    task = (first_task + F.expr(slot)).cast("int")
+    rows = table.read_to_rewrite(wanted_files).withColumn("task", task)
     return rows.repartitionById(tasks, "task")

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 
 from docketry.functions.dates import is_any_of, time_literal
-from docketry.logs import log, show
+from docketry.logs import log
 from docketry.operators.ambiguity import sole_writers
 from docketry.operators.conform import (
     conform,
@@ -106,7 +106,7 @@ def curate(
     if options.count_unreadable:
         log.info("Cleaning counted %s", losses.get)
     review = curated_counts(table.read())
-    show("Curated cases by region and charge month", review)
+    warehouse.report("curated_review", review)
     return review
 
 
@@ -116,16 +116,19 @@ def as_curated(cases: DataFrame, run_ts: datetime) -> DataFrame:
 
 
 def set_rejected_aside(warehouse: Warehouse, raw: DataFrame, loads: Collection[datetime]) -> None:
-    """Keep the records of ``loads`` that have no id; each load's are stored only once."""
+    """Keep the records of ``loads`` that have no id.
+
+    A load that comes again, with the same or other files, adds only those that are not kept yet.
+    """
+    if not loads:
+        return
     table = warehouse.table(REJECTED)
-    new = [load for load in loads if load.isoformat() not in table.progress]
-    if new:
-        rejected = without_id(raw).where(is_any_of("load_ts", new)).hint("rebalance")
-        table.append(rejected, {load.isoformat(): True for load in new})
+    rejected = without_id(raw).where(is_any_of("load_ts", loads)).to(REJECTED.schema)
+    if repeated := [load for load in loads if load.isoformat() in table.progress]:
+        rejected = rejected.exceptAll(table.read().where(is_any_of("load_ts", repeated)))
+    table.append(rejected.hint("rebalance"), {load.isoformat(): True for load in loads})
 
 
 def report_odd_headers(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Store and log the files whose fields may be misread because their header is unexpected."""
-    table = warehouse.table(ODD_HEADERS)
-    table.overwrite(odd_headers(lines).hint("rebalance"))
-    show("Files whose header differs from the schema", table.read(), logging.WARNING)
+    """Report the files whose fields may be misread because their header is unexpected."""
+    warehouse.report(ODD_HEADERS.name, odd_headers(lines), logging.WARNING)

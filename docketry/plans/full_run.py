@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from docketry.plans.curation import DEFAULT_CURATION, CurationOptions, curate_delivery
 from docketry.plans.landing import land_regions
+from docketry.plans.raw_history import add_delivery_to_history
 from docketry.plans.star import DEFAULT_STAR, StarOptions, refresh_star
+from docketry.session import run_together
 from docketry.warehouse import Warehouse
 
 
@@ -19,12 +21,17 @@ def files_to_star(
     run_ts: datetime,
     curation: CurationOptions = DEFAULT_CURATION,
     star: StarOptions = DEFAULT_STAR,
+    keep_history: bool = True,
 ) -> None:
     """Land the listed regions' files, merge them into the curated table and refresh the star.
 
+    With ``keep_history`` their records also join the raw history, as the load of ``run_ts``.
     A stage that fails stops the later ones. Repeating a stage changes no row, so after a failure
     the whole run is simply started again with the same ``run_ts``.
     """
     land_regions(warehouse, manifest, source_lines)
-    curate_delivery(warehouse, run_ts, curation)
+    steps = [lambda: curate_delivery(warehouse, run_ts, curation)]
+    if keep_history:
+        steps.append(lambda: add_delivery_to_history(warehouse, run_ts))
+    run_together(warehouse.spark, *steps)
     refresh_star(warehouse, run_ts, star)

@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.lookup import lookup
-from docketry.sources.manifest import listed_folders
+from docketry.sources.manifest import folder_names, listed_folders
 from docketry.warehouse import Warehouse
 
 
 def land_regions(warehouse: Warehouse, manifest: DataFrame, source_lines: DataFrame) -> None:
-    """Land the listed regions' files as a new delivery. A region without files is passed over."""
-    listed = lookup(source_lines, listed_folders(manifest), ["source_folder"], "left_semi")
-    warehouse.landing.land(listed)
+    """Land the listed regions' files as the newest delivery; one without files is passed over."""
+    warehouse.landing.land(source_lines.where(F.col("source_folder").isin(folder_names(manifest))))
 
 
-def landing_report(warehouse: Warehouse, manifest: DataFrame, source_lines: DataFrame) -> DataFrame:
-    """Per folder: whether it was landed, missing or unlisted, and what the landing zone holds."""
+def landing_report(warehouse: Warehouse, manifest: DataFrame, source: DataFrame) -> DataFrame:
+    """Per folder: whether it was landed, missing or unlisted, and what the landing zone holds.
+
+    ``source`` names the folders that have files in a column ``source_folder``.
+    """
     listed = listed_folders(manifest).withColumn("is_listed", F.lit(True))
-    offered = source_lines.select("source_folder").distinct().withColumn("has_files", F.lit(True))
+    offered = source.select("source_folder").distinct().withColumn("has_files", F.lit(True))
     status = """CASE WHEN count(is_listed) = 0 THEN 'unlisted'
                      WHEN count(has_files) = 0 THEN 'missing'
                      ELSE 'landed' END AS status"""

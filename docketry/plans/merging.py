@@ -1,21 +1,25 @@
-"""Merging rows into a stored table."""
+"""Merging rows into a stored table, and swapping rows in it, while moving little of it.
+
+A key may have changed its partition, so all partitions are searched for it, but only in the few
+columns that the search needs. Only partitions that hold a changed row are rewritten: the others
+just gain a file for their new rows. And as long as the changes are few enough for
+:func:`split_by_keys`, the rows around them are copied without being shuffled by key.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.lookup import estimated_bytes, split_by_keys
+from docketry.operators.lookup import lookup, split_by_keys, with_keys
 from docketry.operators.skew import find_hot_keys
 from docketry.operators.upsert import MergeRule, upsert, writing_rows
 from docketry.scratch import checkpointed, staged
-from docketry.sources.table import Progress, Table
-
-# Up to this size, rewriting a table in one pass is cheaper than first finding what changes.
-REWRITE_LIMIT_BYTES = 512 * 1024 * 1024
+from docketry.sources.table import Partition, Progress, Table
 
 # The entry in a table's progress that names a key column whose values may be stored many times.
 REPEATED_KEY = "repeated_key"
@@ -30,44 +34,101 @@ def merge(
     if table.is_empty:
         table.overwrite(offered, progress)
         return
-    stored = table.read()
+    with pending_merge(table, offered, rule) as pending:
+        pending.write(pending.offered_rows(), progress)
+
+
+@dataclass(frozen=True)
+class PendingMerge:
+    """A merge whose :func:`writing_rows` have been found, but not written yet."""
+
+    table: Table
+    rule: MergeRule
+    writing: DataFrame
+    offered_columns: Sequence[str]
+
+    def offered_rows(self) -> DataFrame:
+        """The offered rows that write."""
+        inserts, updates = (
+            self.writing.where(kind).select(*self.offered_columns)
+            for kind in ("is_insert", "NOT is_insert")
+        )
+        # A key that is stored several times brings its offered row once for each stored one.
+        return inserts.union(updates.distinct())
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key writes, for a caller that offered only a few columns."""
+        return with_keys(rows, self.writing.select(*self.rule.keys))
+
+    def write(self, changes: DataFrame, progress: Progress | None = None) -> None:
+        """Upsert ``changes``, the whole rows that write. Without any, no file is written."""
+        old_partition = [f"old_{name}" for name in self.table.layout.partition_by]
+        counts = self.writing.groupBy("is_insert", *old_partition).count().collect()
+        if not counts:
+            self.table.record(progress)
+            return
+        updates = {tuple(place): rows for is_insert, *place, rows in counts if not is_insert}
+        updated_keys = self.writing.where("NOT is_insert").select(*self.rule.keys)
+        rewrite = _Rewrite(self.table, updates)
+        affected, unaffected = split_by_keys(rewrite.rows, updated_keys, sum(updates.values()))
+        rewrite.finish(unaffected, upsert(affected, changes, self.rule).drop("action"), progress)
+
+
+@contextmanager
+def pending_merge(table: Table, offered: DataFrame, rule: MergeRule) -> Iterator[PendingMerge]:
+    """Find the rows that write. ``offered`` needs only the keys and what the conditions name."""
+    stored = table.read_to_rewrite()
     if REPEATED_KEY in table.progress:
         rule = replace(rule, hot=find_hot_keys(stored, table.progress[REPEATED_KEY]))
-    if table.is_adopted or estimated_bytes(stored) <= REWRITE_LIMIT_BYTES:
-        table.overwrite(upsert(stored, offered, rule), progress)
-    else:
-        merge_partitions(table, offered, rule, progress)
+    with staged(writing_rows(stored, offered, rule, table.layout.partition_by)) as writing:
+        yield PendingMerge(table, rule, writing, offered.columns)
 
 
-def merge_partitions(
-    table: Table, offered: DataFrame, rule: MergeRule, progress: Progress | None = None
-) -> DataFrame:
-    """Upsert while moving as little of the table as possible; return each partition's ``FLOWS``.
-
-    A key may have changed its partition, so all partitions are searched for it, but only in the
-    few columns that the rule's conditions need. Only partitions that hold an updated row are
-    rewritten: the others just gain a file for their new rows. And as long as the updates are few
-    enough for :func:`split_by_keys`, the rows around them are copied without being shuffled.
-    """
-    columns = table.layout.partition_by
-    with staged(writing_rows(table.read(), offered, rule, previous=columns)) as writing:
-        flows = checkpointed(_flows(writing, columns))
-        outdated = flows.where("updated_in_place + moved_out > 0").select(*columns)
-        rewritten = {tuple(partition) for partition in outdated.collect()}
-        updated_keys = writing.where("NOT is_insert").select(*rule.keys)
-        affected, unaffected = split_by_keys(table.read(rewritten), updated_keys)
-        # A key that is stored several times brings its offered row once for each stored one.
-        changes = writing.select(*offered.columns).dropDuplicates(list(rule.keys))
-        merged = table.balanced(upsert(affected, changes, rule).drop("action"))
-        table.replace(rewritten, unaffected.unionByName(merged), progress)
-    return flows
+def swap_rows(table: Table, key: Column, keys: DataFrame, rows: DataFrame | None = None) -> None:
+    """In one step, remove the rows whose ``key`` is among ``keys`` and add ``rows`` instead."""
+    keys = keys.toDF("swapped_key")
+
+    def split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return split_by_keys(stored.withColumn("swapped_key", key), keys)
+
+    leaving = lookup(split(table.read())[0], keys, keys.columns, "left_semi")
+    partitions = leaving.groupBy(*table.layout.partition_by).count().where("count > 0").collect()
+    if not partitions and (rows is None or rows.isEmpty()):
+        return
+    rewrite = _Rewrite(table, {tuple(partition) for *partition, _ in partitions})
+    likely, unaffected = split(rewrite.rows)
+    staying = lookup(likely, keys, keys.columns, "left_anti")
+    if rows is not None:
+        staying = staying.unionByName(rows, allowMissingColumns=True)
+    rewrite.finish(unaffected, staying)
+
+
+class _Rewrite:
+    """The replacement of some partitions. Adopted files are not laid out in any, so all must go."""
+
+    def __init__(self, table: Table, partitions: Collection[Partition]):
+        self.table = table
+        self.lays_out = table.is_adopted and bool(table.layout.partition_by)
+        self.partitions = table.file_counts() if self.lays_out else partitions
+        self.rows = table.read_to_rewrite(self.partitions)
+
+    def finish(
+        self, copied: DataFrame, changed: DataFrame, progress: Progress | None = None
+    ) -> None:
+        if self.lays_out:
+            rows = self.table.balanced(copied.unionByName(changed))
+        else:
+            rows = copied.unionByName(self.table.balanced(changed))
+        self.table.replace(self.partitions, rows, progress)
 
 
 def merge_and_account(table: Table, offered: DataFrame, rule: MergeRule) -> DataFrame:
-    """Run :func:`merge_partitions`, and give each partition's rows before and after its flows."""
+    """Merge, and give each partition's rows before and after, and its ``FLOWS``."""
     columns = table.layout.partition_by
     before = table.read().groupBy(*columns).agg(F.count("*").alias("rows_before"))
-    flows = merge_partitions(table, offered, rule)
+    with pending_merge(table, offered, rule) as pending:
+        flows = checkpointed(_flows(pending.writing, columns))
+        pending.write(pending.offered_rows())
     after = table.read().groupBy(*columns).agg(F.count("*").alias("rows_after"))
     counts = ("rows_before", *FLOWS, "rows_after")
     return (

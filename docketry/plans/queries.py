@@ -7,21 +7,25 @@ folder's tables, and the query returns what the job left there.
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.logs import show
 from docketry.operators.calendar import date_span
 from docketry.operators.conform import clean_cases, conform, with_charge_month
 from docketry.operators.dedup import latest_cases
 from docketry.operators.facts import build_facts
 from docketry.operators.upsert import upsert
 from docketry.plans import curation, export, members, quarantine, repairs, replay, star
+from docketry.plans.catalog_run import CatalogWarehouse, catalog_names, refresh_catalog
 from docketry.plans.full_run import files_to_star
 from docketry.plans.landing import land_regions, landing_report
 from docketry.plans.merging import merge_and_account
+from docketry.plans.raw_history import add_delivery_to_history, audit_history
+from docketry.plans.retention import purge_expired
+from docketry.plans.withdrawal import deliveries_with_broken_dates, withdraw_deliveries
 from docketry.schemas import (
     CALENDAR,
     CASE_FIELDS,
@@ -34,11 +38,14 @@ from docketry.schemas import (
     OFFENCE,
     OUTCOME,
     RAW_CASES,
+    REFUSED_FILES,
     REGION,
     SOURCE_LINES,
     Dimension,
+    Layout,
 )
 from docketry.session import run_together
+from docketry.sources.catalog import create_schema
 from docketry.sources.dataset import read_members, read_star, read_table, read_tables
 from docketry.sources.manifest import read_manifest, write_manifest
 from docketry.sources.records import mark_headers, records_by_header, records_by_position
@@ -46,6 +53,7 @@ from docketry.warehouse import Warehouse
 
 # Trial runs use a fixed time, so that they can be compared with each other.
 RUN_TS = datetime(2026, 2, 1, 2, 0)
+RETENTION_CUT_OFF = datetime(2022, 1, 1)
 TRIAL_SCHEMA = "docketry_trial"
 
 
@@ -67,9 +75,9 @@ def scan_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_csv_by_header(spark: SparkSession, folder: str) -> DataFrame:
-    """All files as text records, fields bound by header name; unknown layouts are refused."""
+    """All files as text records, fields bound by header name; unknown layouts are reported."""
     scan = records_by_header(mark_headers(read_table(spark, folder, SOURCE_LINES)))
-    show("Files refused for their header", scan.refused_files, logging.WARNING)
+    Warehouse.trial(spark, folder).report(REFUSED_FILES.name, scan.refused_files, logging.WARNING)
     return scan.records
 
 
@@ -181,7 +189,7 @@ def regional_files_to_star(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after a whole run: land, merge and refresh."""
     warehouse = Warehouse.trial(spark, folder, CURATED, *KEYED_STAR)
     manifest, lines = _json_manifest(warehouse, folder), read_table(spark, folder, SOURCE_LINES)
-    files_to_star(warehouse, manifest, lines, RUN_TS)
+    files_to_star(warehouse, manifest, lines, RUN_TS, keep_history=False)
     return warehouse.read(FACTS)
 
 
@@ -224,6 +232,50 @@ def star_flat_export(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(export.EXPORT)
 
 
+def landed_files_to_raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The audited raw history, once the listed regions' files have joined it as one more load."""
+    warehouse = Warehouse.trial(spark, folder, RAW_CASES)
+    manifest, lines = _json_manifest(warehouse, folder), read_table(spark, folder, SOURCE_LINES)
+    land_regions(warehouse, manifest, lines)
+    add_delivery_to_history(warehouse, RUN_TS)
+    audit_history(warehouse)
+    return warehouse.read(RAW_CASES.as_stored)
+
+
+def refresh_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What a merge and a star refresh do to copies of the stored tables in two catalog schemas."""
+    trial = Warehouse.trial(spark, folder)
+    schemas = [f"{TRIAL_SCHEMA}_{layer}_{uuid.uuid4().hex}" for layer in ("curated", "star")]
+    for schema in schemas:
+        create_schema(schema, trial.folder / schema)
+    warehouse = CatalogWarehouse(spark, trial.folder.path, catalog_names(*schemas))
+
+    def copy_to_catalog(layout: Layout) -> None:
+        rows = read_table(spark, folder, layout).hint("rebalance", *layout.partition_by)
+        rows.write.saveAsTable(warehouse.names[layout.name], partitionBy=list(layout.partition_by))
+
+    run_together(
+        spark,
+        lambda: warehouse.landing.land(read_table(spark, folder, SOURCE_LINES)),
+        *(partial(copy_to_catalog, layout) for layout in (CURATED, *KEYED_STAR)),
+    )
+    return refresh_catalog(warehouse, RUN_TS)
+
+
+def withdraw_bad_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The cases that change when replayed deliveries with broken charge dates are withdrawn."""
+    warehouse, raw = Warehouse.trial(spark, folder, CURATED), read_table(spark, folder, RAW_CASES)
+    replay.replay_to_curated(warehouse, raw)
+    return withdraw_deliveries(warehouse, raw, deliveries_with_broken_dates(raw))
+
+
+def purge_expired_cases(
+    spark: SparkSession, folder: str, cut_off: datetime = RETENTION_CUT_OFF
+) -> DataFrame:
+    """The long-closed cases that a retention cut-off removes, and how many rows go with each."""
+    return purge_expired(Warehouse.trial(spark, folder, RAW_CASES, CURATED, FACTS), cut_off)
+
+
 def _json_manifest(warehouse: Warehouse, folder: str) -> DataFrame:
     """File the folder's list of regions in the warehouse as the run's manifest."""
     path = (warehouse.folder / "manifest").path

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import is_any_of, time_literal
-from docketry.logs import show
 from docketry.operators.ambiguity import ambiguous_keys
 from docketry.operators.conform import clean_cases
 from docketry.operators.dedup import latest_cases
@@ -77,7 +76,7 @@ def replay_without_dedup(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     hot = find_hot_keys(cases, "case_id")
     ambiguous = checkpointed(ambiguous_keys(cases, warehouse.read(CURATED), hot, per=["load_ts"]))
     refused = loads_in(ambiguous)
-    show("Loads refused for ambiguous ids", ambiguous.groupBy("load_ts").count(), logging.WARNING)
+    warehouse.report("refused_loads", ambiguous.groupBy("load_ts").count(), logging.WARNING)
     as_delivered = curation.CurationOptions(dedup=False)
     for load in loads_in(raw):
         if load not in refused:

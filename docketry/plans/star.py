@@ -8,25 +8,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from docketry.logs import show
 from docketry.operators.calendar import DateSpan, calendar, date_span
 from docketry.operators.dimensions import with_blanks_as
 from docketry.operators.facts import build_facts
 from docketry.operators.upsert import MergeRule
 from docketry.plans.compaction import compact_tables
 from docketry.plans.members import append_members
-from docketry.plans.merging import merge
+from docketry.plans.merging import pending_merge
 from docketry.reports.reviews import fact_counts, first_members
-from docketry.schemas import (
-    CALENDAR,
-    CURATED,
-    DEMOGRAPHIC,
-    DIMENSIONS,
-    FACTS,
-    MEMBER_TABLES,
-    STAMP,
-    STAR,
-)
+from docketry.schemas import CALENDAR, CURATED, DEMOGRAPHIC, DIMENSIONS, FACTS, STAMP, STAR
 from docketry.session import run_together
 from docketry.sources.table import Progress
 from docketry.warehouse import Warehouse
@@ -54,17 +44,22 @@ DEFAULT_STAR = StarOptions()
 
 
 def refresh_star(
-    warehouse: Warehouse, run_ts: datetime, options: StarOptions = DEFAULT_STAR
+    warehouse: Warehouse,
+    run_ts: datetime,
+    options: StarOptions = DEFAULT_STAR,
+    cases: DataFrame | None = None,
 ) -> None:
-    """Build the star from the curated table, or bring it up to date; then compact and review.
+    """Build the star or bring it up to date; then compact and review.
 
+    Its source is the warehouse's curated table, or other ``cases`` such as a catalog table's.
     The dimensions are stored first and the facts last, so no fact refers to a missing member.
     After a stop in between, the next run finds the members present and adds none twice.
     """
-    curated = warehouse.table(CURATED)
-    if not curated.exists:
-        raise FileNotFoundError(f"{warehouse.folder.path} has no curated table yet")
-    cases = curated.read()
+    if cases is None:
+        curated = warehouse.table(CURATED)
+        if not curated.exists:
+            raise FileNotFoundError(f"{warehouse.folder.path} has no curated table yet")
+        cases = curated.read()
     if options.unknown_member:
         cases = with_blanks_as(cases, options.unknown_member, DIMENSIONS)
     span, _ = run_together(
@@ -72,11 +67,7 @@ def refresh_star(
         lambda: rebuild_calendar(warehouse, cases, options),
         lambda: grow_dimensions(warehouse, cases),
     )
-    run_together(
-        warehouse.spark,
-        lambda: merge_facts(warehouse, cases, span, run_ts),
-        lambda: compact_tables(warehouse, *MEMBER_TABLES),
-    )
+    merge_facts(warehouse, cases, span, run_ts)
     finish_star(warehouse)
 
 
@@ -102,18 +93,26 @@ def merge_facts(
     run_ts: datetime,
     progress: Progress | None = None,
 ) -> None:
-    """Give ``cases`` their keys in the stored dimensions and merge them into the fact table."""
-    facts = build_facts(cases, warehouse.members(), span, run_ts)
-    merge(warehouse.table(FACTS), facts, FACT_RULE, progress)
+    """Merge ``cases`` into the fact table, under their keys in the stored dimensions.
+
+    Ids and stamps alone tell which cases are new or changed, and only those are given keys.
+    """
+    table = warehouse.table(FACTS)
+    as_facts = partial(build_facts, members=warehouse.members(), span=span, run_ts=run_ts)
+    if table.is_empty:
+        table.overwrite(as_facts(cases), progress)
+        return
+    with pending_merge(table, cases.select("case_id", STAMP), FACT_RULE) as pending:
+        pending.write(as_facts(pending.among(cases)), progress)
 
 
 def finish_star(warehouse: Warehouse) -> None:
-    """Compact and publish all six tables, and show their review."""
+    """Compact and publish all six tables, and report their review."""
     compact_tables(warehouse, *STAR)
     members, facts = warehouse.read(DEMOGRAPHIC.layout), warehouse.read(FACTS)
     run_together(
         warehouse.spark,
         lambda: warehouse.publish(*STAR),
-        lambda: show("First demographic members", first_members(members, DEMOGRAPHIC)),
-        lambda: show("Facts by charge month", fact_counts(facts)),
+        lambda: warehouse.report("member_review", first_members(members, DEMOGRAPHIC)),
+        lambda: warehouse.report("fact_review", fact_counts(facts)),
     )

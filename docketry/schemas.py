@@ -19,11 +19,21 @@ FLAG = T.BooleanType()
 
 @dataclass(frozen=True)
 class Layout:
-    """The name and shape of a table."""
+    """The name and shape of a table.
+
+    ``carried`` columns hold one job's notes on the rows. They are stored, and kept by every
+    rewrite, but readers do not see them.
+    """
 
     name: str
     types: dict[str, T.DataType] = field(hash=False)
     partition_by: tuple[str, ...] = ()
+    carried: dict[str, T.DataType] = field(hash=False, default_factory=dict)
+
+    @property
+    def as_stored(self) -> Layout:
+        """The layout with its carried columns in view."""
+        return Layout(self.name, {**self.types, **self.carried}, self.partition_by)
 
     @property
     def columns(self) -> list[str]:
@@ -85,11 +95,23 @@ _AUDIT = {"created_ts": TIME, "modified_ts": TIME}
 
 MANIFEST = Layout("region_manifest", {"source_folder": TEXT})
 SOURCE_LINES = Layout("source_lines", {**ORIGIN, "line_no": LONG, "line_text": TEXT})
-RAW_CASES = Layout("raw_cases", {**TEXT_FIELDS, "source_folder": TEXT, "load_ts": TIME})
+RAW_CASES = Layout(
+    "raw_cases",
+    {**TEXT_FIELDS, "source_folder": TEXT, "load_ts": TIME},
+    carried={"file_name": TEXT, "line_no": LONG},
+)
 
-CURATED = Layout("curated_cases", {**TYPED_FIELDS, **_MONTH, **_AUDIT}, CHARGE_MONTH)
+# To settle ties alike however its batches fall, the stream notes the modified_ts of each version
+# that it writes, and whether it created the case.
+CURATED = Layout(
+    "curated_cases",
+    {**TYPED_FIELDS, **_MONTH, **_AUDIT},
+    CHARGE_MONTH,
+    carried={"streamed_ts": TIME, "is_streamed_case": FLAG},
+)
 REJECTED = Layout("rejected_rows", {**TEXT_FIELDS, **ORIGIN, "load_ts": TIME})
 ODD_HEADERS = Layout("odd_headers", {**ORIGIN, "header": TEXT})
+REFUSED_FILES = Layout("refused_files", ORIGIN)
 
 DEMOGRAPHIC = Dimension("demographic", ("age_group", "gender", "ethnicity"), skip_blank=False)
 OFFENCE = Dimension("offence", ("offence_type",))

@@ -57,11 +57,18 @@ def stored(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Compute ``rows`` now into a scratch table that is removed when the block ends."""
-    folder = _unused_folder(rows.sparkSession, "staged")
-    with folder.temporary():
+    with staging_folder(rows.sparkSession) as folder:
         yield _written(rows, folder, partition_by)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder in the shared one, which is removed when the block ends."""
+    folder = _unused_folder(spark, "staged")
+    with folder.temporary():
+        yield folder
+
+
 def _written(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

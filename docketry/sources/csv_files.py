@@ -2,44 +2,78 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.csv import CSV_OPTIONS
+from docketry.functions.csv import BYTE_ORDER_MARK, CSV_OPTIONS
 from docketry.schemas import CSV_HEADER, SOURCE_FILE
-from docketry.sources.folder import Folder
+from docketry.scratch import stored
+from docketry.sources.folder import Folder, as_pattern
+
+BLOCK_BYTES = 24 * 1024 * 1024
 
 _CSV_FILES = "*.csv"
-# The file's URI is percent-encoded, but a plus sign in it is not a space.
-_PATH_PARTS = "split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/')"
-_ORIGIN = [
-    f"element_at({_PATH_PARTS}, -2) AS source_folder",
-    f"element_at({_PATH_PARTS}, -1) AS file_name",
-]
+# monotonically_increasing_id() keeps a row's place within its partition in the lower 33 bits.
+_PLACE_IN_TASK = f"monotonically_increasing_id() % {2**33}"
 
 
 def read_source_lines(
-    spark: SparkSession, root: str, folders: Collection[str] | None = None
+    spark: SparkSession,
+    root: str,
+    folders: Collection[str] | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The files as source_folder, file_name, line_no and line_text, ready to be landed.
+    """The files of ``folders``, or of all, as lines that can be landed without a shuffle.
 
-    Each ``split`` of a file is named by its byte offset, and numbers its own lines from there. So
-    line_no is 1 for the header and rises through the file, but jumps between splits.
+    A file is read in splits of ``block_bytes``, and each ``split`` is named by its byte offset and
+    numbers its own lines from there. So line_no is 1 for the header and rises through the file,
+    but jumps between splits. An empty file is one row without line_no and line_text.
     """
-    texts = spark.read.text(_region_paths(spark, root, folders), pathGlobFilter=_CSV_FILES)
+    # With these settings every split has a task to itself, in which its lines can be counted.
+    splitting = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        splitting.conf.set(f"spark.sql.files.{setting}", block_bytes)
+    splitting.conf.unset("spark.sql.files.maxPartitionNum")
+    paths = _region_paths(spark, root, folders)
+    texts = splitting.read.text(paths, lineSep="\n", pathGlobFilter=_CSV_FILES)
     lines = texts.selectExpr(
-        *_ORIGIN,
+        *_origin("_metadata.file_path"),
         "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "value AS line_text",
+        # A split also takes the line that starts at its end, so it may hold more lines than bytes.
+        f"2 * _metadata.file_block_start + {_PLACE_IN_TASK} + 1 AS line_no",
+        "value",
+        "_metadata.file_size",
+    )
+    files = _listed(spark, texts.inputFiles(), "uri").selectExpr(*_origin("uri"))
+    body = lines.where("line_no > 1").drop("file_size")
+    return stored(_headers(files, lines)).union(body).selectExpr(
+        *SOURCE_FILE,
+        "line_no",
+        r"IF(endswith(value, '\r'), replace(value || '\n', '\r\n'), value) AS line_text",
+        r"endswith(value, '\r') AS ends_in_crlf",
+        "split",
+    )
+
+
+def source_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Each ``source_folder`` that has CSV files, found without reading any."""
+    return _listed(spark, _folders_with_files(Folder(spark, root), None), "source_folder")
+
+
+def _headers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each file's first line. The reader drops a byte-order mark, but the file's size shows it."""
+    read = files.unionByName(lines, allowMissingColumns=True).groupBy(*SOURCE_FILE).agg(
+        F.expr("max(value) FILTER (WHERE line_no = 1) AS header"),
+        F.expr("max(file_size) > sum(octet_length(value) + 1) AS had_mark"),
+    )
+    return read.selectExpr(
+        *SOURCE_FILE,
+        "0L AS split",
+        "nvl2(header, 1L, NULL) AS line_no",
+        f"IF(had_mark, '{BYTE_ORDER_MARK}', '') || header AS value",
     )
-    in_order = Window.partitionBy(*SOURCE_FILE, "split").orderBy("place")
-    # A split also takes the line that starts at its end, so it may hold one line more than bytes.
-    line_no = 2 * F.col("split") + F.row_number().over(in_order)
-    return lines.select(*SOURCE_FILE, line_no.alias("line_no"), "line_text", "split")
 
 
 def read_csv_records(
@@ -62,16 +96,30 @@ def read_csv_records(
         enforceSchema=not check_headers,
     )
     fields = [f"{name} AS {column}" for name, column in CSV_HEADER.items()]
-    return records.selectExpr(*_ORIGIN, *fields)
+    return records.selectExpr(*_origin("_metadata.file_path"), *fields)
+
+
+def _origin(uri: str) -> list[str]:
+    """The folder and name of a file. Its URI is percent-encoded, but a plus sign is no space."""
+    parts = f"split(url_decode(replace({uri}, '+', '%2B')), '/')"
+    return [f"element_at({parts}, -2) AS source_folder", f"element_at({parts}, -1) AS file_name"]
+
+
+def _listed(spark: SparkSession, names: Iterable[str], column: str) -> DataFrame:
+    """Names as rows. They reach the JVM as one literal, parted by a character that no path has."""
+    parted = F.array_remove(F.split(F.lit("\0".join(names)), "\0"), "")
+    return spark.range(1, numPartitions=1).select(F.explode(parted).alias(column))
+
+
+def _folders_with_files(source: Folder, wanted: Collection[str] | None) -> list[str]:
+    names = source.names("*") if wanted is None else sorted(filter(None, set(wanted)))
+    return [name for name in names if source.last_name(f"{as_pattern(name)}/{_CSV_FILES}")]
 
 
 def _region_paths(spark: SparkSession, root: str, folders: Collection[str] | None) -> list[str]:
     """The folders of the wanted regions, or of all; a region without files is passed over."""
     source = Folder(spark, root)
-    names = source.names("*") if folders is None else sorted(set(folders))
-    # Spark takes a path for a glob pattern.
-    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in names]
-    paths = [(source / each).path for each in patterns if source.last_name(f"{each}/{_CSV_FILES}")]
+    paths = [(source / as_pattern(name)).path for name in _folders_with_files(source, folders)]
     if not paths:
         raise FileNotFoundError(f"No region has CSV files in {root}")
     return paths

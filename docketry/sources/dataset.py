@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.operators.facts import Members, Star
-from docketry.schemas import DIMENSIONS, FACTS, Dimension, Layout
-from docketry.sources.folder import Folder
+from docketry.schemas import DIMENSIONS, FACTS, SOURCE_LINES, Dimension, Layout
+from docketry.sources.folder import EVERY_FILE, Folder, as_pattern
+from docketry.sources.landing import LandingZone
 from docketry.sources.table import Table
 
-# Without this a file stream silently leaves out files that are a week older than its newest one.
-EVERY_FILE = {"maxFileAge": "36500d"}
-
 
 def parquet_path(folder: str, layout: Layout) -> str:
     return f"{folder}/{layout.name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """``<folder>/<name>.parquet``, or the table of that name if ``folder`` is a warehouse."""
+    """``<folder>/<name>.parquet``, or the table of that name if ``folder`` is a warehouse.
+
+    A warehouse's source lines are those of its newest delivery.
+    """
     kept = Table(Folder(spark, folder) / layout.name, layout)
     if kept.exists:
         return kept.read()
+    landing = LandingZone(Folder(spark, folder) / "landing")
+    if layout == SOURCE_LINES and landing.newest_number:
+        return landing.source_lines()
     return spark.read.schema(layout.schema).parquet(parquet_path(folder, layout))
 
 
@@ -41,8 +48,39 @@ def read_star(spark: SparkSession, folder: str, *dimensions: Dimension) -> Star:
 def stream_table(
     spark: SparkSession, folder: str, layout: Layout, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The files of ``<folder>/<name>.parquet`` as a stream, including those added later."""
+    """The table that :func:`read_table` reads, as a stream of the files in which rows were added.
+
+    Rows that a warehouse merely rewrites do not come a second time. An absent table is an error.
+    """
     reader = spark.readStream.schema(layout.schema)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, **EVERY_FILE)
-    # A stream refuses the path of a single file, but takes a pattern that matches only it.
-    return reader.parquet(f"{folder}/{{{layout.name}}}.parquet")
+    root = Folder(spark, folder)
+    if Table(root / layout.name, layout).exists:
+        patterns = _arrivals(root / layout.name, layout)
+    elif root.last_name(f"{layout.name}.parquet"):
+        patterns = [_only(parquet_path(folder, layout))]
+    else:
+        raise FileNotFoundError(f"{folder} has no table {layout.name}")
+    return reduce(DataFrame.union, map(reader.parquet, patterns))
+
+
+def _arrivals(folder: Folder, layout: Layout) -> list[str]:
+    """Patterns for the files that a table adopted, and for its writes that replaced nothing."""
+    if layout.partition_by:
+        raise ValueError(f"{layout.name} is merged into, not appended to, so it cannot be streamed")
+    states = [Table(folder, layout, number) for number in range(Table(folder, layout).version + 1)]
+    appended = {
+        after.snapshot.writes[-1].name
+        for before, after in pairwise(states)
+        if after.snapshot.writes
+        and after.snapshot.writes[:-1] == before.snapshot.writes
+        and after.is_adopted == before.is_adopted
+    }
+    adopted = [_only(states[1].snapshot.adopted)] if states[1].is_adopted else []
+    return [*adopted, f"{states[1].data.path}/{{{','.join(sorted(appended) or ['none'])}}}"]
+
+
+def _only(path: str) -> str:
+    """A stream refuses the path of a single file, but takes a pattern that matches only it."""
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/{{{as_pattern(name)}}}"

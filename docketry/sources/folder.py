@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,14 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Without this a file stream silently leaves out files that are a week older than its newest one.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
+
+def as_pattern(name: str) -> str:
+    """The glob pattern that matches only ``name``; Spark takes every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)
+
 
 class Folder:
     """A folder, addressed through Hadoop so that it gets the cluster's own settings."""

@@ -1,13 +1,15 @@
 """The landing zone: delivered CSV files, kept unchanged in one folder per region.
 
 A file is stored as numbered blocks of its lines, so that no task has to write or read a huge
-file alone. Its blocks, read in order, give the file back. Block 0 holds just the header line,
-so checking the headers reads almost nothing::
+file alone. Its blocks, joined in order, are the file byte for byte, except that a last line without
+a line end gets one. Block 0 holds just the header, so checking the headers reads almost nothing::
 
     <zone>/delivery=000003/source_folder=Oskerby/file_name=cases.csv/block=0/part-....txt
+    <zone>/delivery=000003/_index/files/part-....parquet
 
-A delivery is written under a hidden name and appears through a single rename. The newest one
-replaces the earlier ones for batch readers, and these stay behind as the audit trail.
+The index has each file's sizes and digests. A delivery is written under a hidden name and appears
+through a single rename. The newest one replaces the earlier ones for batch readers, and these stay
+behind as the audit trail. Landing the newest delivery's files again changes nothing.
 """
 
 from __future__ import annotations
@@ -17,19 +19,22 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.functions.csv import BYTE_ORDER_MARK
-from docketry.operators.lookup import estimated_bytes
+from docketry.operators.lookup import lookup
 from docketry.schemas import SOURCE_FILE
-from docketry.sources.dataset import EVERY_FILE
-from docketry.sources.folder import Folder
+from docketry.scratch import stored
+from docketry.session import run_together
+from docketry.sources.folder import EVERY_FILE, Folder
 
-# Small blocks keep every core busy on a small delivery; large ones keep a huge one in few files.
-SMALL_BLOCK_LINES = 50_000
-LARGE_BLOCK_LINES = 2_000_000
-LARGE_DELIVERY_BYTES = 1024**3
+# A task reads a block as one value, so a block should stay below some tens of megabytes.
+BLOCK_LINES = 200_000
 
 _BLOCK = (*SOURCE_FILE, "block")
-_STORED_SCHEMA = "value string, source_folder string, file_name string, block bigint"
+_BLOCK_SCHEMA = "value string, source_folder string, file_name string, block bigint"
+_INDEX = "_index/files"
+_INDEX_SCHEMA = (
+    "delivery bigint, source_folder string, file_name string, line_count bigint, "
+    "byte_count bigint, lines_digest decimal(38), order_digest decimal(38)"
+)
 # An empty name comes back from a folder name as null.
 _ORIGIN = [f"coalesce({name}, '') AS {name}" for name in SOURCE_FILE]
 
@@ -43,80 +48,139 @@ class LandingZone:
         self.spark = folder.spark
         self.folder = folder
 
-    def land(self, source_lines: DataFrame) -> None:
-        """Store the files of ``source_lines`` as a new delivery.
+    @property
+    def newest_number(self) -> int:
+        """The number of the newest delivery, or 0 if there is none."""
+        return int((self.folder.last_name("delivery=*") or "=0").partition("=")[2])
 
-        ``source_lines`` has source_folder, file_name, line_no (1 for the header) and line_text.
-        Lines that come grouped by a ``split`` of their file stay so, which saves the shuffle.
-        """
-        name = self._next_delivery()
-        draft = f"_draft-{uuid.uuid4().hex}"
-        writer = in_blocks(source_lines).write.partitionBy(*_BLOCK).option("maxRecordsPerFile", 0)
-        writer.text((self.folder / draft).path, lineSep="\n")
-        self.folder.publish(draft, name)
+    def newest_delivery(self) -> Folder:
+        if not (number := self.newest_number):
+            raise FileNotFoundError(f"Nothing has been landed in {self.folder.path}")
+        return self.folder / _delivery_name(number)
 
-    def lines(self) -> DataFrame:
-        """The newest delivery's lines: source_folder, file_name, is_header and line_text."""
-        return _as_lines(self._stored())
+    def land(self, source_lines: DataFrame, block_lines: int = BLOCK_LINES) -> None:
+        """Make the files of ``source_lines`` the newest delivery.
 
-    def line_stream(self, blocks_per_batch: int = 10_000) -> DataFrame:
-        """The lines of all deliveries, as each of them lands."""
-        reader = self.spark.readStream.schema(f"{_STORED_SCHEMA}, delivery bigint")
-        reader = reader.options(maxFilesPerTrigger=blocks_per_batch, **EVERY_FILE)
-        return _as_lines(reader.text(self.folder.path, lineSep="\n"))
+        ``source_lines`` has source_folder, file_name, line_no (1 for the header) and line_text; an
+        empty file is one row without these two. Lines from :func:`read_source_lines` keep their
+        line ends and the blocks in which they were read. Others are cut into ``block_lines``.
+        """
+        number = self.newest_number + 1
+        hidden = f"_draft-{uuid.uuid4().hex}"
+        draft = self.folder / hidden / "delivery"
+        blocks = in_blocks(source_lines, block_lines).write.option("maxRecordsPerFile", 0)
+        index = _index(source_lines).withColumn("delivery", F.lit(number).cast("bigint"))
+        with (self.folder / hidden).temporary():
+            run_together(
+                self.spark,
+                lambda: blocks.mode("append").partitionBy(*_BLOCK).text(draft.path, lineSep="\n"),
+                lambda: index.write.parquet((draft / _INDEX).path),
+            )
+            if number == 1 or self._differ(draft, self.newest_delivery()):
+                self.folder.publish(f"{hidden}/delivery", _delivery_name(number))
+
+    def files(self) -> DataFrame:
+        """The newest delivery's files, with their line_count and byte_count without line ends."""
+        return self._index_of(self.newest_delivery()).select(*SOURCE_FILE, *self.SIZES[1:])
 
     def inventory(self) -> DataFrame:
-        """Per folder of the newest delivery: its files, lines and bytes without line ends."""
-        # The header is measured by its file, because the reader drops its byte-order mark.
-        size = "IF(block = 0, _metadata.file_size - 1, octet_length(value)) AS size"
-        return (
-            self._stored()
-            .selectExpr(*_ORIGIN, size)
-            .groupBy("source_folder")
-            .agg(
-                F.count_distinct("file_name").alias("file_count"),
-                F.count("*").alias("line_count"),
-                F.sum("size").alias("byte_count"),
-            )
+        """Per folder of the newest delivery, its ``SIZES``."""
+        sums = [F.sum(size).alias(size) for size in self.SIZES[1:]]
+        return self.files().groupBy("source_folder").agg(F.count("*").alias("file_count"), *sums)
+
+    def lines(self) -> DataFrame:
+        """The newest delivery's lines: source_folder, file_name, is_header and line_text."""
+        return _lines_of(self._blocks()).select(*SOURCE_FILE, "is_header", "line_text")
+
+    def numbered_lines(self) -> DataFrame:
+        """The :meth:`lines` with ``line_no``, their place in the file, and if it ``has_header``."""
+        whole_file = Window.partitionBy(*SOURCE_FILE)
+        size = F.expr(r"octet_length(value) - octet_length(replace(value, '\n'))").alias("size")
+        starts = self._blocks().select(*_BLOCK, size).select(
+            *_BLOCK,
+            (F.sum("size").over(whole_file.orderBy("block")) - F.col("size")).alias("lines_before"),
+            (F.min("block").over(whole_file) == 0).alias("has_header"),
         )
+        lines = _lines_of(lookup(self._blocks(), stored(starts), _BLOCK))
+        line_no = "lines_before + place + 1 AS line_no"
+        return lines.selectExpr(*SOURCE_FILE, "is_header", "line_text", line_no, "has_header")
 
-    def newest_delivery(self) -> Folder:
-        name = self.folder.last_name("delivery=*")
-        if name is None:
-            raise FileNotFoundError(f"Nothing has been landed in {self.folder.path}")
-        return self.folder / name
+    def source_lines(self) -> DataFrame:
+        """The newest delivery as :meth:`land` takes it, where only a header has the number 1."""
+        line_no = "line_no + int(NOT has_header) AS line_no"
+        return self.numbered_lines().selectExpr(*SOURCE_FILE, line_no, "line_text")
 
-    def _next_delivery(self) -> str:
-        newest = self.folder.last_name("delivery=*") or "delivery=0"
-        return f"delivery={int(newest.partition('=')[2]) + 1:06d}"
+    def line_stream(self, blocks_per_batch: int = 10_000) -> DataFrame:
+        """The :meth:`lines` of the deliveries so far, but not those of a file that came before.
 
-    def _stored(self) -> DataFrame:
-        reader, delivery = self.spark.read.schema(_STORED_SCHEMA), self.newest_delivery()
+        A file came before if an earlier one had its folder, name and lines. A delivery that lands
+        after this call stops the stream rather than being misjudged; the next call takes it up.
+        """
+        self.newest_delivery()
+        same_file = Window.partitionBy(*SOURCE_FILE, "lines_digest")
+        is_new = F.col("delivery") == F.min("delivery").over(same_file)
+        files = self._index_of(self.folder / "delivery=*").withColumn("is_new", is_new)
+        reader = self.spark.readStream.schema(f"{_BLOCK_SCHEMA}, delivery bigint")
+        reader = reader.options(maxFilesPerTrigger=blocks_per_batch, **EVERY_FILE)
+        blocks = reader.text(self.folder.path, wholetext=True)
+        blocks = blocks.selectExpr("delivery", *_ORIGIN, "block", "value")
+        judged = lookup(blocks, stored(files), ["delivery", *SOURCE_FILE])
+        unknown = F.raise_error(F.lit("A delivery landed while the stream started; start it again"))
+        new_blocks = judged.where(F.coalesce("is_new", unknown))
+        return _lines_of(new_blocks).select(*SOURCE_FILE, "is_header", "line_text")
+
+    def _index_of(self, delivery: Folder) -> DataFrame:
+        return self.spark.read.schema(_INDEX_SCHEMA).parquet((delivery / _INDEX).path)
+
+    def _differ(self, one: Folder, other: Folder) -> bool:
+        files = self._index_of(one).union(self._index_of(other)).drop("delivery")
+        return not files.groupBy(*files.columns).count().where("count = 1").isEmpty()
+
+    def _blocks(self) -> DataFrame:
+        """Whole blocks: reading by line would drop a byte-order mark at a block's start."""
+        reader, delivery = self.spark.read.schema(_BLOCK_SCHEMA), self.newest_delivery()
         if delivery.last_name("source_folder=*") is None:
             # No rows either way, but the text reader needs folders to take its columns from.
             return reader.csv(delivery.path)
-        return reader.text(delivery.path, lineSep="\n")
+        return reader.text(delivery.path, wholetext=True).selectExpr(*_ORIGIN, "block", "value")
 
 
-def in_blocks(lines: DataFrame) -> DataFrame:
-    """Each line's text and block, with the lines of a block in one task and in order."""
+def in_blocks(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Each line's block and its text up to the line feed, with a block in one task and in order."""
     if "split" not in lines.columns:
-        is_large = estimated_bytes(lines) > LARGE_DELIVERY_BYTES
-        size = LARGE_BLOCK_LINES if is_large else SMALL_BLOCK_LINES
-        lines = lines.withColumn("split", F.expr(f"greatest(line_no - 2, 0) div {size}"))
-    blocks = lines.withColumn("block", F.expr("IF(line_no = 1, 0, split + 1)"))
-    place = F.row_number().over(Window.partitionBy(*_BLOCK, "split").orderBy("line_no"))
-    # Readers drop a byte-order mark at the start of a file. So where the first record of a block
-    # begins with one, the block gets a mark of its own to be dropped instead.
-    text = F.col("line_text")
-    needs_mark = (F.col("block") > 0) & (place == 1) & text.startswith(BYTE_ORDER_MARK)
-    stored_text = F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
+        lines = lines.selectExpr(
+            "*",
+            f"greatest(line_no - 2, 0) div {block_lines} AS split",
+            r"endswith(line_text, '\r') AS ends_in_crlf",
+        ).repartition(*SOURCE_FILE, "split")
     return (
-        blocks.withColumn("value", stored_text)
-        .sortWithinPartitions(*_BLOCK, "split", "line_no")
-        .select(*_BLOCK, "value")
+        lines.where("line_no IS NOT NULL")
+        .withColumn("block", F.expr("IF(line_no = 1, 0, split + 1)"))
+        .sortWithinPartitions(*_BLOCK, "line_no")
+        .selectExpr(*_BLOCK, r"IF(ends_in_crlf, line_text || '\r', line_text) AS value")
+    )
+
+
+def _index(lines: DataFrame) -> DataFrame:
+    """Per file, its sizes, a digest of its lines in any order, and one of their order too."""
+    return lines.groupBy(*SOURCE_FILE).agg(
+        F.expr("count(line_no) AS line_count"),
+        F.expr("coalesce(sum(octet_length(line_text)), 0) AS byte_count"),
+        F.expr("sum(CAST(xxhash64(line_no = 1, line_text) AS decimal(28))) AS lines_digest"),
+        F.expr("sum(CAST(xxhash64(line_no, line_text) AS decimal(28))) AS order_digest"),
+    )
+
+
+def _lines_of(blocks: DataFrame) -> DataFrame:
+    """A row for each line of each block, with its ``place`` in the block from 0."""
+    cut = r"split(replace(value, '\r\n', '\n'), '\n') AS cut"
+    pieces = blocks.selectExpr("* EXCEPT (value)", cut)
+    return pieces.selectExpr(
+        "* EXCEPT (cut)",
+        "block = 0 AS is_header",
+        "posexplode(slice(cut, 1, size(cut) - 1)) AS (place, line_text)",
     )
 
 
-def _as_lines(stored: DataFrame) -> DataFrame:
-    return stored.selectExpr(*_ORIGIN, "block = 0 AS is_header", "value AS line_text")
+def _delivery_name(number: int) -> str:
+    return f"delivery={number:06d}"

@@ -34,14 +34,16 @@ def odd_headers(lines: DataFrame) -> DataFrame:
     return headers.selectExpr(*SOURCE_FILE, "line_text AS header")
 
 
-def records_by_position(lines: DataFrame) -> DataFrame:
+def records_by_position(lines: DataFrame, *kept: str) -> DataFrame:
     """One record per line that is neither the header nor blank, whatever the header says.
 
-    Empty and missing fields are null, extra fields are dropped and spaces are kept.
+    Empty and missing fields are null, extra fields are dropped and spaces are kept. The columns
+    ``kept`` of the lines come along.
     """
     parsed = _data_lines(lines).withColumn("record", text_fields("line_text", CASE_FIELDS))
     case_id = first_field("line_text", F.col("record.case_id")).alias("case_id")
-    return parsed.select(*SOURCE_FILE, case_id, *(f"record.{name}" for name in CASE_FIELDS[1:]))
+    others = (f"record.{name}" for name in CASE_FIELDS[1:])
+    return parsed.select(*SOURCE_FILE, case_id, *others, *kept)
 
 
 @dataclass(frozen=True)

@@ -108,17 +108,24 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the table or of some partitions; no rows if the table does not exist."""
+        return self._read(self.layout, partitions)
+
+    def read_to_rewrite(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """Like :meth:`read`, but with the layout's carried columns."""
+        return self._read(self.layout.as_stored, partitions)
+
+    def _read(self, layout: Layout, partitions: Collection[Partition] | None) -> DataFrame:
         wanted = self.file_counts() if partitions is None else partitions
         paths = [self.snapshot.adopted] if self.is_adopted and () in wanted else []
         for write in self.snapshot.writes:
             part, folder = write.keeping(wanted), self.data / write.name
             paths += [(folder / f).path for f in part.files] if part.replaced else [folder.path]
         if not paths:
-            return self.spark.range(0).select().to(self.layout.schema)
-        reader = self.spark.read.schema(self.layout.schema)
-        if self.layout.partition_by and not self.is_adopted:
+            return self.spark.range(0).select().to(layout.schema)
+        reader = self.spark.read.schema(layout.schema)
+        if layout.partition_by and not self.is_adopted:
             reader = reader.option("basePath", self.data.path)
-        return reader.parquet(*paths).selectExpr(*self.layout.columns)
+        return reader.parquet(*paths).selectExpr(*layout.columns)
 
     def adopt(self, parquet_path: str) -> None:
         """Start the table from existing Parquet files, without copying or ever changing them."""
@@ -130,6 +137,11 @@ class Table:
         if not self.exists:
             self._point_at([])
 
+    def record(self, progress: Progress | None) -> None:
+        """Store the progress of a step that changed no row."""
+        if progress:
+            self._point_at(self.snapshot.writes, self.snapshot.adopted, progress)
+
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
         self.replace(self.file_counts(), self.balanced(rows), progress)
@@ -167,14 +179,15 @@ class Table:
     def _write(self, rows: DataFrame) -> Write:
         name = f"write=w{uuid.uuid4().hex}"
         path = (self.data / name).path
-        rows.to(self.layout.schema).write.parquet(path, partitionBy=list(self.layout.partition_by))
+        writer = rows.to(self.layout.as_stored.schema).write
+        writer.parquet(path, partitionBy=list(self.layout.partition_by))
         files = self.spark.read.schema(self.layout.schema).parquet(path).inputFiles()
         folders = Counter(posixpath.dirname(file.rpartition(f"/{name}/")[2]) for file in files)
         return Write(name, dict(folders))
 
     def _open(self, version: int | None) -> Snapshot:
         name = f"{version:010d}.json" if version else self._snapshots.last_name("[0-9]*.json")
-        if name is None:
+        if name is None or version == 0:
             return Snapshot()
         stored = json.loads(self._snapshots.read_text(name))
         return Snapshot(**{**stored, "writes": [Write(**write) for write in stored["writes"]]})

@@ -9,7 +9,7 @@ from docketry.functions.dates import strict_date, strict_stamp
 from docketry.functions.evaluation import computed_once
 from docketry.functions.text import is_blank
 from docketry.operators.conform import clean_cases
-from docketry.operators.upsert import MergeRule, Update
+from docketry.operators.upsert import MergeRule
 from docketry.plans.merging import merge
 from docketry.schemas import DATE, LONG, STAMP, TEXT, TIME, Layout
 from docketry.sources.table import Progress, Table
@@ -36,16 +36,6 @@ MILESTONES = Layout(
 )
 
 _REPLACE_DAY = MergeRule.replacing(DAILY_UPDATES.columns, ["source_folder", "stamp_date"])
-_COMBINE_MILESTONES = Update(
-    condition="true",
-    assignments={
-        "row_count": "stored.row_count + offered.row_count",
-        "first_ts": "least(stored.first_ts, offered.first_ts)",
-        "last_ts": "greatest(stored.last_ts, offered.last_ts)",
-        "first_resolved_ts": "least(stored.first_resolved_ts, offered.first_resolved_ts)",
-        "last_open_ts": "greatest(stored.last_open_ts, offered.last_open_ts)",
-    },
-)
 
 
 def count_daily_updates(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -74,26 +64,40 @@ def count_daily_updates(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def track_milestones(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Keep and return when each case was first seen, first resolved and last changed.
 
-    A case was reopened if an open version is newer than its first resolved one. All milestones
-    are sums and extremes, so batches are folded into the table in any order. A case can come
-    back at any time, so a state store would have to hold a second copy of the whole table.
+    A case was reopened if an open version is newer than its first resolved one. All milestones are
+    sums and extremes, so a batch only appends a row for each of its own cases. A case's rows are
+    folded when they are read, and for good by :func:`compact_milestones`.
     """
 
-    def fold_in(table: Table, batch: DataFrame, progress: Progress) -> None:
-        merge(table, _milestones(batch), MergeRule(["case_id"], [_COMBINE_MILESTONES]), progress)
+    def append_batch(table: Table, batch: DataFrame, progress: Progress) -> None:
+        table.append(_folded(batch), progress)
 
     flagged = raw.withColumn("is_open", is_blank("resolution_date"))
-    cases = clean_cases(flagged, "case_id", STAMP, "resolution_date", "is_open")
-    stream_into_table(warehouse, MILESTONES, cases, fold_in)
-    was_reopened = F.expr("coalesce(last_open_ts > first_resolved_ts, false)")
-    return warehouse.read(MILESTONES).withColumn("was_reopened", was_reopened).drop("last_open_ts")
-
-
-def _milestones(cases: DataFrame) -> DataFrame:
-    return cases.groupBy("case_id").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(f"min({STAMP}) AS first_ts"),
-        F.expr(f"max({STAMP}) AS last_ts"),
-        F.expr(f"min({STAMP}) FILTER (WHERE resolution_date IS NOT NULL) AS first_resolved_ts"),
-        F.expr(f"max({STAMP}) FILTER (WHERE is_open) AS last_open_ts"),
+    versions = clean_cases(flagged, "case_id", STAMP, "resolution_date", "is_open").selectExpr(
+        "case_id",
+        "1L AS row_count",
+        f"{STAMP} AS first_ts",
+        f"{STAMP} AS last_ts",
+        f"IF(resolution_date IS NULL, NULL, {STAMP}) AS first_resolved_ts",
+        f"IF(is_open, {STAMP}, NULL) AS last_open_ts",
+    )
+    stream_into_table(warehouse, MILESTONES, versions, append_batch)
+    was_reopened = "coalesce(last_open_ts > first_resolved_ts, false) AS was_reopened"
+    return _folded(warehouse.read(MILESTONES)).selectExpr("* EXCEPT (last_open_ts)", was_reopened)
+
+
+def compact_milestones(warehouse: Warehouse) -> None:
+    """Leave one stored row per case, if several batches have written."""
+    table = warehouse.table(MILESTONES)
+    if len(table.snapshot.writes) > 1:
+        table.overwrite(_folded(table.read()))
+
+
+def _folded(milestones: DataFrame) -> DataFrame:
+    return milestones.groupBy("case_id").agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.min("first_resolved_ts").alias("first_resolved_ts"),
+        F.max("last_open_ts").alias("last_open_ts"),
     )

@@ -5,33 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.functions.dates import earliness
 from docketry.operators.conform import clean_cases, with_charge_month, without_id
 from docketry.operators.dedup import latest_per_key
 from docketry.operators.upsert import MergeRule, Update, is_newer
 from docketry.plans.merging import merge
-from docketry.schemas import (
-    CASE_CONTENT,
-    CASE_FIELDS,
-    CHARGE_MONTH,
-    CURATED,
-    FLAG,
-    REJECTED,
-    STAMP,
-    Layout,
-)
+from docketry.schemas import CASE_CONTENT, CASE_FIELDS, CHARGE_MONTH, CURATED, REJECTED, STAMP
 from docketry.session import run_together
 from docketry.sources.table import Progress, Table
 from docketry.streaming.sinks import stream_into_table
 from docketry.warehouse import Warehouse
 
-# The curated table plus what it takes to settle ties alike however the batches fall: whether a
-# row's version, and whether the case itself, came from the stream. Batch jobs read neither.
-STREAMED_CURATED = Layout(
-    CURATED.name,
-    {**CURATED.types, "is_streamed_version": FLAG, "is_streamed_case": FLAG},
-    CURATED.partition_by,
-)
-
 
 def upsert_stream(warehouse: Warehouse, raw: DataFrame) -> None:
     """Merge streamed rows into the curated table, and set those without an id aside.
@@ -49,26 +33,21 @@ def upsert_stream(warehouse: Warehouse, raw: DataFrame) -> None:
     cases = clean_cases(raw, *CASE_FIELDS, "load_ts")
     run_together(
         warehouse.spark,
-        lambda: stream_into_table(warehouse, STREAMED_CURATED, cases, upsert_batch),
+        lambda: stream_into_table(warehouse, CURATED, cases, upsert_batch),
         lambda: stream_into_table(warehouse, REJECTED, without_id(raw), set_aside),
     )
     warehouse.publish(CURATED)
 
 
-def _earliness(load: str) -> str:
-    """SQL for a number that is the greater, the earlier the time ``load`` is."""
-    return f"timestampdiff(MICROSECOND, {load}, TIMESTAMP_NTZ '2000-01-01')"
-
-
 def _winners(cases: DataFrame) -> DataFrame:
     """Each case's best row in one batch, as it would be inserted."""
-    ranked = cases.withColumn("earliness", F.expr(_earliness("load_ts")))
+    ranked = cases.withColumn("earliness", F.expr(earliness("load_ts")))
     order = [STAMP, "earliness", *CASE_CONTENT, "load_ts"]
     winners = latest_per_key(ranked, ["case_id"], order, F.min("load_ts").alias("created_ts"))
     return with_charge_month(winners).selectExpr(
         "* EXCEPT (earliness, load_ts)",
         "load_ts AS modified_ts",
-        "true AS is_streamed_version",
+        "load_ts AS streamed_ts",
         "true AS is_streamed_case",
     )
 
@@ -76,11 +55,12 @@ def _winners(cases: DataFrame) -> DataFrame:
 def _stream_rule() -> MergeRule:
     def rank(side: str) -> str:
         content = ", ".join(f"{side}.{name}" for name in CASE_CONTENT)
-        return f"struct({side}.{STAMP}, {_earliness(f'{side}.modified_ts')}, {content})"
+        return f"struct({side}.{STAMP}, {earliness(f'{side}.modified_ts')}, {content})"
 
     is_fresher = is_newer(f"offered.{STAMP}", f"stored.{STAMP}")
-    wins = f"IF(stored.is_streamed_version, {rank('offered')} > {rank('stored')}, {is_fresher})"
-    replaced = (*CASE_CONTENT, STAMP, *CHARGE_MONTH, "modified_ts", "is_streamed_version")
+    is_streamed = "stored.streamed_ts = stored.modified_ts"
+    wins = f"IF({is_streamed}, {rank('offered')} > {rank('stored')}, {is_fresher})"
+    replaced = (*CASE_CONTENT, STAMP, *CHARGE_MONTH, "modified_ts", "streamed_ts")
     version = {name: f"offered.{name}" for name in replaced}
     # Even a row that loses can show that its case was first seen in an earlier load.
     seen_earlier = "stored.is_streamed_case AND offered.created_ts < stored.created_ts"

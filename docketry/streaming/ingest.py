@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from docketry.functions.dates import month_key, strict_stamp
 from docketry.operators.conform import clean_cases, without_id
 from docketry.operators.dedup import distinct_except
-from docketry.operators.lookup import split_by_keys
-from docketry.schemas import CASE_FIELDS, TEXT_FIELDS, Layout
+from docketry.operators.lookup import with_keys
+from docketry.schemas import CASE_FIELDS, INT, LONG, STAMP, TEXT_FIELDS, Layout
+from docketry.scratch import staged
 from docketry.session import run_together
 from docketry.sources.records import records_by_position
 from docketry.sources.table import Progress, Table
 from docketry.streaming.sinks import stream_into_files, stream_into_table
 from docketry.warehouse import Warehouse
 
-DISTINCT_RECORDS = Layout("distinct_records", TEXT_FIELDS)
+DISTINCT_RECORDS = Layout(
+    "distinct_records", {**TEXT_FIELDS, "record_hash": LONG, "stamp_month": INT}, ("stamp_month",)
+)
 
 
 def type_landed_files(warehouse: Warehouse) -> DataFrame:
     """Clean the files that landed since the last call and return all typed rows so far.
 
     Accepted rows are appended to ``typed_lines`` and those without an id to ``rejected_lines``.
+    A file that is landed again unchanged adds nothing.
     """
     records = records_by_position(warehouse.landing.line_stream())
     typed, _ = run_together(
@@ -36,15 +42,28 @@ def drop_repeats(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
     A repeat may come at any time, so every record has to be remembered. The output itself serves
     for that: a state store would hold a second copy of it, and would send all copies of a record
-    to one task. For a small batch the output is only scanned, not shuffled.
+    to one task. A repeat has its record's stamp, so a batch reads only the hashes stored under its
+    own months, and compares whole records only where a hash matches.
     """
 
     def append_unseen(table: Table, batch: DataFrame, progress: Progress) -> None:
+        records = batch.distinct().withColumns(
+            {"record_hash": F.xxhash64(*CASE_FIELDS), "stamp_month": month_key(strict_stamp(STAMP))}
+        )
         if table.is_empty:
-            table.append(batch.distinct(), progress)
-        else:
-            known, _ = split_by_keys(table.read(), batch)
-            table.append(distinct_except(batch, known), progress)
+            table.append(records, progress)
+            return
+        with (
+            staged(records) as offered,
+            staged(_same_hash(table, offered).select("record_hash", "stamp_month")) as matches,
+        ):
+            table.append(distinct_except(offered, _same_hash(table, matches)), progress)
 
     stream_into_table(warehouse, DISTINCT_RECORDS, raw.select(*CASE_FIELDS), append_unseen)
-    return warehouse.read(DISTINCT_RECORDS)
+    return warehouse.read(DISTINCT_RECORDS).select(*CASE_FIELDS)
+
+
+def _same_hash(table: Table, records: DataFrame) -> DataFrame:
+    """The stored records in the months of ``records`` that have the hash of one of them."""
+    months = {(month,): rows for month, rows in records.groupBy("stamp_month").count().collect()}
+    return with_keys(table.read(months), records.select("record_hash"), sum(months.values()))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from docketry.logs import log
 from docketry.operators.facts import Members
 from docketry.schemas import DIMENSIONS, Layout
 from docketry.scratch import new_scratch_folder
@@ -16,6 +19,8 @@ from docketry.sources.folder import Folder
 from docketry.sources.landing import LandingZone
 from docketry.sources.table import Table
 
+PREVIEW_ROWS = 20
+
 
 class Warehouse:
     """The tables under ``root``. With ``schema`` the jobs also publish them in Spark's catalog."""
@@ -39,7 +44,7 @@ class Warehouse:
         for layout in layouts:
             original = cls(spark, source).table(layout)
             if original.exists:
-                warehouse.table(layout).overwrite(original.read())
+                warehouse.table(layout).overwrite(original.read_to_rewrite())
             else:
                 warehouse.table(layout).adopt(parquet_path(source, layout))
         return warehouse
@@ -54,6 +59,26 @@ class Warehouse:
         """The rows of the four keyed dimensions."""
         return {dimension: self.read(dimension.layout) for dimension in DIMENSIONS}
 
+    def report(self, name: str, rows: DataFrame, level: int = logging.INFO) -> None:
+        """Store a review or finding in full as the table ``name``, in place of the last one.
+
+        Unless it is empty, the log tells where it is, how many rows it has, and its first ones.
+        """
+        table = self.table(_layout_of(name, rows.schema))
+        table.overwrite(rows.hint("rebalance"), {"columns": rows.schema.jsonValue()})
+        if log.isEnabledFor(level) and (count := table.read().count()):
+            first = table.read().orderBy(*rows.columns).take(PREVIEW_ROWS)
+            preview = "\n".join(" | ".join(map(str, row)) for row in [rows.columns, *first])
+            path = (table.data / table.snapshot.writes[0].name).path
+            log.log(level, "%s has %d rows in %s. It begins:\n%s", name, count, path, preview)
+
+    def read_report(self, name: str) -> DataFrame:
+        """All rows of the last :meth:`report` of that name."""
+        columns = self.table(Layout(name, {})).progress.get("columns")
+        if columns is None:
+            raise FileNotFoundError(f"{self.folder.path} has no report {name}")
+        return self.read(_layout_of(name, StructType.fromJson(columns)))
+
     def publish(self, *layouts: Layout) -> None:
         """Let ``spark.table("<schema>.<name>")`` and SQL see these tables as they are now."""
         if self.schema is None:
@@ -61,3 +86,7 @@ class Warehouse:
         create_schema(self.schema, self.folder / "catalog")
         views = [partial(publish_view, self.schema, self.table(layout)) for layout in layouts]
         run_together(self.spark, *views)
+
+
+def _layout_of(name: str, schema: StructType) -> Layout:
+    return Layout(name, {column.name: column.dataType for column in schema})

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partialmethod
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from docketry.session import build_session
+from docketry.sources.landing import LandingZone
 from docketry.warehouse import Warehouse
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
@@ -60,8 +62,7 @@ def as_if_huge(monkeypatch: pytest.MonkeyPatch, configure: Callable[[str, str],
     """Lowers the size limits, so that a few rows take the paths meant for very large data."""
     monkeypatch.setattr("docketry.operators.lookup.BROADCAST_BYTES", 0)
     monkeypatch.setattr("docketry.operators.skew.HOT_ROWS", 40)
-    monkeypatch.setattr("docketry.plans.merging.REWRITE_LIMIT_BYTES", 0)
-    monkeypatch.setattr("docketry.sources.landing.SMALL_BLOCK_LINES", 25)
+    monkeypatch.setattr(LandingZone, "land", partialmethod(LandingZone.land, block_lines=25))
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 

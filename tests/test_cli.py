@@ -7,7 +7,7 @@ import pytest
 from docketry.cli import main
 from docketry.plans.export import EXPORT
 from docketry.schemas import CURATED, RAW_CASES, REJECTED
-from tests.rows import HEADER, csv_line, curated_case, raw_case, rows_of, write_parquet
+from tests.rows import HEADER, LOADS, csv_line, curated_case, raw_case, rows_of, write_parquet
 
 
 @pytest.fixture
@@ -63,3 +63,23 @@ def test_an_adopted_table_takes_a_backlog_and_a_repair(warehouse, run, tmp_path)
     run("repair", "--raw", tmp_path)
     run("export")
     assert rows_of(warehouse.read(EXPORT), "ethnicity") == [("Ōvren",)]
+
+
+def test_the_checks_run_on_what_two_runs_have_landed(spark, warehouse, run, delivery, tmp_path):
+    def query(name, *columns):
+        run("query", name, "--output", tmp_path / name)
+        return rows_of(spark.read.parquet(str(tmp_path / name)).select(*columns).distinct())
+
+    run("run", *delivery, "--run-ts", LOADS[0])
+    convicted = csv_line("A", outcome="Convicted", source_modified_ts="01/04/2025 09:00")
+    (tmp_path / "source" / "Oskerby" / "Oskerby.csv").write_text(f"{HEADER}\n\n{convicted}\n")
+    (tmp_path / "source" / "Oskerby" / "late.csv").touch()
+    run("run", *delivery, "--run-ts", LOADS[1])
+
+    shapes = query("validate_source_files", "header_ok", "data_lines", "blank_lines")
+    assert shapes == [(True, 1, 1)]
+    assert query("raw_quality_profile", "load_ts") == [*zip(LOADS[:2])]
+    assert query("case_history", "outcome") == [("Convicted",), ("Open",)]
+    assert rows_of(warehouse.read_report("empty_files"), "file_name") == [("late.csv",)]
+    landed = rows_of(warehouse.read_report("landing_report"), "status", "file_count")
+    assert landed == [("landed", 2), ("unlisted", 0)]

@@ -1,6 +1,7 @@
 """The curated job, and the screening and repair that go with it."""
 
 import logging
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from docketry.operators.ambiguity import AmbiguousMergeError
 from docketry.plans.curation import CurationOptions, curate, curate_delivery
 from docketry.plans.quarantine import ACCEPTED, QUARANTINED, quarantine
+from docketry.plans.queries import scan_csv_by_header
 from docketry.plans.repairs import repair_ethnicities
 from docketry.schemas import CURATED, ODD_HEADERS, RAW_CASES, REJECTED, SOURCE_LINES, STAMP
 from tests.rows import (
@@ -21,6 +23,7 @@ from tests.rows import (
     frame,
     raw_case,
     rows_of,
+    write_parquet,
 )
 from tests.stopping import stopped_at
 
@@ -82,6 +85,28 @@ def test_a_stopped_run_changes_nothing_and_neither_does_a_repeated_one(spark, st
     assert rows_of(stored.read(CURATED)) == after
 
 
+def test_a_run_that_is_repeated_with_other_records_keeps_every_reject_once(spark, stored):
+    for outcomes in ("aab", "aacc"):
+        curate(stored, frame(spark, RAW_CASES, [raw_case(None, outcome=o) for o in outcomes]), RUN)
+    assert rows_of(stored.read(REJECTED), "outcome") == [*zip("aabcc")]
+
+
+def test_a_long_review_can_be_read_back_in_full(spark, warehouse, caplog):
+    raw = frame(spark, RAW_CASES, [raw_case(str(n), region_name=f"R{n}") for n in range(1200)])
+    with caplog.at_level(logging.INFO, "docketry"):
+        review = curate(warehouse, raw, RUN)
+    assert rows_of(warehouse.read_report("curated_review")) == rows_of(review)
+    assert "curated_review has 1200 rows" in caplog.text
+
+
+def test_every_refused_file_is_stored_where_the_log_says(spark, tmp_path, caplog):
+    lines = [line for n in range(1100) for line in file_lines("R", f"{n}.csv", ["Id,Place"])]
+    write_parquet(tmp_path / "source_lines.parquet", SOURCE_LINES, lines)
+    assert scan_csv_by_header(spark, str(tmp_path)).isEmpty()
+    path = re.search(r"refused_files has 1100 rows in (\S+)\. ", caplog.text)[1]
+    assert spark.read.parquet(path).count() == 1100
+
+
 def test_a_stopped_first_load_leaves_no_table(spark, warehouse):
     with stopped_at(CURATED.name):
         curate(warehouse, frame(spark, RAW_CASES, [raw_case("A")]), RUN)

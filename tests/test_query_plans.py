@@ -68,7 +68,7 @@ def test_scans_are_filtered_and_read_only_the_columns_needed(plan):
     assert "ReadSchema: struct<case_id:string>" in scans
 
 
-def test_files_are_landed_with_one_shuffle(spark, tmp_path):
+def test_files_are_landed_without_a_shuffle(spark, tmp_path):
     (tmp_path / "Oskerby").mkdir()
     (tmp_path / "Oskerby" / "cases.csv").write_text(HEADER)
-    assert shuffles(plan_of(in_blocks(read_source_lines(spark, str(tmp_path))))) == 1
+    assert shuffles(plan_of(in_blocks(read_source_lines(spark, str(tmp_path))))) == 0

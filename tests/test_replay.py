@@ -20,9 +20,11 @@ def test_a_replay_resumes_at_the_first_unfinished_load(spark, warehouse):
         replay_to_curated(warehouse, raw)
     assert list(warehouse.table(CURATED).progress) == [LOADS[0].isoformat()]
 
-    for _ in range(2):
-        replay_to_curated(warehouse, raw)
-        assert warehouse.table(CURATED).version == len(LOADS)
+    replay_to_curated(warehouse, raw)
+    finished = warehouse.table(CURATED).snapshot
+    assert finished.progress == {load.isoformat(): n for n, load in enumerate(LOADS, start=1)}
+    replay_to_curated(warehouse, raw)
+    assert warehouse.table(CURATED).snapshot == finished
     assert rows_of(warehouse.read(CURATED), "case_id", "outcome", "modified_ts") == [
         ("A", "0", LOADS[0]),
         ("B", "Open", LOADS[2]),

@@ -139,3 +139,12 @@ def test_a_new_export_replaces_all_years_of_the_old_one(spark, warehouse, odd_ta
     export_star(warehouse, star.where("charge_year = 2024"))
     assert list(warehouse.table(EXPORT).file_counts()) == [(2024,)]
     assert warehouse.read(EXPORT).count() == star.facts.where("charge_year = 2024").count()
+
+
+def test_a_catalog_table_can_be_the_source_and_a_rerun_writes_no_fact(spark, warehouse, tmp_path):
+    cases = frame(spark, CURATED, map(curated_case, "AB"))
+    cases.write.saveAsTable("foreign_cases", path=str(tmp_path / "foreign"))
+    for run_ts in (RUN, NEXT_RUN):
+        refresh_star(warehouse, run_ts, cases=spark.table("foreign_cases"))
+    assert rows_of(warehouse.read(FACTS), "case_id", "modified_ts") == [("A", RUN), ("B", RUN)]
+    assert len(warehouse.table(FACTS).data.names("write=*")) == 1

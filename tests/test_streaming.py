@@ -8,8 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from docketry.cli import main
+from docketry.plans.compaction import compact
+from docketry.plans.curation import curate
 from docketry.schemas import CURATED, OFFENCE, RAW_CASES, REJECTED, SOURCE_LINES
 from docketry.sources.dataset import read_members, read_table, stream_table
+from docketry.sources.table import Table
 from docketry.specifications import specifications
 from docketry.streaming import activity, curated, ingest, queries, star
 from docketry.warehouse import Warehouse
@@ -97,6 +101,64 @@ def test_ties_between_batches_go_to_the_earliest_load(warehouse, arrivals):
     assert rows_of(cases, "outcome", "created_ts", "modified_ts") == [("Acquitted", *LOADS[:2])]
 
 
+def test_ties_are_settled_alike_after_other_jobs_rewrote_the_rows(spark, warehouse, arrivals):
+    for number, load in enumerate(reversed(LOADS)):
+        arrivals.add([raw_case("A", load_ts=load, outcome=f"{load:%B}")])
+        curated.upsert_stream(warehouse, arrivals.stream())
+        neighbour = raw_case("B", source_modified_ts=f"01/02/2025 1{number}:00")
+        curate(warehouse, frame(spark, RAW_CASES, [neighbour]), load)
+        compact(warehouse.table(CURATED))
+    case = warehouse.read(CURATED).where("case_id = 'A'")
+    assert rows_of(case, "outcome", "created_ts") == [("March", LOADS[0])]
+
+
+def test_a_batch_leaves_earlier_milestone_files_alone_until_compaction(warehouse, arrivals):
+    files = []
+    for ids in ("AB", "A"):
+        arrivals.add(map(raw_case, ids))
+        milestones = activity.track_milestones(warehouse, arrivals.stream())
+        files.append(set(warehouse.read(activity.MILESTONES).inputFiles()))
+    assert files[0] < files[1]
+    main(["compact", warehouse.folder.path])
+    for rows in (milestones, warehouse.read(activity.MILESTONES)):
+        assert rows_of(rows, "case_id", "row_count") == [("A", 2), ("B", 1)]
+
+
+def test_repeats_are_sought_only_in_the_months_of_the_batch(warehouse, arrivals, monkeypatch):
+    in_march = raw_case("B", source_modified_ts="01/03/2025 09:00")
+    arrivals.add([raw_case("A"), in_march])
+    ingest.drop_repeats(warehouse, arrivals.stream())
+    sought, read = set(), Table.read
+
+    def noting(table, partitions=None):
+        sought.update(partitions or ())
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", noting)
+    arrivals.add([in_march, in_march | {"case_id": "C"}])
+    assert rows_of(ingest.drop_repeats(warehouse, arrivals.stream()), "case_id") == [*zip("ABC")]
+    assert sought == {(202503,)}
+    main(["compact", warehouse.folder.path])
+    assert warehouse.table(ingest.DISTINCT_RECORDS).file_counts() == {(202502,): 1, (202503,): 1}
+
+
+def test_a_warehouse_streams_each_of_its_raw_rows_once(spark, warehouse, tmp_path):
+    def streamed_ids():
+        raw = stream_table(spark, warehouse.folder.path, RAW_CASES)
+        return rows_of(activity.track_milestones(warehouse, raw), "case_id", "row_count")
+
+    with pytest.raises(FileNotFoundError, match=RAW_CASES.name):
+        streamed_ids()
+    table = warehouse.table(RAW_CASES)
+    table.adopt(write_parquet(tmp_path / "old.parquet", RAW_CASES, [raw_case("A")]))
+    assert streamed_ids() == [("A", 1)]
+    table.append(frame(spark, RAW_CASES, [raw_case("B")]))
+    table.overwrite(table.read())
+    with stopped_at(RAW_CASES.name):
+        table.append(frame(spark, RAW_CASES, [raw_case("Half written")]))
+    assert streamed_ids() == [("A", 1), ("B", 1)]
+
+
 def test_no_label_gets_a_second_key(spark, warehouse, arrivals):
     def grow(raw):
         star.grow_dimension(warehouse, raw, OFFENCE)
@@ -130,6 +192,13 @@ def test_each_landed_file_is_read_once_and_only_when_whole(spark, warehouse):
     assert spark.read.parquet((warehouse.folder / "rejected_lines").path).count() == 1
 
 
+def test_a_file_that_lands_again_unchanged_is_not_streamed_again(spark, warehouse):
+    old, new = (file_lines("R", f"{name}.csv", [HEADER, csv_line(name)]) for name in "AB")
+    for lines, ids in ((old, "A"), (old, "A"), (old + new, "AB")):
+        warehouse.landing.land(frame(spark, SOURCE_LINES, lines))
+        assert rows_of(ingest.type_landed_files(warehouse), "case_id") == [*zip(ids)]
+
+
 def test_a_stream_without_its_checkpoint_is_refused(warehouse, arrivals, monkeypatch):
     arrivals.add([raw_case("A")])
     activity.track_milestones(warehouse, arrivals.stream())

@@ -5,11 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from docketry.plans.compaction import compact
-from docketry.schemas import INT, LONG, Layout
+from docketry.plans.compaction import compact, partition_summary
+from docketry.schemas import CURATED, INT, LONG, Layout
 from docketry.scratch import checkpointed, shared_folder, staged, stored
 from docketry.warehouse import Warehouse
-from tests.rows import frame, plan_of, rows_of, write_parquet
+from tests.rows import LOADS, STORED_AT, curated_case, frame, plan_of, rows_of, write_parquet
 from tests.stopping import stopped_at
 
 ITEMS = Layout("items", {"id": LONG, "shelf": INT}, ("shelf",))
@@ -135,3 +135,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_compaction_changes_nothing_in_a_partition_summary_but_the_files(spark, warehouse):
+    table = warehouse.table(CURATED)
+    for case in (curated_case("B"), curated_case("A", modified_ts=LOADS[0])):
+        table.append(frame(spark, CURATED, [case]))
+    table.append(frame(spark, CURATED, [curated_case("C", charge_date=None)]))
+    undated, january = (None, None, 1, "C", "C", STORED_AT), (2024, 1, 2, "A", "B", LOADS[0])
+    assert rows_of(partition_summary(table)) == [(*undated, 1), (*january, 2)]
+    compact(table)
+    assert rows_of(partition_summary(table)) == [(*undated, 1), (*january, 1)]

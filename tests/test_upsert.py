@@ -1,5 +1,7 @@
 """The guarded upsert, as an operator and on stored tables."""
 
+import re
+
 import duckdb
 import pytest
 from hypothesis import given
@@ -7,9 +9,11 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException, UnsupportedOperationException
 
 from docketry.operators.upsert import MergeRule, Update, upsert, writing_rows
-from docketry.plans.merging import merge, merge_partitions
+from docketry.plans.merging import FLOWS, merge, merge_and_account
 from docketry.schemas import INT, TEXT, Layout
-from tests.rows import frame, nulls_first, rows_of
+from docketry.sources.table import Table
+from docketry.warehouse import Warehouse
+from tests.rows import frame, nulls_first, plan_of, rows_of, write_parquet
 from tests.stopping import stopped_at
 
 ITEMS = Layout("items", {"id": TEXT, "version": INT, "born": INT, "shelf": INT}, ("shelf",))
@@ -98,7 +102,7 @@ def items(spark, warehouse):
 def test_only_partitions_with_updates_are_rewritten(spark, items, monkeypatch, broadcast_keys):
     monkeypatch.setattr("docketry.operators.lookup.BROADCAST_KEYS", broadcast_keys)
     all_files, untouched = set(items.read().inputFiles()), set(items.read([(1,)]).inputFiles())
-    flows = merge_partitions(items, frame(spark, ITEMS, OFFERED), RULE)
+    flows = merge_and_account(items, frame(spark, ITEMS, OFFERED), RULE).select("shelf", *FLOWS)
     assert rows_of(items.read()) == MERGED
     assert all_files & set(items.read().inputFiles()) == untouched
     assert items.read([(2,)]).isEmpty()
@@ -109,13 +113,13 @@ def test_only_partitions_with_updates_are_rewritten(spark, items, monkeypatch, b
 def test_a_stopped_merge_loses_and_doubles_nothing(spark, warehouse, items, just_after):
     offered = frame(spark, ITEMS, OFFERED)
     with stopped_at(ITEMS.name, just_after=just_after):
-        merge_partitions(items, offered, RULE)
+        merge(items, offered, RULE)
     assert rows_of(warehouse.read(ITEMS)) == (MERGED if just_after else sorted(STORED))
-    merge_partitions(warehouse.table(ITEMS), offered, RULE)
+    merge(warehouse.table(ITEMS), offered, RULE)
     assert rows_of(warehouse.read(ITEMS)) == MERGED
 
 
-@pytest.mark.parametrize("merger", [merge, merge_partitions])
+@pytest.mark.parametrize("merger", [merge, merge_and_account])
 def test_a_key_that_is_offered_twice_fails_the_merge(spark, warehouse, items, merger):
     with pytest.raises(SparkRuntimeException, match="have the key {stays}"):
         merger(items, frame(spark, ITEMS, [*OFFERED, OFFERED[0]]), RULE)
@@ -129,3 +133,42 @@ def test_each_stored_copy_of_a_key_is_guarded_on_its_own(spark, warehouse, parti
     table.overwrite(frame(spark, ITEMS, [("a", 1, 1, 1), ("a", 2, 2, 2), ("a", 9, 3, 2)]))
     merge(table, frame(spark, ITEMS, [("a", 5, 0, 7)]), RULE)
     assert rows_of(table.read()) == [("a", 5, 1, 7), ("a", 5, 2, 7), ("a", 9, 3, 2)]
+
+
+@given(
+    st.lists(_ITEM, min_size=8),
+    st.lists(_ITEM, min_size=4, unique_by=lambda row: row[0]),
+    st.sampled_from([(), ("shelf",)]),
+)
+def test_merge_equals_upsert_with_null_and_repeated_keys(spark, stored, offered, partition_by):
+    stored = frame(spark, ITEMS, stored)
+    offered = frame(spark, ITEMS, [*offered, (None, 1, 1, 1), (None, 1, 1, 1), (None, 2, 2, None)])
+    table = Warehouse.trial(spark, "").table(Layout("items", ITEMS.types, partition_by))
+    table.overwrite(stored)
+    merge(table, offered, TWO_UPDATES)
+    assert rows_of(table.read()) == rows_of(upsert(stored, offered, TWO_UPDATES), *ITEMS.columns)
+
+
+def test_the_unchanged_rows_of_an_adopted_table_are_not_shuffled_by_key(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    plans, write = [], Table._write
+
+    def noting(table, rows):
+        plans.append(plan_of(rows))
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "_write", noting)
+    table = warehouse.table(ITEMS)
+    table.adopt(write_parquet(tmp_path / "old.parquet", ITEMS, STORED))
+    merge(table, frame(spark, ITEMS, OFFERED), RULE)
+    assert rows_of(table.read()) == MERGED
+    copied = re.search(r"Union(.*?)FileScan", plans[0], re.DOTALL)[1]
+    assert "LeftAnti" in copied and "Exchange" not in copied
+
+
+def test_a_merge_that_changes_nothing_only_records_its_progress(spark, items):
+    files = items.read().inputFiles()
+    merge(items, frame(spark, ITEMS, STORED), RULE, {"batch": 2})
+    assert (items.read().inputFiles(), items.unused_folders()) == (files, [])
+    assert items.progress == {"batch": 2}
