@@ -22,6 +22,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that tell what an element has or is about, rather than what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by the part that they play in the layout.
@@ -47,17 +49,21 @@ _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
 )
-_FURNITURE_WORDS = set(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disqus foot footer gdpr login masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+_ADVERT_WORDS = set("ad ads advert advertisement advertising adverts sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright discussion "
+    "foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo related replies reply share sharing side sidebar signup social "
+    "subscribe toolbar topbar widget".split()
 )
 _HEADER_WORDS = {"head", "header"}
+_ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 
 _LINK_SHARE = 0.5
+_LINK_SHARE_IN_ARTICLE = 0.8
+# A part of a page can be its article if it has this share of the text, or this many characters.
 _ARTICLE_SHARE = 1 / 3
+_ARTICLE_CHARS = 400
 
 
 @dataclass(eq=False, slots=True)
@@ -67,6 +73,7 @@ class _Element:
     is_furniture: bool = False
     is_header: bool = False
     is_article: bool = False
+    names_article: bool = False
     depth: int = 0
     block: _Element | None = None
     chars: int = 0
@@ -78,9 +85,8 @@ class _Block(NamedTuple):
     link_chars: int
     element: _Element
 
-    @property
-    def is_links(self) -> bool:
-        return self.link_chars > _LINK_SHARE * len(self.text)
+    def is_links(self, share: float) -> bool:
+        return self.link_chars > share * len(self.text)
 
 
 class _Page:
@@ -129,6 +135,8 @@ class _Page:
         parent, element = self._open, _described(tag, attributes)
         element.parent, element.depth = parent, parent.depth + 1
         element.block = element if tag in _BLOCKS else parent.block
+        if element.is_header and not any(map(self._open_tags.get, ("article", "main", "section"))):
+            element.is_furniture |= not (element.names_article or parent.names_article)
         if tag not in _BLOCKS and parent is not parent.block:
             element.is_furniture |= parent.is_furniture
         self.elements.append(element)
@@ -157,11 +165,12 @@ def _described(tag: str, source: str) -> _Element:
     if source and tag not in ("html", "body"):
         given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
         names = f"{given.get('class', '')} {'' if tag in _HEADINGS else given.get('id', '')}"
-        words = {word.lower() for word in _NAME_WORD.findall(names)} if tag in _BLOCKS else set()
+        words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
+        element.names_article = bool(words & _ARTICLE_WORDS)
         element.is_header |= bool(words & _HEADER_WORDS)
         element.is_article |= given.get("role") == "article"
         element.is_furniture |= bool(
-            words & _FURNITURE_WORDS
+            words & (_FURNITURE_WORDS if tag in _BLOCKS else _ADVERT_WORDS)
             or given.get("role") in _FURNITURE_ROLES
             or "hidden" in given
             or given.get("aria-hidden") == "true"
@@ -182,14 +191,22 @@ def text_lines(source: str) -> list[str]:
     return [
         block.text
         for block in blocks
-        if block.element in inside and (block.element.tag in _PROSE or not block.is_links)
+        if block.element in inside
+        and (block.element.tag in _PROSE or not block.is_links(_LINK_SHARE_IN_ARTICLE))
     ]
 
 
 def _without_furniture(page: _Page) -> list[_Block]:
-    """A wrapper around the headline and most other text is no furniture, whatever it is called."""
-    furniture = [each for each in page.elements if each.is_furniture]
+    """A wrapper around the headline and most other text is no furniture, whatever it is called.
+
+    Nor is a form around the whole page.
+    """
     _weigh(page, page.blocks)
+    furniture = [
+        each
+        for each in page.elements
+        if each.is_furniture and (each.tag != "form" or each.chars < page.root.chars)
+    ]
     blocks = _outside(page, page.blocks, {each for each in furniture if not each.has_headline})
     _weigh(page, blocks)
     return _outside(page, blocks, {each for each in furniture if 2 * each.chars < page.root.chars})
@@ -204,9 +221,13 @@ def _article(page: _Page, blocks: list[_Block]) -> _Element | None:
     """The element that is marked as the article, or else the part that the headline heads."""
     _weigh(page, blocks)
     filled = [each for each in page.elements if each.chars and each.tag not in ("", "html", "body")]
-    least = _ARTICLE_SHARE * page.root.chars
-    articles = [each for each in filled if each.is_article]
-    if marked := [each for each in articles if each.has_headline or each.chars >= least]:
+    least = min(_ARTICLE_SHARE * page.root.chars, _ARTICLE_CHARS)
+    marked = [
+        each
+        for each in filled
+        if each.is_article and (each.has_headline or each.chars >= _ARTICLE_SHARE * page.root.chars)
+    ]
+    if marked:
         return max(marked, key=lambda each: (each.has_headline, each.chars))
     headed = [
         each
@@ -240,13 +261,21 @@ def _subtrees(page: _Page, tops: set[_Element]) -> set[_Element]:
 
 
 def _spaced(blocks: list[_Block]) -> Iterator[str]:
-    """Blocks of links are blank, and so is a line for each container left or entered."""
+    """Blocks of links are blank. A headline is never parted from the block that follows it."""
     for before, block in zip([*blocks[:1], *blocks], blocks, strict=False):
-        one, other = (each.element.parent or each.element for each in (before, block))
-        while one is not other:
-            if one.depth < other.depth:
-                one, other = other, one
-            if one.tag in _CONTAINERS:
-                yield ""
-            one = one.parent
-        yield "" if block.is_links else block.text
+        if before.element.tag != "h1":
+            yield from [""] * _containers_between(before.element, block.element)
+        yield "" if block.is_links(_LINK_SHARE) else block.text
+
+
+def _containers_between(one: _Element, other: _Element) -> int:
+    """How many containers are left and entered; siblings of one kind serve as paragraphs."""
+    if one.parent is other.parent and one.tag == other.tag != "td":
+        return 0
+    crossed = 0
+    while one is not other:
+        if one.depth < other.depth:
+            one, other = other, one
+        crossed += one.tag in _CONTAINERS
+        one = one.parent
+    return crossed

@@ -32,7 +32,7 @@ LAYOUTS = [
     "{head}<header>{short}</header><nav>{links}</nav><article>{h1}{ps}</article><aside>{long}",
     "<main><article><header>{h1}</header>{first}<aside>{long}</aside>{rest}<footer>{short}</footer>"
     '<section id="comments"><article><p>{long}</article></section></article></main>',
-    '<div class="cookieBar">{long}</div><div class="wrap has-sidebar"><div class="post">{h1}{first}'
+    '<div class="cookieBar">{long}</div><div class="sidebar-layout"><div class="post">{h1}{first}'
     '<div class="ad-slot">{short}</div>{rest}</div><div class="sidebar">{short}</div></div>',
     "<div>{links}</div><div>{short}</div><div>{h1}<div>{first}</div><div>{rest}</div>{links}</div>"
     "<div><div>{short}</div><div>{long}</div></div>",
@@ -41,6 +41,12 @@ LAYOUTS = [
     "<div><h1>Site</h1></div><div>{h1}{divs}<form><p>{short}</form></div><div>{short}</div>",
     "<article><p>{short}</article><article>{h1}{ps}</article><article><p>{long}</article>",
     "<div>{links}</div><div>{short}</div><div>{ps}</div><div>{short}</div><div>{links}</div>",
+    "<body>{links}{h1}<div>{ps}</div><div>{short}</div></body>",
+    "<body>{links}{h1}{ps}<div>{short}</div></body>",
+    '<div><header><h1>Site</h1></header><div class="tag-social">{ps}</div><div>{short}</div></div>',
+    '<div class="post"><div class="header">{h1}</div>{ps}<span class="ad">{short}</span></div>',
+    "<table><tr><td>{short}<td>{brs}<td>{short}</table>",
+    "<form><div>{links}</div><div>{ps}</div></form>",
     "<body>{short}{links}{divs}{links}{short}</body>",
     "<div>{first}</div>{links}<div>{rest}</div>{links}<div>{short}</div>",
 ]
