@@ -21,6 +21,7 @@ PRE_TOKENS_PER_LEAF = 16
 _FULLEST_LEAF = 4 * PRE_TOKENS_PER_LEAF
 # The split pattern never looks back, and at most this many code points beyond a pre-token.
 _LOOK_AHEAD = 2
+_COUNTED_COLUMNS = "n_tokens long, token_tree binary"
 
 
 class TokenTree:
@@ -130,7 +131,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text
         tree = TokenTree(shared.value, text)
         return tree.n_tokens, tree.saved()
 
-    return with_computed(docs, count, [text_of(text_column)], "n_tokens long, token_tree binary")
+    return with_computed(docs, count, [text_of(text_column)], _COUNTED_COLUMNS)
 
 
 def apply_edits(
@@ -140,9 +141,10 @@ def apply_edits(
 
     The edits are an array of ``start``, ``n_deleted`` and ``inserted``. Each one applies to the
     text that those before it left, counting code points from 0, and is clamped to that text. Null
-    edits do nothing; a null number is 0 and a null text empty. ``encoded_chars`` is added and tells
-    how much was encoded again. A row whose tree is null, or is for a text of another length, is
-    counted anew. Rows are independent of each other, and other columns pass through.
+    edits do nothing; a null number is 0 and a null text empty. ``n_tokens_before`` is added, and
+    ``encoded_chars``, which tells how much the edits had to encode. A row whose tree is null, or is
+    for a text of another length, is counted first. Rows are independent of each other, and other
+    columns pass through.
     """
     if tokenizer.splitter.pattern != SPLIT_PATTERN:
         raise ValueError("How far an edit reaches is known only for the default split pattern")
@@ -150,13 +152,14 @@ def apply_edits(
 
     def update(text: str, saved: bytes | None, edits: Sequence[Mapping] | None) -> tuple:
         tree = TokenTree(shared.value, text, saved)
+        n_tokens_before, tree.encoded_chars = tree.n_tokens, 0
         for edit in edits or ():
             tree.edit(edit["start"] or 0, edit["n_deleted"] or 0, edit["inserted"] or "")
-        return tree.text, tree.n_tokens, tree.saved(), tree.encoded_chars
+        return tree.text, tree.n_tokens, tree.saved(), n_tokens_before, tree.encoded_chars
 
     return with_computed(
         counted,
         update,
         [text_of(text_column), F.col("token_tree"), F.array_compact(named(edits_column))],
-        f"`{text_column}` string, n_tokens long, token_tree binary, encoded_chars long",
+        f"`{text_column}` string, {_COUNTED_COLUMNS}, n_tokens_before long, encoded_chars long",
     )
