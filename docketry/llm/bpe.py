@@ -12,21 +12,18 @@ import base64
 import math
 import os
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docketry.llm.columns import named, text_of
-from docketry.llm.workers import ship_package, with_computed
+from docketry.llm.workers import with_computed
 
 # The pre-tokens of the rank files: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -89,17 +86,16 @@ class Tokenizer:
         sizes = map(len, map(self._encodings.__getitem__, pre_tokens))
         return np.fromiter(sizes, np.int64, len(pre_tokens)) // _ID_BYTES
 
-    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        """The bytes of each list of ids; null if the list is null or holds an unknown id."""
-        known = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, len(self._tokens)))
-        tokens = self._tokens.take(pc.if_else(known, ids.values, None))
-        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), b"")
-        return pc.if_else(ids.is_valid(), joined, None)
+    def decode(self, ids: Iterable[int | None]) -> bytes | None:
+        """The bytes of the tokens, or None if an id is unknown."""
+        try:
+            return b"".join(map(self._tokens.__getitem__, ids))
+        except KeyError:
+            return None
 
     @cached_property
-    def _tokens(self) -> pa.BinaryArray:
-        by_id = {rank: token for token, rank in self.ranks.items()}
-        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+    def _tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -188,7 +184,24 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_i
 
     It is empty for no ids, and null if the ids are null or hold a null or an unknown id.
     """
-    ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
-    decode = F.arrow_udf(lambda ids: shared.value.decode(ids), "binary")
-    return rows.withColumn("decoded", decode(named(ids_column)))
+    return with_computed(
+        rows,
+        lambda ids: (None if ids is None else shared.value.decode(ids),),
+        [named(ids_column)],
+        "decoded binary",
+    )
+
+
+def encode_and_decode(
+    docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text"
+) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, in one Python worker instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def round_trip(text: str) -> tuple:
+        ids = shared.value.encode(text)
+        return ids, shared.value.decode(ids.tolist())
+
+    outputs = "token_ids array<int>, decoded binary"
+    return with_computed(docs, round_trip, [text_of(text_column)], outputs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.llm.bpe import Tokenizer, decode_ids, encode_texts
+from docketry.llm.bpe import Tokenizer, encode_and_decode
 from docketry.llm.columns import whole_row
 from docketry.llm.language import identify_languages, train_language_model
 from docketry.llm.main_text import extract_main_text
@@ -147,9 +147,8 @@ QUALIFY rank <= 10
 
 def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of what they decode to."""
-    tokenizer = Tokenizer.from_file()
-    encoded = encode_texts(read_corpus_table(spark, folder, "documents"), tokenizer)
-    return decode_ids(encoded, tokenizer).selectExpr(
+    docs = read_corpus_table(spark, folder, "documents")
+    return encode_and_decode(docs, Tokenizer.from_file()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",

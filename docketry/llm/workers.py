@@ -51,11 +51,11 @@ def with_computed(
     schema = StructType.fromDDL(outputs)
     kind = to_arrow_type(schema)
 
-    def compute(*columns):
-        results = starmap(function, unpacked(columns))
-        return pa.chunked_array(list(_packed(results, kind)), kind).combine_chunks()
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from _packed(starmap(function, unpacked(batch.flatten())), kind)
 
-    computed = F.arrow_udf(compute, schema)(*inputs)
+    computed = F.arrow_udf(compute, schema)(F.struct(*inputs))
     # A filter on a plain column would be pushed below it and call the function a second time.
     return rows.select(*columns_except(rows, schema.names), F.inline(F.array(computed)))
 
