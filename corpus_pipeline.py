@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.llm.bpe import Tokenizer, decode_ids, encode_texts
+from docketry.llm.bpe import Tokenizer, encode_and_decode
 from docketry.llm.columns import text_of
 from docketry.llm.language import keep_identified, train_language_model
 from docketry.llm.near_duplicates import drop_near_duplicates
@@ -34,8 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids, and whether decoding them gives its text back."""
-    tokenizer = Tokenizer.from_file()
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+    return encode_and_decode(docs, Tokenizer.from_file()).select(
         "doc_id",
         "lang",
         "source",
