@@ -128,7 +128,7 @@ def _repair(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _withdraw(warehouse: Warehouse, args: Namespace) -> None:
-    """Take replayed deliveries with broken charge dates back out of the curated table."""
+    """Take merged deliveries with broken charge dates back out of the curated table."""
     raw = read_table(warehouse.spark, args.raw, RAW_CASES)
     broken = deliveries_with_broken_dates(raw, args.share)
     warehouse.report("withdrawn_cases", withdraw_deliveries(warehouse, raw, broken))

@@ -28,6 +28,7 @@ from docketry.reports.reviews import curated_counts
 from docketry.schemas import CASE_FIELDS, CURATED, ODD_HEADERS, REJECTED, STAMP
 from docketry.session import run_together
 from docketry.sources.records import odd_headers, records_by_position
+from docketry.sources.table import Progress
 from docketry.warehouse import Warehouse
 
 # A newer version replaces a case, except for the ethnicity that it was first delivered with.
@@ -64,12 +65,16 @@ DEFAULT_CURATION = CurationOptions()
 def curate_delivery(
     warehouse: Warehouse, run_ts: datetime, options: CurationOptions = DEFAULT_CURATION
 ) -> DataFrame:
-    """Run :func:`curate` on the newest landed files, and report those with an odd header."""
-    lines = warehouse.landing.lines()
+    """Run :func:`curate` on the newest landed files, and report those with an odd header.
+
+    The table notes the load of ``run_ts`` as a replay would, so that it can be withdrawn later.
+    """
+    lines, table, load = warehouse.landing.lines(), warehouse.table(CURATED), run_ts.isoformat()
+    done = {load: table.progress.get(load, table.version + 1)}
     _, review = run_together(
         warehouse.spark,
         lambda: report_odd_headers(warehouse, lines),
-        lambda: curate(warehouse, records_by_position(lines), run_ts, options),
+        lambda: curate(warehouse, records_by_position(lines), run_ts, options, done),
     )
     return review
 
@@ -79,6 +84,7 @@ def curate(
     records: DataFrame,
     run_ts: datetime,
     options: CurationOptions = DEFAULT_CURATION,
+    progress: Progress | None = None,
 ) -> DataFrame:
     """Clean ``records``, create the curated table or merge into it, and return its review."""
     table = warehouse.table(CURATED)
@@ -86,7 +92,7 @@ def curate(
     cases = conform_and_count(fields, losses) if options.count_unreadable else conform(fields)
     if not options.keep_null_ids:
         cases = with_id(cases)
-    progress = {}
+    progress = dict(progress or {})
     if options.dedup:
         cases = latest_cases(cases)
     elif table.exists:

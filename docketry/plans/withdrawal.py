@@ -40,11 +40,11 @@ def withdraw_deliveries(
     """Record ``deliveries`` as withdrawn, correct the curated table, and return what changed.
 
     A changed case's ``action`` is ``restored``, with its corrected row, or ``removed``. ``start``
-    is the curated table as it was before the loads of ``raw``; after a replay it is known.
+    is the curated table as it was before the loads of ``raw``; after runs or replays it is known.
     The raw rows stay. The table changes in one step, and withdrawing again changes nothing.
     """
     table, record = warehouse.table(CURATED), warehouse.table(WITHDRAWN)
-    start = _before_replay(warehouse, raw) if start is None else start
+    start = _before_loads(warehouse, raw) if start is None else start
     record.append(distinct_except(deliveries.select(*WITHDRAWN.columns), record.read()))
     withdrawn, remaining = (
         lookup(raw, record.read(), DELIVERY, how) for how in ("left_semi", "left_anti")
@@ -60,11 +60,11 @@ def withdraw_deliveries(
     return changes
 
 
-def _before_replay(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def _before_loads(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     table = warehouse.table(CURATED)
     versions = [table.progress.get(load.isoformat()) for load in loads_in(raw)]
     if None in versions:
-        raise ValueError("Not all loads were replayed, so name the table that they started from")
+        raise ValueError("Not all loads are on record, so name the table that they started from")
     return warehouse.table(CURATED, min(versions, default=table.version + 1) - 1).read()
 
 

@@ -22,10 +22,11 @@ class CatalogTable:
     """Offers what the curated and star jobs use of :class:`~docketry.sources.table.Table`.
 
     The table may have further columns, which rewrites keep, and its columns in any order. It has no
-    place for a job's progress, so replays and streams cannot run on it.
+    place for a job's progress, so it is not meant for replays and streams.
     """
 
     is_adopted = False
+    version = 0
 
     def __init__(self, spark: SparkSession, name: str, layout: Layout):
         self.spark, self.name, self.layout = spark, name, layout
@@ -43,8 +44,7 @@ class CatalogTable:
         return {}
 
     def record(self, progress: Progress | None) -> None:
-        if progress:
-            raise ValueError(f"The catalog table {self.name} cannot record a job's progress")
+        """Nothing is recorded."""
 
     def file_counts(self) -> Counter[Partition]:
         files = self.read().select(*self.layout.partition_by, F.input_file_name()).distinct()
@@ -82,7 +82,6 @@ class CatalogTable:
         self, partitions: Collection[Partition], rows: DataFrame, progress: Progress | None = None
     ) -> None:
         """Swap the rows of ``partitions`` for ``rows``, which may be computed from the table."""
-        self.record(progress)
         self.create_if_absent()
         rows = rows.to(self.spark.table(self.name).schema)
         columns = self.spark.catalog.listColumns(self.name)

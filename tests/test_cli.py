@@ -83,3 +83,14 @@ def test_the_checks_run_on_what_two_runs_have_landed(spark, warehouse, run, deli
     assert rows_of(warehouse.read_report("empty_files"), "file_name") == [("late.csv",)]
     landed = rows_of(warehouse.read_report("landing_report"), "status", "file_count")
     assert landed == [("landed", 2), ("unlisted", 0)]
+
+
+def test_a_broken_delivery_is_withdrawn_from_what_a_run_has_merged(warehouse, run, delivery):
+    run("run", *delivery, "--run-ts", LOADS[0])
+    sound = rows_of(warehouse.read(CURATED))
+    broken = csv_line("A", charge_date="2024-01-10", source_modified_ts="01/04/2025 09:00")
+    (delivery[1] / "Oskerby" / "Oskerby.csv").write_text(f"{HEADER}\n{broken}\n")
+    run("run", *delivery, "--run-ts", LOADS[1])
+    run("withdraw", "--raw", warehouse.folder.path)
+    assert rows_of(warehouse.read_report("withdrawn_cases"), "action") == [("restored",)]
+    assert rows_of(warehouse.read(CURATED)) == sound
