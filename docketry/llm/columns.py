@@ -16,8 +16,8 @@ def named(name: str) -> Column:
 
 
 def text_of(name: str) -> Column:
-    """A text column in which null reads as empty."""
-    return F.coalesce(named(name).cast("string"), F.lit(""))
+    """A text column in which null reads as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
 
 
 def whole_row(rows: DataFrame) -> Column:
