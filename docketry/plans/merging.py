@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.lookup import lookup, split_by_keys, with_keys
+from docketry.operators.lookup import estimated_bytes, lookup, split_by_keys, with_keys
 from docketry.operators.skew import find_hot_keys
 from docketry.operators.upsert import MergeRule, upsert, writing_rows
 from docketry.scratch import checkpointed, staged
@@ -24,6 +24,9 @@ from docketry.sources.table import Partition, Progress, Table
 # The entry in a table's progress that names a key column whose values may be stored many times.
 REPEATED_KEY = "repeated_key"
 
+# Files that average less are packed while they are rewritten, or compaction would write them again.
+SMALL_FILE_BYTES = 2 * 1024 * 1024
+
 FLOWS = ("inserted", "updated_in_place", "moved_in", "moved_out")
 
 
@@ -108,14 +111,17 @@ class _Rewrite:
 
     def __init__(self, table: Table, partitions: Collection[Partition]):
         self.table = table
-        self.lays_out = table.is_adopted and bool(table.layout.partition_by)
-        self.partitions = table.file_counts() if self.lays_out else partitions
+        files = table.file_counts()
+        lays_out = table.is_adopted and bool(table.layout.partition_by)
+        self.partitions = files if lays_out else partitions
         self.rows = table.read_to_rewrite(self.partitions)
+        file_count = sum(files[partition] for partition in self.partitions)
+        self.repacks = lays_out or estimated_bytes(self.rows) < SMALL_FILE_BYTES * file_count
 
     def finish(
         self, copied: DataFrame, changed: DataFrame, progress: Progress | None = None
     ) -> None:
-        if self.lays_out:
+        if self.repacks:
             rows = self.table.balanced(copied.unionByName(changed))
         else:
             rows = copied.unionByName(self.table.balanced(changed))

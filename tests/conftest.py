@@ -62,6 +62,7 @@ def as_if_huge(monkeypatch: pytest.MonkeyPatch, configure: Callable[[str, str],
     """Lowers the size limits, so that a few rows take the paths meant for very large data."""
     monkeypatch.setattr("docketry.operators.lookup.BROADCAST_BYTES", 0)
     monkeypatch.setattr("docketry.operators.skew.HOT_ROWS", 40)
+    monkeypatch.setattr("docketry.plans.merging.SMALL_FILE_BYTES", 0)
     monkeypatch.setattr(LandingZone, "land", partialmethod(LandingZone.land, block_lines=25))
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
