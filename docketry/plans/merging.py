@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from docketry.operators.lookup import estimated_bytes, lookup, split_by_keys, with_keys
@@ -50,6 +51,12 @@ class PendingMerge:
     writing: DataFrame
     offered_columns: Sequence[str]
 
+    @cached_property
+    def _counts(self) -> list[Row]:
+        """The writing rows, counted by ``is_insert`` and by the partition that they update."""
+        old_partition = [f"old_{name}" for name in self.table.layout.partition_by]
+        return self.writing.groupBy("is_insert", *old_partition).count().collect()
+
     def offered_rows(self) -> DataFrame:
         """The offered rows that write."""
         inserts, updates = (
@@ -61,16 +68,15 @@ class PendingMerge:
 
     def among(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key writes, for a caller that offered only a few columns."""
-        return with_keys(rows, self.writing.select(*self.rule.keys))
+        key_count = sum(count for *_, count in self._counts)
+        return with_keys(rows, self.writing.select(*self.rule.keys), key_count)
 
     def write(self, changes: DataFrame, progress: Progress | None = None) -> None:
         """Upsert ``changes``, the whole rows that write. Without any, no file is written."""
-        old_partition = [f"old_{name}" for name in self.table.layout.partition_by]
-        counts = self.writing.groupBy("is_insert", *old_partition).count().collect()
-        if not counts:
+        if not self._counts:
             self.table.record(progress)
             return
-        updates = {tuple(place): rows for is_insert, *place, rows in counts if not is_insert}
+        updates = {tuple(place): rows for is_insert, *place, rows in self._counts if not is_insert}
         updated_keys = self.writing.where("NOT is_insert").select(*self.rule.keys)
         rewrite = _Rewrite(self.table, updates)
         affected, unaffected = split_by_keys(rewrite.rows, updated_keys, sum(updates.values()))

@@ -108,11 +108,15 @@ def merge_facts(
 
 def finish_star(warehouse: Warehouse) -> None:
     """Compact and publish all six tables, and report their review."""
-    compact_tables(warehouse, *STAR)
-    members, facts = warehouse.read(DEMOGRAPHIC.layout), warehouse.read(FACTS)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.publish(*STAR),
-        lambda: warehouse.report("member_review", first_members(members, DEMOGRAPHIC)),
-        lambda: warehouse.report("fact_review", fact_counts(facts)),
-    )
+
+    def finish_dimensions() -> None:
+        compact_tables(warehouse, *(layout for layout in STAR if layout != FACTS))
+        members = warehouse.read(DEMOGRAPHIC.layout)
+        warehouse.report("member_review", first_members(members, DEMOGRAPHIC))
+
+    def finish_facts() -> None:
+        compact_tables(warehouse, FACTS)
+        warehouse.report("fact_review", fact_counts(warehouse.read(FACTS)))
+
+    run_together(warehouse.spark, finish_dimensions, finish_facts)
+    warehouse.publish(*STAR)
