@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 HOT_ROWS = 20_000
 MOST_HOT_KEYS = 1000
@@ -17,9 +18,19 @@ _TASK_GROUPS = 64
 def salt(rows: DataFrame, salts: int) -> Column:
     """A number below ``salts`` that spreads the rows of one key, even if they are all copies.
 
-    It does not depend on a row's place in its partition, so a retried task deals alike.
+    It does not depend on a row's place in its partition, so a retried task deals alike. Columns
+    that Spark cannot hash take no part.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    hashed = [field.name for field in rows.schema if _is_hashable(field.dataType)]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashed), F.lit(salts))
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
 
 
 def task_group() -> Column:

@@ -41,6 +41,12 @@ def test_every_salted_row_meets_exactly_one_replica(spark):
     assert rows_of(hot.salted(rows).join(replicas, ["key", "salt"]), "id") == rows_of(rows, "id")
 
 
+@pytest.mark.parametrize("extra", ["map(1, id)", "array(struct(map(1, id)))", "parse_json('{}')"])
+def test_rows_are_salted_beside_columns_that_cannot_be_hashed(spark, extra):
+    salted = HotKeys("key", ("hot",)).salted(skewed(spark, 4000).withColumn("extra", F.expr(extra)))
+    assert largest_task_share(salted.repartition(8, "key", "salt")) < 0.25
+
+
 def test_a_small_table_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     table = frame(spark, "key string, label string", [("hot", "x")])
