@@ -19,14 +19,12 @@ from pathlib import Path
 
 import ahocorasick
 import numpy as np
-import regex
 from pyspark.sql import DataFrame
 
 from docketry.llm.columns import named, text_of
+from docketry.llm.pre_tokens import SPLIT_PATTERN, splitter_for
 from docketry.llm.workers import with_computed
 
-# The pre-tokens of the rank files: contractions, letters, numbers, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # A vocabulary is broadcast, so its ids must lie below this.
 MOST_TOKENS = 2**21
@@ -60,15 +58,15 @@ class Tokenizer:
         ids = set(ranks.values())
         if len(ids) < len(ranks) or min(ids) < 0 or max(ids) >= MOST_TOKENS:
             raise ValueError(f"Ranks must be distinct and lie from 0 up to {MOST_TOKENS}")
-        self.ranks = dict(ranks)
-        self.splitter = regex.compile(pattern)
+        self.ranks, self.pattern = dict(ranks), pattern
+        self.splitter = splitter_for(pattern)
         self._ids = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._encodings = _Memo(self._encode_pre_token)
         self._compatible = _Memo(self._stay_apart)
         self._merges = _Memo(self._merge_steps)
 
     def __reduce__(self):
-        return Tokenizer, (self.ranks, self.splitter.pattern)
+        return Tokenizer, (self.ranks, self.pattern)
 
     @classmethod
     def from_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Tokenizer:

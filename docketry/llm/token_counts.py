@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.bpe import SPLIT_PATTERN, Tokenizer
+from docketry.llm.bpe import Tokenizer
 from docketry.llm.columns import named, text_of
+from docketry.llm.pre_tokens import SPLIT_PATTERN
 from docketry.llm.workers import with_computed
 
 PRE_TOKENS_PER_LEAF = 16
@@ -146,7 +147,7 @@ def apply_edits(
     for a text of another length, is counted first. Rows are independent of each other, and other
     columns pass through.
     """
-    if tokenizer.splitter.pattern != SPLIT_PATTERN:
+    if tokenizer.pattern != SPLIT_PATTERN:
         raise ValueError("How far an edit reaches is known only for the default split pattern")
     shared = counted.sparkSession.sparkContext.broadcast(tokenizer)
 

@@ -3,7 +3,8 @@
 import pytest
 import tiktoken
 
-from docketry.llm.bpe import SPLIT_PATTERN, Tokenizer
+from docketry.llm.bpe import Tokenizer
+from docketry.llm.pre_tokens import SPLIT_PATTERN
 
 
 @pytest.fixture(scope="session")
