@@ -1,27 +1,27 @@
 """Mixing a corpus to target shares of its tokens, on several margins at once.
 
 Iterative proportional fitting gives each label of each margin, such as each source, language and
-topic, a factor. A document's sampling rate is the product of its labels' factors. The documents
-are read once, into one row per combination of labels, and every fitting step is an aggregation of
-these cells. Only the factors, at most a thousand per margin beside the named ones, leave Spark.
+topic, a factor. A document's sampling rate follows the product of its labels' factors. The
+documents are read once, into one row per combination of labels, and every fitting step is an
+aggregation of these cells. The factors are tables too, so a margin may have any number of labels,
+as when every web host is a source.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import mul
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from docketry.llm.columns import draw, named, text_of
+from docketry.llm.columns import draw, named, text_of, whole_row
 from docketry.logs import log
+from docketry.operators.lookup import lookup
 from docketry.scratch import stored
+from docketry.session import run_together
 
-# Labels with a smaller share of the tokens are fitted together, unless a target names them.
-RARE_SHARE = 0.001
 _LEAST_TOPIC_WORD_BYTES = 6
 
 
@@ -42,38 +42,40 @@ class Margin:
         if min([self.rest, *(self.shares or {}).values()]) < 0:
             raise ValueError("Shares cannot be negative")
 
-
-@dataclass(frozen=True)
-class _Levels:
-    """A margin being fitted. Level n is ``labels[n - 1]``, and level 0 is all other labels."""
-
-    column: str
-    labels: list[str]
-    targets: list[float]
-    factors: list[float]
-
     @property
     def level(self) -> Column:
-        return F.array_position(F.lit(self.labels).cast("array<string>"), text_of(self.column))
+        """What gets a factor: the label, or with ``shares`` its place among them, from 1."""
+        if self.shares is None:
+            return text_of(self.column)
+        return F.array_position(F.lit([*self.shares]).cast("array<string>"), text_of(self.column))
+
+    def weight(self, level: Column, tokens: Column) -> Column:
+        if self.shares is None:
+            return tokens**self.exponent
+        return F.lit([float(share) for share in (self.rest, *self.shares.values())])[level]
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted factors. ``error`` is the widest miss of a target, as a share of the whole mix."""
+    """Fitted ``factors``: for margin n, a table of ``level_n``, ``target_n`` and ``factor_n``.
 
-    margins: tuple[_Levels, ...]
+    ``error`` is the share of the mix that lies under the wrong labels, on the worst margin.
+    """
+
+    margins: tuple[Margin, ...]
+    factors: tuple[DataFrame, ...]
+    token_share: float
     max_epochs: float
     error: float = 0.0
 
-    @property
-    def rate(self) -> Column:
-        """How often a document is expected in the mix; up to 1 this is its probability."""
-        factors = (F.lit(margin.factors)[margin.level] for margin in self.margins)
-        return F.least(reduce(mul, factors), F.lit(float(self.max_epochs)))
-
-    def copies(self, key: Sequence[str], seed: int) -> Column:
-        """The rate, rounded up or down at random so that it is right on average."""
-        return F.floor(self.rate + draw(seed, *map(named, key))).cast("int")
+    def rated(self, rows: DataFrame) -> DataFrame:
+        """Join the factors to rows of levels, and add the ``rate`` at which each is in the mix."""
+        rate = F.lit(float(self.token_share))
+        for n, (margin, factors) in enumerate(zip(self.margins, self.factors, strict=True)):
+            rows = lookup(rows, factors, [f"level_{n}"])
+            unfitted = F.signum(margin.weight(F.col(f"level_{n}"), F.lit(1)))
+            rate *= F.coalesce(f"factor_{n}", unfitted)
+        return rows.withColumn("rate", F.least(rate, F.lit(float(self.max_epochs))))
 
 
 def fit_mixture(
@@ -96,96 +98,102 @@ def fit_mixture(
     """
     if not margins or token_share <= 0 or max_epochs <= 0:
         raise ValueError("A mix needs a margin, a positive token share and positive epochs")
-    labels = [text_of(margin.column).alias(f"label_{n}") for n, margin in enumerate(margins)]
     tokens = F.sum(F.greatest(named(tokens_column).cast("long"), F.lit(0))).alias("tokens")
-    cells = stored(docs.groupBy(*labels).agg(tokens))
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    budget = token_share * total
-    levels = [
-        _levels(cells, replace(margin, column=f"label_{n}"), total, budget, max_epochs)
-        for n, margin in enumerate(margins)
-    ]
-    levels[0] = replace(levels[0], factors=[float(token_share)] * len(levels[0].factors))
-    errors = [0.0]
-    for _ in range(max_sweeps if total else 0):
-        misses = []
-        for n, margin in enumerate(levels):
-            levels[n], miss = _raked(cells, Mixture(tuple(levels), max_epochs), margin)
-            misses.append(miss / budget)
-        errors.append(max(misses))
-        if errors[-1] <= tolerance or abs(errors[-1] - errors[-2]) <= tolerance * errors[-1]:
+    cells = stored(docs.groupBy(*_levels(margins)).agg(tokens))
+    budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    tasks = [partial(_targets, cells, *margin, budget, max_epochs) for margin in enumerate(margins)]
+    factors = run_together(docs.sparkSession, *tasks)
+    mixture = Mixture(tuple(margins), tuple(factors), token_share, max_epochs)
+    for _ in range(max_sweeps if budget else 0):
+        before, error = mixture.error, 0.0
+        for n in range(len(margins)):
+            mixture, misplaced = _raked(cells, mixture, n)
+            error = max(error, misplaced / budget)
+        mixture = replace(mixture, error=error)
+        if error <= tolerance or abs(error - before) <= tolerance * error:
+            break
+    if mixture.error > tolerance:
+        log.warning("The mix misses its targets by %.2g of its tokens", mixture.error)
+    return mixture
+
+
+def _levels(margins: Sequence[Margin]) -> list[Column]:
+    return [margin.level.alias(f"level_{n}") for n, margin in enumerate(margins)]
+
+
+def _targets(
+    cells: DataFrame, n: int, margin: Margin, budget: float, max_epochs: float
+) -> DataFrame:
+    """The tokens wanted of each level of margin ``n``, with a factor of 1 to start from.
+
+    The budget is split by weight. What some levels have no room for is split among the others,
+    until none of these overflows.
+    """
+    level, tokens = F.col(f"level_{n}"), F.col("tokens")
+    supply = cells.groupBy(level).agg(F.sum(tokens).alias("tokens"))
+    weight = F.when(tokens > 0, margin.weight(level, tokens)).otherwise(0.0)
+    room = tokens * float(max_epochs)
+    full_at, per_weight = F.try_divide(room, weight), 0.0
+    while True:
+        is_open = full_at > per_weight
+        used, open_weight, next_full_at = supply.agg(
+            F.sum(F.when(~is_open, room)),
+            F.sum(F.when(is_open, weight)),
+            F.min(F.when(is_open, full_at)),
+        ).first()
+        if open_weight:
+            per_weight = max(per_weight, (budget - (used or 0)) / open_weight)
+        if not open_weight or per_weight <= next_full_at:
             break
-    if errors[-1] > tolerance:
-        log.warning("The mix misses a target by %.2g of its tokens", errors[-1])
-    fitted = (replace(each, column=margins[n].column) for n, each in enumerate(levels))
-    return Mixture(tuple(fitted), max_epochs, errors[-1])
-
-
-def _levels(
-    cells: DataFrame, margin: Margin, total: int, budget: float, max_epochs: float
-) -> _Levels:
-    """The labels of a margin that get a factor of their own, and the tokens wanted of each."""
-    by_label = cells.groupBy(margin.column).agg(F.sum("tokens").alias("tokens"))
-    if margin.shares is None:
-        own = F.col("tokens") > RARE_SHARE * total
-    else:
-        own = F.col(margin.column).isin(*margin.shares)
-    found = dict(sorted(by_label.where(own).collect()))
-    supply = [total - sum(found.values()), *found.values()]
-    if margin.shares is None:
-        weights = [tokens**margin.exponent if tokens else 0.0 for tokens in supply]
-    else:
-        weights = [margin.rest, *(margin.shares[label] for label in found)]
-    targets = _split(budget, weights, [tokens * max_epochs for tokens in supply])
-    return _Levels(margin.column, list(found), targets, [1.0] * len(targets))
-
-
-def _split(budget: float, weights: list[float], limits: list[float]) -> list[float]:
-    """Split a budget by weights, passing on to the others what a level's limit has no room for."""
-    targets = [0.0] * len(weights)
-    waiting = [level for level, weight in enumerate(weights) if weight]
-    waiting.sort(key=lambda level: limits[level] / weights[level], reverse=True)
-    while waiting:
-        per_weight = budget / sum(weights[level] for level in waiting)
-        level = waiting.pop()
-        targets[level] = float(min(limits[level], per_weight * weights[level]))
-        budget -= targets[level]
-    return targets
-
-
-def _raked(cells: DataFrame, mixture: Mixture, margin: _Levels) -> tuple[_Levels, float]:
-    """Scale one margin's factors to its targets; also gives the widest miss before, in tokens."""
-    rated = cells.select(margin.level.alias("level"), "tokens", mixture.rate.alias("rate"))
+    target = F.least(room, weight * per_weight).alias(f"target_{n}")
+    return stored(supply.select(level, target, F.lit(1.0).alias(f"factor_{n}")))
+
+
+def _raked(cells: DataFrame, mixture: Mixture, n: int) -> tuple[Mixture, float]:
+    """Scale the factors of margin ``n`` to its targets; also gives the tokens misplaced before."""
+    level, target, factor = mixture.factors[n].columns
     mixed = F.col("tokens") * F.col("rate")
     total = F.sum(mixed)
     # Cells that are used up cannot grow, so the others have to close a gap alone.
     growing = F.sum(F.when(F.col("rate") < mixture.max_epochs, mixed))
-    gap = F.lit(margin.targets)[F.col("level")] - total
+    gap = F.col(target) - total
     scale = 1 + F.coalesce(F.try_divide(gap, F.when(gap > 0, growing).otherwise(total)), F.lit(0))
-    steps = rated.groupBy("level").agg(scale.alias("scale"), F.abs(gap).alias("miss")).collect()
-    scales = {step.level: step.scale for step in steps}
-    factors = [factor * scales.get(level, 1.0) for level, factor in enumerate(margin.factors)]
-    return replace(margin, factors=factors), max(step.miss for step in steps)
+    levels = mixture.rated(cells).groupBy(level, target, factor)
+    steps = levels.agg(scale.alias("scale"), gap.alias("gap"))
+    missed = Observation()
+    steps = steps.observe(missed, F.expr("sum(abs(gap)) / 2 AS tokens"))
+    scaled = stored(steps.selectExpr(level, target, f"{factor} * scale AS {factor}"))
+    factors = (*mixture.factors[:n], scaled, *mixture.factors[n + 1 :])
+    return replace(mixture, factors=factors), missed.get["tokens"]
 
 
 def with_copies(
     docs: DataFrame, mixture: Mixture, key: Sequence[str] = ("doc_id", "text"), seed: int = 0
 ) -> DataFrame:
-    """Add or replace each document's ``rate`` and the ``copies`` of it in the mix. No shuffle.
+    """Add or replace each document's ``rate`` and the ``copies`` of it in the mix.
 
-    The draw depends only on ``key`` and ``seed``, so it is the same in every run and partitioning,
-    and repeated rows share their fate. The key may hold nulls.
+    A rate of up to 1 is a probability. The draw depends only on ``key`` and ``seed``, so it is the
+    same in every run and partitioning, and repeated rows share their fate. The key may hold nulls.
+    A label that the fit did not see has the factor 1, or 0 if its margin gives it no share. The
+    documents are shuffled only for a margin whose factors are too many to broadcast.
     """
-    return docs.withColumns({"rate": mixture.rate, "copies": mixture.copies(key, seed)})
+    row = F.col("row").withField("rate", F.col("rate")).withField("copies", F.col("copies"))
+    return _drawn(docs, mixture, key, seed).select(row.alias("row")).select("row.*")
 
 
 def sample_mixture(
     docs: DataFrame, mixture: Mixture, key: Sequence[str] = ("doc_id", "text"), seed: int = 0
 ) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as :func:`with_copies` says."""
-    unused_name = "_" * (1 + max(map(len, docs.columns)))
-    copies = F.explode(F.array_repeat(F.lit(True), mixture.copies(key, seed)))
-    return docs.withColumn(unused_name, copies).drop(unused_name)
+    copy = F.explode(F.array_repeat(F.lit(True), "copies"))
+    return _drawn(docs, mixture, key, seed).select("row", copy).select("row.*")
+
+
+def _drawn(docs: DataFrame, mixture: Mixture, key: Sequence[str], seed: int) -> DataFrame:
+    """Each whole ``row``, its ``rate``, and as ``copies`` that rate rounded up or down by lot."""
+    lot = draw(seed, *map(named, key)).alias("lot")
+    rows = docs.select(whole_row(docs).alias("row"), lot, *_levels(mixture.margins))
+    return mixture.rated(rows).withColumn("copies", F.expr("int(floor(rate + lot))"))
 
 
 def word_count(text: Column) -> Column:

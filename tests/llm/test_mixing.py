@@ -57,7 +57,7 @@ def test_rates_equal_textbook_raking_and_the_sample_follows_them(corpus):
     assert shares(rows, "lang", "copies") == pytest.approx({"en": 0.5, "de": 0.5}, abs=0.03)
 
     plan = plan_of(sample_mixture(corpus, mixture))
-    assert "Exchange" not in plan and "Python" not in plan
+    assert "Exchange" not in plan.replace("BroadcastExchange", "") and "Python" not in plan
     sample = sample_mixture(corpus.repartition(5), mixture).collect()
     assert sorted(row.doc_id for row in sample) == [row.doc_id for row in rows if row.copies]
 
@@ -79,11 +79,37 @@ def test_contradicting_margins_end_and_tell_their_miss(spark):
     assert [row.rate for row in with_copies(docs, mixture).collect()] == pytest.approx([0.2, 0.2])
 
 
-def test_countless_rare_labels_share_one_factor(spark):
-    docs = spark.range(6000).selectExpr("IF(id < 2000, 'hot', string(id)) source", "1 n_tokens")
-    mixture = fit_mixture(docs, [Margin("source", exponent=0)], 0.5)
-    assert mixture.margins[0].labels == ["hot"]
-    assert mixture.margins[0].factors == pytest.approx([0.375, 0.75])
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_each_of_countless_rare_labels_meets_its_own_target(spark, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    rows = [(n, "hot", "en" if n % 3 else "de", 50) for n in range(2000)]
+    rows += [(n, f"host-{n}", "en", 1 + n % 90) for n in range(2000, 4000)]
+    rows += [(-n, f"host-{n}", "de", 1 + n % 30) for n in range(2000, 4000)]
+    docs = table(spark, COLUMNS, rows).withColumn("notes", F.expr("map('id', doc_id)"))
+    mixture = fit_mixture(docs, [LANGUAGES, Margin("source", exponent=0.5)], 0.05)
+    decided = with_copies(docs, mixture).withColumn("one", F.lit(1)).collect()
+    weights = {label: share**0.5 for label, share in shares(decided, "source", "one").items()}
+    total = sum(weights.values())
+    assert len(decided) == len(rows)
+    assert shares(decided, "source", "rate") == pytest.approx(
+        {label: weight / total for label, weight in weights.items()}, rel=1e-6
+    )
+    assert shares(decided, "lang", "rate") == pytest.approx({"en": 0.5, "de": 0.5}, abs=1e-4)
+
+
+def test_what_full_labels_have_no_room_for_is_passed_on_again_and_again(spark):
+    docs = table(spark, COLUMNS, [(n, str(n), None, n) for n in (10, 110, 140, 740)])
+    decided = with_copies(docs, fit_mixture(docs, [Margin("source", exponent=0)], 0.42)).collect()
+    assert [row.rate * row.n_tokens for row in decided] == pytest.approx([10, 110, 140, 160])
+
+
+def test_labels_that_the_fit_did_not_see(spark):
+    seen = table(spark, COLUMNS, [(1, "web", "en", 9)])
+    mixture = fit_mixture(seen, [SOURCES, Margin("lang")], 0.3)
+    later = table(spark, COLUMNS, [(2, "web", "de"), (3, "books", "en"), (4, "unwanted", "en")])
+    rates = [row.rate for row in with_copies(later, mixture).collect()]
+    assert rates == pytest.approx([0.3, 0.3, 0])
 
 
 def test_odd_rows_and_clashing_columns(spark):
