@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from docketry.llm.columns import draw, named, text_of, whole_row
 from docketry.logs import log
-from docketry.operators.lookup import lookup
+from docketry.operators.lookup import estimated_bytes, lookup
 from docketry.scratch import stored
 from docketry.session import run_together
 
+_CELL_BYTES_PER_TASK = 8 * 1024 * 1024
 _LEAST_TOPIC_WORD_BYTES = 6
 
 
@@ -98,8 +99,7 @@ def fit_mixture(
     """
     if not margins or token_share <= 0 or max_epochs <= 0:
         raise ValueError("A mix needs a margin, a positive token share and positive epochs")
-    tokens = F.sum(F.greatest(named(tokens_column).cast("long"), F.lit(0))).alias("tokens")
-    cells = stored(docs.groupBy(*_levels(margins)).agg(tokens))
+    cells = _cells(docs, margins, tokens_column)
     budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
     tasks = [partial(_targets, cells, *margin, budget, max_epochs) for margin in enumerate(margins)]
     factors = run_together(docs.sparkSession, *tasks)
@@ -121,6 +121,14 @@ def _levels(margins: Sequence[Margin]) -> list[Column]:
     return [margin.level.alias(f"level_{n}") for n, margin in enumerate(margins)]
 
 
+def _cells(docs: DataFrame, margins: Sequence[Margin], tokens_column: str) -> DataFrame:
+    """The ``tokens`` of each combination of levels, in no more tasks than their size calls for."""
+    tokens = F.sum(F.greatest(named(tokens_column).cast("long"), F.lit(0))).alias("tokens")
+    cells = stored(docs.groupBy(*_levels(margins)).agg(tokens))
+    tasks = estimated_bytes(cells) // _CELL_BYTES_PER_TASK + 1
+    return stored(cells.coalesce(tasks)).coalesce(tasks)
+
+
 def _targets(
     cells: DataFrame, n: int, margin: Margin, budget: float, max_epochs: float
 ) -> DataFrame:
