@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakMethod
 
 import ahocorasick
 import numpy as np
@@ -35,13 +36,16 @@ _LONGEST_REMEMBERED = 48
 
 
 class _Memo(dict):
-    """The results of ``compute`` for short keys; it starts afresh when it is full."""
+    """The results of the method ``compute`` for short keys; it starts afresh when it is full.
+
+    It does not keep the method's owner alive, so a worker frees both as soon as a job is over.
+    """
 
     def __init__(self, compute: Callable):
-        self._compute = compute
+        self._compute = WeakMethod(compute)
 
     def __missing__(self, key):
-        value = self._compute(key)
+        value = self._compute()(key)
         if len(key) <= _LONGEST_REMEMBERED:
             if len(self) >= _REMEMBERED:
                 self.clear()
