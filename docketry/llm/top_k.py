@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.llm.workers import ship_package
+from docketry.llm.workers import prepare_workers
 from docketry.scratch import stored
 
 BLOCK_ROWS = 8
@@ -129,7 +129,7 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     queries, vectors = stored(_usable(queries, "query_id")), stored(_usable(vectors, "vec_id"))
     rows, cores = vectors.count(), spark.sparkContext.defaultParallelism
     shards = max(rows // shard_rows + 1, min(rows // _LEAST_SHARD_ROWS, cores))

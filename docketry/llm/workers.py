@@ -23,9 +23,20 @@ _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "docketry-workers.zip"
 _SHIPPING = threading.Lock()
 _ROWS_AT_ONCE = 128
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1024 * 1024
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and keep Arrow batches small unless the session has set their size itself.
+
+    A batch is held several times outside the JVM's heap, and by default has thousands of texts.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make docketry importable on the executors, also on those that join later."""
     context = spark.sparkContext
     with _SHIPPING:
@@ -47,7 +58,7 @@ def with_computed(
 
     Only the inputs are sent to Python. Columns that are named like an output are replaced.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(outputs)
     kind = to_arrow_type(schema)
 
@@ -66,7 +77,7 @@ def map_batches(
     outputs: str,
 ) -> DataFrame:
     """Turn each partition's Arrow batches into batches with the columns ``outputs``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, outputs)
 
 
