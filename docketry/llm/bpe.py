@@ -31,7 +31,8 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MOST_TOKENS = 2**21
 
 _ID_BYTES = 4
-_REMEMBERED = 400_000
+# About 25 MB for each memo of a worker; a few more entries would double its hash table.
+_REMEMBERED = 170_000
 _LONGEST_REMEMBERED = 48
 
 
