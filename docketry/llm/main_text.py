@@ -18,17 +18,15 @@ from docketry.llm.workers import with_computed
 
 WINDOW_LINES = 3
 SURGE_CHARS = 200
-# An article that something splits in two goes on in a stretch at least this heavy beside the first.
-_SEQUEL_SHARE = 0.5
 
 
 def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
-    """The lines of the heaviest stretch from a surge to a dive, and of those nearly as heavy."""
+    """The lines from the first surge to the last dive, with the short sections in between."""
     lines = text_lines(html)
-    stretches = [lines[start:stop] for start, stop in _stretches([*map(len, lines)], window, surge)]
-    texts = ["\n".join(filter(None, stretch)) for stretch in stretches]
-    least = _SEQUEL_SHARE * max(map(len, texts), default=0)
-    return "\n".join(text for text in texts if len(text) >= least)
+    stretches = list(_stretches([*map(len, lines)], window, surge))
+    if not stretches:
+        return ""
+    return "\n".join(filter(None, lines[stretches[0][0] : stretches[-1][1]]))
 
 
 def _stretches(lengths: Sequence[int], window: int, surge: int) -> Iterator[tuple[int, int]]:

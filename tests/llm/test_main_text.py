@@ -58,6 +58,18 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(layout.format(**PARTS)).split("\n") == wanted
 
 
+@pytest.mark.parametrize("sizes", [(400, 100), (100, 400), (60, 900, 5, 35, 2, 300, 40)])
+@pytest.mark.parametrize(
+    "section",
+    ["<section><div><p>{}</div></section>", "<div><div><p>{}</div></div>", "<p>{}</p>{links}"],
+)
+def test_sections_are_kept_however_uneven(section, sizes):
+    texts = [prose(random.Random(size), size) for size in sizes]
+    sections = "".join(section.format(text, **PARTS) for text in texts)
+    page = f"<body><h1>Headline</h1>{sections}<div>{PARTS['short']}</div></body>"
+    assert main_text(page).split("\n") == ["Headline", *texts]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
