@@ -10,8 +10,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -61,9 +61,17 @@ _ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 
 _LINK_SHARE = 0.5
 _LINK_SHARE_IN_ARTICLE = 0.8
-# A part of a page can be its article if it has this share of the text, or this many characters.
+# A part of a page can be its article if it has this share of the text.
 _ARTICLE_SHARE = 1 / 3
-_ARTICLE_CHARS = 400
+# The line that says who wrote a comment, and when, is no longer than this.
+_BYLINE_CHARS = 100
+
+
+class Lines(NamedTuple):
+    """A page's lines, and the number of the one that opens its article, if the markup tells."""
+
+    texts: list[str]
+    opening: int | None
 
 
 @dataclass(eq=False, slots=True)
@@ -88,6 +96,10 @@ class _Block(NamedTuple):
     def is_links(self, share: float) -> bool:
         return self.link_chars > share * len(self.text)
 
+    def is_loose(self) -> bool:
+        """Whether the text lies in a container, not in a paragraph, heading, item or cell."""
+        return self.element.tag in _CONTAINERS and self.element.tag != "td"
+
 
 class _Page:
     """A page's elements and blocks of text in order, read leniently and without recursion."""
@@ -179,21 +191,19 @@ def _described(tag: str, source: str) -> _Element:
     return element
 
 
-def text_lines(source: str) -> list[str]:
+def text_lines(source: str) -> Lines:
     """The page's blocks of text, decoded and with single spaces, and blank lines between parts."""
     page = _Page(source)
     blocks = _without_furniture(page)
     article = _article(page, blocks)
     if article is None:
-        headers = {each for each in page.elements if each.is_header}
-        return list(_spaced(_outside(page, blocks, headers)))
+        core = _subtrees(page, _headed_part(page))
+        sections = {each for each in page.elements if each.tag in ("main", "section")}
+        blocks = _outside(page, blocks, _unmarked_comments(blocks, core))
+        return _spaced(blocks, core, core | _subtrees(page, sections))
     inside = _subtrees(page, {article})
-    return [
-        block.text
-        for block in blocks
-        if block.element in inside
-        and (block.element.tag in _PROSE or not block.is_links(_LINK_SHARE_IN_ARTICLE))
-    ]
+    texts = (_line(block, inside) for block in blocks if block.element in inside)
+    return Lines([*filter(None, texts)], None)
 
 
 def _without_furniture(page: _Page) -> list[_Block]:
@@ -218,26 +228,50 @@ def _outside(page: _Page, blocks: list[_Block], tops: set[_Element]) -> list[_Bl
 
 
 def _article(page: _Page, blocks: list[_Block]) -> _Element | None:
-    """The element that is marked as the article, or else the part that the headline heads."""
+    """The element that is marked as the article."""
     _weigh(page, blocks)
-    filled = [each for each in page.elements if each.chars and each.tag not in ("", "html", "body")]
-    least = min(_ARTICLE_SHARE * page.root.chars, _ARTICLE_CHARS)
     marked = [
         each
-        for each in filled
-        if each.is_article and (each.has_headline or each.chars >= _ARTICLE_SHARE * page.root.chars)
+        for each in page.elements
+        if each.is_article
+        and each.chars
+        and (each.has_headline or each.chars >= _ARTICLE_SHARE * page.root.chars)
     ]
-    if marked:
-        return max(marked, key=lambda each: (each.has_headline, each.chars))
+    return max(marked, key=lambda each: (each.has_headline, each.chars), default=None)
+
+
+def _headed_part(page: _Page) -> set[_Element]:
+    """The container, if any, whose text belongs to the headline. The article may reach further."""
+    headline_chars = max((each.chars for each in page.elements if each.tag == "h1"), default=0)
     headed = [
         each
-        for each in filled
+        for each in page.elements
         if (each.has_headline or each.tag == "main")
         and each.tag in _CONTAINERS
-        and not each.is_header
-        and each.chars >= least
+        and each.tag != "body"
+        and each.chars > headline_chars
     ]
-    return max(headed, key=lambda each: each.depth, default=None)
+    if not headed:
+        return set()
+    least = min(_ARTICLE_SHARE * page.root.chars, max(each.chars for each in headed))
+    return {max((each for each in headed if each.chars >= least), key=lambda each: each.depth)}
+
+
+def _unmarked_comments(blocks: list[_Block], core: set[_Element]) -> set[_Element]:
+    """Boxes of just a loose byline and a loose text, behind a ``core`` that ends in links."""
+    end = max((n for n, block in enumerate(blocks) if block.element in core), default=None)
+    if end is None or not blocks[end].is_links(_LINK_SHARE):
+        return set()
+    return {
+        box
+        for byline, said in pairwise(blocks[end + 1 :])
+        if byline.is_loose()
+        and said.is_loose()
+        and len(byline.text) <= _BYLINE_CHARS
+        and (box := byline.element.parent) is said.element.parent
+        and byline.element is not said.element
+        and box.chars <= len(byline.text) + len(said.text)
+    }
 
 
 def _weigh(page: _Page, blocks: list[_Block]) -> None:
@@ -260,12 +294,42 @@ def _subtrees(page: _Page, tops: set[_Element]) -> set[_Element]:
     return found
 
 
-def _spaced(blocks: list[_Block]) -> Iterator[str]:
-    """Blocks of links are blank. A headline is never parted from the block that follows it."""
-    for before, block in zip([*blocks[:1], *blocks], blocks, strict=False):
-        if before.element.tag != "h1":
-            yield from [""] * _containers_between(before.element, block.element)
-        yield "" if block.is_links(_LINK_SHARE) else block.text
+def _spaced(blocks: list[_Block], core: set[_Element], body: set[_Element]) -> Lines:
+    """A line per block, and blank ones between parts. A heading stays with the block after it.
+
+    The containers within the ``core`` of the article only lay it out, and leave no blank lines.
+    Nothing does from its opening to the last paragraph of ``body``, the core and its sections.
+    """
+    texts = [_line(block, body) for block in blocks]
+    filled = [(n, block) for n, block in enumerate(blocks) if texts[n]]
+    first = next((n for n, block in filled if _opens(block.element, core)), len(blocks))
+    last = max((n for n, each in filled if each.element in body and not each.is_loose()), default=0)
+    lines, opening = [], None
+    for n, text in enumerate(texts):
+        before, element = blocks[max(n - 1, 0)].element, blocks[n].element
+        is_amid = first < n <= last
+        is_headed = before.tag in _HEADINGS and element.tag != "h1"
+        if not (is_amid or is_headed or (before in core and element in core)):
+            lines += [""] * _containers_between(before, element)
+        if n == first:
+            opening = len(lines)
+        if text or not is_amid:
+            lines.append(text)
+    return Lines(lines, opening)
+
+
+def _line(block: _Block, body: set[_Element]) -> str:
+    """A block of links is blank, unless it is prose in the ``body`` of the article."""
+    if block.element not in body:
+        return "" if block.is_links(_LINK_SHARE) else block.text
+    is_menu = block.element.tag not in _PROSE and block.is_links(_LINK_SHARE_IN_ARTICLE)
+    return "" if is_menu else block.text
+
+
+def _opens(element: _Element, core: set[_Element]) -> bool:
+    if core:
+        return element in core
+    return element.tag == "h1" and element.parent.chars > element.chars
 
 
 def _containers_between(one: _Element, other: _Element) -> int:

@@ -21,12 +21,19 @@ SURGE_CHARS = 200
 
 
 def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
-    """The lines from the first surge to the last dive, with the short sections in between."""
-    lines = text_lines(html)
-    stretches = list(_stretches([*map(len, lines)], window, surge))
+    """The lines from the first surge to the last dive, with the short sections in between.
+
+    The article's opening counts as a surge, as a headline and its lead may be too short for one.
+    """
+    lines, opening = text_lines(html)
+    lengths = [*map(len, lines)]
+    stretches = list(_stretches(lengths, window, surge))
+    if opening is not None:
+        stretches.append(_up_to_blanks(lengths, opening, opening))
     if not stretches:
         return ""
-    return "\n".join(filter(None, lines[stretches[0][0] : stretches[-1][1]]))
+    starts, stops = zip(*stretches, strict=True)
+    return "\n".join(filter(None, lines[min(starts) : max(stops)]))
 
 
 def _stretches(lengths: Sequence[int], window: int, surge: int) -> Iterator[tuple[int, int]]:
@@ -40,11 +47,15 @@ def _stretches(lengths: Sequence[int], window: int, surge: int) -> Iterator[tupl
     for _, between_dives in groupby(range(len(curve)), key=lambda n: curve[n] > 0):
         if high := [n for n in between_dives if curve[n] >= threshold]:
             start, last = (_longest_line(lengths, n, window) for n in (high[0], high[-1]))
-            while start > 0 and lengths[start - 1]:
-                start -= 1
-            while last + 1 < len(lengths) and lengths[last + 1]:
-                last += 1
-            yield start, last + 1
+            yield _up_to_blanks(lengths, start, last)
+
+
+def _up_to_blanks(lengths: Sequence[int], start: int, last: int) -> tuple[int, int]:
+    while start > 0 and lengths[start - 1]:
+        start -= 1
+    while last + 1 < len(lengths) and lengths[last + 1]:
+        last += 1
+    return start, last + 1
 
 
 def _longest_line(lengths: Sequence[int], first: int, window: int) -> int:

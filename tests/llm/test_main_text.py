@@ -70,6 +70,24 @@ def test_sections_are_kept_however_uneven(section, sizes):
     assert main_text(page).split("\n") == ["Headline", *texts]
 
 
+@pytest.mark.parametrize("lead_words", [5, 60, 500])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section>{h1}<p>{0}</section><section><h2>{1}</h2><p>{2}<p>{3}</section></main>",
+        "<section>{h1}<p>{0}</section>{links}<section><h2>{1}</h2><div><p>{2}</div></section>"
+        "<section><div><p>{3}</div></section>",
+        "<div>{h1}<p>{0}</div><div><h2>{1}</h2><p>{2}<p>{3}</div>",
+        "<div>{h1}<p>{0}</p>{links}</div><div><div>{1}</div><div>{2}<br>{3}</div></div>",
+        "{h1}<p>{0}</p>{links}<div><h2>{1}</h2><div><p>{2}<p>{3}</div></div>",
+    ],
+)
+def test_the_article_goes_on_beyond_the_section_of_its_headline(layout, lead_words):
+    texts = [prose(random.Random(size), size) for size in (lead_words, 2, 650, 4)]
+    page = ("<body>{links}" + layout + "<div>{short}</div></body>").format(*texts, **PARTS)
+    assert main_text(page).split("\n") == ["Headline", *texts]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
