@@ -2,7 +2,7 @@
 
 Pages often come as one long line, so lines follow the blocks and not the source. Going from one
 container to another leaves blank lines, as the tags of an indented page would. What the markup
-itself declares to be furniture, or to lie outside the article, is stripped with it.
+itself declares to be furniture, or to be another article, is stripped with it.
 """
 
 from __future__ import annotations
@@ -201,9 +201,8 @@ def text_lines(source: str) -> Lines:
         sections = {each for each in page.elements if each.tag in ("main", "section")}
         blocks = _outside(page, blocks, _unmarked_comments(blocks, core))
         return _spaced(blocks, core, core | _subtrees(page, sections))
-    inside = _subtrees(page, {article})
-    texts = (_line(block, inside) for block in blocks if block.element in inside)
-    return Lines([*filter(None, texts)], None)
+    core = _subtrees(page, {article})
+    return _spaced(_outside(page, blocks, _other_articles(page, article) - core), core, core)
 
 
 def _without_furniture(page: _Page) -> list[_Block]:
@@ -240,6 +239,15 @@ def _article(page: _Page, blocks: list[_Block]) -> _Element | None:
     return max(marked, key=lambda each: (each.has_headline, each.chars), default=None)
 
 
+def _other_articles(page: _Page, article: _Element) -> set[_Element]:
+    """The elements marked as articles, except ``article`` and those around it."""
+    others = {each for each in page.elements if each.is_article}
+    while article is not None:
+        others.discard(article)
+        article = article.parent
+    return others
+
+
 def _headed_part(page: _Page) -> set[_Element]:
     """The container, if any, whose text belongs to the headline. The article may reach further."""
     headline_chars = max((each.chars for each in page.elements if each.tag == "h1"), default=0)
@@ -297,19 +305,21 @@ def _subtrees(page: _Page, tops: set[_Element]) -> set[_Element]:
 def _spaced(blocks: list[_Block], core: set[_Element], body: set[_Element]) -> Lines:
     """A line per block, and blank ones between parts. A heading stays with the block after it.
 
-    The containers within the ``core`` of the article only lay it out, and leave no blank lines.
-    Nothing does from its opening to the last paragraph of ``body``, the core and its sections.
+    The ``core`` of the article is one part, whatever wrappers and links lie in it. That part
+    reaches to the last paragraph of ``body``, which is the core and the sections around it.
     """
     texts = [_line(block, body) for block in blocks]
     filled = [(n, block) for n, block in enumerate(blocks) if texts[n]]
-    first = next((n for n, block in filled if _opens(block.element, core)), len(blocks))
-    last = max((n for n, each in filled if each.element in body and not each.is_loose()), default=0)
+    openers = core | _outer_headlines(blocks, core)
+    first = next((n for n, block in filled if block.element in openers), len(blocks))
+    own = (n for n, block in filled if block.element in (core if block.is_loose() else body))
+    last = max(own, default=0)
     lines, opening = [], None
     for n, text in enumerate(texts):
         before, element = blocks[max(n - 1, 0)].element, blocks[n].element
         is_amid = first < n <= last
         is_headed = before.tag in _HEADINGS and element.tag != "h1"
-        if not (is_amid or is_headed or (before in core and element in core)):
+        if not (is_amid or is_headed):
             lines += [""] * _containers_between(before, element)
         if n == first:
             opening = len(lines)
@@ -326,10 +336,12 @@ def _line(block: _Block, body: set[_Element]) -> str:
     return "" if is_menu else block.text
 
 
-def _opens(element: _Element, core: set[_Element]) -> bool:
-    if core:
-        return element in core
-    return element.tag == "h1" and element.parent.chars > element.chars
+def _outer_headlines(blocks: list[_Block], core: set[_Element]) -> set[_Element]:
+    """The headlines that have text beside them, unless the ``core`` has one of its own."""
+    headlines = {block.element for block in blocks if block.element.tag == "h1"}
+    if headlines & core:
+        return set()
+    return {each for each in headlines if each.parent.chars > each.chars}
 
 
 def _containers_between(one: _Element, other: _Element) -> int:

@@ -78,6 +78,7 @@ def test_sections_are_kept_however_uneven(section, sizes):
         "<section>{h1}<p>{0}</section>{links}<section><h2>{1}</h2><div><p>{2}</div></section>"
         "<section><div><p>{3}</div></section>",
         "<div>{h1}<p>{0}</div><div><h2>{1}</h2><p>{2}<p>{3}</div>",
+        "<div>{h1}<p>{0}</div><article><h2>{1}</h2><p>{2}<p>{3}</article>",
         "<div>{h1}<p>{0}</p>{links}</div><div><div>{1}</div><div>{2}<br>{3}</div></div>",
         "{h1}<p>{0}</p>{links}<div><h2>{1}</h2><div><p>{2}<p>{3}</div></div>",
     ],
@@ -88,6 +89,22 @@ def test_the_article_goes_on_beyond_the_section_of_its_headline(layout, lead_wor
     assert main_text(page).split("\n") == ["Headline", *texts]
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_surge_and_dive_set_the_bounds_whatever_holds_the_headline(tag):
+    page = "<{0}>{h1}{ps}</{0}>{links}<div><p>{long}</div><div>{short}</div>".format(tag, **PARTS)
+    assert main_text(page).split("\n") == ["Headline", *PARAGRAPHS, PARTS["long"]]
+    assert main_text(page, surge=10).split("\n")[-2:] == [PARTS["long"], PARTS["short"]]
+
+
+def test_the_short_parts_of_a_marked_article_are_kept():
+    page = (
+        "<article><div>Kicker</div>{h1}{links}<div><div><p>{long}</div></div>{links}<p>The end"
+        "<table><tr><td>1<td>2</table>{links}<div>Source</div></article><div>{short}</div>"
+    )
+    wanted = ["Kicker", "Headline", PARTS["long"], "The end", "1", "2", "Source"]
+    assert main_text(page.format(**PARTS)).split("\n") == wanted
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
