@@ -9,12 +9,12 @@ it did when it answered, so the conversation is flagged.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Sequence
-from itertools import batched, groupby, pairwise
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.llm.chat_templates import Template, Turn
@@ -28,6 +28,7 @@ _FORMATTED_COLUMNS = (
     "end int, text_start int, text_end int, in_loss boolean>>, rewrites_history boolean"
 )
 _PARTS_PER_SECTION = 2**32
+_OPENING_ROLE = "user"
 
 
 class Span(NamedTuple):
@@ -97,6 +98,47 @@ def _common_tail(one: str, other: str) -> int:
     return bisect_left(range(1, reach), True, key=lambda size: one[-size:] != other[-size:])
 
 
+def _parts_in_context(
+    template: Template, context: list[Turn], turns: Iterable[Turn], size: int
+) -> Iterator[tuple[list[Turn], Rendering]]:
+    """Render each part after the turn before it, and keep what the part adds."""
+    for part in _cut(turns, size):
+        yield part, _excerpt(render_with_spans(template, context + part), len(context), len(part))
+        context = part[-1:]
+
+
+def _parts_of_whole(
+    template: Template, turns: list[Turn], size: int
+) -> Iterator[tuple[list[Turn], Rendering]]:
+    """Render all turns at once. A rewritten history may be out of order, so it is not cut."""
+    whole, done = render_with_spans(template, turns), 0
+    for part in [turns] if whole.rewrites_history else _cut(turns, size):
+        yield part, _excerpt(whole, done, len(part))
+        done += len(part)
+
+
+def _cut(turns: Iterable[Turn], size: int) -> Iterator[list[Turn]]:
+    """Parts of at most ``size`` turns, each cut before a user's turn if one is within reach."""
+    part = []
+    for turn in turns:
+        part.append(turn)
+        if len(part) > size:
+            stop = next((n for n in range(size, 0, -1) if part[n].role == _OPENING_ROLE), size)
+            yield part[:stop]
+            part = part[stop:]
+    yield part
+
+
+def _excerpt(rendering: Rendering, first: int, count: int) -> Rendering:
+    """The text and spans of ``count`` turns from the ``first`` on."""
+    if count == len(rendering.spans):
+        return rendering
+    spans = rendering.spans[first : first + count]
+    start, end = spans[0].start, spans[-1].end
+    moved = [Span(*(place - start for place in span)) for span in spans]
+    return Rendering(rendering.formatted[start:end], moved, rendering.rewrites_history)
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template,
@@ -108,18 +150,33 @@ def format_conversations(
     A result row has ``conv_id``, ``part``, the ``formatted`` text, ``rewrites_history`` and one of
     ``spans`` per turn: its ``role``, the four ends of a :class:`Span`, and whether its text is
     ``in_loss``. A conversation is one row, part 0, unless it has over ``turns_per_part`` turns.
-    Then it is spread over tasks and becomes several texts, which ``part`` orders. No turn is lost.
+    Then it becomes several texts, which joined in the order of ``part`` are its whole rendering.
+    They are cut before a user's turn, unless one exchange alone is too long for a part.
+
+    If the template ``is_local``, the parts are spread over tasks. Any other template renders the
+    whole conversation on one task, in time that is quadratic in its turns, and the text stays in
+    one row if it rewrites history.
 
     Turns go by ``turn``, nulls last, and ties by role and text; repeated rows are repeated turns.
     A null role or text is empty, and rows without ``conv_id`` form one conversation. Other columns
     are ignored, and an empty table gives an empty result.
     """
+    is_local = getattr(template, "is_local", False)
+
+    def parts_of(rows: Iterator[tuple]) -> Iterator[tuple[list[Turn], Rendering]]:
+        context = []
+        for is_context, members in groupby(rows, itemgetter(2)):
+            said = (Turn(role, text) for *_, role, text in members)
+            if is_context:
+                context = list(said)
+            elif is_local:
+                yield from _parts_in_context(template, context, said, turns_per_part)
+            else:
+                yield from _parts_of_whole(template, list(said), turns_per_part)
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (conv_id, section), members in groupby(rows, itemgetter(0, 1)):
-            section_turns = (Turn(role, text) for _, _, role, text in members)
-            for piece, part in enumerate(batched(section_turns, turns_per_part)):
-                formatted, spans, rewrites_history = render_with_spans(template, part)
+            for piece, (part, (formatted, spans, rewrites_history)) in enumerate(parts_of(members)):
                 marked = [
                     (turn.role, *span, turn.role in loss_roles)
                     for turn, span in zip(part, spans, strict=True)
@@ -132,18 +189,20 @@ def format_conversations(
         F.col("turn").cast("long"),
         text_of("role").alias("role"),
         text_of("text").alias("text"),
+        F.lit(0).alias("section"),
+        F.lit(False).alias("is_context"),
     )
-    ordered = (
-        _with_sections(turns, turns_per_part)
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
+    if is_local:
+        turns = _with_sections(turns, turns_per_part)
+    ordered = turns.repartition("conv_id", "section").sortWithinPartitions(
+        "conv_id", "section", F.desc("is_context"), F.asc_nulls_last("turn"), "role", "text"
     )
-    ordered = ordered.select("conv_id", "section", "role", "text")
+    ordered = ordered.select("conv_id", "section", "is_context", "role", "text")
     return map_rows(ordered, render, _FORMATTED_COLUMNS)
 
 
 def _with_sections(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``section``, which cuts an overlong conversation's turn numbers into equal ranges."""
+    """Set ``section``, which cuts an overlong conversation's turn numbers into similar ranges."""
     number = F.col("turn").cast("double")
     turns = turns.withColumn("conv_key", F.concat_ws("", "conv_id"))
     extents = turns.groupBy("conv_key").agg(
@@ -151,6 +210,36 @@ def _with_sections(turns: DataFrame, turns_per_part: int) -> DataFrame:
         F.min(number).alias("first"),
         (F.max(number) - F.min(number) + 1).alias("extent"),
     )
-    cut = lookup(turns, stored(extents.where("sections > 1")), ["conv_key"])
+    overlong = stored(extents.where("sections > 1"))
+    if overlong.isEmpty():
+        return turns
+    cut = lookup(turns, overlong, ["conv_key"])
     section = F.floor((number - F.col("first")) / F.col("extent") * F.col("sections"))
-    return cut.withColumn("section", F.coalesce(section, "sections", F.lit(0)))
+    cut = cut.withColumn("section", F.coalesce(section, "sections", "section"))
+    cut = _with_whole_exchanges(cut)
+    return cut.unionByName(_contexts(cut), allowMissingColumns=True)
+
+
+def _with_whole_exchanges(turns: DataFrame) -> DataFrame:
+    """Move the turns before a section's first question to the section of the one they follow."""
+    keys = ["conv_key", "section"]
+    place = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role")
+    overlong = turns.where("sections > 1").groupBy(*keys)
+    openings = overlong.agg(F.min(F.when(F.col("role") == _OPENING_ROLE, place)).alias("opening"))
+    earlier = Window.partitionBy("conv_key").orderBy("section")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    asked_in = F.max(F.when(F.isnotnull("opening"), F.col("section"))).over(earlier)
+    placed = lookup(turns, stored(openings.withColumn("asked_in", asked_in)), keys)
+    own = F.when(place >= F.col("opening"), F.col("section"))
+    return placed.withColumn("section", F.coalesce(own, "asked_in", "section"))
+
+
+def _contexts(turns: DataFrame) -> DataFrame:
+    """For each section but a conversation's first, the turn before it."""
+    place = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+    ends = turns.where("sections > 1").groupBy("conv_id", "section").agg(F.max(place).alias("last"))
+    before = F.lag("last").over(Window.partitionBy("conv_id").orderBy("section"))
+    later = ends.withColumn("before", before).where("before IS NOT NULL")
+    return later.selectExpr(
+        "conv_id", "section", "before.role", "before.text", "true AS is_context"
+    )

@@ -13,7 +13,11 @@ class Turn(NamedTuple):
 
 
 class Template(Protocol):
-    """All that formatting knows of a template. Both methods must be deterministic."""
+    """All that formatting knows of a template. Both methods must be deterministic.
+
+    A template may set ``is_local`` to promise that a turn only adds text, which depends on no more
+    than itself and the turn before. Its long conversations can then be rendered on many tasks.
+    """
 
     def escape(self, text: str) -> str:
         """A role or text in a form in which it cannot pass for the template's own marks."""
@@ -46,6 +50,8 @@ class InstructionTemplate:
     has some there already. So none is left in the text, and :meth:`parse` restores it exactly.
     """
 
+    is_local = True
+
     def escape(self, text: str) -> str:
         return _TO_ESCAPE.sub(r"\1\\", text)
 

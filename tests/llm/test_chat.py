@@ -98,5 +98,49 @@ def test_an_overlong_conversation_is_split_and_loses_no_turn(spark, number):
     assert audit[:5] == (1, 100, digests[0], 900, digests[1])
 
 
+class ReplyTemplate(InstructionTemplate):
+    """Each turn quotes the one before it."""
+
+    def render(self, turns):
+        quoted = ["", *(turn.text for turn in turns)]
+        return "".join(f"({quoted[n]}) {role}: {text}\n" for n, (role, text) in enumerate(turns))
+
+
+def numbered(turns):
+    return "".join(f"{n}. {role}: {text}\n" for n, (role, text) in enumerate(turns))
+
+
+@pytest.mark.parametrize(
+    ("template", "number"),
+    [
+        (TEMPLATE, lambda n: n),
+        (ReplyTemplate(), lambda n: 2**n if n < 47 else None),
+        (PlainTemplate(numbered), lambda n: n),
+    ],
+)
+def test_parts_open_with_a_question_and_join_to_the_whole_rendering(spark, template, number):
+    speakers = ["system", *["user", "assistant", "tool", "assistant"] * 12][:48]
+    turns = [Turn(role, f"<s>{n}") for n, role in enumerate(speakers)]
+    conversations = {None: turns, 1: turns[:21], 2: turns[:3]}
+    rows = [(key, number(n), *t) for key, said in conversations.items() for n, t in enumerate(said)]
+    found = format_conversations(table(spark, TURNS, rows), template, turns_per_part=7).collect()
+    for conv_id, said in conversations.items():
+        parts = sorted((row for row in found if row.conv_id == conv_id), key=lambda row: row.part)
+        joined, spans = "", []
+        for part in parts:
+            spans += [tuple(place + len(joined) for place in span[1:5]) for span in part.spans]
+            joined += part.formatted
+        assert (joined, spans, False) == render_with_spans(template, said)
+        assert all(part.spans[0].role == "user" for part in parts[1:])
+        assert max(len(part.spans) for part in parts) <= 7
+
+
+def test_a_rewrite_is_seen_however_far_back_it_reaches(spark):
+    forgetful = PlainTemplate(lambda turns: "".join(turn.text for turn in turns[-5:]))
+    rows = [(1, n, "user", text) for n, text in enumerate("abcdefgh")]
+    found = format_conversations(table(spark, TURNS, rows), forgetful, turns_per_part=2).collect()
+    assert [(row.formatted, row.rewrites_history) for row in found] == [("defgh", True)]
+
+
 def test_an_empty_table(spark):
     assert audit_formatted(format_conversations(table(spark, TURNS), TEMPLATE), TEMPLATE).isEmpty()
