@@ -14,7 +14,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 from weakref import WeakMethod
 
@@ -31,14 +31,17 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MOST_TOKENS = 2**21
 
 _ID_BYTES = 4
-# About 25 MB for each memo of a worker; a few more entries would double its hash table.
-_REMEMBERED = 170_000
+# Roughly 70 MB for a worker's encodings, and less for its other memos.
+_REMEMBERED = 520_000
 _LONGEST_REMEMBERED = 48
+# In place of an id: before the first token, or where no shorter one is left to try.
+_NO_TOKEN = -1
 
 
 class _Memo(dict):
-    """The results of the method ``compute`` for short keys; it starts afresh when it is full.
+    """The results of the method ``compute`` for numbers and short texts.
 
+    When it is full it forgets its newer half, since frequent keys are among the first to be met.
     It does not keep the method's owner alive, so a worker frees both as soon as a job is over.
     """
 
@@ -47,9 +50,11 @@ class _Memo(dict):
 
     def __missing__(self, key):
         value = self._compute()(key)
-        if len(key) <= _LONGEST_REMEMBERED:
+        if isinstance(key, int) or len(key) <= _LONGEST_REMEMBERED:
             if len(self) >= _REMEMBERED:
+                older = dict(islice(self.items(), _REMEMBERED // 2))
                 self.clear()
+                self.update(older)
             self[key] = value
         return value
 
@@ -103,41 +108,59 @@ class Tokenizer:
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for token in self._ids:
-            automaton.add_word(token, (len(token) - 1, token))
+        for token, rank in self._ids.items():
+            automaton.add_word(token, rank)
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _shapes(self) -> tuple[list[int], list[int], int]:
+        """By id, each token's size and the longest other that it begins with; the greatest size."""
+        sizes = [0] * (max(self._ids.values()) + 1)
+        shorter = [_NO_TOKEN] * len(sizes)
+        for token, rank in self._ids.items():
+            prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
+            matches = (self._ids[prefix] for prefix in prefixes if prefix in self._ids)
+            sizes[rank], shorter[rank] = len(token), next(matches, _NO_TOKEN)
+        return sizes, shorter, max(sizes)
+
     def _encode_pre_token(self, pre_token: str) -> bytes:
         """Its ids as packed integers. One that is a token is that token, whatever merging gives."""
         letters = pre_token.encode().decode("latin-1")
-        tokens = [letters] if letters in self._ids else self._backtrack(letters)
-        return array("i", map(self._ids.__getitem__, tokens)).tobytes()
-
-    def _backtrack(self, letters: str) -> list[str]:
-        """A prefix has only one encoding, so a match that led nowhere is never tried again."""
-        untried: list[list[str]] = [[] for _ in letters]
-        for last, (reach, token) in self._automaton.iter(letters):
-            untried[last - reach].append(token)
-        tokens, position, compatible = [""], 0, self._compatible
-        while position < len(letters):
-            if not untried[position]:
-                position -= len(tokens.pop())
-            elif compatible[tokens[-1], (longest := untried[position].pop())]:
-                tokens.append(longest)
-                position += len(longest)
+        whole = self._ids.get(letters)
+        return array("i", self._backtrack(letters) if whole is None else [whole]).tobytes()
+
+    def _backtrack(self, letters: str) -> list[int]:
+        """Matches are sought only where a token has ended, and shorter ones only when needed.
+
+        A prefix has only one encoding, so a place that led nowhere is never reached again.
+        """
+        reach, id_of, compatible = self._automaton.longest_prefix, self._ids.get, self._compatible
+        sizes, shorter, greatest_size = self._shapes
+        tokens, position, end = [_NO_TOKEN], 0, len(letters)
+        while position < end:
+            ahead = letters[position : position + greatest_size]
+            size = reach(ahead)
+            while (token := id_of(ahead[:size])) is None:
+                size -= 1
+            while not compatible[tokens[-1] * MOST_TOKENS + token]:
+                while (token := shorter[token]) == _NO_TOKEN:
+                    token = tokens.pop()
+                    position -= sizes[token]
+            tokens.append(token)
+            position += sizes[token]
         return tokens[1:]
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens gives these two. An empty left one is the start.
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether merging the bytes of two tokens, whose ids make up ``pair``, gives these two.
 
         Their own merges are replayed in rank order, watching for a better one across the seam.
         """
-        left, right = pair
+        left, right = divmod(pair, MOST_TOKENS)
         right_steps = self._merges[right]
-        if right_steps[-1][0] != right:
+        if self._ids[right_steps[-1][0]] != right:
             return False
-        if not left:
+        if left == _NO_TOKEN:
             return True
         left_steps = self._merges[left]
         left_at = right_at = 0
@@ -154,9 +177,9 @@ class Tokenizer:
             else:
                 right_at += 1
 
-    def _merge_steps(self, token: str) -> list[tuple[str, str, float]]:
+    def _merge_steps(self, token: int) -> list[tuple[str, str, float]]:
         """How a token grows from its bytes: at each step its first and last part and next merge."""
-        parts, steps = list(token), []
+        parts, steps = list(self._tokens[token].decode("latin-1")), []
         while True:
             ranks = [self._ids.get(left + right, math.inf) for left, right in pairwise(parts)]
             best = min(ranks, default=math.inf)
