@@ -30,7 +30,6 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # A vocabulary is broadcast, so its ids must lie below this.
 MOST_TOKENS = 2**21
 
-_ID_BYTES = 4
 # Roughly 70 MB for a worker's encodings, and less for its other memos.
 _REMEMBERED = 520_000
 _LONGEST_REMEMBERED = 48
@@ -72,6 +71,7 @@ class Tokenizer:
         self.splitter = splitter_for(pattern)
         self._ids = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._encodings = _Memo(self._encode_pre_token)
+        self._counts = _Memo(self._count_tokens)
         self._compatible = _Memo(self._stay_apart)
         self._merges = _Memo(self._merge_steps)
 
@@ -91,8 +91,7 @@ class Tokenizer:
 
     def token_counts(self, pre_tokens: list[str]) -> np.ndarray:
         """How many tokens each pre-token has."""
-        sizes = map(len, map(self._encodings.__getitem__, pre_tokens))
-        return np.fromiter(sizes, np.int64, len(pre_tokens)) // _ID_BYTES
+        return np.fromiter(map(self._counts.__getitem__, pre_tokens), np.int64, len(pre_tokens))
 
     def decode(self, ids: Iterable[int | None]) -> bytes | None:
         """The bytes of the tokens, or None if an id is unknown."""
@@ -125,10 +124,17 @@ class Tokenizer:
         return sizes, shorter, max(sizes)
 
     def _encode_pre_token(self, pre_token: str) -> bytes:
-        """Its ids as packed integers. One that is a token is that token, whatever merging gives."""
+        """Its ids as packed integers."""
+        return array("i", self._ids_of(pre_token)).tobytes()
+
+    def _count_tokens(self, pre_token: str) -> int:
+        return len(self._ids_of(pre_token))
+
+    def _ids_of(self, pre_token: str) -> list[int]:
+        """A pre-token that is a token is that token, whatever merging gives."""
         letters = pre_token.encode().decode("latin-1")
         whole = self._ids.get(letters)
-        return array("i", self._backtrack(letters) if whole is None else [whole]).tobytes()
+        return self._backtrack(letters) if whole is None else [whole]
 
     def _backtrack(self, letters: str) -> list[int]:
         """Matches are sought only where a token has ended, and shorter ones only when needed.

@@ -49,6 +49,21 @@ def test_an_edit_of_a_very_long_text_encodes_only_its_surroundings(tokenizer, me
     assert 0 < tree.encoded_chars < 500
 
 
+def test_counting_encodes_a_word_once_and_holds_no_ids(tokenizer, merged_ids, monkeypatch):
+    counter, encoded = Tokenizer(tokenizer.ranks), []
+    backtrack = counter._backtrack
+
+    def noting(letters):
+        encoded.append(letters)
+        return backtrack(letters)
+
+    monkeypatch.setattr(counter, "_backtrack", noting)
+    text = f" {prose(random.Random(1), 200)}" * 3
+    assert TokenTree(counter, text).n_tokens == len(merged_ids(text))
+    assert len(encoded) == len(set(encoded)) > 0
+    assert not counter._encodings
+
+
 def test_odd_rows_are_counted_beside_clashing_columns(spark, tokenizer, merged_ids):
     texts = [*ODD_TEXTS, "twice", "twice"]
     docs = table(spark, "text string, n_tokens string, Token_Tree int, doc_id long", zip(texts))
