@@ -103,13 +103,11 @@ def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     """Each linked ``doc_id`` and the least id of its ``component``."""
     posted = _posted(sketches, texts, likeness)
     texts, summaries = posted.select("doc_id", "text"), posted.drop("text", "prefix")
-    postings = posted.select("doc_id", F.explode("prefix").alias("key"))
     labels = posted.selectExpr("doc_id", "doc_id AS component").limit(0)
-    allowance = 1
+    allowance, unfinished = 1, None
     while True:
-        members = lookup(postings, labels, ["doc_id"])
-        members = members.withColumn("component", F.coalesce("component", "doc_id"))
-        lists = stored(_open_lists(members, allowance))
+        members = _members(posted, labels)
+        lists = stored(_open_lists(members, unfinished, allowance))
         if lists.isEmpty():
             break
         tiles = _tiles(members, lists).join(summaries, "doc_id")
@@ -121,7 +119,6 @@ def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
         unfinished = stored(unfinished.union(matches.where("thinned").select("key")).distinct())
         if unfinished.isEmpty():
             break
-        postings = lookup(postings, unfinished, ["key"], "left_semi")
         allowance *= _ALLOWANCE_GROWTH
     return _named_by_least_id(labels)
 
@@ -149,17 +146,27 @@ def _prefixes(sketches: DataFrame, likeness: Likeness) -> DataFrame:
     return ordered.where(room > 0).select("doc_id", F.slice("lists.key", 1, room).alias("prefix"))
 
 
-def _open_lists(members: DataFrame, allowance: int) -> DataFrame:
-    """How to cut each list that spans several components.
+def _members(posted: DataFrame, labels: DataFrame) -> DataFrame:
+    """The postings with their ``component``, which is looked up once for each document."""
+    labelled = lookup(posted.select("doc_id", "prefix"), labels, ["doc_id"])
+    component = F.coalesce("component", "doc_id").alias("component")
+    return labelled.select("doc_id", F.explode("prefix").alias("key"), component)
+
+
+def _open_lists(members: DataFrame, unfinished: DataFrame | None, allowance: int) -> DataFrame:
+    """How to cut each list that spans several components; once some are done, the ``unfinished``.
 
     It is merged ``in_full`` if the documents outside its largest component fill at most
     ``allowance`` blocks. If it is long, that component is then ``skipped``: it gets blocks of its
-    own, which meet the others but not each other.
+    own, which meet the others but not each other. Lists are summed up before they are picked, so
+    that one of any length is a single row by then.
     """
     parts = members.groupBy("key", "component").count()
     lists = parts.groupBy("key").agg(
         F.sum("count").alias("length"), F.max(F.struct("count", "component")).alias("largest")
     )
+    if unfinished is not None:
+        lists = lists.join(unfinished, "key")
     outside = F.col("length") - F.col("largest.count")
     in_full = outside <= BLOCK_ROWS * allowance
     skips = in_full & (F.col("length") > BLOCK_ROWS)

@@ -68,6 +68,29 @@ def test_a_large_group_is_joined_by_few_confirmations(spark, monkeypatch):
     assert sum(confirmed) < 10 * 700
 
 
+def test_a_joined_group_costs_later_passes_a_row_per_document(spark, monkeypatch):
+    sizes, passes = [], []
+    lookup, join = near_duplicates.lookup, near_duplicates._joined
+
+    def counting(*arguments):
+        found = lookup(*arguments)
+        if passes:
+            sizes.append(found.count())
+        return found
+
+    def joining(labels, links):
+        passes.append(links)
+        return join(labels, links)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(near_duplicates, "lookup", counting)
+    monkeypatch.setattr(near_duplicates, "_joined", joining)
+    base = prose(random.Random(5), 200)
+    docs = table(spark, TEXTS, [(n, f"{base} end{n}") for n in range(100)])
+    assert {row.component_id for row in near_duplicate_groups(docs).collect()} == {0}
+    assert max(sizes) == 100
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     dice = random.Random(2)
     long_text, numbers = prose(dice, 60_000), [f"w{n}" for n in range(104)]
