@@ -27,18 +27,41 @@ REPEATED_KEY = "repeated_key"
 
 # Files that average less are packed while they are rewritten, or compaction would write them again.
 SMALL_FILE_BYTES = 2 * 1024 * 1024
+# If the next merge rewrites them anyway, only files this small cost more than shuffling their rows.
+TINY_FILE_BYTES = 128 * 1024
 
 FLOWS = ("inserted", "updated_in_place", "moved_in", "moved_out")
 
 
+@dataclass(frozen=True)
+class MergeHints:
+    """What a caller knows beyond the rows. Hints save shuffles and never change the result.
+
+    Attributes:
+        offered_count: The number of offered rows, if they are cheap to read again and far fewer
+            than the stored ones. Stored rows with other keys then stay out of the search's shuffle.
+        more_follow: Another merge follows at once, so packing small files is left to that one.
+    """
+
+    offered_count: int | None = None
+    more_follow: bool = False
+
+
+NO_HINTS = MergeHints()
+
+
 def merge(
-    table: Table, offered: DataFrame, rule: MergeRule, progress: Progress | None = None
+    table: Table,
+    offered: DataFrame,
+    rule: MergeRule,
+    progress: Progress | None = None,
+    hints: MergeHints = NO_HINTS,
 ) -> None:
     """Create the table from ``offered`` if it has no rows yet, else upsert them by ``rule``."""
     if table.is_empty:
         table.overwrite(offered, progress)
         return
-    with pending_merge(table, offered, rule) as pending:
+    with pending_merge(table, offered, rule, hints) as pending:
         pending.write(pending.offered_rows(), progress)
 
 
@@ -50,6 +73,7 @@ class PendingMerge:
     rule: MergeRule
     writing: DataFrame
     offered_columns: Sequence[str]
+    hints: MergeHints
 
     @cached_property
     def _counts(self) -> list[Row]:
@@ -78,19 +102,25 @@ class PendingMerge:
             return
         updates = {tuple(place): rows for is_insert, *place, rows in self._counts if not is_insert}
         updated_keys = self.writing.where("NOT is_insert").select(*self.rule.keys)
-        rewrite = _Rewrite(self.table, updates)
+        rewrite = _Rewrite(self.table, updates, self.hints.more_follow)
         affected, unaffected = split_by_keys(rewrite.rows, updated_keys, sum(updates.values()))
         rewrite.finish(unaffected, upsert(affected, changes, self.rule).drop("action"), progress)
 
 
 @contextmanager
-def pending_merge(table: Table, offered: DataFrame, rule: MergeRule) -> Iterator[PendingMerge]:
+def pending_merge(
+    table: Table, offered: DataFrame, rule: MergeRule, hints: MergeHints = NO_HINTS
+) -> Iterator[PendingMerge]:
     """Find the rows that write. ``offered`` needs only the keys and what the conditions name."""
     stored = table.read_to_rewrite()
     if REPEATED_KEY in table.progress:
         rule = replace(rule, hot=find_hot_keys(stored, table.progress[REPEATED_KEY]))
+    if hints.offered_count is not None:
+        # Keys are compared by their hashes, which agree only for equal types.
+        keys = offered.select(*(F.col(key).cast(stored.schema[key].dataType) for key in rule.keys))
+        stored, _ = split_by_keys(stored, keys, hints.offered_count)
     with staged(writing_rows(stored, offered, rule, table.layout.partition_by)) as writing:
-        yield PendingMerge(table, rule, writing, offered.columns)
+        yield PendingMerge(table, rule, writing, offered.columns, hints)
 
 
 def swap_rows(table: Table, key: Column, keys: DataFrame, rows: DataFrame | None = None) -> None:
@@ -115,14 +145,15 @@ def swap_rows(table: Table, key: Column, keys: DataFrame, rows: DataFrame | None
 class _Rewrite:
     """The replacement of some partitions. Adopted files are not laid out in any, so all must go."""
 
-    def __init__(self, table: Table, partitions: Collection[Partition]):
+    def __init__(self, table: Table, partitions: Collection[Partition], more_follow: bool = False):
         self.table = table
         files = table.file_counts()
         lays_out = table.is_adopted and bool(table.layout.partition_by)
         self.partitions = files if lays_out else partitions
         self.rows = table.read_to_rewrite(self.partitions)
         file_count = sum(files[partition] for partition in self.partitions)
-        self.repacks = lays_out or estimated_bytes(self.rows) < SMALL_FILE_BYTES * file_count
+        least_bytes = TINY_FILE_BYTES if more_follow else SMALL_FILE_BYTES
+        self.repacks = lays_out or estimated_bytes(self.rows) < least_bytes * file_count
 
     def finish(
         self, copied: DataFrame, changed: DataFrame, progress: Progress | None = None

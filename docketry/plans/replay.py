@@ -22,7 +22,7 @@ from docketry.operators.dedup import latest_cases
 from docketry.operators.skew import find_hot_keys
 from docketry.plans import curation, star
 from docketry.plans.compaction import compact
-from docketry.plans.merging import merge
+from docketry.plans.merging import MergeHints, merge
 from docketry.schemas import CURATED, FACTS, STAMP
 from docketry.scratch import checkpointed, staged
 from docketry.session import run_staggered
@@ -59,7 +59,8 @@ def replay_to_star(warehouse: Warehouse, raw: DataFrame) -> None:
         if load.isoformat() not in warehouse.table(FACTS).progress:
             version, cases, changed = _curated_after(warehouse, loads, load)
             span = star.rebuild_calendar(warehouse, cases)
-            star.merge_facts(warehouse, changed, span, load, {load.isoformat(): version})
+            hints = MergeHints(None if changed is cases else changed.count(), load != loads[-1])
+            star.merge_facts(warehouse, changed, span, load, {load.isoformat(): version}, hints)
 
     with _backlog(warehouse, raw, loads) as merge_cases:
         run_staggered(warehouse.spark, loads, merge_cases, grow_dimensions, merge_facts)
@@ -106,7 +107,8 @@ def _backlog(
             if load in waiting:
                 cases = backlog.where(F.col("load_no") == waiting.index(load))
                 done = {load.isoformat(): table.version + 1}
-                merge(table, curation.as_curated(cases, load), curation.CURATED_RULE, done)
+                hints = MergeHints(cases.count(), load != waiting[-1])
+                merge(table, curation.as_curated(cases, load), curation.CURATED_RULE, done, hints)
 
         yield merge_cases
     compact(table)

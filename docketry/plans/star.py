@@ -14,7 +14,7 @@ from docketry.operators.facts import build_facts
 from docketry.operators.upsert import MergeRule
 from docketry.plans.compaction import compact_tables
 from docketry.plans.members import append_members
-from docketry.plans.merging import pending_merge
+from docketry.plans.merging import NO_HINTS, MergeHints, pending_merge
 from docketry.reports.reviews import fact_counts, first_members
 from docketry.schemas import CALENDAR, CURATED, DEMOGRAPHIC, DIMENSIONS, FACTS, STAMP, STAR
 from docketry.session import run_together
@@ -92,6 +92,7 @@ def merge_facts(
     span: DateSpan,
     run_ts: datetime,
     progress: Progress | None = None,
+    hints: MergeHints = NO_HINTS,
 ) -> None:
     """Merge ``cases`` into the fact table, under their keys in the stored dimensions.
 
@@ -102,7 +103,7 @@ def merge_facts(
     if table.is_empty:
         table.overwrite(as_facts(cases), progress)
         return
-    with pending_merge(table, cases.select("case_id", STAMP), FACT_RULE) as pending:
+    with pending_merge(table, cases.select("case_id", STAMP), FACT_RULE, hints) as pending:
         pending.write(as_facts(pending.among(cases)), progress)
 
 

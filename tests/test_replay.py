@@ -1,15 +1,19 @@
 """Catching up on a backlog of loads."""
 
+import re
+
 import pytest
 
+from docketry.plans import merging
 from docketry.plans.replay import replay_to_curated, replay_to_star, replay_without_dedup
 from docketry.schemas import CURATED, FACTS, KEYED_STAR, OFFENCE, RAW_CASES, REJECTED
 from docketry.session import run_staggered
 from docketry.sources.dataset import read_table
+from docketry.sources.table import Table
 from docketry.specifications import specifications
 from docketry.warehouse import Warehouse
 from tests.comparison import assert_matches_sql
-from tests.rows import LOADS, frame, raw_case, rows_of
+from tests.rows import LOADS, frame, plan_of, raw_case, rows_of
 from tests.stopping import stopped_at
 
 
@@ -42,6 +46,34 @@ def test_stops_in_every_stage_change_no_fact(spark, odd_tables):
     assert_matches_sql(warehouse.read(FACTS), specifications()["replay_loads_to_star"], odd_tables)
 
 
+def test_a_replay_keeps_untouched_cases_out_of_its_shuffles(spark, warehouse, monkeypatch):
+    searched, search, write = [], merging.writing_rows, Table._write
+    shuffles_copies = {CURATED.name: [], FACTS.name: []}
+
+    def counting(stored, *rest):
+        searched.append(stored.count())
+        return search(stored, *rest)
+
+    def noting(table, rows):
+        if table.layout.name in shuffles_copies and "LeftAnti" in (plan := plan_of(rows)):
+            above_copies = re.match(r"(.*?)LeftAnti", plan, re.DOTALL)[1]
+            shuffles_copies[table.layout.name].append("Exchange" in above_copies)
+        return write(table, rows)
+
+    monkeypatch.setattr(merging, "writing_rows", counting)
+    monkeypatch.setattr(merging, "TINY_FILE_BYTES", 0)
+    monkeypatch.setattr(Table, "_write", noting)
+    cases = [raw_case(name, load_ts=LOADS[0]) for name in "BCDEF"] + [
+        raw_case("A", source_modified_ts=f"0{day}/06/2024 10:00", load_ts=load)
+        for day, load in enumerate(LOADS[:3], start=1)
+    ]
+    replay_to_star(warehouse, frame(spark, RAW_CASES, cases))
+    assert searched == [1, 1, 1, 1]
+    assert shuffles_copies == {CURATED.name: [False, True], FACTS.name: [False, True]}
+    written = [("A", LOADS[2]), *((name, LOADS[0]) for name in "BCDEF")]
+    assert rows_of(warehouse.read(FACTS), "case_id", "modified_ts") == written
+
+
 def test_without_dedup_only_the_ambiguous_load_is_refused(spark, warehouse):
     raw = [raw_case("A"), raw_case("A"), raw_case("B"), raw_case("C", load_ts=LOADS[1])]
     ambiguous = replay_without_dedup(warehouse, frame(spark, RAW_CASES, raw))
