@@ -15,7 +15,7 @@ import xxhash
 SKETCH_COLUMNS = "n_shingles long, set_digest binary, signature array<long>, summary binary"
 PAIR_COLUMNS = (
     "key long, doc_id long, other_id long, component long, other_component long, "
-    "collisions long, thinned boolean"
+    "closeness double, thinned boolean"
 )
 
 _PARITY_BITS = 1024
@@ -120,8 +120,9 @@ def merge_tiles(
     """The ``PAIR_COLUMNS`` of the postings that match within each tile of a posting list.
 
     The postings are sorted by ``key``, ``tile`` and ``run``. Each one is merged with the later runs
-    of its tile and skips its own, whose members need no comparing. A tile with more than
-    ``allowance`` matches per component is ``thinned`` to each component's best match.
+    of its tile and skips its own, whose members need no comparing. A match is left to another list
+    if both postings name that one as ``earlier``. A tile with more than ``allowance`` matches per
+    component is ``thinned`` to each component's closest match.
     """
     for postings in _whole_tiles(batches):
         key, tile, run, doc_id, component, size = (
@@ -130,18 +131,21 @@ def merge_tiles(
         )
         summaries = np.frombuffer(b"".join(postings["summary"].to_pylist()), np.uint8)
         summaries = summaries.reshape(len(key), -1)
+        earlier = postings["earlier"].combine_chunks()
         tile_no = np.cumsum(_starts(key, tile)) - 1
         run_end, tile_end = _ends(_starts(tile_no, run)), _ends(_starts(tile_no))
         order = np.lexsort((component, tile_no))
         components = np.bincount(tile_no[_starts(tile_no, component[order])])
         for rows in _batches_of_tiles(tile_no, tile_end - run_end):
             left, right = _pairs(rows, run_end[rows], tile_end[rows])
-            left, right, collisions = _matching(left, right, size, summaries, likeness)
+            left, right, closeness = _matching(left, right, size, summaries, likeness)
+            new = ~_share_a_key(left - rows[0], right - rows[0], earlier.slice(rows[0], len(rows)))
+            left, right, closeness = left[new], right[new], closeness[new]
             matches = np.bincount(tile_no[left], minlength=len(components))
             thinned = (matches > allowance * components)[tile_no[left]]
             left, right = np.r_[left, right[thinned]], np.r_[right, left[thinned]]
-            collisions, thinned = (np.r_[each, each[thinned]] for each in (collisions, thinned))
-            order = np.lexsort((-collisions, component[left], tile_no[left]))
+            closeness, thinned = (np.r_[each, each[thinned]] for each in (closeness, thinned))
+            order = np.lexsort((-closeness, component[left], tile_no[left]))
             kept = order[~thinned[order] | _starts(tile_no[left[order]], component[left[order]])]
             left, right = left[kept], right[kept]
             yield pa.record_batch(
@@ -151,7 +155,7 @@ def merge_tiles(
                     "other_id": doc_id[right],
                     "component": component[left],
                     "other_component": component[right],
-                    "collisions": collisions[kept],
+                    "closeness": closeness[kept],
                     "thinned": thinned[kept],
                 }
             )
@@ -160,22 +164,41 @@ def merge_tiles(
 def _matching(
     left: np.ndarray, right: np.ndarray, size: np.ndarray, summaries: np.ndarray, likeness: Likeness
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs that reach the match threshold, and their collisions.
+    """The pairs that reach the match threshold, and their closeness.
 
     Counting on the summaries spares reading the long lists outside the prefixes. Pairs are skipped
     beforehand if their sizes or parities prove that too many shingles are in only one set.
+    Closeness is the share of coordinates that collide, or the greatest similarity that the parities
+    allow if that is less. It only decides which matches are confirmed first.
     """
     percent, coordinates = likeness.percent, likeness.coordinates
     most_unshared = (size[left] + size[right]) * (100 - percent) // (100 + percent)
     close = np.abs(size[left] - size[right]) <= most_unshared
     left, right = left[close], right[close]
     parities = summaries[:, coordinates:].view(np.uint64)
-    close = np.bitwise_count(parities[left] ^ parities[right]).sum(axis=1) <= most_unshared[close]
-    left, right = left[close], right[close]
+    unshared = np.bitwise_count(parities[left] ^ parities[right]).sum(axis=1, dtype=np.int64)
+    close = unshared <= most_unshared[close]
+    left, right, unshared = left[close], right[close], unshared[close]
     values = summaries[:, :coordinates]
     collisions = np.count_nonzero(values[left] == values[right], axis=1)
     close = collisions >= likeness.least_collisions
-    return left[close], right[close], collisions[close]
+    total = size[left] + size[right]
+    closeness = np.minimum(collisions / coordinates, (total - unshared) / (total + unshared))
+    return left[close], right[close], closeness[close]
+
+
+def _share_a_key(left: np.ndarray, right: np.ndarray, keys: pa.ListArray) -> np.ndarray:
+    """Whether the two rows of each pair have one of their ``keys`` in common."""
+    lengths = keys.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    distinct, key_no = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+    held = np.sort(np.repeat(np.arange(len(keys)), lengths) * len(distinct) + key_no)
+    shared, pending, place = np.zeros(len(left), bool), np.arange(len(left)), 0
+    while len(pending := pending[lengths[left[pending]] > place]):
+        wanted = right[pending] * len(distinct) + key_no[starts[left[pending]] + place]
+        shared[pending] = held.take(held.searchsorted(wanted), mode="clip") == wanted
+        pending, place = pending[~shared[pending]], place + 1
+    return shared
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -5,7 +5,8 @@
    collisions that one of them lies in both documents' prefixes, their shortest lists. The other
    lists, which is where shared boilerplate ends up, are skipped.
 3. The prefix lists are merged in tiles of bounded size, which count each pair's collisions. Pairs
-   that reach the match threshold are confirmed on their texts, and links join components.
+   that reach the match threshold are confirmed on their texts, and links join components. Near
+   copies share dozens of lists; only the first of them has to yield the pair.
 
 Step 3 runs in passes, so that a large group of near copies never yields all its pairs. The first
 pass compares a long list only within blocks, and a crowded tile gives only one match per document.
@@ -102,7 +103,7 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
 def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Each linked ``doc_id`` and the least id of its ``component``."""
     posted = _posted(sketches, texts, likeness)
-    texts, summaries = posted.select("doc_id", "text"), posted.drop("text", "prefix")
+    texts, summaries = posted.select("doc_id", "text"), posted.drop("text")
     labels = posted.selectExpr("doc_id", "doc_id AS component").limit(0)
     allowance, unfinished = 1, None
     while True:
@@ -110,7 +111,7 @@ def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
         lists = stored(_open_lists(members, unfinished, allowance))
         if lists.isEmpty():
             break
-        tiles = _tiles(members, lists).join(summaries, "doc_id")
+        tiles = _with_summaries(_tiles(members, lists), summaries)
         tiles = tiles.repartition("key", "tile").sortWithinPartitions("key", "tile", "run")
         merge = partial(merge_tiles, likeness=likeness, allowance=allowance)
         matches = stored(map_batches(tiles, merge, PAIR_COLUMNS))
@@ -188,24 +189,39 @@ def _tiles(members: DataFrame, lists: DataFrame) -> DataFrame:
     reach = F.when(is_skipped, blocks).otherwise(blocks + F.col("skipped_blocks"))
     met = F.when(F.col("in_full"), F.sequence(F.lit(0), reach - 1)).otherwise(F.array(block))
     placed = lookup(members, lists, ["key"], "inner")
-    placed = placed.select(*members.columns, block.alias("block"), F.explode(met).alias("met"))
+    carried = [*members.columns, "in_full"]
+    placed = placed.select(*carried, block.alias("block"), F.explode(met).alias("met"))
     return placed.selectExpr(
-        *members.columns,
+        *carried,
         "shiftleft(least(block, met), 32) + greatest(block, met) AS tile",
         "IF(block = met, component, block) AS run",
     )
 
 
+def _with_summaries(tiles: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add each posting's size and summary, and the keys that come ``earlier`` in its prefix.
+
+    All prefixes are in one order, so exactly one of a pair's lists has no earlier one in common.
+    A list that is only compared within blocks names none: the blocks of each list bring other
+    documents together, and every match among them helps to join the group early.
+    """
+    before = F.when(F.col("in_full"), F.array_position("prefix", F.col("key")) - 1).otherwise(0)
+    postings = tiles.join(summaries, "doc_id")
+    return postings.withColumn("earlier", F.slice("prefix", 1, before)).drop("prefix", "in_full")
+
+
 def _candidates(matches: DataFrame, seed: int) -> DataFrame:
-    """The pairs to confirm: each match once, but of the thinned tiles only one per component.
+    """The pairs to confirm: each match once, but of the thinned tiles only two per component.
 
-    All components favour the same few partners, which joins a large group in one step.
+    All components favour the same few partners, which joins a large group in one step. Each also
+    tries its closest match, as one that is left out must be compared with the whole group later.
     """
     pair = F.struct("doc_id", "other_id", "component", "other_component")
-    favour = F.struct(F.xxhash64("other_component", F.lit(seed)), -F.col("collisions"), pair)
+    favour = F.struct(F.xxhash64("other_component", F.lit(seed)), -F.col("closeness"), pair)
+    picks = F.array(F.min_by(pair, favour), F.max_by(pair, F.struct("closeness", pair)))
     whole = [F.when(~F.col("thinned"), F.col(name)).alias(name) for name in ("doc_id", "other_id")]
-    chosen = matches.groupBy("component", *whole).agg(F.min_by(pair, favour).alias("pair"))
-    return chosen.select("pair.*")
+    chosen = matches.groupBy("component", *whole).agg(F.array_distinct(picks).alias("pairs"))
+    return chosen.select(F.inline("pairs"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

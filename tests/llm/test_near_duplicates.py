@@ -91,6 +91,36 @@ def test_a_joined_group_costs_later_passes_a_row_per_document(spark, monkeypatch
     assert max(sizes) == 100
 
 
+@pytest.fixture
+def matches_by_pass(monkeypatch) -> list[int]:
+    """Is given the number of rows that the tiles of each pass yield."""
+    counts, choose = [], near_duplicates._candidates
+
+    def counting(matches, seed):
+        counts.append(matches.count())
+        return choose(matches, seed)
+
+    monkeypatch.setattr(near_duplicates, "_candidates", counting)
+    return counts
+
+
+def test_a_pair_is_matched_once_however_many_lists_it_shares(spark, matches_by_pass):
+    texts = {n: f"{prose(random.Random(n // 2), 200)} end{n}" for n in range(40)}
+    groups = near_duplicate_groups(table(spark, TEXTS, texts.items()))
+    assert sorted(map(tuple, groups.collect())) == brute_force(texts, 80)
+    assert matches_by_pass == [20]
+
+
+def test_the_fringe_of_a_large_group_leaves_later_passes_few_matches(spark, matches_by_pass):
+    dice = random.Random(6)
+    base = prose(dice, 150)
+    texts = {n: reworded(dice, base, dice.randint(2, 4)) for n in range(700)}
+    groups = near_duplicate_groups(table(spark, TEXTS, texts.items()))
+    assert sorted(map(tuple, groups.collect())) == brute_force(texts, 80)
+    assert matches_by_pass[0] <= Likeness().prefix_length * len(texts)
+    assert sum(matches_by_pass[1:]) < len(texts)
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     dice = random.Random(2)
     long_text, numbers = prose(dice, 60_000), [f"w{n}" for n in range(104)]
